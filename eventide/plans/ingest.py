@@ -147,22 +147,30 @@ SELECT * EXCLUDE (raw, fl), list_transform(fl, lambda x: nullif(x, '')) AS v FRO
 """
 
 
-def _version_sql(name: str) -> str:
+def _version_sql(name: str, arrival: bool = False) -> str:
+    extra = "ingest_ts, " if arrival else ""
     return f"""
-SELECT src_partition, src_offset, v[1] AS id, v[2] AS name,
+SELECT src_partition, src_offset, {extra}v[1] AS id, v[2] AS name,
   CASE WHEN regexp_matches(v[3], '^[+-]?[0-9]+$') THEN TRY_CAST(v[3] AS BIGINT) END AS ctime
 FROM ({_lines_sql(name, 3)})
 """
 
 
-RATE_LINES_PARSE_SQL = f"""
-SELECT src_partition, src_offset,
+def _rate_sql(arrival: bool = False) -> str:
+    extra = "ingest_ts, " if arrival else ""
+    return f"""
+SELECT src_partition, src_offset, {extra}
   CASE WHEN regexp_matches(v[1], '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?$')
        THEN TRY_CAST(v[1] AS TIMESTAMP) END AS timestamp_utc_full,
   v[2] AS rate_source, v[3] AS "from", v[4] AS currency, v[5] AS mid, v[6] AS inverse
 FROM ({_lines_sql('rate_lines', 6)})
 """
 
+
+RATE_LINES_PARSE_SQL = _rate_sql()
+RATE_LINES_ARRIVAL_SQL = _rate_sql(arrival=True)
+ACCOUNT_LINES_ARRIVAL_SQL = _version_sql("account_lines", arrival=True)
+CURRENCY_LINES_ARRIVAL_SQL = _version_sql("currency_lines", arrival=True)
 ACCOUNT_LINES_PARSE_SQL = _version_sql("account_lines")
 CURRENCY_LINES_PARSE_SQL = _version_sql("currency_lines")
 

@@ -20,13 +20,15 @@ def latest_cells(cells: DataFrame) -> DataFrame:
 
 
 def wide_column_dimension(cells: DataFrame, family: str = "p", key_prefix: str = "t_",
-                          columns: dict[str, str] | None = None, key_name: str = "phone") -> DataFrame:
+                          columns: dict[str, str] | None = None, key_name: str = "phone",
+                          keep_row_key: bool = False) -> DataFrame:
     """One row per row key with at least one cell in ``family``.
 
     ``columns`` maps an output column to a qualifier prefix (case-sensitive);
     its value is the UTF-8 text of the greatest matching qualifier (byte
     order), null when none matches.  The key is returned without
-    ``key_prefix``; row keys that lack the prefix are ignored.
+    ``key_prefix`` (and, with ``keep_row_key``, also as the store's
+    ``row_key``); row keys that lack the prefix are ignored.
     """
     columns = columns or {"mid": "merchant", "mail": "m_"}
     fam = (cells.filter((F.col("family") == family) & F.col("row_key").startswith(key_prefix))
@@ -37,5 +39,6 @@ def wide_column_dimension(cells: DataFrame, family: str = "p", key_prefix: str =
     aggs = [F.max_by(F.col("value"), F.when(F.col("qualifier").startswith(p), qual)).alias(out)
             for out, p in columns.items()]
     dim = latest.groupBy("row_key").agg(*aggs)
-    return dim.select(F.expr(f"substring(row_key, {len(key_prefix) + 1})").alias(key_name),
+    extra = [F.col("row_key")] if keep_row_key else []
+    return dim.select(*extra, F.expr(f"substring(row_key, {len(key_prefix) + 1})").alias(key_name),
                       *[F.decode(F.col(c), "UTF-8").alias(c) for c in columns])
