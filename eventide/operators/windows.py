@@ -32,27 +32,27 @@ def event_time(ms: Column | str, null_as: int = 0) -> Column:
     return epoch_ms_to_ts(ms, null_as=null_as)
 
 
-def window_count(df: DataFrame, ts: Column | str, size: str, keys: list[Column | str],
+def window_count(df: DataFrame, ts: Column | str, size: str, keys: dict[str, Column] | None = None,
                  slide: str | None = None, count_name: str = "c",
                  watermark: str | None = None) -> DataFrame:
     """``count(*)`` per window and key, with ``window_start``/``window_end``.
 
-    ``ts`` names a timestamp column (or is an expression, added as ``_ts``).
-    With ``watermark`` the column is watermarked first, so a streaming query
-    drops rows for closed windows and emits each window once in append mode.
+    ``ts`` names a timestamp column or is an expression (added as ``_ts``);
+    ``keys`` maps output names to key expressions.  With ``watermark`` the
+    time column is watermarked first, so a streaming query drops rows for
+    closed windows and emits each window once in append mode.
     """
+    keys = keys or {}
     if not isinstance(ts, str):
         df = df.withColumn("_ts", ts)
         ts = "_ts"
     if watermark:
         df = df.withWatermark(ts, watermark)
     win = F.window(ts, size, slide) if slide else F.window(ts, size)
-    agg = df.groupBy(win.alias("w"), *keys).agg(F.count(F.lit(1)).alias(count_name))
-    key_names = [k if isinstance(k, str) else None for k in keys]
-    rest = [F.col(k) for k in key_names if k] if all(key_names) else [c for c in agg.columns
-                                                                        if c not in ("w", count_name)]
+    agg = df.groupBy(win.alias("w"), *[c.alias(n) for n, c in keys.items()]).agg(
+        F.count(F.lit(1)).alias(count_name))
     return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      *rest, count_name)
+                      *keys, count_name)
 
 
 def hopping_count(df: DataFrame, ms: Column, size_ms: int, slide_ms: int, keys: list[str],
