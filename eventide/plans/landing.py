@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.plans.privacy import MASK_COLUMNS, masked_events
+from eventide.plans.privacy import mask_columns, masked_events
 from eventide.session import ensure_utc, run_folder
 from eventide.sources.topics import table_stream
 from eventide.streaming.landing import land_and_wait, read_landed
@@ -40,7 +40,7 @@ def masked_event_landing(spark: SparkSession, tables: str) -> DataFrame:
     """Land the payment topic with personal-data fields masked, once per message."""
     run = run_folder(spark, "masked-event-landing")
     landed = land_payment_events(spark, tables, f"{run}/table", f"{run}/checkpoint", masked=True)
-    return landed.select(*MASK_COLUMNS)
+    return landed.select(*mask_columns())
 
 
 

@@ -12,11 +12,13 @@ from eventide.operators.masking import hash_mask, mask_pii, salted_sha256_mask
 from eventide.plans.common import payment_messages, table
 from eventide.tables import payment_event_schema
 
-MASK_COLUMNS = [
-    F.col("src_partition"), F.col("src_offset"), F.col("event_id"), F.col("payment_attempt_id"),
-    F.col("attempt.payment_attempt_id").alias("attempt_payment_attempt_id"),
-    F.col("refund.payment_attempt_id").alias("refund_payment_attempt_id"),
-]
+def mask_columns() -> list[Column]:
+    """The returned view of masked events: identity, the clear ids and the masked one."""
+    return [
+        F.col("src_partition"), F.col("src_offset"), F.col("event_id"), F.col("payment_attempt_id"),
+        F.col("attempt.payment_attempt_id").alias("attempt_payment_attempt_id"),
+        F.col("refund.payment_attempt_id").alias("refund_payment_attempt_id"),
+    ]
 
 
 def masked_events(events: DataFrame, mask=hash_mask) -> DataFrame:
@@ -27,7 +29,7 @@ def masked_events(events: DataFrame, mask=hash_mask) -> DataFrame:
 def pii_masked_events(spark: SparkSession, tables: str) -> DataFrame:
     """Payment events (every row, copies included) with tagged fields replaced by their string hash."""
     ev = masked_events(table(spark, tables, "payment_events"))
-    return ev.select(*MASK_COLUMNS)
+    return ev.select(*mask_columns())
 
 
 def redact_in_plans(spark: SparkSession, secret: str) -> None:
@@ -49,7 +51,7 @@ def salted_masked_events(spark: SparkSession, events: DataFrame, salt: str) -> D
 def pii_salted_hash_events(spark: SparkSession, tables: str, salt: str) -> DataFrame:
     """Payment events with tagged fields masked by a salted SHA-256 digest."""
     ev = salted_masked_events(spark, table(spark, tables, "payment_events"), salt)
-    return ev.select(*MASK_COLUMNS)
+    return ev.select(*mask_columns())
 
 
 MONEY_FIELDS = ["attempt.amount", "attempt.captured_amount", "attempt.refunded_amount",
