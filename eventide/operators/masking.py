@@ -101,8 +101,8 @@ def mask_pii(df: DataFrame, schema: T.StructType | None = None, mask: Mask = has
         if f.metadata.get(PII_KEY):
             if not isinstance(f.dataType, T.StringType):
                 raise ValueError(f"field {f.name} is tagged but is {f.dataType.simpleString()}")
-            cols.append(mask(c).alias(f.name))
+            cols.append(mask(c).alias(f.name, metadata=f.metadata))
             continue
         m = _masked(c, f.dataType, mask, f"{f.name}.")
-        cols.append(c if m is None else m.alias(f.name))
+        cols.append(c if m is None else m.alias(f.name, metadata=f.metadata))
     return df.select(*cols)

@@ -79,7 +79,7 @@ def parse_lines(df: DataFrame, fields: list[str], types: list[str], delimiter: s
     ok = F.col("_line").isNotNull() & (F.size("_f") == len(fields))
     out = parsed.select(
         *keep, ok.alias("_kept"), "_line",
-        *[typed(unquote(F.col("_f")[i]), t).alias(name)
+        *[typed(unquote(F.try_element_at(F.col("_f"), F.lit(i + 1))), t).alias(name)
           for i, (name, t) in enumerate(zip(fields, types))])
     if with_status:
         return out
