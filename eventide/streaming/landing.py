@@ -1,12 +1,21 @@
 """Land a topic into a table, each message exactly once across restarts.
 
-The stream reads the topic's files with a declared schema, drops consumer
-re-reads of a message (keyed by partition, offset and arrival time, with a
-watermark on arrival time so the de-duplication state stays bounded), and
-writes parquet through the file sink, whose commit log makes every
-micro-batch land exactly once: after a stop, a restart from the checkpoint
-resumes at the next unprocessed file and a replayed batch writes nothing
-twice.
+The stream reads the topic's files (or Kafka) with a declared schema and
+writes each micro-batch with ``foreachBatch``:
+
+1. re-reads of a message inside the batch collapse (``dropDuplicates`` on
+   partition and offset);
+2. messages that already landed in an earlier batch are removed with an
+   anti-join against the landed table, restricted to the batch's partitions
+   and offsets at or above the batch's smallest offset per partition (the
+   landed table is partitioned by source partition, so this reads little);
+3. the rows are written to the batch's own folder ``batch_id=<n>`` with
+   overwrite, so a batch replayed after a failure replaces its partial
+   output instead of adding to it.
+
+The query checkpoint records which files or offsets were consumed, so a
+restart resumes at the first unprocessed input.  Unlike a watermarked
+de-duplication, no message is ever dropped for arriving late.
 """
 
 from __future__ import annotations
@@ -14,23 +23,50 @@ from __future__ import annotations
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from eventide.sources.topics import MESSAGE_ID
 
-DEDUP_DELAY = "1 hour"
+BATCH_COL = "batch_id"
+
+
+def _landed_ids(spark: SparkSession, path: str, batch: DataFrame, batch_id: int) -> DataFrame | None:
+    try:
+        landed = spark.read.parquet(path)
+    except AnalysisException:
+        return None
+    lows = batch.groupBy("src_partition").agg(F.min("src_offset").alias("_low"))
+    earlier = landed.filter(F.col(BATCH_COL) != batch_id).select(*MESSAGE_ID)
+    return (earlier.join(lows, "src_partition")
+            .filter(F.col("src_offset") >= F.col("_low")).select(*MESSAGE_ID))
+
+
+def landing_writer(spark: SparkSession, path: str,
+                   transform: Callable[[DataFrame], DataFrame] | None = None
+                   ) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` function that lands one micro-batch exactly once."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.dropDuplicates(MESSAGE_ID)
+        seen = _landed_ids(spark, path, fresh, batch_id)
+        if seen is not None:
+            fresh = fresh.join(seen, MESSAGE_ID, "left_anti")
+        out = transform(fresh) if transform else fresh
+        (out.repartition("src_partition").write.mode("overwrite").partitionBy("src_partition")
+         .parquet(f"{path.rstrip('/')}/{BATCH_COL}={batch_id}"))
+    return write
 
 
 def land(stream: DataFrame, path: str, checkpoint: str,
          transform: Callable[[DataFrame], DataFrame] | None = None,
-         available_now: bool = True, processing_time: str = "10 seconds",
-         dedup_delay: str = DEDUP_DELAY) -> StreamingQuery:
+         available_now: bool = True, processing_time: str = "10 seconds") -> StreamingQuery:
     """Start landing ``stream`` into parquet at ``path``."""
-    dedup = stream.withWatermark("ingest_ts", dedup_delay).dropDuplicates(MESSAGE_ID + ["ingest_ts"])
-    out = transform(dedup) if transform else dedup
-    w = out.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    spark = stream.sparkSession
+    w = stream.writeStream.foreachBatch(landing_writer(spark, path, transform)).option(
+        "checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
-    return w.start(path)
+    return w.start()
 
 
 def land_and_wait(stream: DataFrame, path: str, checkpoint: str,
@@ -49,5 +85,5 @@ def land_and_wait(stream: DataFrame, path: str, checkpoint: str,
 
 
 def read_landed(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The committed rows of a landed table (the sink's log hides partial writes)."""
-    return spark.read.schema(schema).parquet(path)
+    """The landed rows with the topic's declared columns."""
+    return spark.read.parquet(path).select(*[F.col(f"`{f.name}`") for f in schema.fields])
