@@ -11,19 +11,18 @@
   at each message of a source partition, as a skew-safe running maximum in
   offset order.
 * ``trailing_count``: for each message, the key's messages that arrived no
-  later and lie within a trailing event-time window.
+  later and lie within a trailing event-time window (an exact dominance
+  count by divide and conquer, no per-key task).
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventide.operators.scan import Running, running
-from eventide.sources.topics import ARRIVAL, arrival_key
+from eventide.sources.topics import ARRIVAL, arrival_block, arrival_key
 
 OFFSET_BLOCK = 1 << 16
 
@@ -100,7 +99,8 @@ def ascending_violations(df: DataFrame, time_ms: Column) -> DataFrame:
 def _trailing_counts(t: np.ndarray, window_ms: int) -> np.ndarray:
     """For rows in arrival order, count earlier-or-same rows with ``t_i - t_j < window``.
 
-    A Fenwick tree over the ranks of ``t`` answers each row in O(log n).
+    A Fenwick tree over the ranks of ``t`` answers each row in O(log n); the
+    keyed-state stream processor uses it on a key's buffered rows.
     """
     n = len(t)
     order = np.unique(t)
@@ -122,28 +122,47 @@ def _trailing_counts(t: np.ndarray, window_ms: int) -> np.ndarray:
     return out
 
 
+TIME_BLOCK_MS = 3_600_000
+
+
 def trailing_count(df: DataFrame, key: str, time_ms: Column, window_minutes: int,
-                   out: str = "event_count", carry: list[str] | None = None) -> DataFrame:
+                   out: str = "event_count", time_block_ms: int = TIME_BLOCK_MS) -> DataFrame:
     """For each message: its key's messages arrived no later with ``t_m - t < W``.
 
     There is no upper bound, so an earlier arrival with a later time counts,
-    and equal times count when they arrived no later.  Each key's messages
-    are sorted by arrival and answered with a Fenwick tree; keys are
-    payment intents, which hold a handful of messages each.
+    and equal times count when they arrived no later.
+
+    With ``r`` a message's 0-based arrival rank in its key, the count is
+    ``r + 1`` minus the earlier arrivals with ``t <= t_m - W``.  That second
+    term is a two-dimensional dominance count, computed by divide and
+    conquer over the bits of ``r``: at level ``l`` the messages whose rank
+    agrees above bit ``l`` form a node; those with bit ``l`` clear are points
+    at their time ``t``, those with it set are queries at ``t - W``, and a
+    running count of points in time order answers the queries.  Every
+    earlier/later pair meets in exactly one node.  All levels run in one
+    exploded pass; each node is scanned with the blocked running aggregate,
+    so even a key holding most of the rows is spread over many tasks.  The
+    work is about ``n log n`` rows for a key of ``n`` messages.
     """
     if window_minutes <= 0:
         raise ValueError("the trailing window must be positive")
-    carry = carry or ["src_partition", "src_offset"]
     w_ms = int(window_minutes) * 60_000
-    d = df.select(F.col(key).alias("_key"), time_ms.alias("_t"), *ARRIVAL,
-                  *[c for c in carry if c not in ARRIVAL])
-    cols = ["_key", "_t", *ARRIVAL] + [c for c in carry if c not in ARRIVAL]
-    schema = T.StructType([f for f in d.schema.fields] + [T.StructField(out, T.LongType())])
-
-    def per_key(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(ARRIVAL, kind="mergesort").reset_index(drop=True)
-        pdf[out] = _trailing_counts(pdf["_t"].to_numpy(dtype=np.int64), w_ms)
-        return pdf[cols + [out]]
-
-    res = d.groupBy("_key").applyInPandas(per_key, schema)
-    return res.withColumnRenamed("_key", key)
+    d = df.withColumn("_t", time_ms).withColumn("_k", _key([key]))
+    d = running(d, ["_k"], ARRIVAL, arrival_block(),
+                [Running("_r", "sum", F.lit(1).cast("bigint"))]).withColumn("_r", F.col("_r") - 1)
+    sizes = d.groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
+    d = d.join(sizes, "_k")
+    depth = F.greatest(F.ceil(F.log2(F.col("_n"))).cast("int") - 1, F.lit(0))
+    lv = d.select("_k", "_r", "_t", F.explode(F.sequence(F.lit(0), depth)).alias("_lvl"))
+    bit = F.expr("shiftright(_r, _lvl) & 1")
+    lv = lv.select("_k", "_r", "_lvl", bit.alias("_q"),
+                   F.expr("shiftright(_r, _lvl + 1)").alias("_node"),
+                   F.when(bit == 0, F.col("_t")).otherwise(F.col("_t") - w_ms).alias("_at"))
+    scanned = running(lv, ["_k", "_lvl", "_node"], ["_at", "_q", "_r"],
+                      F.floor(F.col("_at") / time_block_ms),
+                      [Running("_pts", "sum", (1 - F.col("_q")).cast("bigint"))])
+    dominated = (scanned.filter(F.col("_q") == 1).groupBy("_k", "_r")
+                 .agg(F.sum("_pts").alias("_old")))
+    res = d.join(dominated, ["_k", "_r"], "left")
+    return res.withColumn(out, F.col("_r") + 1 - F.coalesce(F.col("_old"), F.lit(0))).drop(
+        "_k", "_r", "_t", "_n", "_old")

@@ -16,9 +16,9 @@ from eventide.operators.changelog import number_changes, update_changes
 from eventide.operators.ordered import first_occurrence_flags
 from eventide.operators.scan import Running, running
 from eventide.plans.common import payment_messages
-from eventide.plans.metrics import (AMOUNT_METRICS, COUNT_METRICS, INTENT_CREATED, METRIC_COLUMNS,
-                                    RECEIVED, captured_values, daily_intent_created, int_div,
-                                    metric_increments, product_rows)
+from eventide.plans.metrics import (AMOUNT_METRICS, CAPTURE_INPUTS, CAPTURED, COUNT_METRICS, INTENT_CREATED,
+                                    METRIC_COLUMNS, METRIC_INPUTS, PRODUCT_INPUTS, RECEIVED, captured_values,
+                                    daily_intent_created, int_div, metric_increments, product_rows)
 from eventide.sources.topics import ARRIVAL, arrival_block
 
 MERCHANT = "merchant_account_id"
@@ -63,7 +63,7 @@ def merchant_metrics_changes(msgs: DataFrame) -> DataFrame:
 
 def merchant_metrics_changelog(spark: SparkSession, tables: str) -> DataFrame:
     """Merchant payment metrics as a retract changelog, one update per arriving message."""
-    return merchant_metrics_changes(payment_messages(spark, tables))
+    return merchant_metrics_changes(payment_messages(spark, tables, METRIC_INPUTS))
 
 
 def metrics_json_retract_messages(spark: SparkSession, tables: str) -> DataFrame:
@@ -76,7 +76,8 @@ def metrics_json_retract_messages(spark: SparkSession, tables: str) -> DataFrame
 
 def daily_count_text_retract_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Daily intent-created counts as a text retract changelog, one change per message."""
-    created = daily_intent_created(payment_messages(spark, tables)).select(MERCHANT, "ttt", *ARRIVAL)
+    msgs = payment_messages(spark, tables, [MERCHANT, "created_at"], where=F.col("event_type") == INTENT_CREATED)
+    created = daily_intent_created(msgs).select(MERCHANT, "ttt", *ARRIVAL)
     keys = [MERCHANT, "ttt"]
     r = running(created, keys, ARRIVAL, _block(), [Running("_n", "sum", F.lit(1).cast("bigint"))])
     changes = update_changes(F.col("_n") == 1, F.lit(True), {"cnt": F.col("_n") - 1}, {"cnt": F.col("_n")})
@@ -87,7 +88,8 @@ def daily_count_text_retract_messages(spark: SparkSession, tables: str) -> DataF
 
 def weighted_avg_unit_price_changelog(spark: SparkSession, tables: str) -> DataFrame:
     """Weighted average unit price per merchant as a changelog, one update per product row."""
-    rows = product_rows(payment_messages(spark, tables)).filter(
+    msgs = payment_messages(spark, tables, PRODUCT_INPUTS, where=F.col("event_type") == INTENT_CREATED)
+    rows = product_rows(msgs).filter(
         F.col("v").isNotNull() & F.col("w").isNotNull()).select(MERCHANT, *ARRIVAL, "pos", "v", "w")
     order = ARRIVAL + ["pos"]
     r = running(rows, [MERCHANT], order, _block(), [
@@ -135,7 +137,7 @@ def top2_changes(values: DataFrame, key: str, value: str) -> DataFrame:
 
 def top2_captured_amounts_changelog(spark: SparkSession, tables: str) -> DataFrame:
     """Per-merchant top two captured amounts as a changelog, updated per capture in arrival order."""
-    vals = captured_values(payment_messages(spark, tables))
+    vals = captured_values(payment_messages(spark, tables, CAPTURE_INPUTS, where=F.col("event_type") == CAPTURED))
     return top2_changes(vals, MERCHANT, "v").select(MERCHANT, "seq", "flag", "v", "rank")
 
 

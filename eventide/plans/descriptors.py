@@ -16,7 +16,7 @@ TOKEN_COLUMNS = ["src_partition", "src_offset", "descriptor", "pos", "word", "le
 
 
 def _with_intent(spark: SparkSession, tables: str) -> DataFrame:
-    return payment_messages(spark, tables).filter(F.col("intent").isNotNull()).select(
+    return payment_messages(spark, tables, ["intent.descriptor"], where=F.col("intent").isNotNull()).select(
         "src_partition", "src_offset", F.col("intent.descriptor").alias("descriptor"))
 
 

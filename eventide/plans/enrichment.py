@@ -71,9 +71,18 @@ ENRICHED_COLUMNS = ["src_partition", "src_offset", "event_id", "merchant_account
                     "currency", "rate_time", "rate_source", "mid", "inverse"]
 
 
+ENRICH_INPUTS = ["event_id", "event_type", "merchant_account_id", "created_at", "attempt.currency",
+                 "attempt.captured_amount"]
+
+
+def rate_probes(spark: SparkSession, tables: str) -> DataFrame:
+    return payment_messages(spark, tables, ENRICH_INPUTS,
+                            where=F.col("created_at").isNotNull() & F.col("attempt.currency").isNotNull())
+
+
 def payment_rate_enrichment(spark: SparkSession, tables: str) -> DataFrame:
     """Each payment event with the exchange rate of its attempt currency at event time."""
-    enriched = enrich_with_rates(payment_messages(spark, tables), rate_ranges(spark, tables))
+    enriched = enrich_with_rates(rate_probes(spark, tables), rate_ranges(spark, tables))
     return enriched.select(*ENRICHED_COLUMNS)
 
 
@@ -93,7 +102,7 @@ def merchant_captured_usd_daily(spark: SparkSession, tables: str,
     The enrichment result is registered as a view under ``view`` and the
     daily aggregate is a SQL query over it, as a chained job would run.
     """
-    enriched = enrich_with_rates(payment_messages(spark, tables), rate_ranges(spark, tables))
+    enriched = enrich_with_rates(rate_probes(spark, tables), rate_ranges(spark, tables))
     enriched.select(*ENRICHED_COLUMNS, "event_type",
                     money("_captured_amount").cast("double").alias("amount"),
                     money("mid").cast("double").alias("m"),
@@ -109,9 +118,10 @@ def merchant_name_asof(spark: SparkSession, tables: str) -> DataFrame:
     """Each payment event with its merchant's display name valid at the event time."""
     versions = account_versions(spark, tables).filter(F.col("ctime").isNotNull())
     ranges = validity_ranges(versions, "id", "ctime", ARRIVAL, ["name"])
-    probes = payment_messages(spark, tables).filter(
-        F.col("merchant_account_id").isNotNull() & F.col("created_at").isNotNull()).select(
-        "src_partition", "src_offset", "event_id", "merchant_account_id", "created_at")
+    probes = payment_messages(spark, tables, ["event_id", "merchant_account_id", "created_at"],
+                              where=F.col("merchant_account_id").isNotNull() & F.col("created_at").isNotNull()
+                              ).select("src_partition", "src_offset", "event_id", "merchant_account_id",
+                                       "created_at")
     joined = asof_join(probes, "merchant_account_id", F.col("created_at"), ranges, "id",
                        F.col("valid_from"), F.col("valid_to"))
     return joined.select("src_partition", "src_offset", "event_id", "merchant_account_id", "created_at",
@@ -123,8 +133,9 @@ def merchant_name_history_join(spark: SparkSession, tables: str) -> DataFrame:
     versions = account_versions(spark, tables).select(
         F.col("src_partition").alias("account_src_partition"),
         F.col("src_offset").alias("account_src_offset"), "id", "name", "ctime")
-    probes = payment_messages(spark, tables).select("src_partition", "src_offset", "event_id",
-                                                    "merchant_account_id")
+    probes = payment_messages(spark, tables, ["event_id", "merchant_account_id"],
+                              where=F.col("merchant_account_id").isNotNull()).select(
+        "src_partition", "src_offset", "event_id", "merchant_account_id")
     j = history_join(probes, "merchant_account_id", versions, "id")
     return j.select("src_partition", "src_offset", "event_id", "account_src_partition",
                     "account_src_offset", "name", "ctime")
@@ -148,7 +159,7 @@ def rate_currency_asof(spark: SparkSession, tables: str) -> DataFrame:
 def event_ack_interval_join(spark: SparkSession, tables: str,
                             before: str = "10 seconds", after: str = "5 seconds") -> DataFrame:
     """Payment events paired with acks of the same event id from ``before`` to ``after`` around them."""
-    msgs = payment_messages(spark, tables).select(
+    msgs = payment_messages(spark, tables, ["event_id", "created_at"]).select(
         "src_partition", "src_offset", "event_id", F.timestamp_millis("created_at").alias("ct"))
     acks = table(spark, tables, "event_acks").select("ack_id", "event_id", "acked_at")
     j = interval_join(msgs, acks, [("event_id", "event_id")], "ct", "acked_at", before, after)
@@ -163,7 +174,8 @@ def contact_store(spark: SparkSession, tables: str) -> DataFrame:
 
 def phone_probes(spark: SparkSession, tables: str) -> DataFrame:
     """Messages with a customer phone, stamped with the time the job handled them."""
-    return payment_messages(spark, tables).filter(F.col("intent.phone").isNotNull()).select(
+    return payment_messages(spark, tables, ["event_id", "intent.phone"],
+                            where=F.col("intent.phone").isNotNull()).select(
         "src_partition", "src_offset", "event_id", F.col("intent.phone").alias("phone"),
         F.current_timestamp().alias("processed_at"))
 

@@ -81,14 +81,18 @@ def merchant_metrics(msgs: DataFrame) -> DataFrame:
     return per_merchant.select("merchant_account_id", *METRIC_COLUMNS)
 
 
+METRIC_INPUTS = ["event_type", "merchant_account_id", "payment_intent_id", "created_at", "attempt.amount",
+                 "attempt.captured_amount", "refund.refund_amount"]
+
+
 def merchant_payment_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """Per-merchant attempt, capture and refund counters, amounts and distinct intents."""
-    return merchant_metrics(payment_messages(spark, tables))
+    return merchant_metrics(payment_messages(spark, tables, METRIC_INPUTS))
 
 
 def merchant_intent_count(spark: SparkSession, tables: str) -> DataFrame:
     """Per merchant, the number of messages that carry a payment intent."""
-    msgs = payment_messages(spark, tables)
+    msgs = payment_messages(spark, tables, ["merchant_account_id", "intent.id"])
     return msgs.groupBy("merchant_account_id").agg(
         F.count("intent").cast("bigint").alias("intent_count"))
 
@@ -107,7 +111,8 @@ def daily_intent_created(msgs: DataFrame) -> DataFrame:
 
 def daily_intent_created_count(spark: SparkSession, tables: str) -> DataFrame:
     """Number of intents created per merchant and UTC day (``yyyy-MM-dd``)."""
-    created = daily_intent_created(payment_messages(spark, tables))
+    created = daily_intent_created(payment_messages(spark, tables, ["merchant_account_id", "created_at"],
+                                                    where=F.col("event_type") == INTENT_CREATED))
     return created.groupBy("merchant_account_id", "ttt").agg(F.count(F.lit(1)).alias("cnt"))
 
 
@@ -117,9 +122,15 @@ def merchant_intent_count_today(spark: SparkSession, tables: str, day: str | Non
     The day is compared as a calendar date, never through a week-year
     pattern.
     """
-    msgs = payment_messages(spark, tables)
-    d = F.current_date() if day is None else F.lit(day).cast("date")
-    return (msgs.filter(utc_date("created_at") == d).groupBy("merchant_account_id")
+    cols = ["merchant_account_id", "created_at", "intent.id"]
+    if day is None:
+        msgs = payment_messages(spark, tables, cols).filter(utc_date("created_at") == F.current_date())
+    else:
+        # The same calendar-day test as a range on the raw column, so the scan can skip data.
+        start = F.unix_millis(F.to_utc_timestamp(F.lit(day).cast("date").cast("timestamp"), "UTC"))
+        msgs = payment_messages(spark, tables, cols, where=(F.col("created_at") >= start)
+                                & (F.col("created_at") < start + 86_400_000))
+    return (msgs.groupBy("merchant_account_id")
             .agg(F.count("intent").cast("bigint").alias("intent_count")))
 
 
@@ -165,8 +176,8 @@ def ack_latency_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     processor with most of the acks is not one task; its rank error is at
     most ``pairs / QUANTILE_ACCURACY``.
     """
-    msgs = payment_messages(spark, tables).filter(F.col("created_at").isNotNull()).select(
-        "event_id", "created_at")
+    msgs = payment_messages(spark, tables, ["event_id", "created_at"],
+                            where=F.col("created_at").isNotNull()).select("event_id", "created_at")
     acks = table(spark, tables, "event_acks").filter(F.col("acked_at").isNotNull()).select(
         "event_id", "acked_at", "processor")
     pairs = msgs.join(acks, "event_id").select(
@@ -177,6 +188,9 @@ def ack_latency_quantiles(spark: SparkSession, tables: str) -> DataFrame:
                                               for i, n in enumerate(["p50_ms", "p90_ms", "p99_ms"])])
 
 
+PRODUCT_INPUTS = ["event_type", "merchant_account_id", "intent.products"]
+
+
 def product_rows(msgs: DataFrame) -> DataFrame:
     """Products of ``payment_intent.created`` messages with price in cents ``v`` and quantity ``w``.
 
@@ -212,13 +226,16 @@ def int_div(a: Column, b: Column) -> Column:
 
 def weighted_avg_unit_price(spark: SparkSession, tables: str) -> DataFrame:
     """Quantity-weighted average unit price per merchant in cents, truncated toward zero."""
-    rows = product_rows(payment_messages(spark, tables))
+    rows = product_rows(payment_messages(spark, tables, PRODUCT_INPUTS, where=F.col("event_type") == INTENT_CREATED))
     sv, sw = weighted_avg(F.col("v"), F.col("w"))
     agg = rows.groupBy("merchant_account_id").agg(sv.alias("sv"), sw.alias("sw"))
     return agg.select("merchant_account_id",
                       weighted_avg_result(F.col("sv"), F.col("sw")).alias("avg_unit_price_cents"))
 
 
+CAPTURE_INPUTS = ["event_type", "merchant_account_id", "attempt.captured_amount"]
+
+
 def captured_values(msgs: DataFrame) -> DataFrame:
     """Capture messages with ``v`` = captured amount in cents (non-numbers skipped)."""
     return (msgs.filter(F.col("event_type") == CAPTURED)
@@ -239,12 +256,13 @@ def top_n(df: DataFrame, key: str, value: str, n: int = 2) -> DataFrame:
 
 def top2_captured_amounts(spark: SparkSession, tables: str) -> DataFrame:
     """The two largest captured amounts (cents) per merchant with their rank."""
-    return top_n(captured_values(payment_messages(spark, tables)), "merchant_account_id", "v", 2)
+    msgs = payment_messages(spark, tables, CAPTURE_INPUTS, where=F.col("event_type") == CAPTURED)
+    return top_n(captured_values(msgs), "merchant_account_id", "v", 2)
 
 
 def payment_event_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """Collapse producer retries: per event id, its first message and its number of copies."""
-    msgs = payment_messages(spark, tables)
+    msgs = payment_messages(spark, tables, ["event_id"])
     agg = msgs.groupBy("event_id").agg(F.min(arrival_key()).alias("_first"),
                                        F.count(F.lit(1)).alias("copies"))
     return agg.select("event_id", "_first.src_partition", "_first.src_offset", "copies")
@@ -252,7 +270,8 @@ def payment_event_dedup(spark: SparkSession, tables: str) -> DataFrame:
 
 def intent_latest_state(spark: SparkSession, tables: str) -> DataFrame:
     """Per payment intent, its latest event by event time (ties: last to arrive)."""
-    msgs = payment_messages(spark, tables)
+    msgs = payment_messages(spark, tables, ["payment_intent_id", "merchant_account_id", "event_type",
+                                            "created_at"])
     order = F.struct(F.coalesce("created_at", F.lit(0)).alias("t"), arrival_key().alias("a"))
     pick = F.max_by(F.struct("merchant_account_id", "event_type", "created_at"), order)
     agg = msgs.groupBy("payment_intent_id").agg(pick.alias("_l"))

@@ -20,7 +20,7 @@ INTENT = "payment_intent_id"
 
 def event_time_assign(spark: SparkSession, tables: str, delay: str = "10 seconds") -> DataFrame:
     """Each message with event-time column ``ti`` (null time as the epoch), watermarked."""
-    msgs = payment_messages(spark, tables)
+    msgs = payment_messages(spark, tables, ["event_id", "created_at"])
     res = msgs.select("src_partition", "src_offset", "event_id",
                       epoch_ms_to_ts("created_at", null_as=0).alias("ti"))
     return res.withWatermark("ti", delay)
@@ -28,14 +28,14 @@ def event_time_assign(spark: SparkSession, tables: str, delay: str = "10 seconds
 
 def processing_time_stamp(spark: SparkSession, tables: str) -> DataFrame:
     """Each message with ``processed_at``, the wall-clock time the job handled it."""
-    msgs = payment_messages(spark, tables)
+    msgs = payment_messages(spark, tables, ["event_id", "created_at"])
     return msgs.select("src_partition", "src_offset", "event_id", "created_at",
                        F.current_timestamp().alias("processed_at"))
 
 
 def intent_seen_before(spark: SparkSession, tables: str) -> DataFrame:
     """Each message flagged by whether its payment intent arrived before."""
-    msgs = payment_messages(spark, tables).select("src_partition", "src_offset", "ingest_ts", INTENT)
+    msgs = payment_messages(spark, tables, [INTENT]).select("src_partition", "src_offset", "ingest_ts", INTENT)
     return seen_before(msgs, [INTENT]).select("src_partition", "src_offset", INTENT, "seen")
 
 
@@ -55,34 +55,34 @@ def tag_first_occurrences(msgs: DataFrame, column: str = "pa_tags") -> DataFrame
 
 def intent_first_occurrence_tags(spark: SparkSession, tables: str) -> DataFrame:
     """Each message with ``pa_tags`` marking its intent's first created and attempt-received events."""
-    msgs = payment_messages(spark, tables).select("src_partition", "src_offset", "ingest_ts", INTENT,
-                                                  "event_type")
+    msgs = payment_messages(spark, tables, [INTENT, "event_type"]).select(
+        "src_partition", "src_offset", "ingest_ts", INTENT, "event_type")
     return tag_first_occurrences(msgs).select("src_partition", "src_offset", INTENT, "pa_tags")
 
 
 def intent_idle_segment_count(spark: SparkSession, tables: str, idle_minutes: int = 30) -> DataFrame:
     """Per intent, message counts that restart after more than ``idle_minutes`` without messages."""
-    msgs = payment_messages(spark, tables).select(INTENT, "ingest_ts")
+    msgs = payment_messages(spark, tables, [INTENT]).select(INTENT, "ingest_ts")
     return idle_segments(msgs, [INTENT], "ingest_ts", idle_minutes)
 
 
 def trailing_intent_event_count(spark: SparkSession, tables: str, window_minutes: int = 60) -> DataFrame:
     """For each message, its intent's messages arrived no later within the trailing window."""
-    msgs = payment_messages(spark, tables)
+    msgs = payment_messages(spark, tables, [INTENT, "created_at"])
     res = trailing_count(msgs, INTENT, F.coalesce(F.col("created_at"), F.lit(0)), window_minutes)
     return res.select("src_partition", "src_offset", INTENT, "event_count")
 
 
 def watermark_late_rows(spark: SparkSession, tables: str, delay_ms: int = 10_000) -> DataFrame:
     """Messages a bounded-delay watermark (per source partition) would treat as late."""
-    msgs = payment_messages(spark, tables).select("src_partition", "src_offset", "event_id", "created_at")
+    msgs = payment_messages(spark, tables, ["event_id", "created_at"])
     late = late_rows(msgs, F.coalesce(F.col("created_at"), F.lit(0)), delay_ms)
     return late.select("src_partition", "src_offset", "event_id", "created_at", "watermark_ms")
 
 
 def ascending_watermark_violations(spark: SparkSession, tables: str) -> DataFrame:
     """Messages that break ascending event time within their source partition."""
-    msgs = payment_messages(spark, tables).select("src_partition", "src_offset", "event_id", "created_at")
+    msgs = payment_messages(spark, tables, ["event_id", "created_at"])
     bad = ascending_violations(msgs, F.coalesce(F.col("created_at"), F.lit(0)))
     return bad.select("src_partition", "src_offset", "event_id", "created_at", "previous_max_ms")
 

@@ -76,7 +76,7 @@ def split_money_quarantine(msgs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def payment_money_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Messages whose money fields hold text that is not a decimal number, per field."""
-    bad = money_problems(payment_messages(spark, tables))
+    bad = money_problems(payment_messages(spark, tables, ["event_id"] + MONEY_FIELDS))
     return bad.select("src_partition", "src_offset", "field", "event_id", "value")
 
 

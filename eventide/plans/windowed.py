@@ -25,31 +25,32 @@ def _t(null_as: int = 0):
 
 def intent_status_minute_count(spark: SparkSession, tables: str) -> DataFrame:
     """Messages per one-minute event-time window and payment intent status."""
-    return window_count(payment_messages(spark, tables), _t(), "1 minute",
+    return window_count(payment_messages(spark, tables, ["created_at", "intent.status"]), _t(), "1 minute",
                         {"status": F.col("intent.status")})
 
 
 def event_type_3s_count(spark: SparkSession, tables: str) -> DataFrame:
     """Messages per event type in three-second tumbling windows."""
-    return window_count(payment_messages(spark, tables), _t(), "3 seconds",
+    return window_count(payment_messages(spark, tables, ["created_at", "event_type"]), _t(), "3 seconds",
                         {"event_type": F.col("event_type")})
 
 
 def global_sliding_event_count(spark: SparkSession, tables: str) -> DataFrame:
     """Unkeyed count in one-minute windows sliding every ten seconds."""
-    return window_count(payment_messages(spark, tables), _t(), "60 seconds", slide="10 seconds")
+    return window_count(payment_messages(spark, tables, ["created_at"]), _t(), "60 seconds", slide="10 seconds")
 
 
 def hopping_intent_status_count(spark: SparkSession, tables: str) -> DataFrame:
     """Messages per intent status in five-day windows sliding by one minute (from panes)."""
-    msgs = payment_messages(spark, tables).select(
+    msgs = payment_messages(spark, tables, ["created_at", "intent.status"]).select(
         F.col("intent.status").alias("status"), F.coalesce("created_at", F.lit(0)).alias("_ms"))
     return hopping_count(msgs, F.col("_ms"), 5 * DAY_MS, MINUTE_MS, ["status"])
 
 
 def merchant_hourly_intent_count(spark: SparkSession, tables: str) -> DataFrame:
     """Intent-carrying messages per merchant and hour of the intent's own creation time."""
-    msgs = payment_messages(spark, tables).filter(F.col("intent").isNotNull())
+    msgs = payment_messages(spark, tables, ["merchant_account_id", "intent.created_at"],
+                            where=F.col("intent").isNotNull())
     ti = epoch_ms_to_ts(F.col("intent.created_at"), null_as=-1)
     res = window_count(msgs, ti, "1 hour", {"merchant_account_id": F.col("merchant_account_id")})
     return res.select("merchant_account_id", "window_start", "c")
@@ -61,7 +62,7 @@ def minute_count_late_dropped(spark: SparkSession, tables: str, delay_ms: int =
     Lateness is replayed per source partition in offset order, as a
     bounded-delay watermark on that partition would have seen it.
     """
-    msgs = payment_messages(spark, tables)
+    msgs = payment_messages(spark, tables, ["created_at", "intent.status"])
     late = late_rows(msgs.select("src_partition", "src_offset", "created_at"),
                      F.coalesce(F.col("created_at"), F.lit(0)), delay_ms).select("src_partition", "src_offset")
     on_time = msgs.join(late, ["src_partition", "src_offset"], "left_anti")
