@@ -98,3 +98,21 @@ def status_minute_count_stream(events: DataFrame, delay: str = DEFAULT_DELAY) ->
     """Events per one-minute window and intent status; each window emitted once when it closes."""
     msgs = timed_messages(events, delay)
     return window_count(msgs, "event_ts", "1 minute", {"status": F.col("intent.status")})
+
+
+def ack_interval_join_stream(events: DataFrame, acks: DataFrame, delay: str = DEFAULT_DELAY,
+                             before: str = "10 seconds", after: str = "5 seconds") -> DataFrame:
+    """Events paired with acks of the same event id from ``before`` to ``after`` around them.
+
+    Both sides carry a watermark, so Spark evicts join state once the time
+    band has passed.
+    """
+    left = (events.select("src_partition", "src_offset", "event_id", F.timestamp_millis("created_at").alias("ct"))
+            .filter(F.col("ct").isNotNull()).withWatermark("ct", delay)
+            .dropDuplicatesWithinWatermark(MESSAGE_ID))
+    right = acks.select("ack_id", F.col("event_id").alias("ack_event_id"), "acked_at").withWatermark("acked_at", delay)
+    cond = ((F.col("event_id") == F.col("ack_event_id"))
+            & (F.col("ct") >= F.col("acked_at") - F.expr(f"INTERVAL {before}"))
+            & (F.col("ct") <= F.col("acked_at") + F.expr(f"INTERVAL {after}")))
+    return left.join(right, cond, "inner").select(
+        "src_partition", "src_offset", "ack_id", "event_id", F.col("ct").alias("created_at"), "acked_at")

@@ -71,3 +71,40 @@ def test_metrics_changelog_stream_matches_batch(spark, topic):
     tables, folder = topic
     got = run_stream(spark, folder, lambda s: streams.merchant_metrics_changelog_stream(s, LONG_DELAY), "mm_s")
     assert spark_rows(got) == spark_rows(changelogs.merchant_metrics_changelog(spark, tables))
+
+
+def test_seen_before_state_survives_a_restart(spark, topic):
+    tables, folder = topic
+    parts = sorted(os.listdir(folder))
+    live = tempfile.mkdtemp(prefix="restart-topic-")
+    out, ck = tempfile.mkdtemp(prefix="restart-out-"), tempfile.mkdtemp(prefix="restart-ck-")
+
+    def run():
+        src = topic_stream(spark, live + "/*", payment_event_schema(), max_files_per_trigger=1)
+        q = (streams.seen_before_stream(src, LONG_DELAY).writeStream.format("parquet")
+             .option("checkpointLocation", ck).trigger(availableNow=True).start(out))
+        assert q.awaitTermination(600) and q.exception() is None
+
+    for p in parts[:2]:
+        os.symlink(os.path.join(folder, p), os.path.join(live, p))
+    run()
+    for p in parts[2:]:
+        os.symlink(os.path.join(folder, p), os.path.join(live, p))
+    run()
+    got = spark.read.parquet(out)
+    assert spark_rows(got) == spark_rows(ordering.intent_seen_before(spark, tables))
+
+
+def test_ack_interval_join_stream_matches_batch(spark, topic, data_root):
+    tables, folder = topic
+    acks_dir = tempfile.mkdtemp(prefix="ack-topic-")
+    read_table(spark, tables, "event_acks").coalesce(1).write.mode("overwrite").parquet(acks_dir + "/a")
+    events = topic_stream(spark, folder + "/*", payment_event_schema(), max_files_per_trigger=1)
+    acks = spark.readStream.schema(read_table(spark, tables, "event_acks").schema).parquet(acks_dir + "/*")
+    q = (streams.ack_interval_join_stream(events, acks, LONG_DELAY).writeStream.format("memory")
+         .queryName("acks_s").option("checkpointLocation", tempfile.mkdtemp(prefix="ack-ck-"))
+         .trigger(availableNow=True).start())
+    assert q.awaitTermination(600) and q.exception() is None
+    from eventide.plans.enrichment import event_ack_interval_join
+    batch = event_ack_interval_join(spark, tables)
+    assert spark_rows(spark.table("acks_s")) == spark_rows(batch.filter(F.col("created_at").isNotNull()))
