@@ -38,11 +38,15 @@ import yaml
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.session import ensure_utc
+from pyspark.sql.streaming import StreamingQuery
+
+from eventide.session import ensure_utc, run_folder
+from eventide.sinks.messages import json_append, json_retract, text_append, text_retract, write_stream
 from eventide.sources.avro import decode_frames
 from eventide.sources.csv_lines import parse_lines
-from eventide.sources.topics import messages
-from eventide.tables import TOPIC_SCHEMAS, read_table
+from eventide.sources.topics import messages, table_stream, topic_stream
+from eventide.streaming.changelog import RetractWriter
+from eventide.tables import TOPIC_SCHEMAS, payment_event_schema, read_table
 
 FORMATS = ("parquet", "csv", "avro")
 MODES = ("append", "retract", "json-append", "json-retract")
@@ -150,12 +154,21 @@ def _watermark(src: dict) -> str | None:
     return f"{int(wm.get('maxlatency', 0))} {unit}"
 
 
-def source_frame(spark: SparkSession, src: dict, tables: str) -> DataFrame:
-    """One declared source as a (batch) DataFrame with its event time."""
+def _raw_source(spark: SparkSession, src: dict, tables: str, streaming: bool) -> DataFrame:
+    topic = src["topic"]
+    schema = TOPIC_SCHEMAS.get(topic, payment_event_schema())
+    if not streaming:
+        return read_table(spark, tables, topic)
+    if src.get("path"):
+        return topic_stream(spark, src["path"], schema, max_files_per_trigger=src.get("maxFilesPerTrigger"))
+    return table_stream(spark, tables, topic, schema)
+
+
+def source_frame(spark: SparkSession, src: dict, tables: str, streaming: bool = False) -> DataFrame:
+    """One declared source as a DataFrame (a stream with ``streaming``) with its event time."""
     fmt = src["format"]["type"]
     props = src["format"].get("properties") or {}
-    topic = src["topic"]
-    raw = read_table(spark, tables, topic)
+    raw = _raw_source(spark, src, tables, streaming)
     if fmt == "parquet":
         df = raw
     elif fmt == "csv":
@@ -206,6 +219,65 @@ def register_view(spark: SparkSession, df: DataFrame, name: str) -> None:
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quote(name)} AS SELECT * FROM {staging}")
 
 
+def _messages(df: DataFrame, mode: str, key_index: int) -> DataFrame:
+    fields = [c for c in df.columns if c != "flag"]
+    if mode == "append":
+        return text_append(df, fields, key_index)
+    if mode == "json-append":
+        return json_append(df, fields, key_index)
+    if mode == "retract":
+        return text_retract(df, fields, "flag", key_index)
+    return json_retract(df, fields, "flag", key_index)
+
+
+def start_job(spark: SparkSession, spec: str | dict, tables: str, checkpoint_root: str | None = None,
+              available_now: bool = True) -> dict[str, StreamingQuery]:
+    """Start the spec as streaming queries, one per sink, each with its own checkpoint.
+
+    Append modes publish each result row as a message.  Retract modes run
+    the statement in update mode and turn each micro-batch into withdrawals
+    and adds (``streaming.changelog.RetractWriter``) keyed by the columns
+    the sink's ``keyFields`` names (default: the first column).  Retract
+    output lands as message rows under ``props.path`` (or the checkpoint
+    root) for a file sink.
+    """
+    ensure_utc(spark)
+    spec = validate_spec(load_spec(spec))
+    root = (checkpoint_root or run_folder(spark, spec.get("name", "job"))).rstrip("/")
+    for src in spec["sources"]:
+        register_view(spark, source_frame(spark, src, tables, streaming=True), src["table"])
+    instances = {x["instance"]: x for x in spec.get("sinkInstances") or []}
+    queries = {}
+    for q in spec.get("queryPlans") or []:
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quote(q['name'])} AS {q['query']}")
+        sink = q.get("sink")
+        if not sink:
+            continue
+        inst = instances[sink["instance"]]
+        props = dict(inst.get("props") or {}, **(sink.get("props") or {}))
+        mode = sink.get("mode", "append")
+        key_index = int(sink.get("keyIndex", props.get("keyIndex", 0)))
+        df = spark.table(quote(q["name"]))
+        checkpoint = f"{root}/{q['name']}/checkpoint"
+        if mode in ("append", "json-append"):
+            msgs = _messages(df, mode, key_index)
+            target = dict(props, type=inst["type"], name=props.get("name", q["name"]),
+                          path=props.get("path", f"{root}/{q['name']}/out"))
+            target["trigger"] = "available_now" if available_now else spec.get("checkpoint", {}).get(
+                "interval", "10 seconds")
+            queries[q["name"]] = write_stream(msgs, target, checkpoint)
+            continue
+        keys = sink.get("keyFields") or [df.columns[key_index]]
+        out = props.get("path", f"{root}/{q['name']}/out")
+        writer = RetractWriter(spark, keys, out, f"{root}/{q['name']}/snapshot",
+                               fmt=lambda ch, m=mode, k=key_index: _messages(ch, m, k))
+        w = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(writer)
+        w = w.trigger(availableNow=True) if available_now else w.trigger(
+            processingTime=spec.get("checkpoint", {}).get("interval", "10 seconds"))
+        queries[q["name"]] = w.start()
+    return queries
+
+
 def configured_sql_job(spark: SparkSession, tables: str,
                        spec: str | dict = os.path.join(SPEC_DIR, "merchant_daily_captures.yaml")) -> DataFrame:
     """Run a job spec (default: the bundled daily-captures job); return its last result."""
