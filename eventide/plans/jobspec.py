@@ -21,7 +21,9 @@ Spec keys::
         keyed: {keyField, slideWindowSize (minutes, > 0)} (trailing count)
     queryPlans:
       - name: result name
-        query: SQL
+        query: SQL                      (or)
+        operator: asof_join | trailing_count
+        params: {...}                   (see OPERATORS)
         sink: {instance: name, mode: append | retract | json-append | json-retract, keyIndex: 0}
     sinkInstances:
       - instance: name
@@ -32,6 +34,7 @@ Spec keys::
 from __future__ import annotations
 
 import os
+import uuid
 from typing import Any
 
 import yaml
@@ -40,15 +43,23 @@ from pyspark.sql import functions as F
 
 from pyspark.sql.streaming import StreamingQuery
 
+from eventide.operators.joins import asof_join, validity_ranges
+from eventide.operators.ordered import trailing_count
 from eventide.session import ensure_utc, run_folder
 from eventide.sinks.messages import json_append, json_retract, text_append, text_retract, write_stream
 from eventide.sources.avro import decode_frames
 from eventide.sources.csv_lines import parse_lines
-from eventide.sources.topics import messages, table_stream, topic_stream
+from eventide.sources.topics import MESSAGE_ID, messages, table_stream, topic_stream
 from eventide.streaming.changelog import RetractWriter
 from eventide.tables import TOPIC_SCHEMAS, payment_event_schema, read_table
 
 FORMATS = ("parquet", "csv", "avro")
+# Named operator steps and the parameters each needs.
+OPERATORS = {
+    "asof_join": ("probe", "probe_key", "probe_time_ms", "versions", "version_key", "version_time_ms",
+                  "tiebreak", "payload"),
+    "trailing_count": ("source", "key", "time_ms", "window_minutes"),
+}
 MODES = ("append", "retract", "json-append", "json-retract")
 SINK_TYPES = ("memory", "console", "parquet", "kafka")
 TIME_UNITS = {"MILLISECONDS": "milliseconds", "SECONDS": "seconds", "MINUTES": "minutes",
@@ -128,8 +139,18 @@ def validate_spec(spec: dict) -> dict:
         elif q["name"] in names or q["name"] in views:
             problems.append(f"{where}: duplicate name {q['name']!r}")
         names.add(q.get("name"))
-        if not q.get("query"):
-            problems.append(f"{where}: missing query")
+        if not q.get("query") and not q.get("operator"):
+            problems.append(f"{where}: needs a query or an operator")
+        if q.get("operator"):
+            op = OPERATORS.get(q["operator"])
+            if op is None:
+                problems.append(f"{where}: unknown operator {q['operator']!r}; use one of {sorted(OPERATORS)}")
+            else:
+                missing = [p for p in op if p not in (q.get("params") or {})]
+                if missing:
+                    problems.append(f"{where}: operator {q['operator']} needs {missing}")
+                if q["operator"] == "trailing_count" and int((q.get("params") or {}).get("window_minutes", 0)) <= 0:
+                    problems.append(f"{where}: window_minutes must be > 0")
         sink = q.get("sink")
         if sink:
             if sink.get("instance") not in instances:
@@ -172,15 +193,15 @@ def source_frame(spark: SparkSession, src: dict, tables: str, streaming: bool =
     if fmt == "parquet":
         df = raw
     elif fmt == "csv":
-        df = parse_lines(messages(raw), str(props["fields"]).split(","), str(props["types"]).split(","),
+        df = parse_lines(raw, str(props["fields"]).split(","), str(props["types"]).split(","),
                          str(props.get("delimiter", ","))[:1], keep=["src_partition", "src_offset", "ingest_ts"])
     else:
         schemas = props.get("schemas")
         if schemas:
-            df = decode_frames(messages(raw), {int(k): v for k, v in schemas.items()}, by_id=True,
+            df = decode_frames(raw, {int(k): v for k, v in schemas.items()}, by_id=True,
                                epoch_times=bool(props.get("epoch_times")))
         else:
-            df = decode_frames(messages(raw), props["schema"], epoch_times=bool(props.get("epoch_times")))
+            df = decode_frames(raw, props["schema"], epoch_times=bool(props.get("epoch_times")))
     if src.get("rowtime"):
         ms = F.expr(str(src["rowtime"]))
         ts_types = dict(df.select(ms.alias("_rt")).dtypes)
@@ -189,6 +210,16 @@ def source_frame(spark: SparkSession, src: dict, tables: str, streaming: bool =
         df = df.withColumn("ti", ti)
         if _watermark(src):
             df = df.withWatermark("ti", _watermark(src))
+    return _one_per_message(df, streaming and bool(_watermark(src)))
+
+
+def _one_per_message(df: DataFrame, watermarked: bool) -> DataFrame:
+    """Collapse re-reads of a message (bounded by the watermark on a stream that has one)."""
+    if not set(MESSAGE_ID) <= set(df.columns):
+        return df
+    if watermarked:
+        return df.dropDuplicatesWithinWatermark(MESSAGE_ID)
+    return messages(df)
     return df
 
 
@@ -201,12 +232,39 @@ def run_job(spark: SparkSession, spec: str | dict, tables: str) -> dict[str, Dat
             raise SpecError(f"topic {src['topic']!r} has no declared schema")
         register_view(spark, source_frame(spark, src, tables), src["table"])
     results = {}
+    for src in spec["sources"]:
+        if src.get("keyed"):
+            k = src["keyed"]
+            counted = trailing_count(spark.table(quote(src["table"])), k["keyField"],
+                                     F.expr(k.get("timeField", "coalesce(created_at, 0)")),
+                                     int(k["slideWindowSize"]))
+            register_view(spark, counted, f"{src['table']}_trailing_count")
+            results[f"{src['table']}_trailing_count"] = spark.table(quote(f"{src['table']}_trailing_count"))
     for q in spec.get("queryPlans") or []:
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quote(q['name'])} AS {q['query']}")
+        if q.get("operator"):
+            register_view(spark, run_operator(spark, q["operator"], q["params"]), q["name"])
+        else:
+            spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quote(q['name'])} AS {q['query']}")
         results[q["name"]] = spark.table(quote(q["name"]))
     return results
 
 
+def run_operator(spark: SparkSession, name: str, params: dict) -> DataFrame:
+    """A named operator step over registered views."""
+    if name == "asof_join":
+        versions = spark.table(quote(params["versions"])).withColumn("_vt", F.expr(params["version_time_ms"]))
+        ranges = validity_ranges(versions, params["version_key"], "_vt", list(params["tiebreak"]),
+                                 list(params["payload"]))
+        probes = spark.table(quote(params["probe"]))
+        joined = asof_join(probes, params["probe_key"], F.expr(params["probe_time_ms"]), ranges,
+                           params["version_key"], F.col("valid_from"), F.col("valid_to"))
+        return joined.withColumnRenamed("valid_from", "version_time").drop("valid_to")
+    if name == "trailing_count":
+        return trailing_count(spark.table(quote(params["source"])), params["key"], F.expr(params["time_ms"]),
+                              int(params["window_minutes"]))
+    raise SpecError(f"unknown operator {name!r}")
+
+
 def quote(name: str) -> str:
     """A view name as a quoted identifier (names may hold hyphens)."""
     return "`" + name.replace("`", "``") + "`"
@@ -214,7 +272,10 @@ def quote(name: str) -> str:
 
 def register_view(spark: SparkSession, df: DataFrame, name: str) -> None:
     """Register ``df`` under any name, hyphenated ones included."""
-    staging = "_eventide_source_" + "".join(ch if ch.isalnum() else "_" for ch in name)
+    if name.replace("_", "a").isalnum():
+        df.createOrReplaceTempView(name)
+        return
+    staging = "_eventide_view_" + uuid.uuid4().hex
     df.createOrReplaceTempView(staging)
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quote(name)} AS SELECT * FROM {staging}")
 

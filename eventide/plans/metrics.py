@@ -224,6 +224,20 @@ def int_div(a: Column, b: Column) -> Column:
     return (F.signum(a) * F.signum(b)).cast("bigint") * mag
 
 
+def weighted_avg_of_changelog(changes: DataFrame, keys: list[str], v: str, w: str,
+                              flag: str = "flag") -> DataFrame:
+    """The weighted average over input that is itself a changelog.
+
+    A withdrawn row subtracts its ``v*w`` and ``w``; partial sums still
+    merge by addition, so this is one partially-combined aggregate.
+    """
+    sign = F.when(F.col(flag), 1).otherwise(-1)
+    ok = F.col(v).isNotNull() & F.col(w).isNotNull()
+    agg = changes.groupBy(*keys).agg(F.sum(F.when(ok, F.col(v) * F.col(w) * sign)).alias("_sv"),
+                                     F.sum(F.when(ok, F.col(w) * sign)).alias("_sw"))
+    return agg.select(*keys, weighted_avg_result(F.col("_sv"), F.col("_sw")).alias("weighted_avg"))
+
+
 def weighted_avg_unit_price(spark: SparkSession, tables: str) -> DataFrame:
     """Quantity-weighted average unit price per merchant in cents, truncated toward zero."""
     rows = product_rows(payment_messages(spark, tables, PRODUCT_INPUTS, where=F.col("event_type") == INTENT_CREATED))

@@ -51,7 +51,8 @@ def test_spec_runs_and_chains_named_results(spark, tables, duck):
                                           "GROUP BY merchant_account_id"}])
     res = jobspec.run_job(spark, spec, tables)
     assert list(res) == ["capture-events", "per_merchant"]
-    expected, _ = duck_rows(duck, "SELECT merchant_account_id, count(*) FROM payment_events "
+    expected, _ = duck_rows(duck, "SELECT merchant_account_id, count(*) FROM (SELECT DISTINCT ON "
+                                  "(src_partition, src_offset) * FROM payment_events) "
                                   "WHERE event_type = 'payment_attempt.capture_requested' GROUP BY 1")
     assert spark_rows(res["per_merchant"]) == expected
 
@@ -65,3 +66,26 @@ def test_bundled_spec_runs(spark, tables):
 def test_republish_rejects_a_loop():
     with pytest.raises(ValueError, match="same topic"):
         check_topics("rate_frames", "rate_frames")
+
+
+def test_rate_enrichment_spec_matches_the_job(spark, tables):
+    import os
+    from eventide.plans.enrichment import payment_rate_enrichment
+    spec = os.path.join(jobspec.SPEC_DIR, "payment_rate_enrichment.yaml")
+    enriched = jobspec.run_job(spark, spec, tables)["enriched"]
+    got = enriched.select("src_partition", "src_offset", "event_id", "merchant_account_id", "created_at",
+                          "currency", "version_time", "rate_source", "mid", "inverse")
+    want = payment_rate_enrichment(spark, tables).selectExpr(
+        "src_partition", "src_offset", "event_id", "merchant_account_id", "created_at", "currency",
+        "unix_micros(rate_time) AS version_time", "rate_source", "mid", "inverse")
+    assert spark_rows(got) == spark_rows(want)
+
+
+def test_keyed_source_gets_trailing_counts(spark, tables):
+    from eventide.plans.ordering import trailing_intent_event_count
+    spec = variant(sources__0__keyed={"keyField": "payment_intent_id", "slideWindowSize": 60})
+    spec["sources"][0].pop("watermark")
+    spec["sources"][0].pop("rowtime")
+    counted = jobspec.run_job(spark, spec, tables)["payments_trailing_count"]
+    got = counted.select("src_partition", "src_offset", "payment_intent_id", "event_count")
+    assert spark_rows(got) == spark_rows(trailing_intent_event_count(spark, tables))

@@ -203,3 +203,12 @@ def test_salted_mask(spark):
     # The salt is made up for the test.
     got = [r.s for r in mask_pii(df, schema, salted_sha256_mask("pepper")).collect()]
     assert got == [hashlib.sha256(b"pepperabc").hexdigest(), None]
+
+
+def test_weighted_avg_over_a_changelog(spark):
+    from eventide.plans.metrics import weighted_avg_of_changelog
+    rows = [("u", True, 1, 2), ("u", True, 3, 2), ("u", False, 1, 2), ("z", True, -3, 1), ("z", True, -4, 1),
+            ("n", True, 5, 1), ("n", True, 7, -1)]
+    df = spark.createDataFrame(rows, "k string, flag boolean, v bigint, w bigint")
+    got = sorted(tuple(r) for r in weighted_avg_of_changelog(df, ["k"], "v", "w").collect())
+    assert got == [("n", None), ("u", 3), ("z", -3)]
