@@ -18,9 +18,10 @@ from eventide.functions.money import money
 from eventide.functions.timecols import epoch_ms_to_ts
 from eventide.operators.windows import window_count
 from eventide.plans.metrics import CAPTURED, METRIC_COLUMNS
+from eventide.sources.csv_lines import RATE_FIELDS, RATE_TYPES, parse_lines
 from eventide.sources.topics import ARRIVAL, MESSAGE_ID
-from eventide.streaming.stateful import (MetricsChangelogProcessor, SeenBeforeProcessor, Top2ChangelogProcessor,
-                                         TrailingCountProcessor, use_state_store)
+from eventide.streaming.stateful import (AsofJoinProcessor, MetricsChangelogProcessor, SeenBeforeProcessor,
+                                         Top2ChangelogProcessor, TrailingCountProcessor, use_state_store)
 
 DEFAULT_DELAY = "10 seconds"
 
@@ -116,3 +117,42 @@ def ack_interval_join_stream(events: DataFrame, acks: DataFrame, delay: str = DE
             & (F.col("ct") <= F.col("acked_at") + F.expr(f"INTERVAL {after}")))
     return left.join(right, cond, "inner").select(
         "src_partition", "src_offset", "ack_id", "event_id", F.col("ct").alias("created_at"), "acked_at")
+
+
+def payment_rate_enrichment_stream(events: DataFrame, rate_lines: DataFrame,
+                                   delay: str = DEFAULT_DELAY) -> DataFrame:
+    """Payments joined to the rate of their attempt currency valid at event time, on streams.
+
+    Payments and parsed rate lines are tagged and unioned under one
+    watermark (so a quiet rate topic does not stall the output; a version
+    arriving behind the watermark is dropped); each currency's probes wait
+    in keyed state until the watermark passes them.  Times are microseconds.
+    """
+    use_state_store(events)
+    probe_cols = ["src_partition", "src_offset", "event_id", "merchant_account_id", "created_at"]
+    probe_types = ["int", "bigint", "string", "string", "bigint"]
+    version_cols = ["rate_source", "mid", "inverse"]
+    extra = probe_cols[2:]  # the arrival columns already carry the message id
+    probes = (events.filter(F.col("created_at").isNotNull() & F.col("attempt.currency").isNotNull())
+              .select(F.col("attempt.currency").alias("currency"), F.lit(1).alias("kind"),
+                      (F.col("created_at") * 1000).alias("t"), *ARRIVAL, *extra,
+                      *[F.lit(None).cast("string").alias(c) for c in version_cols]))
+    rates = parse_lines(rate_lines, RATE_FIELDS, RATE_TYPES, keep=ARRIVAL).filter(
+        F.col("currency").isNotNull() & F.col("timestamp_utc_full").isNotNull())
+    versions = rates.select("currency", F.lit(0).alias("kind"), F.unix_micros("timestamp_utc_full").alias("t"),
+                            *ARRIVAL, *[F.lit(None).cast(t).alias(c) for c, t in zip(extra, probe_types[2:])],
+                            *version_cols)
+    tagged = (probes.unionByName(versions).withColumn("event_ts", F.timestamp_micros("t"))
+              .withColumn("ingest_ts", F.unix_micros("ingest_ts")).withWatermark("event_ts", delay)
+              .dropDuplicatesWithinWatermark(["kind", *MESSAGE_ID]))
+    probe_fields = T.StructType([T.StructField(c, T.IntegerType() if t == "int" else
+                                               T.LongType() if t == "bigint" else T.StringType())
+                                 for c, t in zip(probe_cols, probe_types)] +
+                                [T.StructField("currency", T.StringType())])
+    version_fields = T.StructType([T.StructField(c, T.StringType()) for c in version_cols])
+    out_fields = [*probe_cols, "currency", "version_t", *version_cols]
+    out = ("src_partition int, src_offset bigint, event_id string, merchant_account_id string, created_at bigint, "
+           "currency string, version_t bigint, rate_source string, mid string, inverse string")
+    joined = tagged.groupBy("currency").transformWithStateInPandas(
+        AsofJoinProcessor(probe_fields, version_fields, out_fields, per_ms=1000), out, "Append", "EventTime")
+    return joined.select(*probe_cols, "currency", F.timestamp_micros("version_t").alias("rate_time"), *version_cols)

@@ -108,3 +108,43 @@ def test_ack_interval_join_stream_matches_batch(spark, topic, data_root):
     from eventide.plans.enrichment import event_ack_interval_join
     batch = event_ack_interval_join(spark, tables)
     assert spark_rows(spark.table("acks_s")) == spark_rows(batch.filter(F.col("created_at").isNotNull()))
+
+
+def test_rate_enrichment_stream_matches_batch(spark, topic):
+    from eventide.plans.enrichment import payment_rate_enrichment
+    from eventide.tables import LINE_TOPIC_SCHEMA
+    tables, folder = topic
+    # The rate topic is replayed in step with the payments: the same arrival ranges per micro-batch.
+    rates_dir = tempfile.mkdtemp(prefix="rate-topic-")
+    ev = read_table(spark, tables, "payment_events")
+    lo, hi = ev.select(F.min("ingest_ts"), F.max("ingest_ts")).first()
+    span = (hi - lo) / 4
+    rl = read_table(spark, tables, "rate_lines")
+    for i in range(4):
+        start, end = lo + span * i, lo + span * (i + 1)
+        cond = (F.col("ingest_ts") < end) if i < 3 else F.lit(True)
+        if i:
+            cond = cond & (F.col("ingest_ts") >= start)
+        rl.filter(cond).coalesce(1).write.parquet(os.path.join(rates_dir, f"r{i}"))
+    ck, out = tempfile.mkdtemp(prefix="asof-ck-"), tempfile.mkdtemp(prefix="asof-out-")
+
+    def run():
+        events = topic_stream(spark, folder + "/*", payment_event_schema(), max_files_per_trigger=1)
+        rates = spark.readStream.schema(LINE_TOPIC_SCHEMA).option("maxFilesPerTrigger", 1).parquet(
+            rates_dir + "/*")
+        q = (streams.payment_rate_enrichment_stream(events, rates, LONG_DELAY).writeStream.format("parquet")
+             .option("checkpointLocation", ck).trigger(availableNow=True).start(out))
+        assert q.awaitTermination(600) and q.exception() is None
+
+    run()
+    # A rate far in the future (made up for the test) moves the watermark past every payment.
+    import datetime
+    sentinel = [(9, 0, datetime.datetime(2099, 1, 1), "2099-01-01 00:00:00.000,end,USD,ZZZ,1,1")]
+    spark.createDataFrame(sentinel, LINE_TOPIC_SCHEMA).write.parquet(os.path.join(rates_dir, "s1"))
+    run()
+    # Timers fire in the micro-batch after the watermark moved; a trigger-once run has no
+    # empty batch, so one more input batch lets them fire.
+    spark.createDataFrame(sentinel, LINE_TOPIC_SCHEMA).write.parquet(os.path.join(rates_dir, "s2"))
+    run()
+    got = spark.read.parquet(out)
+    assert spark_rows(got) == spark_rows(payment_rate_enrichment(spark, tables))
