@@ -6,7 +6,7 @@
   aggregated partially per task and, in the join, split by adaptive skew
   handling; it never becomes one task.
 * ``idle_segments``: segments of a key separated by more than an idle gap,
-  as Spark session windows (merged partially per task before the shuffle).
+  from skew-safe running scans in batch and session windows on streams.
 * ``watermark_replay``: the watermark a bounded-delay source would have had
   at each message of a source partition, as a skew-safe running maximum in
   offset order.
@@ -60,15 +60,32 @@ def first_occurrence_flags(df: DataFrame, keys: list[str], tags: dict[str, Colum
 def idle_segments(df: DataFrame, keys: list[str], ts: str, idle_minutes: int) -> DataFrame:
     """Segments of each key split where ``ts`` jumps by more than ``idle_minutes``.
 
-    A session window with a gap one microsecond longer than the idle time
-    merges messages up to exactly ``idle`` apart, and starts a new segment
-    beyond that, as idle-state expiry does.
+    Output: keys, ``segment_start``, ``segment_end`` (first and last ``ts``)
+    and ``message_count``.  ``df`` must carry the arrival columns.
+
+    In batch, a message starts a segment when it is its key's first or
+    arrives more than the idle time after the previous one (the running
+    maximum of earlier arrival times); a running sum of those starts numbers
+    the segments, and a plain aggregate closes them.  Both scans are
+    blocked by arrival minute, so a hot key is split over many tasks.  On a
+    stream, a session window with a gap one microsecond longer than the
+    idle time gives the same segments and expires idle keys' state.
     """
-    gap = f"{int(idle_minutes)} minutes 1 microseconds"
-    agg = df.groupBy(*keys, F.session_window(ts, gap).alias("_s")).agg(
-        F.min(ts).alias("segment_start"), F.max(ts).alias("segment_end"),
-        F.count(F.lit(1)).alias("message_count"))
-    return agg.drop("_s")
+    if df.isStreaming:
+        gap = f"{int(idle_minutes)} minutes 1 microseconds"
+        agg = df.groupBy(*keys, F.session_window(ts, gap).alias("_s")).agg(
+            F.min(ts).alias("segment_start"), F.max(ts).alias("segment_end"),
+            F.count(F.lit(1)).alias("message_count"))
+        return agg.drop("_s")
+    idle_us = int(idle_minutes) * 60_000_000
+    d = df.withColumn("_us", F.unix_micros(ts))
+    d = running(d, keys, ARRIVAL, arrival_block(ts),
+                [Running("_prev_us", "max", F.col("_us"), exclusive=True)])
+    starts = (F.col("_prev_us").isNull() | (F.col("_us") - F.col("_prev_us") > idle_us)).cast("bigint")
+    d = running(d.withColumn("_start", starts), keys, ARRIVAL, arrival_block(ts),
+                [Running("_segment", "sum", F.col("_start"))])
+    return (d.groupBy(*keys, "_segment").agg(F.min(ts).alias("segment_start"), F.max(ts).alias("segment_end"),
+                                              F.count(F.lit(1)).alias("message_count")).drop("_segment"))
 
 
 def watermark_replay(df: DataFrame, time_ms: Column, partition: str = "src_partition",

@@ -62,7 +62,7 @@ def intent_first_occurrence_tags(spark: SparkSession, tables: str) -> DataFrame:
 
 def intent_idle_segment_count(spark: SparkSession, tables: str, idle_minutes: int = 30) -> DataFrame:
     """Per intent, message counts that restart after more than ``idle_minutes`` without messages."""
-    msgs = payment_messages(spark, tables, [INTENT]).select(INTENT, "ingest_ts")
+    msgs = payment_messages(spark, tables, [INTENT]).select(INTENT, "ingest_ts", "src_partition", "src_offset")
     return idle_segments(msgs, [INTENT], "ingest_ts", idle_minutes)
 
 

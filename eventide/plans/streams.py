@@ -18,9 +18,10 @@ from eventide.functions.money import money
 from eventide.functions.timecols import epoch_ms_to_ts
 from eventide.operators.windows import window_count
 from eventide.plans.metrics import CAPTURED, METRIC_COLUMNS
+from eventide.plans.ordering import FIRST_OCCURRENCE_TAGS
 from eventide.sources.csv_lines import RATE_FIELDS, RATE_TYPES, parse_lines
 from eventide.sources.topics import ARRIVAL, MESSAGE_ID
-from eventide.streaming.stateful import (AsofJoinProcessor, MetricsChangelogProcessor, SeenBeforeProcessor,
+from eventide.streaming.stateful import (AsofJoinProcessor, FirstOccurrenceProcessor, MetricsChangelogProcessor, SeenBeforeProcessor,
                                          Top2ChangelogProcessor, TrailingCountProcessor, use_state_store)
 
 DEFAULT_DELAY = "10 seconds"
@@ -66,6 +67,15 @@ def seen_before_stream(events: DataFrame, delay: str = "1 hour") -> DataFrame:
     return msgs.groupBy("k").transformWithStateInPandas(SeenBeforeProcessor(), out, "Append", "None")
 
 
+def first_occurrence_tags_stream(events: DataFrame, delay: str = "1 hour") -> DataFrame:
+    """Per event, ``pa_tags`` marking its intent's first created and attempt-received events."""
+    use_state_store(events)
+    msgs = arrived_messages(events, delay).select(F.col("payment_intent_id").alias("k"), "event_type", *ARRIVAL)
+    out = "src_partition int, src_offset bigint, payment_intent_id string, pa_tags map<string,boolean>"
+    return msgs.groupBy("k").transformWithStateInPandas(
+        FirstOccurrenceProcessor(FIRST_OCCURRENCE_TAGS), out, "Append", "None")
+
+
 def top2_changelog_stream(events: DataFrame, delay: str = "1 hour") -> DataFrame:
     """The per-merchant top two captured amounts as a changelog."""
     use_state_store(events)

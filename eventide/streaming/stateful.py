@@ -324,3 +324,38 @@ class AsofJoinProcessor(StatefulProcessor):
             self.versions.put(_tuples(kept, self.version_schema))
         if len(out):
             yield out
+
+
+class FirstOccurrenceProcessor(StatefulProcessor):
+    """Per event, a boolean map of tags true on the key's first event of each tagged type.
+
+    State per key: which tags have been seen (one boolean per tag).
+    """
+
+    def __init__(self, tags: dict[str, str], key: str = "payment_intent_id"):
+        self.tags = tags
+        self.key = key
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getValueState(
+            "seen", T.StructType([T.StructField(t, T.BooleanType()) for t in self.tags]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = _in_arrival_order(rows)
+        if batch.empty:
+            return
+        seen = dict(zip(self.tags, self.seen.get())) if self.seen.exists() else {t: False for t in self.tags}
+        maps = []
+        for et in batch["event_type"]:
+            m = {}
+            for tag, wanted in self.tags.items():
+                first = et == wanted and not seen[tag]
+                seen[tag] = seen[tag] or first
+                m[tag] = bool(first)
+            maps.append(m)
+        self.seen.update(tuple(bool(seen[t]) for t in self.tags))
+        batch["pa_tags"] = maps
+        yield batch[["src_partition", "src_offset", "k", "pa_tags"]].rename(columns={"k": self.key})
+
+    def close(self) -> None:
+        pass

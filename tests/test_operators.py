@@ -212,3 +212,14 @@ def test_weighted_avg_over_a_changelog(spark):
     df = spark.createDataFrame(rows, "k string, flag boolean, v bigint, w bigint")
     got = sorted(tuple(r) for r in weighted_avg_of_changelog(df, ["k"], "v", "w").collect())
     assert got == [("n", None), ("u", 3), ("z", -3)]
+
+
+def test_idle_segments_boundary(spark):
+    from eventide.operators.ordered import idle_segments
+    base = datetime.datetime(2026, 3, 1)
+    times = [base, base + datetime.timedelta(minutes=30),
+             base + datetime.timedelta(minutes=60, microseconds=1), base]
+    rows = [(t, 0, i, "k" if i < 3 else None) for i, t in enumerate(times)]
+    df = spark.createDataFrame(rows, "ingest_ts timestamp, src_partition int, src_offset bigint, k string")
+    got = sorted((r.k or "", r.segment_start, r.message_count) for r in idle_segments(df, ["k"], "ingest_ts", 30).collect())
+    assert got == [("", base, 1), ("k", base, 2), ("k", base + datetime.timedelta(minutes=60, microseconds=1), 1)]

@@ -61,6 +61,12 @@ def test_seen_before_stream_matches_batch(spark, topic):
     assert spark_rows(got) == spark_rows(ordering.intent_seen_before(spark, tables))
 
 
+def test_first_occurrence_tags_stream_matches_batch(spark, topic):
+    tables, folder = topic
+    got = run_stream(spark, folder, lambda s: streams.first_occurrence_tags_stream(s, LONG_DELAY), "tags_s")
+    assert spark_rows(got) == spark_rows(ordering.intent_first_occurrence_tags(spark, tables))
+
+
 def test_top2_changelog_stream_matches_batch(spark, topic):
     tables, folder = topic
     got = run_stream(spark, folder, lambda s: streams.top2_changelog_stream(s, LONG_DELAY), "top2_s")
