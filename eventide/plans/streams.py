@@ -20,7 +20,9 @@ from eventide.operators.windows import window_count
 from eventide.plans.metrics import CAPTURED, METRIC_COLUMNS
 from eventide.plans.ordering import FIRST_OCCURRENCE_TAGS
 from eventide.sources.csv_lines import RATE_FIELDS, RATE_TYPES, parse_lines
-from eventide.sources.topics import ARRIVAL, MESSAGE_ID
+from eventide.session import ensure_utc, run_folder
+from eventide.sources.topics import ARRIVAL, MESSAGE_ID, table_stream
+from eventide.tables import payment_event_schema
 from eventide.streaming.stateful import (AsofJoinProcessor, FirstOccurrenceProcessor, MetricsChangelogProcessor, SeenBeforeProcessor,
                                          Top2ChangelogProcessor, TrailingCountProcessor, use_state_store)
 
@@ -166,3 +168,62 @@ def payment_rate_enrichment_stream(events: DataFrame, rate_lines: DataFrame,
     joined = tagged.groupBy("currency").transformWithStateInPandas(
         AsofJoinProcessor(probe_fields, version_fields, out_fields, per_ms=1000), out, "Append", "EventTime")
     return joined.select(*probe_cols, "currency", F.timestamp_micros("version_t").alias("rate_time"), *version_cols)
+
+
+def replay(spark, tables: str, build, name: str, timeout_s: float = 900) -> DataFrame:
+    """Run a stream job over the stored payment topic until it has read everything.
+
+    The stream writes parquet under a new folder in the checkpoint root
+    (with its checkpoint beside it); the returned DataFrame reads what it
+    wrote.
+    """
+    ensure_utc(spark)
+    run = run_folder(spark, name)
+    src = table_stream(spark, tables, "payment_events", payment_event_schema())
+    q = (build(src).writeStream.format("parquet").option("checkpointLocation", f"{run}/checkpoint")
+         .trigger(availableNow=True).start(f"{run}/out"))
+    try:
+        if not q.awaitTermination(timeout_s):
+            raise TimeoutError(f"{name} did not finish in {timeout_s} s")
+    finally:
+        if q.isActive:
+            q.stop()
+    if q.exception() is not None:
+        raise q.exception()
+    return spark.read.parquet(f"{run}/out")
+
+
+def trailing_intent_event_count_streamed(spark, tables: str) -> DataFrame:
+    """The trailing intent count produced by the keyed-state stream over the stored topic.
+
+    Events without a time sit at the epoch, behind the event-time
+    watermark, so the stream drops them as late; every other event gets the
+    same count as in the batch job.
+    """
+    out = replay(spark, tables, lambda s: trailing_count_stream(s, 60), "trailing-count-stream")
+    return out.select("src_partition", "src_offset", "payment_intent_id", "event_count")
+
+
+def intent_seen_before_streamed(spark, tables: str) -> DataFrame:
+    """Seen-before flags produced by the keyed-state stream over the stored topic."""
+    out = replay(spark, tables, seen_before_stream, "seen-before-stream")
+    return out.select("src_partition", "src_offset", "payment_intent_id", "seen")
+
+
+def merchant_metrics_changelog_streamed(spark, tables: str) -> DataFrame:
+    """The merchant metrics changelog produced by the keyed-state stream over the stored topic."""
+    out = replay(spark, tables, merchant_metrics_changelog_stream, "metrics-changelog-stream")
+    return out.select("merchant_account_id", "seq", "flag", *METRIC_COLUMNS)
+
+
+# DuckDB: the trailing count of the events the stream keeps (those with a time).
+TRAILING_INTENT_EVENT_COUNT_STREAMED_SQL = """
+WITH m AS (SELECT src_partition, src_offset, ingest_ts, payment_intent_id, created_at AS t
+           FROM (SELECT DISTINCT ON (src_partition, src_offset) * FROM payment_events) x
+           WHERE created_at IS NOT NULL)
+SELECT a.src_partition, a.src_offset, a.payment_intent_id, count(*) AS event_count
+FROM m a JOIN m b ON a.payment_intent_id IS NOT DISTINCT FROM b.payment_intent_id
+  AND (b.ingest_ts, b.src_partition, b.src_offset) <= (a.ingest_ts, a.src_partition, a.src_offset)
+  AND a.t - b.t < 60 * 60000
+GROUP BY a.src_partition, a.src_offset, a.payment_intent_id
+"""

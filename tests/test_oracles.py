@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from eventide.plans import (changelogs, descriptors, enrichment, ingest, landing, metrics, ordering,
-                            privacy, publish, windowed)
+                            privacy, publish, streams, windowed)
 from tests.conftest import duck_rows, duck_views, spark_rows
 
 CASES = [
@@ -60,6 +60,8 @@ CASES = [
     (publish.trailing_count_text_messages, publish.TRAILING_COUNT_TEXT_MESSAGES_SQL),
     (landing.payment_event_landing, landing.PAYMENT_EVENT_LANDING_SQL),
     (landing.masked_event_landing, privacy.MASKED_EVENT_LANDING_SQL),
+    (streams.trailing_intent_event_count_streamed, streams.TRAILING_INTENT_EVENT_COUNT_STREAMED_SQL),
+    (streams.intent_seen_before_streamed, ordering.INTENT_SEEN_BEFORE_SQL),
 ]
 
 

@@ -154,3 +154,9 @@ def test_rate_enrichment_stream_matches_batch(spark, topic):
     run()
     got = spark.read.parquet(out)
     assert spark_rows(got) == spark_rows(payment_rate_enrichment(spark, tables))
+
+
+def test_streamed_metrics_changelog_matches_batch(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    got = streams.merchant_metrics_changelog_streamed(spark, tables)
+    assert spark_rows(got) == spark_rows(changelogs.merchant_metrics_changelog(spark, tables))
