@@ -237,11 +237,18 @@ class MetricsChangelogProcessor(StatefulProcessor):
 
 
 def use_state_store(df: DataFrame) -> None:
-    """Keyed state lives in RocksDB (set before the first stateful query starts)."""
+    """Keyed state lives in RocksDB with changelog checkpointing (set before a stateful query starts).
+
+    Changelog checkpointing uploads only each micro-batch's state changes,
+    so checkpoint cost follows the changed keys rather than the state size.
+    """
     spark = df.sparkSession
     key = "spark.sql.streaming.stateStore.providerClass"
     if spark.conf.get(key, None) != STATE_STORE:
         spark.conf.set(key, STATE_STORE)
+    changelog = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+    if spark.conf.get(changelog, None) is None:
+        spark.conf.set(changelog, "true")
 
 
 class AsofJoinProcessor(StatefulProcessor):
