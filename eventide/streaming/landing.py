@@ -6,9 +6,10 @@ writes each micro-batch with ``foreachBatch``:
 1. re-reads of a message inside the batch collapse (``dropDuplicates`` on
    partition and offset);
 2. messages that already landed in an earlier batch are removed with an
-   anti-join against the landed table, restricted to the batch's partitions
-   and offsets at or above the batch's smallest offset per partition (the
-   landed table is partitioned by source partition, so this reads little);
+   anti-join against the landed table, restricted by a literal filter to the
+   batch's partitions and offsets at or above the batch's smallest offset per
+   partition (the landed table is partitioned by source partition and sorted
+   by offset, so the scan prunes folders and row groups);
 3. the rows are written to the batch's own folder ``batch_id=<n>`` with
    overwrite, so a batch replayed after a failure replaces its partial
    output instead of adding to it.
@@ -33,14 +34,25 @@ BATCH_COL = "batch_id"
 
 
 def _landed_ids(spark: SparkSession, path: str, batch: DataFrame, batch_id: int) -> DataFrame | None:
+    """Ids landed by earlier batches that this batch could repeat.
+
+    The batch's smallest offset per source partition (one row per topic
+    partition) becomes a literal filter, so the scan prunes partition
+    folders and row groups instead of reading every landed id.
+    """
     try:
         landed = spark.read.parquet(path)
     except AnalysisException:
         return None
-    lows = batch.groupBy("src_partition").agg(F.min("src_offset").alias("_low"))
-    earlier = landed.filter(F.col(BATCH_COL) != batch_id).select(*MESSAGE_ID)
-    return (earlier.join(lows, "src_partition")
-            .filter(F.col("src_offset") >= F.col("_low")).select(*MESSAGE_ID))
+    lows = batch.groupBy("src_partition").agg(F.min("src_offset").alias("_low")).collect()
+    if not lows:
+        return None
+    bound = F.lit(False)
+    for r in lows:
+        part = F.col("src_partition").isNull() if r["src_partition"] is None else \
+            F.col("src_partition") == r["src_partition"]
+        bound = bound | (part & (F.col("src_offset") >= r["_low"]))
+    return landed.filter((F.col(BATCH_COL) != batch_id) & bound).select(*MESSAGE_ID)
 
 
 def landing_writer(spark: SparkSession, path: str,
@@ -48,13 +60,17 @@ def landing_writer(spark: SparkSession, path: str,
                    ) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function that lands one micro-batch exactly once."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(MESSAGE_ID)
-        seen = _landed_ids(spark, path, fresh, batch_id)
-        if seen is not None:
-            fresh = fresh.join(seen, MESSAGE_ID, "left_anti")
-        out = transform(fresh) if transform else fresh
-        (out.repartition("src_partition").write.mode("overwrite").partitionBy("src_partition")
-         .parquet(f"{path.rstrip('/')}/{BATCH_COL}={batch_id}"))
+        fresh = batch.dropDuplicates(MESSAGE_ID).persist()
+        try:
+            seen = _landed_ids(spark, path, fresh, batch_id)
+            new = fresh if seen is None else fresh.join(seen, MESSAGE_ID, "left_anti")
+            out = transform(new) if transform else new
+            # Range partitioning splits a busy source partition over several tasks and
+            # leaves each file a sorted offset range, which later lookups prune by.
+            (out.repartitionByRange("src_partition", "src_offset").write.mode("overwrite")
+             .partitionBy("src_partition").parquet(f"{path.rstrip('/')}/{BATCH_COL}={batch_id}"))
+        finally:
+            fresh.unpersist()
     return write
 
 
