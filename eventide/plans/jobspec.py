@@ -45,6 +45,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventide.operators.joins import asof_join, validity_ranges
 from eventide.operators.ordered import trailing_count
+from eventide.plans.streams import trailing_count_stream
 from eventide.session import ensure_utc, run_folder
 from eventide.sinks.messages import json_append, json_retract, text_append, text_retract, write_stream
 from eventide.sources.avro import decode_frames
@@ -185,8 +186,13 @@ def _raw_source(spark: SparkSession, src: dict, tables: str, streaming: bool) ->
     return table_stream(spark, tables, topic, schema)
 
 
-def source_frame(spark: SparkSession, src: dict, tables: str, streaming: bool = False) -> DataFrame:
-    """One declared source as a DataFrame (a stream with ``streaming``) with its event time."""
+def source_frame(spark: SparkSession, src: dict, tables: str, streaming: bool = False,
+                 dedup: bool = True) -> DataFrame:
+    """One declared source as a DataFrame (a stream with ``streaming``) with its event time.
+
+    With ``dedup`` re-reads of a message collapse (within the watermark on a
+    watermarked stream).
+    """
     fmt = src["format"]["type"]
     props = src["format"].get("properties") or {}
     raw = _raw_source(spark, src, tables, streaming)
@@ -210,7 +216,7 @@ def source_frame(spark: SparkSession, src: dict, tables: str, streaming: bool =
         df = df.withColumn("ti", ti)
         if _watermark(src):
             df = df.withWatermark("ti", _watermark(src))
-    return _one_per_message(df, streaming and bool(_watermark(src)))
+    return _one_per_message(df, streaming and bool(_watermark(src))) if dedup else df
 
 
 def _one_per_message(df: DataFrame, watermarked: bool) -> DataFrame:
@@ -309,6 +315,22 @@ def start_job(spark: SparkSession, spec: str | dict, tables: str, checkpoint_roo
         register_view(spark, source_frame(spark, src, tables, streaming=True), src["table"])
     instances = {x["instance"]: x for x in spec.get("sinkInstances") or []}
     queries = {}
+    for src in spec["sources"]:
+        if not src.get("keyed"):
+            continue
+        # The keyed count job: per event, the key's trailing count, published as text to every sink.
+        k = src["keyed"]
+        plain = source_frame(spark, dict(src, rowtime=None, watermark=None), tables, streaming=True, dedup=False)
+        counted = trailing_count_stream(plain, int(k["slideWindowSize"]),
+                                        _watermark(src) or "10 seconds", key=k["keyField"],
+                                        time_ms=k.get("timeField", "created_at"))
+        msgs = text_append(counted, [k["keyField"], "event_count"], 0)
+        for name, inst in instances.items():
+            qname = f"{src['table']}_trailing_count_{name}"
+            target = dict(inst.get("props") or {}, type=inst["type"], name=qname,
+                          path=(inst.get("props") or {}).get("path", f"{root}/{qname}/out"),
+                          trigger="available_now" if available_now else "10 seconds")
+            queries[qname] = write_stream(msgs, target, f"{root}/{qname}/checkpoint")
     for q in spec.get("queryPlans") or []:
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quote(q['name'])} AS {q['query']}")
         sink = q.get("sink")

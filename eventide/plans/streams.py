@@ -49,16 +49,22 @@ def arrived_messages(events: DataFrame, delay: str = "1 hour") -> DataFrame:
     return events.withWatermark("ingest_ts", delay).dropDuplicatesWithinWatermark(MESSAGE_ID)
 
 
-def trailing_count_stream(events: DataFrame, window_minutes: int = 60, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Per event, the intent's events arrived no later within the trailing window."""
+def trailing_count_stream(events: DataFrame, window_minutes: int = 60, delay: str = DEFAULT_DELAY,
+                          key: str = "payment_intent_id", time_ms: str = "created_at") -> DataFrame:
+    """Per event, the key's events arrived no later within the trailing window.
+
+    ``time_ms`` names the epoch-millisecond event time (null as the epoch).
+    """
     if window_minutes <= 0:
         raise ValueError("the trailing window must be positive")
     use_state_store(events)
-    msgs = timed_messages(events, delay).select(
-        F.col("payment_intent_id").alias("k"), F.coalesce("created_at", F.lit(0)).alias("t_ms"), "event_ts", *ARRIVAL)
-    out = "src_partition int, src_offset bigint, payment_intent_id string, event_count bigint"
+    ev = events.withColumn("event_ts", epoch_ms_to_ts(time_ms, null_as=0)).withWatermark("event_ts", delay)
+    msgs = ev.dropDuplicatesWithinWatermark(MESSAGE_ID).select(
+        F.col(key).cast("string").alias("k"), F.coalesce(F.col(time_ms), F.lit(0)).alias("t_ms"), "event_ts",
+        *ARRIVAL)
+    out = f"src_partition int, src_offset bigint, `{key}` string, event_count bigint"
     return msgs.groupBy("k").transformWithStateInPandas(
-        TrailingCountProcessor(window_minutes * 60_000), out, "Append", "EventTime")
+        TrailingCountProcessor(window_minutes * 60_000, key=key), out, "Append", "EventTime")
 
 
 def seen_before_stream(events: DataFrame, delay: str = "1 hour") -> DataFrame:

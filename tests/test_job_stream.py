@@ -45,3 +45,29 @@ def test_streaming_spec_changelog_folds_to_batch(spark, data_root):
                                     "queryPlans": [{"name": "captures_batch", "query": QUERY}]},
                             tables)["captures_batch"]
     assert spark_rows(folded) == spark_rows(batch)
+
+
+def test_keyed_count_spec_streams_text_messages(spark, data_root):
+    from eventide.operators.ordered import trailing_count
+    from eventide.plans.common import payment_messages
+    tables = os.path.join(data_root, "sf0.001")
+    spec = {
+        "name": "keyed-count",
+        "sources": [{"table": "payments", "topic": "payment_events", "format": {"type": "parquet"},
+                     "rowtime": "created_at", "watermark": {"maxlatency": 30, "timeUnit": "DAYS"},
+                     "keyed": {"keyField": "payment_intent_id", "slideWindowSize": 60}}],
+        "queryPlans": [],
+        "sinkInstances": [{"instance": "files", "type": "parquet", "props": {"topic": "intent_counts"}}],
+    }
+    root = tempfile.mkdtemp(prefix="keyed-run-")
+    qs = jobspec.start_job(spark, spec, tables, root)
+    for q in qs.values():
+        assert q.awaitTermination(600) and q.exception() is None
+    got = spark.read.parquet(f"{root}/payments_trailing_count_files/out").select("msg_key", "msg_value")
+    timed = payment_messages(spark, tables, ["payment_intent_id", "created_at"],
+                             where=F.col("created_at").isNotNull())
+    want = trailing_count(timed, "payment_intent_id", F.col("created_at"), 60).select(
+        F.col("payment_intent_id").alias("msg_key"),
+        F.concat_ws(",", F.coalesce("payment_intent_id", F.lit("null")), F.col("event_count").cast("string"))
+        .alias("msg_value"))
+    assert spark_rows(got) == spark_rows(want)
