@@ -6,10 +6,10 @@
   row per key at a time, or as ``[valid_from, valid_to)`` intervals.
 * ``asof_join``: each probe joined to the version valid at its time.  The
   probe side is the large one; versions are reference data.  Version ranges
-  are cut at fixed time buckets so the join is an equi-join on
+  are cut at fixed time buckets so the join is one equi-join on
   ``(key, bucket)`` plus a range filter; the open-ended latest version of a
-  key joins on the key alone.  No row is replicated per probe and a hot key
-  is split by bucket.
+  key has a bucket of its own that every probe also looks in.  A hot key is
+  split by bucket.
 * ``history_join``: a plain equi-join to every version.
 * ``lookup_join``: enrichment from a keyed dimension (a miss is no match).
 
@@ -20,7 +20,7 @@ the size check, and keeps a shuffle join beyond it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators.scan import Running, running
@@ -80,29 +80,33 @@ def snapshot_at(versions: DataFrame, key: str, time: str, tiebreak: list[str], p
             .select(key, *[F.col("_v").getField(c).alias(c) for c in [time] + payload]))
 
 
+OPEN = -1  # the bucket of each key's open-ended latest version
+
+
 def asof_join(probes: DataFrame, probe_key: str, probe_ms: Column, ranges: DataFrame,
               range_key: str, from_ms: Column, to_ms: Column, bucket_ms: int = DAY_MS) -> DataFrame:
     """Inner join of each probe to the range ``from <= t < to`` of its key.
 
     ``ranges`` come from ``validity_ranges`` (disjoint per key; ``to`` null
-    for the latest).  Range columns other than the key keep their names, so
-    callers select what they need.  Probes without a range are dropped.
+    for the latest).  Bounded ranges are cut into the time buckets they
+    cover; each key's open-ended range sits in one extra bucket.  Every probe
+    looks in its own bucket and in the open bucket, so one equi-join on
+    ``(key, bucket)`` plus the range filter finds its version, and a hot key
+    is spread over its buckets.  Range columns other than the key keep their
+    names.  Probes without a range are dropped.
     """
     p = probes.withColumn("_t", probe_ms).filter(F.col(probe_key).isNotNull() & F.col("_t").isNotNull())
-    p = p.withColumn("_b", F.floor(F.col("_t") / bucket_ms).cast("bigint"))
-    r = ranges.withColumn("_from", from_ms).withColumn("_to", to_ms)
+    p = p.withColumn("_b", F.explode(F.array(F.floor(F.col("_t") / bucket_ms).cast("bigint"),
+                                             F.lit(OPEN).cast("bigint"))))
+    r = ranges.withColumn("_from", from_ms).withColumn("_to", to_ms).withColumnRenamed(range_key, "_rk")
     bounded = r.filter(F.col("_to").isNotNull()).withColumn(
-        "_b", F.explode(F.sequence(F.floor(F.col("_from") / bucket_ms).cast("bigint"),
-                                   F.floor((F.col("_to") - 1) / bucket_ms).cast("bigint"))))
-    open_ended = r.filter(F.col("_to").isNull())
-    pk, rk = probe_key, "_rk"
-    bounded = bounded.withColumnRenamed(range_key, rk)
-    open_ended = open_ended.withColumnRenamed(range_key, rk)
-    j1 = p.join(bounded, (F.col(pk) == F.col(rk)) & (p["_b"] == bounded["_b"])
-                & (F.col("_t") >= F.col("_from")) & (F.col("_t") < F.col("_to")), "inner").drop(bounded["_b"])
-    j2 = p.join(open_ended, (F.col(pk) == F.col(rk)) & (F.col("_t") >= F.col("_from")), "inner")
-    res = j1.unionByName(j2)
-    return res.drop("_t", "_b", "_from", "_to", rk)
+        "_rb", F.explode(F.sequence(F.floor(F.col("_from") / bucket_ms).cast("bigint"),
+                                    F.floor((F.col("_to") - 1) / bucket_ms).cast("bigint"))))
+    open_ended = r.filter(F.col("_to").isNull()).withColumn("_rb", F.lit(OPEN).cast("bigint"))
+    rr = bounded.unionByName(open_ended)
+    cond = ((F.col(probe_key) == F.col("_rk")) & (F.col("_b") == F.col("_rb")) & (F.col("_t") >= F.col("_from"))
+            & (F.col("_to").isNull() | (F.col("_t") < F.col("_to"))))
+    return p.join(rr, cond, "inner").drop("_t", "_b", "_rb", "_from", "_to", "_rk")
 
 
 def history_join(probes: DataFrame, probe_key: str, versions: DataFrame, version_key: str) -> DataFrame:
@@ -119,8 +123,3 @@ def lookup_join(stream: DataFrame, stream_key: Column, dim: DataFrame, dim_key:
     s = stream.withColumn("_lk", stream_key)
     return s.join(dim, s["_lk"] == dim[dim_key], "inner").drop("_lk")
 
-
-def last_in_order(df: DataFrame, partition: list[str], order: list[Column]) -> DataFrame:
-    """Keep the last row of each partition in ``order`` (ties are the caller's to break)."""
-    w = Window.partitionBy(*partition).orderBy(*[o.desc() for o in order])
-    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")

@@ -7,9 +7,9 @@ levels instead:
 
 1. Rows get a *block* number that is monotone in the order (an arrival
    minute, or an offset range).  Each (key, block) is a bounded window.
-2. Block totals are aggregated per (key, block) and combined over the
-   blocks of a key with a small window, giving each block the aggregate of
-   everything before it.
+2. Block totals (the running value on a block's last row) are combined
+   over the blocks of a key with a small window, giving each block the
+   aggregate of everything before it.
 3. Each row combines its block's prefix with its running value inside the
    block.
 
@@ -25,6 +25,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.session import materialize
+
 _KINDS = ("sum", "max", "min", "last")
 
 
@@ -71,12 +73,14 @@ def _combine(kind: str, prefix: Column, inner: Column) -> Column:
 
 
 def running(df: DataFrame, keys: list[str], order: list[str], block: Column,
-            aggs: list[Running]) -> DataFrame:
+            aggs: list[Running], reuse_input: bool = True) -> DataFrame:
     """Add running aggregates per ``keys`` in ``order`` to every row.
 
     ``order`` must be a total order within a key (ties make running values
     depend on the engine's choice) and ``block`` must be non-decreasing in
-    it.  Each output column is named after its ``Running``.
+    it.  Each output column is named after its ``Running``.  The scan reads
+    its input twice (rows and block totals); with ``reuse_input`` the input
+    is materialized once so its upstream is not computed twice.
     """
     for a in aggs:
         if a.kind not in _KINDS:
@@ -87,16 +91,21 @@ def running(df: DataFrame, keys: list[str], order: list[str], block: Column,
     d = d.withColumn("_scan_ord", ord_struct)
     for i, a in enumerate(aggs):
         d = d.withColumn(f"_scan_v{i}", a.expr)
+    if reuse_input:
+        d = materialize(d)
 
     inner_w = Window.partitionBy(gk, bk).orderBy(*[F.col(c) for c in order])
     incl = inner_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     excl = inner_w.rowsBetween(Window.unboundedPreceding, -1)
+    whole = inner_w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # One window pass gives every row its in-block value and each block's total
+    # (the inclusive value on its last row), so the input is shuffled once.
+    d = d.withColumn("_scan_last", F.row_number().over(inner_w) == F.count(F.lit(1)).over(whole))
     for i, a in enumerate(aggs):
         d = d.withColumn(f"_scan_in{i}", _win(a.kind, F.col(f"_scan_v{i}"), excl if a.exclusive else incl))
-
-    totals = d.groupBy(gk, bk).agg(
-        *[_agg(a.kind, F.col(f"_scan_v{i}"), F.col("_scan_ord")).alias(f"_scan_t{i}")
-          for i, a in enumerate(aggs)])
+        d = d.withColumn(f"_scan_t{i}", _win(a.kind, F.col(f"_scan_v{i}"), incl) if a.exclusive
+                         else F.col(f"_scan_in{i}"))
+    totals = d.filter("_scan_last").select(gk, bk, *[f"_scan_t{i}" for i in range(len(aggs))])
     blocks_w = Window.partitionBy(gk).orderBy(bk).rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(gk, bk, *[_win(a.kind, F.col(f"_scan_t{i}"), blocks_w).alias(f"_scan_p{i}")
                                      for i, a in enumerate(aggs)])
