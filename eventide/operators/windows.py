@@ -15,23 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.timecols import epoch_ms_to_ts
-
-_UNIT_MS = {"millisecond": 1, "second": 1000, "minute": 60_000, "hour": 3_600_000,
-            "day": 86_400_000}
-
-
-def duration_ms(text: str) -> int:
-    """Milliseconds of a duration like ``'5 days'`` or ``'10 seconds'``."""
-    n, unit = text.split()
-    unit = unit.rstrip("s")
-    return int(n) * _UNIT_MS[unit]
-
-
-def event_time(ms: Column | str, null_as: int = 0) -> Column:
-    return epoch_ms_to_ts(ms, null_as=null_as)
-
-
 def window_count(df: DataFrame, ts: Column | str, size: str, keys: dict[str, Column] | None = None,
                  slide: str | None = None, count_name: str = "c",
                  watermark: str | None = None) -> DataFrame:

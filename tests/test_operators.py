@@ -223,3 +223,12 @@ def test_idle_segments_boundary(spark):
     df = spark.createDataFrame(rows, "ingest_ts timestamp, src_partition int, src_offset bigint, k string")
     got = sorted((r.k or "", r.segment_start, r.message_count) for r in idle_segments(df, ["k"], "ingest_ts", 30).collect())
     assert got == [("", base, 1), ("k", base, 2), ("k", base + datetime.timedelta(minutes=60, microseconds=1), 1)]
+
+
+def test_ingest_counters_fill_during_the_pass(spark, tables):
+    from eventide.plans.ingest import observed_ingest, parsed_lines
+    kept, obs = observed_ingest(parsed_lines(spark, tables, "rate_lines", with_status=True), "rate_lines")
+    n = kept.count()
+    counts = obs.get
+    assert counts["received"] - counts["dropped"] == n
+    assert counts["dropped"] > 0
