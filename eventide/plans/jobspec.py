@@ -378,3 +378,14 @@ def spec_topics(spec: dict) -> dict[str, Any]:
             inst = instances.get(q["sink"]["instance"]) or {}
             sinks[q["name"]] = (inst.get("props") or {}).get("topic")
     return {"sources": [_topic(s) for s in spec.get("sources") or []], "sinks": sinks}
+
+
+# DuckDB: the bundled daily-captures spec's result.
+MERCHANT_DAILY_CAPTURES_SQL = """
+SELECT merchant_account_id, CAST(make_timestamp(coalesce(created_at, 0) * 1000) AS DATE) AS day,
+       attempt.currency AS currency, count(*) AS captures,
+       sum(TRY_CAST(trim(attempt.captured_amount) AS DECIMAL(38,2))) AS captured_amount
+FROM (SELECT DISTINCT ON (src_partition, src_offset) * FROM payment_events)
+WHERE event_type = 'payment_attempt.capture_requested'
+GROUP BY 1, 2, 3
+"""

@@ -110,3 +110,14 @@ SELECT merchant_account_id,
        count(*) AS c
 FROM {_M} m WHERE intent IS NOT NULL GROUP BY 1, 2
 """
+
+MINUTE_COUNT_LATE_DROPPED_SQL = f"""
+WITH m AS (SELECT * FROM {_M} x),
+w AS (SELECT *, max(coalesce(created_at, 0)) OVER (PARTITION BY src_partition ORDER BY src_offset
+              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 10000 AS wm FROM m),
+on_time AS (SELECT * FROM w WHERE wm IS NULL OR coalesce(created_at, 0) > wm)
+SELECT make_timestamp(CAST(floor(coalesce(created_at, 0) / 60000) * 60000 * 1000 AS BIGINT)) AS window_start,
+       make_timestamp(CAST((floor(coalesce(created_at, 0) / 60000) * 60000 + 60000) * 1000 AS BIGINT)) AS window_end,
+       intent.status AS status, count(*) AS c
+FROM on_time GROUP BY 1, 2, 3
+"""

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import pytest
 
-from eventide.plans import (changelogs, descriptors, enrichment, ingest, landing, metrics, ordering,
-                            privacy, publish, streams, windowed)
+from eventide.plans import (changelogs, descriptors, enrichment, ingest, jobspec, landing, metrics,
+                            ordering, privacy, publish, streams, windowed)
 from tests.conftest import duck_rows, duck_views, spark_rows
 
 CASES = [
@@ -62,6 +62,8 @@ CASES = [
     (landing.masked_event_landing, privacy.MASKED_EVENT_LANDING_SQL),
     (streams.trailing_intent_event_count_streamed, streams.TRAILING_INTENT_EVENT_COUNT_STREAMED_SQL),
     (streams.intent_seen_before_streamed, ordering.INTENT_SEEN_BEFORE_SQL),
+    (windowed.minute_count_late_dropped, windowed.MINUTE_COUNT_LATE_DROPPED_SQL),
+    (jobspec.configured_sql_job, jobspec.MERCHANT_DAILY_CAPTURES_SQL),
 ]
 
 
