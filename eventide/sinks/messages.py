@@ -86,18 +86,16 @@ def write_stream(messages: DataFrame, sink: dict, checkpoint: str) -> StreamingQ
     own checkpoint: offsets and state survive a restart.
     """
     kind = sink.get("type", "parquet")
+    if kind == "kafka":
+        check_delivery(sink.get("semantic", "AT_LEAST_ONCE"), "kafka")
+        messages = messages.select(F.col("msg_key").cast("binary").alias("key"),
+                                   F.col("msg_value").cast("binary").alias("value"))
     w = messages.writeStream.option("checkpointLocation", checkpoint).outputMode(sink.get("mode", "append"))
     trig = sink.get("trigger", "available_now")
     w = w.trigger(availableNow=True) if trig == "available_now" else w.trigger(processingTime=trig)
     if kind == "kafka":
-        check_delivery(sink.get("semantic", "AT_LEAST_ONCE"), "kafka")
-        out = messages.select(F.col("msg_key").cast("binary").alias("key"),
-                              F.col("msg_value").cast("binary").alias("value"))
-        w = out.writeStream.option("checkpointLocation", checkpoint).trigger(
-            availableNow=True) if trig == "available_now" else out.writeStream.option(
-            "checkpointLocation", checkpoint).trigger(processingTime=trig)
-        return (w.format("kafka").option("kafka.bootstrap.servers", sink["servers"])
-                .option("topic", sink["topic"]).start())
+        return w.format("kafka").option("kafka.bootstrap.servers", sink["servers"]).option(
+            "topic", sink["topic"]).start()
     if kind == "console":
         return w.format("console").option("truncate", "false").start()
     if kind == "memory":

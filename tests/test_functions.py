@@ -99,3 +99,20 @@ def test_json_envelope_escapes_and_keeps_unicode(spark):
     v = df.select(json_envelope([("k", F.col("k"))])).first()[0]
     assert json.loads(v)["payload"]["k"] == 'Ñaña "x"\n'
     assert "Ñaña" in v
+
+
+def test_delivery_semantics():
+    from eventide.sinks.messages import check_delivery
+    assert check_delivery("at_least_once", "kafka") == "AT_LEAST_ONCE"
+    assert check_delivery("EXACTLY_ONCE", "parquet") == "EXACTLY_ONCE"
+    with pytest.raises(ValueError, match="at-least-once"):
+        check_delivery("EXACTLY_ONCE", "kafka")
+    with pytest.raises(ValueError, match="unknown"):
+        check_delivery("SOMETIMES", "kafka")
+
+
+def test_kafka_source_options_pass_through(spark):
+    from eventide.sources.topics import kafka_source
+    # The Kafka connector is not on this classpath; building the source must fail only on loading it.
+    with pytest.raises(Exception, match="(?i)kafka"):
+        kafka_source(spark, "broker:9092", "payments", client_options={"security.protocol": "SSL"})
