@@ -23,7 +23,8 @@ from eventide.sources.csv_lines import RATE_FIELDS, RATE_TYPES, parse_lines
 from eventide.session import ensure_utc, run_folder
 from eventide.sources.topics import ARRIVAL, MESSAGE_ID, table_stream
 from eventide.tables import payment_event_schema
-from eventide.streaming.stateful import (AsofJoinProcessor, FirstOccurrenceProcessor, MetricsChangelogProcessor, SeenBeforeProcessor,
+from eventide.streaming.stateful import (AsofJoinProcessor, FirstOccurrenceProcessor, HoppingWindowProcessor,
+                                         MetricsChangelogProcessor, SeenBeforeProcessor,
                                          Top2ChangelogProcessor, TrailingCountProcessor, use_state_store)
 
 DEFAULT_DELAY = "10 seconds"
@@ -113,6 +114,26 @@ def merchant_metrics_changelog_stream(events: DataFrame, delay: str = "1 hour")
         MetricsChangelogProcessor(), T.StructType(fields), "Append", "None")
 
 
+def hopping_status_count_stream(events: DataFrame, delay: str = DEFAULT_DELAY, size_minutes: int = 7200,
+                                slide_minutes: int = 1) -> DataFrame:
+    """Events per intent status in long hopping windows (default five days sliding by a minute).
+
+    A streaming aggregate counts closed one-slide panes (partially combined
+    per task, so a busy status is spread out); a keyed-state step combines
+    each status's panes into windows and emits every window once the
+    watermark passes its end.
+    """
+    use_state_store(events)
+    slide = f"{int(slide_minutes)} minutes"
+    panes = (timed_messages(events, delay).groupBy(F.col("intent.status").alias("status"),
+                                                   F.window("event_ts", slide).alias("w"))
+             .agg(F.count(F.lit(1)).alias("n")))
+    out = "window_start timestamp, window_end timestamp, status string, c bigint"
+    return panes.groupBy("status").transformWithStateInPandas(
+        HoppingWindowProcessor(size_minutes // slide_minutes, slide_minutes * 60_000, "status"), out,
+        "Append", "EventTime")
+
+
 def status_minute_count_stream(events: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     """Events per one-minute window and intent status; each window emitted once when it closes."""
     msgs = timed_messages(events, delay)

@@ -366,3 +366,78 @@ class FirstOccurrenceProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class HoppingWindowProcessor(StatefulProcessor):
+    """Long hopping windows from closed panes (windows of ``span`` panes, one pane per slide).
+
+    Input rows are a key's closed panes (the window struct ``w`` of a
+    streaming aggregate and its count ``n``).  State: the panes still inside
+    an open window and the first window start not yet emitted.  Once the
+    watermark passes a window's end the window is final; its count is read
+    from the panes by sweeping change points (a pane adds its count where
+    windows start to cover it and removes it one pane after), so a window
+    costs nothing per row it covers.  Windows with no rows are not emitted.
+    """
+
+    def __init__(self, span: int, slide_ms: int, key: str):
+        self.span = span
+        self.slide_ms = slide_ms
+        self.key = key
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.panes = handle.getListState("panes", T.StructType([T.StructField("p", T.LongType()),
+                                                                  T.StructField("n", T.LongType())]))
+        self.next_start = handle.getValueState("next_start", T.StructType([T.StructField("s", T.LongType())]))
+
+    def _emit(self, key, wm: int) -> Iterator[pd.DataFrame]:
+        panes = [(int(p), int(n)) for p, n in self.panes.get()] if self.panes.exists() else []
+        if not panes or wm is None or wm <= 0:
+            return
+        first = self.next_start.get()[0] if self.next_start.exists() else min(p for p, _ in panes) - self.span + 1
+        last = wm // self.slide_ms - self.span  # windows [s, s + span) with end <= watermark
+        if last < first:
+            return
+        changes: dict[int, int] = {}
+        for p, n in panes:
+            changes[p - self.span + 1] = changes.get(p - self.span + 1, 0) + n
+            changes[p + 1] = changes.get(p + 1, 0) - n
+        points = sorted(changes)
+        level, rows = 0, []
+        for i, x in enumerate(points):
+            level += changes[x]
+            nxt = points[i + 1] if i + 1 < len(points) else None
+            lo, hi = max(x, first), min(last, (nxt - 1) if nxt is not None else last)
+            if level > 0 and lo <= hi:
+                for s in range(lo, hi + 1):
+                    rows.append((key[0], s * self.slide_ms, (s + self.span) * self.slide_ms, level))
+        self.next_start.update((last + 1,))
+        kept = [(p, n) for p, n in panes if p >= last + 1]
+        self.panes.clear()
+        if kept:
+            self.panes.put(kept)
+        if rows:
+            frame = pd.DataFrame(rows, columns=[self.key, "start_ms", "end_ms", "c"])
+            frame["window_start"] = pd.to_datetime(frame["start_ms"], unit="ms")
+            frame["window_end"] = pd.to_datetime(frame["end_ms"], unit="ms")
+            yield frame[["window_start", "window_end", self.key, "c"]]
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        new = []
+        for pdf in rows:
+            for w, n in zip(pdf["w"], pdf["n"]):
+                start = w["start"] if isinstance(w, dict) else w[0]
+                ms = int(pd.Timestamp(start).value // 1_000_000)
+                new.append((ms // self.slide_ms, int(n)))
+        if new:
+            self.panes.appendList(new)
+            for p, _ in new:
+                self.handle.registerTimer((p + self.span) * self.slide_ms)
+        yield from self._emit(key, timerValues.getCurrentWatermarkInMs())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield from self._emit(key, timerValues.getCurrentWatermarkInMs())
+
+    def close(self) -> None:
+        pass

@@ -160,3 +160,35 @@ def test_streamed_metrics_changelog_matches_batch(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     got = streams.merchant_metrics_changelog_streamed(spark, tables)
     assert spark_rows(got) == spark_rows(changelogs.merchant_metrics_changelog(spark, tables))
+
+
+def test_hopping_window_stream_matches_batch(spark, topic):
+    from eventide.operators.windows import hopping_count
+    from eventide.plans.common import payment_messages
+    tables, folder = topic
+    live = tempfile.mkdtemp(prefix="hop-topic-")
+    for p in sorted(os.listdir(folder)):
+        os.symlink(os.path.join(folder, p), os.path.join(live, p))
+    ck, out = tempfile.mkdtemp(prefix="hop-ck-"), tempfile.mkdtemp(prefix="hop-out-")
+
+    def run():
+        events = topic_stream(spark, live + "/*", payment_event_schema(), max_files_per_trigger=1)
+        q = (streams.hopping_status_count_stream(events, LONG_DELAY).writeStream.format("parquet")
+             .option("checkpointLocation", ck).trigger(availableNow=True).start(out))
+        assert q.awaitTermination(600) and q.exception() is None
+
+    run()
+    # Payments far in the future (made up for the test) move the watermark past every window;
+    # timers fire in the micro-batch after the watermark moved, hence two of them.
+    ev = read_table(spark, tables, "payment_events")
+    for i in range(2):
+        sentinel = (ev.limit(1).withColumn("created_at", F.lit(4_070_908_800_000 + i))
+                    .withColumn("src_offset", F.lit(10 ** 12 + i)).withColumn("intent", F.lit(None).cast(
+                        ev.schema["intent"].dataType)))
+        sentinel.write.parquet(os.path.join(live, f"sentinel-{i}"))
+        run()
+    got = spark.read.parquet(out)
+    timed = payment_messages(spark, tables, ["created_at", "intent.status"], where=F.col("created_at").isNotNull())
+    want = hopping_count(timed.select(F.col("intent.status").alias("status"), "created_at"),
+                         F.col("created_at"), 5 * 86_400_000, 60_000, ["status"])
+    assert spark_rows(got) == spark_rows(want)
