@@ -75,13 +75,24 @@ def metrics_json_retract_messages(spark: SparkSession, tables: str) -> DataFrame
 
 
 def daily_count_text_retract_messages(spark: SparkSession, tables: str) -> DataFrame:
-    """Daily intent-created counts as a text retract changelog, one change per message."""
+    """Daily intent-created counts as a text retract changelog, one change per message.
+
+    Every message changes its group's count, so the k-th message of a group
+    emits the add of count 1 (seq 1) when k = 1, else the withdrawal of
+    k - 1 (seq 2k - 2) and the add of k (seq 2k - 1): one running count
+    gives the whole changelog.
+    """
     msgs = payment_messages(spark, tables, [MERCHANT, "created_at"], where=F.col("event_type") == INTENT_CREATED)
     created = daily_intent_created(msgs).select(MERCHANT, "ttt", *ARRIVAL)
     keys = [MERCHANT, "ttt"]
     r = running(created, keys, ARRIVAL, _block(), [Running("_n", "sum", F.lit(1).cast("bigint"))])
-    changes = update_changes(F.col("_n") == 1, F.lit(True), {"cnt": F.col("_n") - 1}, {"cnt": F.col("_n")})
-    ch = number_changes(r, keys, ARRIVAL, _block(), changes, ["cnt"])
+    k = F.col("_n")
+    changes = F.when(k == 1, F.array(F.struct(F.lit(1).cast("bigint").alias("seq"), F.lit(True).alias("flag"),
+                                              k.alias("cnt"))))
+    changes = changes.otherwise(F.array(
+        F.struct((2 * k - 2).alias("seq"), F.lit(False).alias("flag"), (k - 1).alias("cnt")),
+        F.struct((2 * k - 1).alias("seq"), F.lit(True).alias("flag"), k.alias("cnt"))))
+    ch = r.select(*keys, F.inline(changes))
     return ch.select(MERCHANT, "ttt", "seq", F.col(MERCHANT).alias("msg_key"),
                      retract_text("flag", [MERCHANT, "ttt", "cnt"]).alias("msg_value"))
 
