@@ -43,6 +43,3 @@ def cents(s: Column | str) -> Column:
     return F.when(v == F.floor(v), v.try_cast("bigint"))
 
 
-def decimal_text(s: Column | str) -> Column:
-    """A decimal number parsed from trimmed text (rates, amounts), else null."""
-    return money(s)

@@ -50,6 +50,3 @@ def processing_time() -> Column:
     return F.current_timestamp()
 
 
-def ms_of(ts: Column | str) -> Column:
-    """Epoch milliseconds of a timestamp."""
-    return F.unix_millis(_col(ts))

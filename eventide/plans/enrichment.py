@@ -207,10 +207,6 @@ _RATES = """(SELECT currency, timestamp_utc_full, arg_max({'s': rate_source, 'm'
             GROUP BY currency, timestamp_utc_full)"""
 
 
-def rate_sql(parsed_with_arrival: str) -> str:
-    return _RATES.replace("{parsed}", parsed_with_arrival)
-
-
 PAYMENT_RATE_ENRICHMENT_SQL = """
 SELECT p.src_partition, p.src_offset, p.event_id, p.merchant_account_id, p.created_at, p.currency,
        r.timestamp_utc_full AS rate_time, r.v.s AS rate_source, r.v.m AS mid, r.v.i AS inverse

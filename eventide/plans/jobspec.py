@@ -35,7 +35,6 @@ from __future__ import annotations
 
 import os
 import uuid
-from typing import Any
 
 import yaml
 from pyspark.sql import DataFrame, SparkSession
@@ -368,19 +367,6 @@ def configured_sql_job(spark: SparkSession, tables: str,
     return list(results.values())[-1]
 
 
-def spec_topics(spec: dict) -> dict[str, Any]:
-    """Source and sink topics of a spec, for operators reviewing a deployment."""
-    spec = load_spec(spec)
-    instances = {x.get("instance"): x for x in spec.get("sinkInstances") or []}
-    sinks = {}
-    for q in spec.get("queryPlans") or []:
-        if q.get("sink"):
-            inst = instances.get(q["sink"]["instance"]) or {}
-            sinks[q["name"]] = (inst.get("props") or {}).get("topic")
-    return {"sources": [_topic(s) for s in spec.get("sources") or []], "sinks": sinks}
-
-
-# DuckDB: the bundled daily-captures spec's result.
 MERCHANT_DAILY_CAPTURES_SQL = """
 SELECT merchant_account_id, CAST(make_timestamp(coalesce(created_at, 0) * 1000) AS DATE) AS day,
        attempt.currency AS currency, count(*) AS captures,

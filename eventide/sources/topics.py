@@ -35,10 +35,6 @@ def arrival_key(prefix: str = "") -> Column:
     return F.struct(*[F.col(prefix + c).alias(c) for c in ARRIVAL])
 
 
-def arrival_order() -> list[Column]:
-    return [F.col(c).asc() for c in ARRIVAL]
-
-
 def arrival_block(ts: Column | str = "ingest_ts", seconds: int = 60) -> Column:
     """A block number monotone in arrival order, for skew-safe running scans."""
     t = F.col(ts) if isinstance(ts, str) else ts

@@ -70,5 +70,3 @@ class RetractWriter:
         batch.unpersist()
 
 
-def read_changelog(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out)

@@ -232,3 +232,33 @@ def test_ingest_counters_fill_during_the_pass(spark, tables):
     counts = obs.get
     assert counts["received"] - counts["dropped"] == n
     assert counts["dropped"] > 0
+
+
+def test_money_quarantine_split(spark, tables):
+    from eventide.plans.common import payment_messages
+    from eventide.plans.privacy import MONEY_FIELDS, split_money_quarantine
+    msgs = payment_messages(spark, tables, ["event_id"] + MONEY_FIELDS)
+    good, bad = split_money_quarantine(msgs)
+    bad_ids = {(r.src_partition, r.src_offset) for r in bad.select("src_partition", "src_offset").collect()}
+    assert good.count() + len(bad_ids) == msgs.count()
+    assert not bad_ids & {(r.src_partition, r.src_offset) for r in good.collect()}
+
+
+def test_customer_sketches_merge(spark, tables):
+    from pyspark.sql import functions as F
+    from eventide.plans.metrics import daily_customer_sketches, merge_customer_sketches
+    from eventide.tables import read_table
+    ev = read_table(spark, tables, "payment_events")
+    halves = [ev.filter(F.col("src_partition") % 2 == i) for i in (0, 1)]
+    merged = merge_customer_sketches(daily_customer_sketches(halves[0]).unionByName(daily_customer_sketches(halves[1])))
+    whole = daily_customer_sketches(ev)
+    est = lambda df: {(r[0], r[1]): r[2] for r in df.select(
+        "merchant_account_id", "day", F.hll_sketch_estimate("sketch")).collect()}
+    assert est(merged) == est(whole)
+
+
+def test_string_messages_are_keyless(spark):
+    from eventide.sinks.messages import string_messages
+    df = spark.createDataFrame([(0, 1, "a,b")], "src_partition int, src_offset bigint, line string")
+    r = string_messages(df, "line", carry=["src_partition", "src_offset"]).first()
+    assert (r.msg_key, r.msg_value) == (None, "a,b")

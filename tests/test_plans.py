@@ -7,8 +7,8 @@ import io
 
 import pytest
 
-from eventide.plans import (changelogs, descriptors, enrichment, ingest, jobspec, landing, metrics, ordering,
-                            privacy, publish, windowed)
+from eventide.plans import (changelogs, descriptors, enrichment, ingest, jobspec, metrics, ordering, privacy,
+                            publish, windowed)
 
 JOBS = [
     metrics.merchant_payment_metrics, metrics.merchant_intent_count, metrics.merchant_latest_event_time,

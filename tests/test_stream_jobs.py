@@ -192,3 +192,17 @@ def test_hopping_window_stream_matches_batch(spark, topic):
     want = hopping_count(timed.select(F.col("intent.status").alias("status"), "created_at"),
                          F.col("created_at"), 5 * 86_400_000, 60_000, ["status"])
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_minute_count_stream_matches_batch(spark, topic):
+    from eventide.plans.windowed import intent_status_minute_count
+    tables, folder = topic
+    got = run_stream(spark, folder, lambda s: streams.status_minute_count_stream(s, LONG_DELAY), "minutes_s")
+    want = intent_status_minute_count(spark, tables)
+    # Append mode emits a window once the watermark passes it: everything but the last 30 days.
+    # Events without a time sit at the epoch, behind the watermark, and are dropped as late.
+    import datetime
+    last = want.agg(F.max("window_end")).first()[0]
+    closed = (F.col("window_end") <= F.lit(last - datetime.timedelta(days=30))) & (
+        F.col("window_start") > F.lit(datetime.datetime(2000, 1, 1)))
+    assert spark_rows(got.filter(closed)) == spark_rows(want.filter(closed))

@@ -6,7 +6,6 @@ import datetime
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from eventide.plans import changelogs, enrichment, ingest, publish
 from tests.conftest import spark_rows
