@@ -89,3 +89,12 @@ def test_keyed_source_gets_trailing_counts(spark, tables):
     counted = jobspec.run_job(spark, spec, tables)["payments_trailing_count"]
     got = counted.select("src_partition", "src_offset", "payment_intent_id", "event_count")
     assert spark_rows(got) == spark_rows(trailing_intent_event_count(spark, tables))
+
+
+def test_bundled_spec_declares_every_topic(spark, tables):
+    import os
+    spec = jobspec.load_spec(os.path.join(jobspec.SPEC_DIR, "merchant_daily_captures.yaml"))
+    jobspec.run_job(spark, spec, tables)
+    counts = {s["table"]: spark.table(s["table"]).count() for s in spec["sources"]}
+    assert set(counts) == {"payments", "acks", "contact_cells", "rates", "currencies", "accounts", "rate_frames"}
+    assert all(n > 0 for n in counts.values())
