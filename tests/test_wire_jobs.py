@@ -159,3 +159,28 @@ def test_rate_currency_asof(spark, tables, frames, duck):
             name, ctime = names[rec[1]][max(versions)]
             want.append((part, off, rec[0], rec[1], ts(rec[2]), rec[1], name, ctime))
     assert spark_rows(enrichment.rate_currency_asof(spark, tables)) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_csv_fields_agree_with_python_csv(spark, data_root, folder):
+    import csv
+    import os
+    import duckdb
+    path = os.path.join(data_root, folder)
+    con = duckdb.connect()
+    for name, n, job in [("rate_lines", 6, ingest.rate_lines_parse), ("account_lines", 3, ingest.account_lines_parse),
+                         ("currency_lines", 3, ingest.currency_lines_parse)]:
+        want = {}
+        for p, o, line in con.execute(
+                f"SELECT DISTINCT src_partition, src_offset, line FROM '{path}/{name}.parquet'").fetchall():
+            if line is None:
+                continue
+            fields = [""] if line == "" else next(csv.reader([line], strict=False), [])
+            if len(fields) == n:
+                want[(p, o)] = [f if f != "" else None for f in fields]
+        got = {(r[0], r[1]): list(r[2:]) for r in job(spark, path).collect()}
+        assert set(got) == set(want), name
+        for k, fields in want.items():
+            # Text fields are compared as parsed; typed fields are checked elsewhere.
+            text = [i for i, t in enumerate(got[k]) if isinstance(t, str) or t is None and fields[i] is None]
+            assert [got[k][i] for i in text] == [fields[i] for i in text], (name, k)
