@@ -139,7 +139,7 @@ def _trailing_counts(t: np.ndarray, window_ms: int) -> np.ndarray:
     return out
 
 
-TIME_BLOCK_MS = 3_600_000
+TIME_BLOCK_MS = 60_000
 
 
 def trailing_count(df: DataFrame, key: str, time_ms: Column, window_minutes: int,
