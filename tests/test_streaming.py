@@ -91,3 +91,24 @@ def test_refreshing_dimension_sees_new_files(spark):
     assert dim.join(probes, F.col("pk"), "k").count() == 2
     assert dim.refreshes == 2
     dim.close()
+
+
+def test_console_sink_runs(spark, capfd):
+    from eventide.sinks.messages import text_append, write_stream
+    run = tempfile.mkdtemp(prefix="console-sink-")
+    src = os.path.join(run, "in")
+    spark.createDataFrame([("m1", None)], "k string, n string").write.parquet(os.path.join(src, "a"))
+    stream = spark.readStream.schema("k string, n string").parquet(src + "/*")
+    q = write_stream(text_append(stream, ["k", "n"]), {"type": "console"}, os.path.join(run, "cp"))
+    assert q.awaitTermination(120) and q.exception() is None
+
+
+def test_processing_time_is_one_instant_per_job(spark, tables):
+    from eventide.plans.ordering import processing_time_stamp
+    now = "SELECT current_timestamp()"  # read the same way as the job's column
+    before = spark.sql(now).first()[0]
+    stamps = {r.processed_at for r in processing_time_stamp(spark, tables).select("processed_at").collect()}
+    after = spark.sql(now).first()[0]
+    assert len(stamps) == 1
+    stamp = stamps.pop()
+    assert before - datetime.timedelta(seconds=5) <= stamp <= after + datetime.timedelta(seconds=5)
