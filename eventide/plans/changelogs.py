@@ -171,3 +171,54 @@ SELECT merchant_account_id, ttt, seq, merchant_account_id AS msg_key,
   coalesce(ttt, 'null') || ',' || cnt AS msg_value
 FROM e
 """
+
+_MONEY = ("CASE WHEN regexp_matches(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), "
+          "'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$') "
+          "THEN CAST(regexp_replace({c}, '^\\s+|\\s+$', '', 'g') AS DECIMAL(38,18)) END")
+_ARR = "ingest_ts, src_partition, src_offset"
+_NEW = ("c_rc, c_ac, CAST(c_red AS DECIMAL(38,2)), c_cc, CAST(c_ca AS DECIMAL(38,2)), c_rfc, "
+        "CAST(c_rfa AS DECIMAL(38,2)), c_fc, c_fr, mx")
+_OLD = ("c_rc - rc, c_ac - ac, CAST(c_red - red AS DECIMAL(38,2)), c_cc - cc, CAST(c_ca - ca AS DECIMAL(38,2)), "
+        "c_rfc - rfc, CAST(c_rfa - rfa AS DECIMAL(38,2)), c_fc - fc, c_fr - fr, mx_old")
+
+_NEW_AS = ", ".join(f"{e} AS {n}" for e, n in zip(
+    ["c_rc", "c_ac", "CAST(c_red AS DECIMAL(38,2))", "c_cc", "CAST(c_ca AS DECIMAL(38,2))", "c_rfc",
+     "CAST(c_rfa AS DECIMAL(38,2))", "c_fc", "c_fr", "mx"], METRIC_COLUMNS))
+
+MERCHANT_METRICS_CHANGELOG_SQL = f"""
+WITH m AS (SELECT DISTINCT ON (src_partition, src_offset) * FROM payment_events),
+i AS (
+  SELECT merchant_account_id, {_ARR}, created_at,
+    CAST(event_type = 'payment_attempt.received' AS BIGINT) AS rc,
+    CAST(event_type = 'payment_attempt.authorized' AS BIGINT) AS ac,
+    CAST(event_type = 'payment_attempt.capture_requested' AS BIGINT) AS cc,
+    CAST(event_type = 'refund.succeeded' AS BIGINT) AS rfc,
+    CASE WHEN event_type = 'payment_attempt.authentication_redirected'
+         THEN coalesce({_MONEY.format(c='attempt.amount')}, 0) ELSE 0 END AS red,
+    CASE WHEN event_type = 'payment_attempt.capture_requested'
+         THEN coalesce({_MONEY.format(c='attempt.captured_amount')}, 0) ELSE 0 END AS ca,
+    CASE WHEN event_type = 'refund.succeeded'
+         THEN coalesce({_MONEY.format(c='refund.refund_amount')}, 0) ELSE 0 END AS rfa,
+    CAST(event_type = 'payment_intent.created' AND row_number() OVER (
+      PARTITION BY merchant_account_id, payment_intent_id, event_type = 'payment_intent.created'
+      ORDER BY {_ARR}) = 1 AS BIGINT) AS fc,
+    CAST(event_type = 'payment_attempt.received' AND row_number() OVER (
+      PARTITION BY merchant_account_id, payment_intent_id, event_type = 'payment_attempt.received'
+      ORDER BY {_ARR}) = 1 AS BIGINT) AS fr
+  FROM m),
+r AS (
+  SELECT *, sum(rc) OVER w AS c_rc, sum(ac) OVER w AS c_ac, sum(cc) OVER w AS c_cc, sum(rfc) OVER w AS c_rfc,
+    sum(red) OVER w AS c_red, sum(ca) OVER w AS c_ca, sum(rfa) OVER w AS c_rfa, sum(fc) OVER w AS c_fc,
+    sum(fr) OVER w AS c_fr, max(created_at) OVER w AS mx, row_number() OVER w AS n,
+    max(created_at) OVER (PARTITION BY merchant_account_id ORDER BY {_ARR}
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mx_old
+  FROM i WINDOW w AS (PARTITION BY merchant_account_id ORDER BY {_ARR} ROWS UNBOUNDED PRECEDING)),
+c AS (SELECT *, n = 1 AS first, ({_NEW.replace('c_', 'r.c_')}) IS DISTINCT FROM ({_OLD}) AS changed FROM r),
+s AS (
+  SELECT *, coalesce(sum(CASE WHEN first THEN 1 WHEN changed THEN 2 ELSE 0 END) OVER (
+      PARTITION BY merchant_account_id ORDER BY {_ARR} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS seq0
+  FROM c)
+SELECT merchant_account_id, seq0 + 1 AS seq, true AS flag, {_NEW_AS} FROM s WHERE first
+UNION ALL SELECT merchant_account_id, seq0 + 1, false, {_OLD} FROM s WHERE NOT first AND changed
+UNION ALL SELECT merchant_account_id, seq0 + 2, true, {_NEW} FROM s WHERE NOT first AND changed
+"""

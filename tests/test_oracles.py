@@ -64,6 +64,7 @@ CASES = [
     (streams.intent_seen_before_streamed, ordering.INTENT_SEEN_BEFORE_SQL),
     (windowed.minute_count_late_dropped, windowed.MINUTE_COUNT_LATE_DROPPED_SQL),
     (jobspec.configured_sql_job, jobspec.MERCHANT_DAILY_CAPTURES_SQL),
+    (changelogs.merchant_metrics_changelog, changelogs.MERCHANT_METRICS_CHANGELOG_SQL),
 ]
 
 
