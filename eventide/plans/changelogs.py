@@ -222,3 +222,49 @@ SELECT merchant_account_id, seq0 + 1 AS seq, true AS flag, {_NEW_AS} FROM s WHER
 UNION ALL SELECT merchant_account_id, seq0 + 1, false, {_OLD} FROM s WHERE NOT first AND changed
 UNION ALL SELECT merchant_account_id, seq0 + 2, true, {_NEW} FROM s WHERE NOT first AND changed
 """
+
+_CENTS = "CASE WHEN {m} * 100 = floor({m} * 100) THEN CAST({m} * 100 AS BIGINT) END"
+
+TOP2_CAPTURED_AMOUNTS_CHANGELOG_SQL = f"""
+WITH m AS (SELECT DISTINCT ON (src_partition, src_offset) * FROM payment_events),
+v AS (SELECT merchant_account_id, {_ARR}, {_CENTS.format(m=_MONEY.format(c='attempt.captured_amount'))} AS v
+      FROM m WHERE event_type = 'payment_attempt.capture_requested'),
+r AS (SELECT *,
+        list_sort(list(v) OVER (PARTITION BY merchant_account_id ORDER BY {_ARR} ROWS UNBOUNDED PRECEDING),
+                  'DESC') AS l,
+        list_sort(list(v) OVER (PARTITION BY merchant_account_id ORDER BY {_ARR}
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 'DESC') AS lo
+      FROM v WHERE v IS NOT NULL),
+c AS (SELECT *, l[1] AS n1, l[2] AS n2, lo[1] AS o1, lo[2] AS o2 FROM r),
+k AS (SELECT *,
+        CAST(n1 IS DISTINCT FROM o1 AND o1 IS NOT NULL AS INT) AS k1w, CAST(n1 IS DISTINCT FROM o1 AS INT) AS k1a,
+        CAST(n2 IS DISTINCT FROM o2 AND n2 IS NOT NULL AND o2 IS NOT NULL AS INT) AS k2w,
+        CAST(n2 IS DISTINCT FROM o2 AND n2 IS NOT NULL AS INT) AS k2a FROM c),
+s AS (SELECT *, coalesce(sum(k1w + k1a + k2w + k2a) OVER (PARTITION BY merchant_account_id ORDER BY {_ARR}
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS seq0 FROM k)
+SELECT merchant_account_id, seq0 + 1 AS seq, false AS flag, o1 AS v, 1 AS rank FROM s WHERE k1w = 1
+UNION ALL SELECT merchant_account_id, seq0 + k1w + 1, true, n1, 1 FROM s WHERE k1a = 1
+UNION ALL SELECT merchant_account_id, seq0 + k1w + k1a + 1, false, o2, 2 FROM s WHERE k2w = 1
+UNION ALL SELECT merchant_account_id, seq0 + k1w + k1a + k2w + 1, true, n2, 2 FROM s WHERE k2a = 1
+"""
+
+WEIGHTED_AVG_UNIT_PRICE_CHANGELOG_SQL = f"""
+WITH m AS (SELECT DISTINCT ON (src_partition, src_offset) * FROM payment_events
+           WHERE event_type = 'payment_intent.created'),
+p AS (SELECT merchant_account_id, {_ARR}, generate_subscripts(intent.products, 1) AS pos,
+             unnest(intent.products) AS pr FROM m),
+v AS (SELECT merchant_account_id, {_ARR}, pos,
+             {_CENTS.format(m=_MONEY.format(c='pr.unit_price'))} AS v, CAST(pr.quantity AS BIGINT) AS w FROM p),
+r AS (SELECT *, sum(v * w) OVER x AS sv, sum(w) OVER x AS sw, row_number() OVER x AS n
+      FROM v WHERE v IS NOT NULL AND w IS NOT NULL
+      WINDOW x AS (PARTITION BY merchant_account_id ORDER BY {_ARR}, pos ROWS UNBOUNDED PRECEDING)),
+a AS (SELECT *, CASE WHEN sw <> 0 THEN CAST(trunc(sv / sw) AS BIGINT) END AS new_avg,
+             CASE WHEN sw - w <> 0 THEN CAST(trunc((sv - v * w) / (sw - w)) AS BIGINT) END AS old_avg FROM r),
+c AS (SELECT *, n = 1 AS first, new_avg IS DISTINCT FROM old_avg AS changed FROM a),
+s AS (SELECT *, coalesce(sum(CASE WHEN first THEN 1 WHEN changed THEN 2 ELSE 0 END) OVER (
+        PARTITION BY merchant_account_id ORDER BY {_ARR}, pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+        AS seq0 FROM c)
+SELECT merchant_account_id, seq0 + 1 AS seq, true AS flag, new_avg AS avg_unit_price_cents FROM s WHERE first
+UNION ALL SELECT merchant_account_id, seq0 + 1, false, old_avg FROM s WHERE NOT first AND changed
+UNION ALL SELECT merchant_account_id, seq0 + 2, true, new_avg FROM s WHERE NOT first AND changed
+"""

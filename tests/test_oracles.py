@@ -65,6 +65,8 @@ CASES = [
     (windowed.minute_count_late_dropped, windowed.MINUTE_COUNT_LATE_DROPPED_SQL),
     (jobspec.configured_sql_job, jobspec.MERCHANT_DAILY_CAPTURES_SQL),
     (changelogs.merchant_metrics_changelog, changelogs.MERCHANT_METRICS_CHANGELOG_SQL),
+    (changelogs.top2_captured_amounts_changelog, changelogs.TOP2_CAPTURED_AMOUNTS_CHANGELOG_SQL),
+    (changelogs.weighted_avg_unit_price_changelog, changelogs.WEIGHTED_AVG_UNIT_PRICE_CHANGELOG_SQL),
 ]
 
 
