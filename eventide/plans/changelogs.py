@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.money import REPORT_TYPE
-from eventide.functions.text import json_envelope, retract_text
+from eventide.functions.text import envelope_schema, json_envelope, retract_text
 from eventide.operators.changelog import number_changes, update_changes
 from eventide.operators.ordered import first_occurrence_flags
 from eventide.operators.scan import Running, running
@@ -268,3 +268,16 @@ SELECT merchant_account_id, seq0 + 1 AS seq, true AS flag, new_avg AS avg_unit_p
 UNION ALL SELECT merchant_account_id, seq0 + 1, false, old_avg FROM s WHERE NOT first AND changed
 UNION ALL SELECT merchant_account_id, seq0 + 2, true, new_avg FROM s WHERE NOT first AND changed
 """
+
+
+def _metrics_json_sql() -> str:
+    names = [MERCHANT] + METRIC_COLUMNS
+    header = envelope_schema(names, retract_flag=True)
+    parts = ["""'"retractFlag":' || CASE WHEN flag THEN '"true"' ELSE '"false"' END"""]
+    parts += [f"""'"{n}":' || CAST(to_json(coalesce(CAST({n} AS VARCHAR), 'null')) AS VARCHAR)""" for n in names]
+    value = "'{\"schema\":" + header + ",\"payload\":{' || " + " || ',' || ".join(parts) + " || '}}'"
+    return (f"SELECT merchant_account_id, seq, merchant_account_id AS msg_key, {value} AS msg_value "
+            f"FROM ({MERCHANT_METRICS_CHANGELOG_SQL})")
+
+
+METRICS_JSON_RETRACT_MESSAGES_SQL = _metrics_json_sql()

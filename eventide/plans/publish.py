@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.plans.enrichment import ENRICHED_COLUMNS, payment_rate_enrichment
+from eventide.plans.enrichment import ENRICHED_COLUMNS, PAYMENT_RATE_ENRICHMENT_SQL, payment_rate_enrichment
 from eventide.plans.ingest import REPUBLISH_SCHEMA, REPUBLISH_SCHEMA_ID, rate_frames
 from eventide.plans.ordering import TRAILING_INTENT_EVENT_COUNT_SQL, trailing_intent_event_count
+from eventide.functions.text import envelope_schema
 from eventide.sinks.messages import json_append, text_append
 from eventide.sources.avro import RATE_SCHEMAS, decode_frames, encode_frames
 
@@ -58,3 +59,24 @@ SELECT src_partition, src_offset, payment_intent_id AS msg_key,
   coalesce(payment_intent_id, 'null') || ',' || event_count AS msg_value
 FROM ({TRAILING_INTENT_EVENT_COUNT_SQL})
 """
+
+
+def _envelope_sql(fields: list[tuple[str, str]], retract: str | None = None) -> str:
+    """DuckDB text of a JSON envelope; ``fields`` pairs names with text expressions."""
+    header = envelope_schema([n for n, _ in fields], retract is not None).replace("'", "''")
+    parts = []
+    if retract is not None:
+        parts.append(f"""'"retractFlag":' || CASE WHEN {retract} THEN '"true"' ELSE '"false"' END""")
+    for n, e in fields:
+        parts.append(f"""'"{n}":' || CAST(to_json(coalesce(CAST({e} AS VARCHAR), 'null')) AS VARCHAR)""")
+    return "'{\"schema\":" + header + ",\"payload\":{' || " + " || ',' || ".join(parts) + " || '}}'"
+
+
+ENRICHED_JSON_APPEND_MESSAGES_SQL = f"""
+SELECT src_partition, src_offset, event_id AS msg_key,
+  {_envelope_sql([("event_id", "event_id"), ("merchant_account_id", "merchant_account_id"),
+                  ("created_at", "created_at"), ("currency", "currency"),
+                  ("rate_time", "strftime(rate_time, '%Y-%m-%d %H:%M:%S.%g')"), ("rate_source", "rate_source"),
+                  ("mid", "mid"), ("inverse", "inverse")])} AS msg_value
+FROM ({PAYMENT_RATE_ENRICHMENT_SQL})
+"""

@@ -67,6 +67,8 @@ CASES = [
     (changelogs.merchant_metrics_changelog, changelogs.MERCHANT_METRICS_CHANGELOG_SQL),
     (changelogs.top2_captured_amounts_changelog, changelogs.TOP2_CAPTURED_AMOUNTS_CHANGELOG_SQL),
     (changelogs.weighted_avg_unit_price_changelog, changelogs.WEIGHTED_AVG_UNIT_PRICE_CHANGELOG_SQL),
+    (changelogs.metrics_json_retract_messages, changelogs.METRICS_JSON_RETRACT_MESSAGES_SQL),
+    (publish.enriched_json_append_messages, publish.ENRICHED_JSON_APPEND_MESSAGES_SQL),
 ]
 
 
