@@ -20,14 +20,15 @@ ARRIVAL = ["ingest_ts", "src_partition", "src_offset"]
 def messages(df: DataFrame) -> DataFrame:
     """One row per message: drop consumer re-reads of the same offset.
 
-    On a batch table this is a hash aggregate on the message id, partially
-    applied before the shuffle, so even a message copied many times costs
-    one row in the exchange.  On a stream the watermark on ``ingest_ts``
-    bounds the state (copies share their arrival time).
+    A re-read is an identical row, so on a batch table a ``distinct`` over
+    the (already pruned) columns collapses copies with a hash aggregate that
+    is partially applied before the shuffle: a message copied many times
+    costs one row in the exchange.  On a stream, copies share their arrival
+    time, so de-duplicating on message id and arrival time is exact.
     """
     if df.isStreaming:
         return df.dropDuplicates(MESSAGE_ID + ["ingest_ts"])
-    return df.dropDuplicates(MESSAGE_ID)
+    return df.distinct()
 
 
 def arrival_key(prefix: str = "") -> Column:
