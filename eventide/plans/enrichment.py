@@ -150,10 +150,10 @@ def rate_currency_asof(spark: SparkSession, tables: str) -> DataFrame:
     ranges = validity_ranges(names, "id", "ctime", ARRIVAL, ["name"])
     joined = asof_join(rates, "currency",
                        F.unix_millis(F.coalesce(F.col("time"), F.timestamp_millis(F.lit(0)))),
-                       ranges.withColumnRenamed("id", "_id").withColumn("id", F.col("_id")), "_id",
-                       F.col("valid_from"), F.col("valid_to"))
-    return joined.select("src_partition", "src_offset", "rate", "currency", "time", "id", "name",
-                         F.col("valid_from").alias("ctime"))
+                       ranges, "id", F.col("valid_from"), F.col("valid_to"))
+    # The version's id equals the rate's currency: that is the join's key equality.
+    return joined.select("src_partition", "src_offset", "rate", "currency", "time", F.col("currency").alias("id"),
+                         "name", F.col("valid_from").alias("ctime"))
 
 
 def event_ack_interval_join(spark: SparkSession, tables: str,
