@@ -71,3 +71,28 @@ def test_keyed_count_spec_streams_text_messages(spark, data_root):
         F.concat_ws(",", F.coalesce("payment_intent_id", F.lit("null")), F.col("event_count").cast("string"))
         .alias("msg_value"))
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_streaming_spec_append_json_messages(spark, data_root):
+    import json
+    tables = os.path.join(data_root, "sf0.001")
+    query = ("SELECT event_id, merchant_account_id, created_at FROM payments "
+             "WHERE event_type = 'payment_attempt.capture_requested'")
+    spec = {
+        "name": "capture-events",
+        "sources": [{"table": "payments", "topic": "payment_events", "format": {"type": "parquet"}}],
+        "queryPlans": [{"name": "captures_json", "query": query,
+                        "sink": {"instance": "mem", "mode": "json-append"}}],
+        "sinkInstances": [{"instance": "mem", "type": "memory", "props": {"topic": "capture_events"}}],
+    }
+    root = tempfile.mkdtemp(prefix="append-run-")
+    for q in jobspec.start_job(spark, spec, tables, root).values():
+        assert q.awaitTermination(600) and q.exception() is None
+    msgs = spark.table("captures_json").collect()
+    batch = jobspec.run_job(spark, dict(spec, queryPlans=[{"name": "captures_rows", "query": query}]),
+                            tables)["captures_rows"].collect()
+    assert sorted(m.msg_key for m in msgs) == sorted(r.event_id for r in batch)
+    payloads = {json.loads(m.msg_value)["payload"]["event_id"]: json.loads(m.msg_value)["payload"] for m in msgs}
+    for r in batch:
+        p = payloads[r.event_id]
+        assert p["created_at"] == (str(r.created_at) if r.created_at is not None else "null")

@@ -262,3 +262,15 @@ def test_string_messages_are_keyless(spark):
     df = spark.createDataFrame([(0, 1, "a,b")], "src_partition int, src_offset bigint, line string")
     r = string_messages(df, "line", carry=["src_partition", "src_offset"]).first()
     assert (r.msg_key, r.msg_value) == (None, "a,b")
+
+
+def test_hopping_count_needs_whole_slides(spark):
+    df = spark.createDataFrame([("a", 1)], "s string, ms bigint")
+    with pytest.raises(ValueError, match="multiple"):
+        hopping_count(df, F.col("ms"), 50, 15, ["s"])
+
+
+def test_trailing_window_must_be_positive(spark):
+    df = arrivals(spark, [("a", 0)])
+    with pytest.raises(ValueError, match="positive"):
+        trailing_count(df, "k", F.col("t"), 0)
