@@ -274,3 +274,44 @@ def test_trailing_window_must_be_positive(spark):
     df = arrivals(spark, [("a", 0)])
     with pytest.raises(ValueError, match="positive"):
         trailing_count(df, "k", F.col("t"), 0)
+
+
+def test_hot_key_arrival_operators_match_python(spark):
+    from eventide.operators.ordered import first_occurrence_flags, idle_segments
+    rnd = random.Random(5)
+    keys = ["hot"] * 100 + [None] * 30 + [f"k{i % 40}" for i in range(170)]
+    rnd.shuffle(keys)
+    gaps = [rnd.choice([1, 5, 40, 200]) for _ in keys]  # minutes between arrivals
+    times, t = [], T0
+    for g in gaps:
+        t += datetime.timedelta(minutes=g)
+        times.append(t)
+    types = [rnd.choice(["a", "b", "c"]) for _ in keys]
+    rows = [(times[i], 0, i, keys[i], types[i]) for i in range(len(keys))]
+    df = spark.createDataFrame(rows, "ingest_ts timestamp, src_partition int, src_offset bigint, k string, t string")
+
+    seen = {r.src_offset: r.seen for r in seen_before(df, ["k"]).collect()}
+    flags = {r.src_offset: (r.fa, r.fb) for r in first_occurrence_flags(
+        df, ["k"], {"fa": F.col("t") == "a", "fb": F.col("t") == "b"}).collect()}
+    first_seen, first_a, first_b = {}, {}, {}
+    for i, k in enumerate(keys):
+        assert seen[i] == (k in first_seen)
+        first_seen.setdefault(k, i)
+        assert flags[i] == (types[i] == "a" and k not in first_a, types[i] == "b" and k not in first_b)
+        if types[i] == "a":
+            first_a.setdefault(k, i)
+        if types[i] == "b":
+            first_b.setdefault(k, i)
+
+    got = sorted(((r.k or ""), r.segment_start, r.segment_end, r.message_count)
+                 for r in idle_segments(df, ["k"], "ingest_ts", 30).collect())
+    want, last = [], {}
+    for i, k in enumerate(keys):
+        if k in last and times[i] - last[k][1] <= datetime.timedelta(minutes=30):
+            last[k][1], last[k][2] = times[i], last[k][2] + 1
+        else:
+            if k in last:
+                want.append(((k or ""), *last[k]))
+            last[k] = [times[i], times[i], 1]
+    want += [((k or ""), *v) for k, v in last.items()]
+    assert got == sorted(want)
