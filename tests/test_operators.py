@@ -315,3 +315,18 @@ def test_hot_key_arrival_operators_match_python(spark):
             last[k] = [times[i], times[i], 1]
     want += [((k or ""), *v) for k, v in last.items()]
     assert got == sorted(want)
+
+
+def test_validity_ranges_across_many_blocks(spark):
+    rnd = random.Random(9)
+    day = 86_400_000
+    rows = [(rnd.choice(["X", "X", "Y"]), rnd.randrange(0, 400) * day // 3, i, f"v{i}") for i in range(250)]
+    df = spark.createDataFrame(rows, "k string, t bigint, seq int, name string")
+    got = {(r.k, r.valid_from): (r.valid_to, r.name) for r in validity_ranges(df, "k", "t", ["seq"], ["name"]).collect()}
+    want = {}
+    for k in {r[0] for r in rows}:
+        times = sorted({r[1] for r in rows if r[0] == k})
+        for j, t in enumerate(times):
+            last = max((r for r in rows if r[0] == k and r[1] == t), key=lambda r: r[2])
+            want[(k, t)] = (times[j + 1] if j + 1 < len(times) else None, last[3])
+    assert got == want
