@@ -330,3 +330,21 @@ def test_validity_ranges_across_many_blocks(spark):
             last = max((r for r in rows if r[0] == k and r[1] == t), key=lambda r: r[2])
             want[(k, t)] = (times[j + 1] if j + 1 < len(times) else None, last[3])
     assert got == want
+
+
+def test_asof_join_matches_brute_force_across_buckets(spark):
+    rnd = random.Random(13)
+    versions = [(rnd.choice(["A", "B", "C"]), rnd.randrange(0, 1000), i, f"n{i}") for i in range(60)]
+    probes = [(j, rnd.choice(["A", "B", "D", None]), rnd.randrange(-50, 1100)) for j in range(300)]
+    vdf = spark.createDataFrame(versions, "k string, t bigint, seq int, name string")
+    pdf = spark.createDataFrame(probes, "id int, pk string, pt bigint")
+    ranges = validity_ranges(vdf, "k", "t", ["seq"], ["name"])
+    got = {r.id: r.name for r in asof_join(pdf, "pk", F.col("pt"), ranges, "k", F.col("valid_from"),
+                                            F.col("valid_to"), bucket_ms=37).collect()}
+    want = {}
+    for j, k, t in probes:
+        cands = [v for v in versions if v[0] == k and v[1] <= t]
+        if k is not None and cands:
+            best_t = max(v[1] for v in cands)
+            want[j] = max((v for v in cands if v[1] == best_t), key=lambda v: v[2])[3]
+    assert got == want
