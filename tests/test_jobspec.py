@@ -98,3 +98,13 @@ def test_bundled_spec_declares_every_topic(spark, tables):
     counts = {s["table"]: spark.table(s["table"]).count() for s in spec["sources"]}
     assert set(counts) == {"payments", "acks", "contact_cells", "rates", "currencies", "accounts", "rate_frames"}
     assert all(n > 0 for n in counts.values())
+
+
+def test_command_line_runs_a_job(spark, data_root):
+    import os
+    import tempfile
+    from eventide.__main__ import jobs, main
+    assert {"merchant_payment_metrics", "payment_rate_enrichment", "configured_sql_job"} <= set(jobs())
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "out")
+    assert main(["run", "merchant_intent_count", os.path.join(data_root, "sf0.001"), out]) == 0
+    assert spark.read.parquet(out).count() > 0
