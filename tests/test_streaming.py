@@ -112,3 +112,19 @@ def test_processing_time_is_one_instant_per_job(spark, tables):
     assert len(stamps) == 1
     stamp = stamps.pop()
     assert before - datetime.timedelta(seconds=5) <= stamp <= after + datetime.timedelta(seconds=5)
+
+
+def test_refreshing_lookup_in_foreach_batch(spark):
+    from eventide.streaming.lookup import refreshing_lookup_batches
+    run = tempfile.mkdtemp(prefix="refresh-stream-")
+    dim_path, probes_path, out = (os.path.join(run, x) for x in ("dim", "probes", "out"))
+    spark.createDataFrame([("k1", "v1"), ("k2", "v2")], "k string, v string").write.parquet(dim_path + "/a")
+    spark.createDataFrame([("k1",), ("k3",)], "pk string").write.parquet(probes_path + "/p")
+    dim = RefreshingDimension(lambda: spark.read.parquet(dim_path + "/*"), expire_ms=0)
+    write = refreshing_lookup_batches(dim, F.col("pk"), "k",
+                                      lambda df, batch_id: df.write.mode("append").parquet(out))
+    q = (spark.readStream.schema("pk string").parquet(probes_path + "/*").writeStream.foreachBatch(write)
+         .option("checkpointLocation", os.path.join(run, "cp")).trigger(availableNow=True).start())
+    assert q.awaitTermination(120) and q.exception() is None
+    assert [tuple(r) for r in spark.read.parquet(out).select("pk", "v").collect()] == [("k1", "v1")]
+    dim.close()
