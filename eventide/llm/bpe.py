@@ -36,10 +36,12 @@ from eventide.llm.corpus import documents
 #: Pieces of text that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
-#: Encoded pieces that a Python worker remembers, and the longest that it does, in bytes.
-CACHED_PIECES, CACHED_BYTES = 400_000, 64
+#: Half of the encoded pieces that a Python worker remembers, and the length of the longest.
+CACHED_PIECES, CACHED_LENGTH = 150_000, 32
 #: Stands for the token before the first one.
 START = -1
+#: Bytes at the end of a prefix that bound how long its last token can be.
+ENDING = 4
 
 
 class Vocabulary:
@@ -49,6 +51,11 @@ class Vocabulary:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
+        #: By the last bytes of a token, the length of the longest one that ends so.
+        self.longest_ending: dict[bytes, int] = {}
+        for token in ranks:
+            if len(token) >= ENDING:
+                self.longest_ending[token[-ENDING:]] = max(len(token), self.longest_ending.get(token[-ENDING:], 0))
         self.parts: dict[int, tuple[int, int] | None] = {}
         self.apart: dict[tuple[int, int], bool] = {}
 
@@ -138,9 +145,11 @@ class PrefixTokens:
         """
         data, last, longest = self.data, self.last, self.vocabulary.longest
         token_of, apart, stay_apart = self.vocabulary.ranks.get, self.vocabulary.apart.get, self.vocabulary.stay_apart
+        longest_ending = self.vocabulary.longest_ending.get
         same = 0
         for end in range(start + 1, len(data) + 1):
-            for begin in range(end - longest if end > longest else 0, end):
+            reach = longest_ending(data[end - ENDING:end], ENDING - 1) if end >= ENDING else end
+            for begin in range(end - reach if end > reach else 0, end):
                 token = token_of(data[begin:end])
                 if token is not None:
                     known = apart((last[begin], token))
@@ -163,15 +172,22 @@ class Encoder:
         self.vocabulary = Vocabulary(ranks)
         self.split = regex.compile(pattern).findall
         self.known: dict[str, bytes] = {}
+        self.known_before: dict[str, bytes] = {}
 
     def encode_piece(self, piece: str) -> bytes:
-        """The ids of one piece as 32-bit integers."""
-        data = piece.encode()
-        whole = self.vocabulary.ranks.get(data)
-        ids = array("i", [whole] if whole is not None else PrefixTokens(self.vocabulary, data).ids()).tobytes()
-        if len(data) <= CACHED_BYTES:
+        """The ids of one piece as 32-bit integers.
+
+        Remembered pieces are in two dictionaries; when the newer one is full
+        the older is forgotten, so pieces in use stay.
+        """
+        ids = self.known_before.get(piece)
+        if ids is None:
+            data = piece.encode()
+            whole = self.vocabulary.ranks.get(data)
+            ids = array("i", [whole] if whole is not None else PrefixTokens(self.vocabulary, data).ids()).tobytes()
+        if len(piece) <= CACHED_LENGTH:
             if len(self.known) >= CACHED_PIECES:
-                self.known.clear()
+                self.known_before, self.known = self.known, {}
             self.known[piece] = ids
         return ids
 
