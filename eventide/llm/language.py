@@ -117,6 +117,10 @@ class LanguageModel:
 
     def column(self, text: Column) -> Column:
         """``struct<lang, score>`` of a whole text; ``und`` with score 0 if it has no letter."""
+        unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
+        if not self.languages:
+            return unknown
+
         def predict(texts: pa.Array) -> pa.Array:
             names, scores = [], []
             for part in _windows(texts):
@@ -135,8 +139,7 @@ class LanguageModel:
                  pa.array(np.concatenate([*scores, np.empty(0)]))], ["lang", "score"])
 
         found = F.arrow_udf(predict, "lang string, score double")(text)
-        return F.when(text.rlike(r"\p{L}"), found).otherwise(
-            F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score")))
+        return F.when(text.rlike(r"\p{L}"), found).otherwise(unknown)
 
 
 def family_of(language: str) -> str:
@@ -157,10 +160,10 @@ def _fit_duels(examples: DataFrame, column: str, names: Sequence[str]) -> Duels:
 
 def fit_languages(labelled: DataFrame, text_column: str = "text", language_column: str = "lang",
                   sample: int = SAMPLE) -> LanguageModel:
-    """Learn from at most ``sample`` texts of each language; null languages and texts are left out.
+    """Learn from about ``sample`` texts of each language; null languages and texts are left out.
 
-    With a single language every text with a letter gets it; with none there
-    is nothing to learn and a ``ValueError`` is raised.
+    With a single language every text with a letter gets it; with none all
+    texts are ``und``.
     """
     text, language = F.col(text_column), F.col(language_column)
     known = labelled.select(text.alias("text"), language.alias("lang")).filter(
@@ -169,7 +172,7 @@ def fit_languages(labelled: DataFrame, text_column: str = "text", language_colum
     examples = materialize(drawn.select("lang", letter_profile(F.col("text")).alias("profile")))
     languages = sorted(row["lang"] for row in examples.select("lang").distinct().collect())
     if not languages:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel(Duels((), np.zeros((0, BUCKETS)), np.zeros(0)), ())
     families = sorted({family_of(code) for code in languages})
     family = F.create_map(*[F.lit(x) for code in languages for x in (code, family_of(code))])[F.col("lang")]
     examples = examples.select("lang", family.alias("family"), array_to_vector("profile").alias("features"))
