@@ -256,6 +256,12 @@ def tokenized(docs: DataFrame, folder: str | None = None, id_column: str = "doc_
     return encoded.withColumn("decoded", tokenizer.decode(F.col("token_ids")))
 
 
+def with_token_ids(docs: DataFrame, folder: str | None = None, text_column: str = "text") -> DataFrame:
+    """The documents with ``token_ids`` in the place of their text; other columns stay."""
+    tokenizer = Tokenizer(docs.sparkSession, os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    return docs.withColumn("token_ids", tokenizer.encode(F.col(text_column))).drop(text_column)
+
+
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of the decoded bytes."""
     return tokenized(documents(spark, folder)).select(
