@@ -4,10 +4,12 @@
    texts go on as one.
 2. Texts that agree in a band of the signature share a bucket.  A bucket never
    makes all its pairs: each text in it is paired with the text that has most
-   company in all buckets (copies crowd around their original), with one drawn
-   at random, and with one that shares the next band too.  The draws differ
-   between bands, so the few texts of an ordinary bucket are all compared, and
-   the number of pairs stays in proportion to the number of texts.
+   company in all buckets (copies crowd around their original), with the one
+   that comes first in a random order, and with the first in another order
+   among those that share the next band too.  Similar texts meet in many
+   buckets, each time in other company, and so are compared in some; in a
+   large group the same few texts come first again and again, so the number of
+   pairs stays in proportion to the number of texts.
 3. Pairs with similar signatures are verified on the whole texts.  Those with
    an overlap of at least 0.8 are links, and linked texts form a class.
 
@@ -39,10 +41,10 @@ def candidate_pairs(nodes: DataFrame) -> DataFrame:
     shared = materialize(bands.join(crowded, "bucket"))
     company = shared.groupBy("node").agg(F.sum("size").alias("company"))
     shared = shared.join(company, "node")
-    draw = lambda group: F.struct(F.xxhash64("node", group), "node")
+    order = lambda name: F.struct(F.xxhash64("node", F.lit(name)), "node")
     centres = shared.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("centre"),
-                                           F.max(draw("bucket"))["node"].alias("drawn"))
-    closest = shared.groupBy("inner").agg(F.max(draw("inner"))["node"].alias("close"))
+                                           F.max(order("drawn"))["node"].alias("drawn"))
+    closest = shared.groupBy("inner").agg(F.max(order("close"))["node"].alias("close"))
     return (shared.join(centres, "bucket").join(closest, "inner")
             .select("node", F.explode(F.array_distinct(F.array("centre", "drawn", "close"))).alias("other"))
             .filter("node <> other")
