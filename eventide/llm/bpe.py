@@ -31,13 +31,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.corpus import documents
+from eventide.llm.corpus import documents, limit_batches
 
 #: Pieces of text that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Half of the encoded pieces that a Python worker remembers, and the length of the longest.
-CACHED_PIECES, CACHED_LENGTH = 150_000, 32
+CACHED_PIECES, CACHED_LENGTH = 120_000, 32
 #: Stands for the token before the first one.
 START = -1
 #: Bytes at the end of a prefix that bound how long its last token can be.
@@ -214,6 +214,7 @@ class Tokenizer:
     """Column functions that encode texts and decode ids with one vocabulary."""
 
     def __init__(self, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN):
+        limit_batches(spark)
         shared = spark.sparkContext.broadcast(read_ranks(path))
 
         def encoded(texts: pa.Array) -> pa.Array:

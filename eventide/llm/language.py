@@ -21,7 +21,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.corpus import documents
+from eventide.llm.corpus import documents, limit_batches
 from eventide.llm.samples import bounded_sample
 from eventide.session import materialize
 
@@ -37,7 +37,7 @@ UNKNOWN = "und"
 #: Buckets that letter triples are hashed to, and labelled texts of each language to learn from.
 BUCKETS, SAMPLE = 1024, 1000
 #: Bytes of text, and texts, that are profiled at a time.
-WINDOW_BYTES, WINDOW_TEXTS = 1 << 20, 512
+WINDOW_BYTES, WINDOW_TEXTS = 1 << 18, 512
 
 _LETTERS = np.full(256, 32, "uint32")
 _LETTERS[97:123] = np.arange(97, 123)
@@ -165,6 +165,7 @@ def fit_languages(labelled: DataFrame, text_column: str = "text", language_colum
     With a single language every text with a letter gets it; with none all
     texts are ``und``.
     """
+    limit_batches(labelled.sparkSession)
     text, language = F.col(text_column), F.col(language_column)
     known = labelled.select(text.alias("text"), language.alias("lang")).filter(
         language.isNotNull() & text.rlike(r"\p{L}"))

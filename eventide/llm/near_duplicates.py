@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.bagminhash import estimated_overlap, multiset_overlap, signatures
-from eventide.llm.corpus import documents
+from eventide.llm.corpus import documents, limit_batches
 from eventide.llm.exact_duplicates import text_digest
 from eventide.session import materialize
 
@@ -82,6 +82,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     links of the document's text to other texts.  Null and blank texts have no
     words and form one class; a text that is like no other is its own class.
     """
+    limit_batches(docs.sparkSession)
     text = F.col(text_column)
     rows = materialize(docs.select(
         F.col(id_column).alias("doc_id"), text_digest(text).alias("digest"),
