@@ -60,7 +60,7 @@ def java_split(s: Column | str, separator: str = ",") -> Column:
     and ``",a,b"`` gives ``["", a, b]``.  Null gives null.
     """
     s = _col(s)
-    trimmed = F.regexp_replace(s, F.lit(f"(?:{separator})+$"), F.lit(""))
+    trimmed = F.regexp_replace(s, F.lit(f"(?:{separator})+\\z"), F.lit(""))
     return (F.when(s.isNull(), F.lit(None))
             .when(s == "", F.array(F.lit("")))
             .when(trimmed == "", F.array().cast("array<string>"))
@@ -97,8 +97,8 @@ _SQL_SPLIT = (
 def _split_sql(separator: str, drop_pairs: bool) -> tuple[str, str]:
     sep = separator.replace("\\", "\\\\").replace("'", "\\'")
     tokens = (f"CASE WHEN s IS NULL THEN NULL WHEN s = '' THEN array('') "
-              f"WHEN regexp_replace(s, '(?:{sep})+$', '') = '' THEN CAST(array() AS ARRAY<STRING>) "
-              f"ELSE split(regexp_replace(s, '(?:{sep})+$', ''), '{sep}', -1) END")
+              f"WHEN regexp_replace(s, '(?:{sep})+\\\\z', '') = '' THEN CAST(array() AS ARRAY<STRING>) "
+              f"ELSE split(regexp_replace(s, '(?:{sep})+\\\\z', ''), '{sep}', -1) END")
     rows = ("transform(toks, (w, i) -> named_struct('pos', i + 1, 'word', w, "
             "'length', CAST(octet_length(encode(w, 'UTF-16BE')) / 2 AS INT)))")
     if drop_pairs:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+MONEY_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Wide enough for any amount in the topics, with room for sub-cent digits.
 MONEY_TYPE = "decimal(38,18)"
 REPORT_TYPE = "decimal(38,2)"
@@ -23,7 +23,7 @@ def _col(c: Column | str) -> Column:
 
 def trim_space(s: Column | str) -> Column:
     """Trim leading and trailing white space (not only blanks)."""
-    return F.regexp_replace(_col(s), r"^\s+|\s+$", "")
+    return F.regexp_replace(_col(s), r"^\s+|\s+\z", "")
 
 
 def is_money_text(s: Column | str) -> Column:

@@ -8,8 +8,8 @@
   probe side is the large one; versions are reference data.  Version ranges
   are cut at fixed time buckets so the join is one equi-join on
   ``(key, bucket)`` plus a range filter; the open-ended latest version of a
-  key has a bucket of its own that every probe also looks in.  A hot key is
-  split by bucket.
+  key has copies in extra buckets, one of which every probe also looks in.
+  A hot key is split by bucket.
 * ``history_join``: a plain equi-join to every version.
 * ``lookup_join``: enrichment from a keyed dimension (a miss is no match).
 
@@ -62,12 +62,13 @@ def validity_ranges(versions: DataFrame, key: str, time: str, tiebreak: list[str
     key with a long history is not one task.
     """
     v = latest_versions(versions, key, time, tiebreak, payload)
-    ms = F.unix_millis(F.col(time)) if dict(v.dtypes)[time] == "timestamp" else F.col(time)
-    v = v.withColumn("_neg", -ms)
-    nxt = running(v, [key], ["_neg"], F.floor(F.col("_neg") / block_ms),
+    is_time = dict(v.dtypes)[time] == "timestamp"
+    v = v.withColumn("_neg", -(F.unix_micros(F.col(time)) if is_time else F.col(time)))
+    block = block_ms * 1000 if is_time else block_ms
+    nxt = running(v, [key], ["_neg"], F.floor(F.col("_neg") / block),
                   [Running("_next_neg", "max", F.col("_neg"), exclusive=True)])
     to = -F.col("_next_neg")
-    to = F.timestamp_millis(to) if dict(v.dtypes)[time] == "timestamp" else to
+    to = F.timestamp_micros(to) if is_time else to
     return nxt.select(key, F.col(time).alias("valid_from"), to.alias("valid_to"), *payload)
 
 
@@ -80,7 +81,8 @@ def snapshot_at(versions: DataFrame, key: str, time: str, tiebreak: list[str], p
             .select(key, *[F.col("_v").getField(c).alias(c) for c in [time] + payload]))
 
 
-OPEN = -1  # the bucket of each key's open-ended latest version
+#: Copies of each range that is open-ended or covers more than ``MOST_BUCKETS`` buckets.
+LONG_COPIES, MOST_BUCKETS = 16, 400
 
 
 def asof_join(probes: DataFrame, probe_key: str, probe_ms: Column, ranges: DataFrame,
@@ -88,22 +90,25 @@ def asof_join(probes: DataFrame, probe_key: str, probe_ms: Column, ranges: DataF
     """Inner join of each probe to the range ``from <= t < to`` of its key.
 
     ``ranges`` come from ``validity_ranges`` (disjoint per key; ``to`` null
-    for the latest).  Bounded ranges are cut into the time buckets they
-    cover; each key's open-ended range sits in one extra bucket.  Every probe
-    looks in its own bucket and in the open bucket, so one equi-join on
-    ``(key, bucket)`` plus the range filter finds its version, and a hot key
-    is spread over its buckets.  Range columns other than the key keep their
+    for the latest).  Ranges are cut into the time buckets they cover.  The
+    few that are open-ended or very long are copied to a fixed number of extra
+    buckets instead.  Every probe looks in the bucket of its time and in one
+    of the extra buckets, chosen by a hash of its time, so one equi-join on
+    ``(key, kind, bucket)`` plus the range filter finds its version, and a hot
+    key is spread over its buckets.  Range columns other than the key keep their
     names.  Probes without a range are dropped.
     """
     p = probes.withColumn("_t", probe_ms).filter(F.col(probe_key).isNotNull() & F.col("_t").isNotNull())
-    p = p.withColumn("_b", F.explode(F.array(F.floor(F.col("_t") / bucket_ms).cast("bigint"),
-                                             F.lit(OPEN).cast("bigint"))))
+    bucket = lambda at: F.floor(at / bucket_ms).cast("bigint")
+    place = lambda is_long, number: F.struct(F.lit(is_long).alias("long"), number.cast("bigint").alias("number"))
+    p = p.withColumn("_b", F.explode(F.array(
+        place(False, bucket(F.col("_t"))), place(True, F.pmod(F.xxhash64("_t"), F.lit(LONG_COPIES))))))
     r = ranges.withColumn("_from", from_ms).withColumn("_to", to_ms).withColumnRenamed(range_key, "_rk")
-    bounded = r.filter(F.col("_to").isNotNull()).withColumn(
-        "_rb", F.explode(F.sequence(F.floor(F.col("_from") / bucket_ms).cast("bigint"),
-                                    F.floor((F.col("_to") - 1) / bucket_ms).cast("bigint"))))
-    open_ended = r.filter(F.col("_to").isNull()).withColumn("_rb", F.lit(OPEN).cast("bigint"))
-    rr = bounded.unionByName(open_ended)
+    first, last = bucket(F.col("_from")), bucket(F.col("_to") - 1)
+    is_short = F.coalesce(last - first < MOST_BUCKETS, F.lit(False))
+    rr = r.withColumn("_rb", F.explode(
+        F.when(is_short, F.transform(F.sequence(first, last), lambda b: place(False, b)))
+        .otherwise(F.array(*[place(True, F.lit(b)) for b in range(LONG_COPIES)]))))
     cond = ((F.col(probe_key) == F.col("_rk")) & (F.col("_b") == F.col("_rb")) & (F.col("_t") >= F.col("_from"))
             & (F.col("_to").isNull() | (F.col("_t") < F.col("_to"))))
     return p.join(rr, cond, "inner").drop("_t", "_b", "_rb", "_from", "_to", "_rk")

@@ -31,10 +31,15 @@ def hash_mask(s: Column) -> Column:
     return java_hash(s, 1).cast("string")
 
 
-def salted_sha256_mask(salt: str) -> Mask:
-    """Lower-case hex SHA-256 of the UTF-8 bytes of ``salt`` followed by the value."""
+def salted_sha256_mask(salt: str | Column) -> Mask:
+    """Lower-case hex SHA-256 of the UTF-8 bytes of ``salt`` followed by the value.
+
+    A salt given as text stands in the plan; give a column to keep it out.
+    """
+    salt = F.lit(salt) if isinstance(salt, str) else salt
+
     def mask(s: Column) -> Column:
-        return F.when(s.isNotNull(), F.sha2(F.concat(F.lit(salt), s), 256))
+        return F.when(s.isNotNull(), F.sha2(F.concat(salt, s), 256))
     return mask
 
 

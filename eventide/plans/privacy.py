@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,20 +30,16 @@ def pii_masked_events(spark: SparkSession, tables: str) -> DataFrame:
     return ev.select(*mask_columns())
 
 
-def redact_in_plans(spark: SparkSession, secret: str) -> None:
-    """Make Spark redact ``secret`` wherever it prints plans (explain, UI, logs)."""
-    key = "spark.sql.redaction.string.regex"
-    current = spark.conf.get(key, None)
-    pat = re.escape(secret)
-    spark.conf.set(key, pat if not current else f"{current}|{pat}")
-
-
 def salted_masked_events(spark: SparkSession, events: DataFrame, salt: str) -> DataFrame:
-    """Whole events with tagged fields replaced by ``sha256(salt || value)`` hex digests."""
+    """Whole events with tagged fields replaced by ``sha256(salt || value)`` hex digests.
+
+    The salt comes as a broadcast table of one row: plans, settings and event
+    logs hold expressions, but not the rows of a table.
+    """
     if not salt:
         raise ValueError("a salt is required")
-    redact_in_plans(spark, salt)
-    return masked_events(events, salted_sha256_mask(salt))
+    one_row = spark.createDataFrame([(salt,)], "_salt string")
+    return masked_events(events.crossJoin(F.broadcast(one_row)), salted_sha256_mask(F.col("_salt")))
 
 
 def pii_salted_hash_events(spark: SparkSession, tables: str, salt: str) -> DataFrame:

@@ -40,14 +40,15 @@ def timed_messages(events: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     return ev.dropDuplicatesWithinWatermark(MESSAGE_ID)
 
 
-def arrived_messages(events: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Events with re-reads collapsed under a watermark on arrival time.
+def arrived_messages(events: DataFrame) -> DataFrame:
+    """Events with re-reads collapsed, and nothing else dropped.
 
-    Jobs that follow arrival order rather than event time keep every
-    message however old its event time; a copy re-read more than ``delay``
-    after the original would be a late arrival and is dropped.
+    Jobs that follow arrival order keep every message, also those of a
+    partition that lags behind or is read again from the start.  There is no
+    watermark, since it would drop them; the ids of messages stay in the
+    state store.
     """
-    return events.withWatermark("ingest_ts", delay).dropDuplicatesWithinWatermark(MESSAGE_ID)
+    return events.dropDuplicates(MESSAGE_ID)
 
 
 def trailing_count_stream(events: DataFrame, window_minutes: int = 60, delay: str = DEFAULT_DELAY,
@@ -68,27 +69,27 @@ def trailing_count_stream(events: DataFrame, window_minutes: int = 60, delay: st
         TrailingCountProcessor(window_minutes * 60_000, key=key), out, "Append", "EventTime")
 
 
-def seen_before_stream(events: DataFrame, delay: str = "1 hour") -> DataFrame:
+def seen_before_stream(events: DataFrame) -> DataFrame:
     """Per event, whether its intent was seen before (state survives restarts)."""
     use_state_store(events)
-    msgs = arrived_messages(events, delay).select(F.col("payment_intent_id").alias("k"), *ARRIVAL)
+    msgs = arrived_messages(events).select(F.col("payment_intent_id").alias("k"), *ARRIVAL)
     out = "src_partition int, src_offset bigint, payment_intent_id string, seen boolean"
     return msgs.groupBy("k").transformWithStateInPandas(SeenBeforeProcessor(), out, "Append", "None")
 
 
-def first_occurrence_tags_stream(events: DataFrame, delay: str = "1 hour") -> DataFrame:
+def first_occurrence_tags_stream(events: DataFrame) -> DataFrame:
     """Per event, ``pa_tags`` marking its intent's first created and attempt-received events."""
     use_state_store(events)
-    msgs = arrived_messages(events, delay).select(F.col("payment_intent_id").alias("k"), "event_type", *ARRIVAL)
+    msgs = arrived_messages(events).select(F.col("payment_intent_id").alias("k"), "event_type", *ARRIVAL)
     out = "src_partition int, src_offset bigint, payment_intent_id string, pa_tags map<string,boolean>"
     return msgs.groupBy("k").transformWithStateInPandas(
         FirstOccurrenceProcessor(FIRST_OCCURRENCE_TAGS), out, "Append", "None")
 
 
-def top2_changelog_stream(events: DataFrame, delay: str = "1 hour") -> DataFrame:
+def top2_changelog_stream(events: DataFrame) -> DataFrame:
     """The per-merchant top two captured amounts as a changelog."""
     use_state_store(events)
-    msgs = arrived_messages(events, delay).filter(F.col("event_type") == CAPTURED)
+    msgs = arrived_messages(events).filter(F.col("event_type") == CAPTURED)
     v = money(F.col("attempt.captured_amount")) * 100
     vals = msgs.select("merchant_account_id", *ARRIVAL,
                        F.when(v == F.floor(v), v.try_cast("bigint")).alias("v")).filter(F.col("v").isNotNull())
@@ -97,10 +98,10 @@ def top2_changelog_stream(events: DataFrame, delay: str = "1 hour") -> DataFrame
         Top2ChangelogProcessor(), out, "Append", "None")
 
 
-def merchant_metrics_changelog_stream(events: DataFrame, delay: str = "1 hour") -> DataFrame:
+def merchant_metrics_changelog_stream(events: DataFrame) -> DataFrame:
     """The merchant metrics as a changelog, one update per message."""
     use_state_store(events)
-    msgs = arrived_messages(events, delay).select(
+    msgs = arrived_messages(events).select(
         "merchant_account_id", "payment_intent_id", "event_type", "created_at", *ARRIVAL,
         money(F.col("attempt.amount")).cast("string").alias("amount_v"),
         money(F.col("attempt.captured_amount")).cast("string").alias("captured_v"),

@@ -18,27 +18,31 @@ from pyspark.sql import functions as F
 
 from eventide.sources.topics import MESSAGE_ID
 
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 SUPPORTED_TYPES = ("STRING", "LONG", "INT", "SQL_TIMESTAMP", "DOUBLE", "BOOLEAN")
 
 
 def field_regex(delimiter: str = ",") -> str:
-    """A regex whose group 1 matches each field of a CSV line in turn."""
+    """A regex whose group 1 matches each field of a CSV line in turn, given a delimiter before the line.
+
+    Every match takes a delimiter, so none is empty and no field is skipped;
+    quoted runs are possessive, so long fields need no stack.
+    """
     d = re.escape(delimiter[0])
-    return f'(?:^|{d})("(?:[^"]|"")*"?|[^{d}]*)'
+    return f'{d}("(?:[^"]++|"")*+"?|[^{d}]*+)'
 
 
 def csv_fields(line: Column, delimiter: str = ",") -> Column:
     """The raw fields of a line, quotes still on."""
-    return F.regexp_extract_all(line, F.lit(field_regex(delimiter)), 1)
+    return F.regexp_extract_all(F.concat(F.lit(delimiter[0]), line), F.lit(field_regex(delimiter)), 1)
 
 
 def unquote(field: Column) -> Column:
     """Remove enclosing quotes and undouble inner quotes; empty becomes null."""
     inner = F.when(field.startswith('"'),
-                   F.regexp_replace(F.regexp_replace(field, r'^"|"$', ""), '""', '"')).otherwise(field)
+                   F.regexp_replace(F.regexp_replace(field, r'^"|"\z', ""), '""', '"')).otherwise(field)
     return F.when(inner != "", inner)
 
 

@@ -57,25 +57,25 @@ def test_trailing_count_stream_matches_batch(spark, topic):
 
 def test_seen_before_stream_matches_batch(spark, topic):
     tables, folder = topic
-    got = run_stream(spark, folder, lambda s: streams.seen_before_stream(s, LONG_DELAY), "seen_s")
+    got = run_stream(spark, folder, lambda s: streams.seen_before_stream(s), "seen_s")
     assert spark_rows(got) == spark_rows(ordering.intent_seen_before(spark, tables))
 
 
 def test_first_occurrence_tags_stream_matches_batch(spark, topic):
     tables, folder = topic
-    got = run_stream(spark, folder, lambda s: streams.first_occurrence_tags_stream(s, LONG_DELAY), "tags_s")
+    got = run_stream(spark, folder, lambda s: streams.first_occurrence_tags_stream(s), "tags_s")
     assert spark_rows(got) == spark_rows(ordering.intent_first_occurrence_tags(spark, tables))
 
 
 def test_top2_changelog_stream_matches_batch(spark, topic):
     tables, folder = topic
-    got = run_stream(spark, folder, lambda s: streams.top2_changelog_stream(s, LONG_DELAY), "top2_s")
+    got = run_stream(spark, folder, lambda s: streams.top2_changelog_stream(s), "top2_s")
     assert spark_rows(got) == spark_rows(changelogs.top2_captured_amounts_changelog(spark, tables))
 
 
 def test_metrics_changelog_stream_matches_batch(spark, topic):
     tables, folder = topic
-    got = run_stream(spark, folder, lambda s: streams.merchant_metrics_changelog_stream(s, LONG_DELAY), "mm_s")
+    got = run_stream(spark, folder, lambda s: streams.merchant_metrics_changelog_stream(s), "mm_s")
     assert spark_rows(got) == spark_rows(changelogs.merchant_metrics_changelog(spark, tables))
 
 
@@ -87,7 +87,7 @@ def test_seen_before_state_survives_a_restart(spark, topic):
 
     def run():
         src = topic_stream(spark, live + "/*", payment_event_schema(), max_files_per_trigger=1)
-        q = (streams.seen_before_stream(src, LONG_DELAY).writeStream.format("parquet")
+        q = (streams.seen_before_stream(src).writeStream.format("parquet")
              .option("checkpointLocation", ck).trigger(availableNow=True).start(out))
         assert q.awaitTermination(600) and q.exception() is None
 
@@ -206,3 +206,14 @@ def test_minute_count_stream_matches_batch(spark, topic):
     closed = (F.col("window_end") <= F.lit(last - datetime.timedelta(days=30))) & (
         F.col("window_start") > F.lit(datetime.datetime(2000, 1, 1)))
     assert spark_rows(got.filter(closed)) == spark_rows(want.filter(closed))
+
+
+def test_lagging_partitions_lose_no_message(spark, topic):
+    """One file per group of source partitions: each later file starts over in time."""
+    tables, _ = topic
+    ev = read_table(spark, tables, "payment_events")
+    folder = tempfile.mkdtemp(prefix="lagging-topic-")
+    for group in range(3):
+        ev.filter(F.col("src_partition") % 3 == group).coalesce(1).write.parquet(os.path.join(folder, f"part-{group}"))
+    got = run_stream(spark, folder, streams.seen_before_stream, "lagging_s")
+    assert got.count() == ev.select("src_partition", "src_offset").distinct().count()
