@@ -37,7 +37,7 @@ from eventide.llm.corpus import documents, limit_batches
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Half of the encoded pieces that a Python worker remembers, and the length of the longest.
-CACHED_PIECES, CACHED_LENGTH = 120_000, 32
+CACHED_PIECES, CACHED_LENGTH = 400_000, 32
 #: Stands for the token before the first one.
 START = -1
 #: Bytes at the end of a prefix that bound how long its last token can be.
