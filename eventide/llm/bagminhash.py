@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 WORDS = 5
 REGISTERS = 96
 #: Bytes of text that are worked on at a time (one text if it is longer).
-WINDOW_BYTES = 1 << 19
+WINDOW_BYTES = 1 << 20
 
 _HASH_BITS = np.uint64(48)
 _ODD = np.uint64(0x9E3779B97F4A7C15)

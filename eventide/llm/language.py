@@ -176,7 +176,8 @@ def fit_languages(labelled: DataFrame, text_column: str = "text", language_colum
         return LanguageModel(Duels((), np.zeros((0, BUCKETS)), np.zeros(0)), ())
     families = sorted({family_of(code) for code in languages})
     family = F.create_map(*[F.lit(x) for code in languages for x in (code, family_of(code))])[F.col("lang")]
-    examples = examples.select("lang", family.alias("family"), array_to_vector("profile").alias("features"))
+    # The sample is small: in a few partitions, fitting needs no shuffle in each of its many steps.
+    examples = examples.select("lang", family.alias("family"), array_to_vector("profile").alias("features")).coalesce(4)
     return LanguageModel(_fit_duels(examples, "family", families),
                          tuple(_fit_duels(examples, "lang", [code for code in languages if family_of(code) == name])
                                for name in families))
