@@ -197,9 +197,13 @@ def product_rows(msgs: DataFrame) -> DataFrame:
     ``pos`` is the product's place in the list, for ordering within a message.
     """
     created = msgs.filter(F.col("event_type") == INTENT_CREATED)
-    rows = created.select("*", F.posexplode("intent.products").alias("pos", "_p"))
-    return rows.withColumn("v", cents(F.col("_p.unit_price"))).withColumn(
-        "w", F.col("_p.quantity").cast("bigint")).drop("_p")
+    return priced_products(created.select("*", F.posexplode("intent.products").alias("pos", "_p")), "_p")
+
+
+def priced_products(rows: DataFrame, product: str) -> DataFrame:
+    """``rows`` with the price in cents ``v`` and the quantity ``w`` in the place of a product struct."""
+    return rows.withColumn("v", cents(F.col(f"{product}.unit_price"))).withColumn(
+        "w", F.col(f"{product}.quantity").cast("bigint")).drop(product)
 
 
 def weighted_avg(v: Column, w: Column) -> tuple[Column, Column]:

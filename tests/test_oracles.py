@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from eventide.plans import (changelogs, descriptors, enrichment, ingest, jobspec, landing, metrics,
-                            ordering, privacy, publish, streams, windowed)
+                            ordering, privacy, publish, settlement, streams, windowed)
 from tests.conftest import duck_rows, duck_views, spark_rows
 
 CASES = [
@@ -69,6 +69,10 @@ CASES = [
     (changelogs.weighted_avg_unit_price_changelog, changelogs.WEIGHTED_AVG_UNIT_PRICE_CHANGELOG_SQL),
     (changelogs.metrics_json_retract_messages, changelogs.METRICS_JSON_RETRACT_MESSAGES_SQL),
     (publish.enriched_json_append_messages, publish.ENRICHED_JSON_APPEND_MESSAGES_SQL),
+    (settlement.merchant_settlement_daily, settlement.MERCHANT_SETTLEMENT_DAILY_SQL),
+    (settlement.payment_funnel_daily, settlement.PAYMENT_FUNNEL_DAILY_SQL),
+    (settlement.unacknowledged_attempts, settlement.UNACKNOWLEDGED_ATTEMPTS_SQL),
+    (settlement.current_basket_unit_price, settlement.CURRENT_BASKET_UNIT_PRICE_SQL),
 ]
 
 
@@ -84,7 +88,9 @@ ODD_CASES = [c for c in CASES if c[0] in (
     metrics.merchant_payment_metrics, metrics.payment_event_dedup, ingest.account_lines_parse,
     enrichment.payment_rate_enrichment, enrichment.merchant_name_asof, ordering.intent_seen_before,
     ordering.trailing_intent_event_count, ordering.watermark_late_rows, windowed.hopping_intent_status_count,
-    descriptors.descriptor_split_words_outer, changelogs.daily_count_text_retract_messages)]
+    descriptors.descriptor_split_words_outer, changelogs.daily_count_text_retract_messages,
+    settlement.merchant_settlement_daily, settlement.payment_funnel_daily, settlement.unacknowledged_attempts,
+    settlement.current_basket_unit_price)]
 
 
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
