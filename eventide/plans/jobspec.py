@@ -12,7 +12,8 @@ Spec keys::
     checkpoint: {interval: "10 seconds", dir: optional folder}
     sources:
       - table: view name
-        topic: stored topic under the tables folder (or kafka: {servers, topic, options})
+        topic: stored topic under the tables folder
+          (or kafka: {servers, topic, startingOffsets, options}, with csv or avro values)
         format: {type: parquet | csv | avro, properties: {...}}
           csv:  fields "a,b", types "STRING,LONG", delimiter ","
           avro: schema (JSON) or schemas {id: schema}, epoch_times
@@ -24,7 +25,8 @@ Spec keys::
         query: SQL                      (or)
         operator: asof_join | trailing_count
         params: {...}                   (see OPERATORS)
-        sink: {instance: name, mode: append | retract | json-append | json-retract, keyIndex: 0}
+        sink: {instance: name, mode: append | retract | json-append | json-retract, keyIndex: 0,
+               keyFields: [columns that name one row; retract modes of streams need them]}
     sinkInstances:
       - instance: name
         type: memory | console | parquet | kafka
@@ -46,10 +48,11 @@ from eventide.operators.joins import asof_join, validity_ranges
 from eventide.operators.ordered import trailing_count
 from eventide.plans.streams import trailing_count_stream
 from eventide.session import ensure_utc, run_folder
-from eventide.sinks.messages import json_append, json_retract, text_append, text_retract, write_stream
+from eventide.sinks.messages import (json_append, json_retract, text_append, text_retract, write_batch,
+                                     write_stream)
 from eventide.sources.avro import decode_frames
 from eventide.sources.csv_lines import parse_lines
-from eventide.sources.topics import MESSAGE_ID, messages, table_stream, topic_stream
+from eventide.sources.topics import ARRIVAL, FILES_PER_TRIGGER, MESSAGE_ID, kafka_source, messages, table_stream, topic_stream
 from eventide.streaming.changelog import RetractWriter
 from eventide.tables import TOPIC_SCHEMAS, payment_event_schema, read_table
 
@@ -107,6 +110,8 @@ def validate_spec(spec: dict) -> dict:
         fmt = (s.get("format") or {}).get("type")
         if fmt not in FORMATS:
             problems.append(f"{where}: format type must be one of {FORMATS}, got {fmt!r}")
+        if "kafka" in s and (not s["kafka"].get("servers") or fmt == "parquet"):
+            problems.append(f"{where}: a kafka source needs servers and csv or avro values")
         props = (s.get("format") or {}).get("properties") or {}
         if fmt == "csv":
             f = [x for x in str(props.get("fields", "")).split(",") if x]
@@ -176,12 +181,19 @@ def _watermark(src: dict) -> str | None:
 
 
 def _raw_source(spark: SparkSession, src: dict, tables: str, streaming: bool) -> DataFrame:
+    if "kafka" in src:
+        kafka = src["kafka"]
+        records = kafka_source(spark, kafka["servers"], kafka["topic"], kafka.get("startingOffsets", "earliest"),
+                               kafka.get("options"), streaming)
+        if src["format"]["type"] == "avro":
+            return records
+        return records.select(*ARRIVAL, F.col("msg_value").cast("string").alias("line"))
     topic = src["topic"]
     schema = TOPIC_SCHEMAS.get(topic, payment_event_schema())
     if not streaming:
         return read_table(spark, tables, topic)
     if src.get("path"):
-        return topic_stream(spark, src["path"], schema, max_files_per_trigger=src.get("maxFilesPerTrigger"))
+        return topic_stream(spark, src["path"], schema, max_files_per_trigger=src.get("maxFilesPerTrigger", FILES_PER_TRIGGER))
     return table_stream(spark, tables, topic, schema)
 
 
@@ -189,8 +201,7 @@ def source_frame(spark: SparkSession, src: dict, tables: str, streaming: bool =
                  dedup: bool = True) -> DataFrame:
     """One declared source as a DataFrame (a stream with ``streaming``) with its event time.
 
-    With ``dedup`` re-reads of a message collapse (within the watermark on a
-    watermarked stream).
+    With ``dedup`` re-reads of a message collapse.
     """
     fmt = src["format"]["type"]
     props = src["format"].get("properties") or {}
@@ -215,17 +226,7 @@ def source_frame(spark: SparkSession, src: dict, tables: str, streaming: bool =
         df = df.withColumn("ti", ti)
         if _watermark(src):
             df = df.withWatermark("ti", _watermark(src))
-    return _one_per_message(df, streaming and bool(_watermark(src))) if dedup else df
-
-
-def _one_per_message(df: DataFrame, watermarked: bool) -> DataFrame:
-    """Collapse re-reads of a message (bounded by the watermark on a stream that has one)."""
-    if not set(MESSAGE_ID) <= set(df.columns):
-        return df
-    if watermarked:
-        return df.dropDuplicatesWithinWatermark(MESSAGE_ID)
-    return messages(df)
-    return df
+    return messages(df) if dedup and set(MESSAGE_ID) <= set(df.columns) else df
 
 
 def run_job(spark: SparkSession, spec: str | dict, tables: str) -> dict[str, DataFrame]:
@@ -233,7 +234,7 @@ def run_job(spark: SparkSession, spec: str | dict, tables: str) -> dict[str, Dat
     ensure_utc(spark)
     spec = validate_spec(load_spec(spec))
     for src in spec["sources"]:
-        if src["topic"] not in TOPIC_SCHEMAS and src["format"]["type"] != "parquet":
+        if "kafka" not in src and src["topic"] not in TOPIC_SCHEMAS and src["format"]["type"] != "parquet":
             raise SpecError(f"topic {src['topic']!r} has no declared schema")
         register_view(spark, source_frame(spark, src, tables), src["table"])
     results = {}
@@ -302,16 +303,31 @@ def start_job(spark: SparkSession, spec: str | dict, tables: str, checkpoint_roo
 
     Append modes publish each result row as a message.  Retract modes run
     the statement in update mode and turn each micro-batch into withdrawals
-    and adds (``streaming.changelog.RetractWriter``) keyed by the columns
-    the sink's ``keyFields`` names (default: the first column).  Retract
-    output lands as message rows under ``props.path`` (or the checkpoint
-    root) for a file sink.
+    and adds (``streaming.changelog.RetractWriter``) keyed by the sink's
+    ``keyFields``.  Files go to ``props.path`` or the job's folder: that of
+    ``checkpoint_root``, else the spec's ``checkpoint.dir``, from which a later
+    start resumes, else a new one.
     """
     ensure_utc(spark)
     spec = validate_spec(load_spec(spec))
-    root = (checkpoint_root or run_folder(spark, spec.get("name", "job"))).rstrip("/")
-    for src in spec["sources"]:
-        register_view(spark, source_frame(spark, src, tables, streaming=True), src["table"])
+    operators = [q["name"] for q in spec.get("queryPlans") or [] if q.get("operator")]
+    if operators:
+        raise SpecError(f"operator steps run in batch only: {', '.join(operators)}")
+    root = (checkpoint_root or (spec.get("checkpoint") or {}).get("dir")
+            or run_folder(spark, spec.get("name", "job"))).rstrip("/")
+    plans, frames = spec.get("queryPlans") or [], {}
+    # A retracted result may change at any time, so it takes late messages too and its sources have no watermark.
+    for retracted in (True, False):
+        chosen = [q["name"] for q in plans if q.get("sink")
+                  and q["sink"].get("mode", "append").endswith("retract") == retracted]
+        if not chosen:
+            continue
+        for src in spec["sources"]:
+            timed = dict(src, watermark=None) if retracted else src
+            register_view(spark, source_frame(spark, timed, tables, streaming=True), src["table"])
+        for q in plans:
+            spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quote(q['name'])} AS {q['query']}")
+        frames |= {name: spark.table(quote(name)) for name in chosen}
     instances = {x["instance"]: x for x in spec.get("sinkInstances") or []}
     queries = {}
     for src in spec["sources"]:
@@ -321,8 +337,7 @@ def start_job(spark: SparkSession, spec: str | dict, tables: str, checkpoint_roo
         k = src["keyed"]
         plain = source_frame(spark, dict(src, rowtime=None, watermark=None), tables, streaming=True, dedup=False)
         counted = trailing_count_stream(plain, int(k["slideWindowSize"]),
-                                        _watermark(src) or "10 seconds", key=k["keyField"],
-                                        time_ms=k.get("timeField", "created_at"))
+                                        k["keyField"], k.get("timeField", "created_at"))
         msgs = text_append(counted, [k["keyField"], "event_count"], 0)
         for name, inst in instances.items():
             qname = f"{src['table']}_trailing_count_{name}"
@@ -330,8 +345,7 @@ def start_job(spark: SparkSession, spec: str | dict, tables: str, checkpoint_roo
                           path=(inst.get("props") or {}).get("path", f"{root}/{qname}/out"),
                           trigger="available_now" if available_now else "10 seconds")
             queries[qname] = write_stream(msgs, target, f"{root}/{qname}/checkpoint")
-    for q in spec.get("queryPlans") or []:
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quote(q['name'])} AS {q['query']}")
+    for q in plans:
         sink = q.get("sink")
         if not sink:
             continue
@@ -339,7 +353,7 @@ def start_job(spark: SparkSession, spec: str | dict, tables: str, checkpoint_roo
         props = dict(inst.get("props") or {}, **(sink.get("props") or {}))
         mode = sink.get("mode", "append")
         key_index = int(sink.get("keyIndex", props.get("keyIndex", 0)))
-        df = spark.table(quote(q["name"]))
+        df = frames[q["name"]]
         checkpoint = f"{root}/{q['name']}/checkpoint"
         if mode in ("append", "json-append"):
             msgs = _messages(df, mode, key_index)
@@ -349,10 +363,17 @@ def start_job(spark: SparkSession, spec: str | dict, tables: str, checkpoint_roo
                 "interval", "10 seconds")
             queries[q["name"]] = write_stream(msgs, target, checkpoint)
             continue
-        keys = sink.get("keyFields") or [df.columns[key_index]]
-        out = props.get("path", f"{root}/{q['name']}/out")
-        writer = RetractWriter(spark, keys, out, f"{root}/{q['name']}/snapshot",
-                               fmt=lambda ch, m=mode, k=key_index: _messages(ch, m, k))
+        if not sink.get("keyFields"):
+            raise SpecError(f"{q['name']}: a retract sink of a stream needs keyFields")
+        target = dict(props, type=inst["type"], name=props.get("name", q["name"]),
+                      path=props.get("path", f"{root}/{q['name']}/out"))
+
+        def publish(changes: DataFrame, batch_id: int, target=target, mode=mode, key_index=key_index) -> None:
+            write_batch(_messages(changes, mode, key_index), target, f"{target['path']}/batch_id={batch_id}")
+            if target["type"] == "memory":
+                register_view(spark, spark.read.parquet(target["path"]), target["name"])
+
+        writer = RetractWriter(spark, sink["keyFields"], f"{root}/{q['name']}/snapshot", publish)
         w = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(writer)
         w = w.trigger(availableNow=True) if available_now else w.trigger(
             processingTime=spec.get("checkpoint", {}).get("interval", "10 seconds"))

@@ -2,15 +2,15 @@
 
 Each builder takes the payment topic as a streaming DataFrame (files or
 Kafka, decoded to the declared schema) and returns a streaming DataFrame to
-start with a sink and a checkpoint.  Re-reads of a message collapse within
-the watermark (copies share their event time); the keyed-state jobs handle
-each key's messages in arrival order and emit the same rows as their batch
-forms over the same messages.
+start with a sink and a checkpoint.  The jobs that follow arrival order keep
+every message, also those of a partition that lags behind, and emit the same
+rows as their batch forms.  Windows and event-time joins drop what arrives
+behind their watermark.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,7 +21,7 @@ from eventide.plans.metrics import CAPTURED, METRIC_COLUMNS
 from eventide.plans.ordering import FIRST_OCCURRENCE_TAGS
 from eventide.sources.csv_lines import RATE_FIELDS, RATE_TYPES, parse_lines
 from eventide.session import ensure_utc, run_folder
-from eventide.sources.topics import ARRIVAL, MESSAGE_ID, table_stream
+from eventide.sources.topics import ARRIVAL, MESSAGE_ID, messages, table_stream
 from eventide.tables import payment_event_schema
 from eventide.streaming.stateful import (AsofJoinProcessor, FirstOccurrenceProcessor, HoppingWindowProcessor,
                                          MetricsChangelogProcessor, SeenBeforeProcessor,
@@ -40,39 +40,27 @@ def timed_messages(events: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     return ev.dropDuplicatesWithinWatermark(MESSAGE_ID)
 
 
-def arrived_messages(events: DataFrame) -> DataFrame:
-    """Events with re-reads collapsed, and nothing else dropped.
-
-    Jobs that follow arrival order keep every message, also those of a
-    partition that lags behind or is read again from the start.  There is no
-    watermark, since it would drop them; the ids of messages stay in the
-    state store.
-    """
-    return events.dropDuplicates(MESSAGE_ID)
-
-
-def trailing_count_stream(events: DataFrame, window_minutes: int = 60, delay: str = DEFAULT_DELAY,
-                          key: str = "payment_intent_id", time_ms: str = "created_at") -> DataFrame:
+def trailing_count_stream(events: DataFrame, window_minutes: int = 60, key: str = "payment_intent_id",
+                          time_ms: str = "created_at") -> DataFrame:
     """Per event, the key's events arrived no later within the trailing window.
 
-    ``time_ms`` names the epoch-millisecond event time (null as the epoch).
+    ``time_ms`` is the epoch-millisecond event time, a column or expression
+    (null as the epoch).  Every message is counted, however late it arrives.
     """
     if window_minutes <= 0:
         raise ValueError("the trailing window must be positive")
     use_state_store(events)
-    ev = events.withColumn("event_ts", epoch_ms_to_ts(time_ms, null_as=0)).withWatermark("event_ts", delay)
-    msgs = ev.dropDuplicatesWithinWatermark(MESSAGE_ID).select(
-        F.col(key).cast("string").alias("k"), F.coalesce(F.col(time_ms), F.lit(0)).alias("t_ms"), "event_ts",
-        *ARRIVAL)
+    msgs = messages(events).select(
+        F.col(key).cast("string").alias("k"), F.coalesce(F.expr(time_ms), F.lit(0)).alias("t_ms"), *ARRIVAL)
     out = f"src_partition int, src_offset bigint, `{key}` string, event_count bigint"
     return msgs.groupBy("k").transformWithStateInPandas(
-        TrailingCountProcessor(window_minutes * 60_000, key=key), out, "Append", "EventTime")
+        TrailingCountProcessor(window_minutes * 60_000, key), out, "Append", "None")
 
 
 def seen_before_stream(events: DataFrame) -> DataFrame:
     """Per event, whether its intent was seen before (state survives restarts)."""
     use_state_store(events)
-    msgs = arrived_messages(events).select(F.col("payment_intent_id").alias("k"), *ARRIVAL)
+    msgs = messages(events).select(F.col("payment_intent_id").alias("k"), *ARRIVAL)
     out = "src_partition int, src_offset bigint, payment_intent_id string, seen boolean"
     return msgs.groupBy("k").transformWithStateInPandas(SeenBeforeProcessor(), out, "Append", "None")
 
@@ -80,7 +68,7 @@ def seen_before_stream(events: DataFrame) -> DataFrame:
 def first_occurrence_tags_stream(events: DataFrame) -> DataFrame:
     """Per event, ``pa_tags`` marking its intent's first created and attempt-received events."""
     use_state_store(events)
-    msgs = arrived_messages(events).select(F.col("payment_intent_id").alias("k"), "event_type", *ARRIVAL)
+    msgs = messages(events).select(F.col("payment_intent_id").alias("k"), "event_type", *ARRIVAL)
     out = "src_partition int, src_offset bigint, payment_intent_id string, pa_tags map<string,boolean>"
     return msgs.groupBy("k").transformWithStateInPandas(
         FirstOccurrenceProcessor(FIRST_OCCURRENCE_TAGS), out, "Append", "None")
@@ -89,7 +77,7 @@ def first_occurrence_tags_stream(events: DataFrame) -> DataFrame:
 def top2_changelog_stream(events: DataFrame) -> DataFrame:
     """The per-merchant top two captured amounts as a changelog."""
     use_state_store(events)
-    msgs = arrived_messages(events).filter(F.col("event_type") == CAPTURED)
+    msgs = messages(events).filter(F.col("event_type") == CAPTURED)
     v = money(F.col("attempt.captured_amount")) * 100
     vals = msgs.select("merchant_account_id", *ARRIVAL,
                        F.when(v == F.floor(v), v.try_cast("bigint")).alias("v")).filter(F.col("v").isNotNull())
@@ -101,7 +89,7 @@ def top2_changelog_stream(events: DataFrame) -> DataFrame:
 def merchant_metrics_changelog_stream(events: DataFrame) -> DataFrame:
     """The merchant metrics as a changelog, one update per message."""
     use_state_store(events)
-    msgs = arrived_messages(events).select(
+    msgs = messages(events).select(
         "merchant_account_id", "payment_intent_id", "event_type", "created_at", *ARRIVAL,
         money(F.col("attempt.amount")).cast("string").alias("amount_v"),
         money(F.col("attempt.captured_amount")).cast("string").alias("captured_v"),
@@ -159,43 +147,49 @@ def ack_interval_join_stream(events: DataFrame, acks: DataFrame, delay: str = DE
         "src_partition", "src_offset", "ack_id", "event_id", F.col("ct").alias("created_at"), "acked_at")
 
 
-def payment_rate_enrichment_stream(events: DataFrame, rate_lines: DataFrame,
-                                   delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Payments joined to the rate of their attempt currency valid at event time, on streams.
+def asof_join_stream(probes: DataFrame, probe_key: str, probe_time: Column, versions: DataFrame, version_key: str,
+                     version_time: Column, payload: list[str], delay: str = DEFAULT_DELAY,
+                     units_per_ms: int = 1) -> DataFrame:
+    """Each probe with the version of its key that held at its time, once the watermark passes it.
 
-    Payments and parsed rate lines are tagged and unioned under one
-    watermark (so a quiet rate topic does not stall the output; a version
-    arriving behind the watermark is dropped); each currency's probes wait
-    in keyed state until the watermark passes them.  Times are microseconds.
+    Both inputs have the message id and may hold copies; versions also have
+    their arrival time.  Neither may have a watermark of its own: they are
+    tagged and unioned under one, so a quiet topic of versions does not stall
+    the output.  Times are in units of ``1 / units_per_ms`` milliseconds.
+    Returns the columns of the probes, ``version_time`` and ``payload``.
+    Probes without a version, and rows behind the watermark, are dropped.
     """
-    use_state_store(events)
-    probe_cols = ["src_partition", "src_offset", "event_id", "merchant_account_id", "created_at"]
-    probe_types = ["int", "bigint", "string", "string", "bigint"]
-    version_cols = ["rate_source", "mid", "inverse"]
-    extra = probe_cols[2:]  # the arrival columns already carry the message id
-    probes = (events.filter(F.col("created_at").isNotNull() & F.col("attempt.currency").isNotNull())
-              .select(F.col("attempt.currency").alias("currency"), F.lit(1).alias("kind"),
-                      (F.col("created_at") * 1000).alias("t"), *ARRIVAL, *extra,
-                      *[F.lit(None).cast("string").alias(c) for c in version_cols]))
-    rates = parse_lines(rate_lines, RATE_FIELDS, RATE_TYPES, keep=ARRIVAL).filter(
-        F.col("currency").isNotNull() & F.col("timestamp_utc_full").isNotNull())
-    versions = rates.select("currency", F.lit(0).alias("kind"), F.unix_micros("timestamp_utc_full").alias("t"),
-                            *ARRIVAL, *[F.lit(None).cast(t).alias(c) for c, t in zip(extra, probe_types[2:])],
-                            *version_cols)
-    tagged = (probes.unionByName(versions).withColumn("event_ts", F.timestamp_micros("t"))
-              .withColumn("ingest_ts", F.unix_micros("ingest_ts")).withWatermark("event_ts", delay)
-              .dropDuplicatesWithinWatermark(["kind", *MESSAGE_ID]))
-    probe_fields = T.StructType([T.StructField(c, T.IntegerType() if t == "int" else
-                                               T.LongType() if t == "bigint" else T.StringType())
-                                 for c, t in zip(probe_cols, probe_types)] +
-                                [T.StructField("currency", T.StringType())])
-    version_fields = T.StructType([T.StructField(c, T.StringType()) for c in version_cols])
-    out_fields = [*probe_cols, "currency", "version_t", *version_cols]
-    out = ("src_partition int, src_offset bigint, event_id string, merchant_account_id string, created_at bigint, "
-           "currency string, version_t bigint, rate_source string, mid string, inverse string")
-    joined = tagged.groupBy("currency").transformWithStateInPandas(
-        AsofJoinProcessor(probe_fields, version_fields, out_fields, per_ms=1000), out, "Append", "EventTime")
-    return joined.select(*probe_cols, "currency", F.timestamp_micros("version_t").alias("rate_time"), *version_cols)
+    use_state_store(probes)
+    kept = [f for f in probes.schema.fields if f.name not in (*ARRIVAL, probe_key)]
+    given = [f for f in versions.schema.fields if f.name in payload]
+    empty = lambda fields: [F.lit(None).cast(f.dataType).alias(f.name) for f in fields]
+    tagged = probes.select(F.col(probe_key).alias("k"), F.lit(1).alias("kind"), probe_time.alias("t"),
+                           F.lit(0).cast("bigint").alias("ingest_ts"), *MESSAGE_ID, *[f.name for f in kept], *empty(given))
+    tagged = tagged.unionByName(versions.select(
+        F.col(version_key).alias("k"), F.lit(0).alias("kind"), version_time.alias("t"),
+        F.unix_micros("ingest_ts").alias("ingest_ts"), *MESSAGE_ID, *empty(kept), *[f.name for f in given]))
+    tagged = (tagged.filter("k IS NOT NULL AND t IS NOT NULL")
+              .withColumn("event_ts", F.timestamp_micros(F.col("t") * (1000 // units_per_ms)))
+              .withWatermark("event_ts", delay).dropDuplicatesWithinWatermark(["kind", *MESSAGE_ID]))
+    probe_fields = T.StructType([T.StructField("src_partition", T.IntegerType()), T.StructField("src_offset", T.LongType()),
+                                 *kept, T.StructField("k", probes.schema[probe_key].dataType)])
+    out = T.StructType([*probe_fields.fields, T.StructField("version_t", T.LongType()), *given])
+    joined = tagged.groupBy("k").transformWithStateInPandas(
+        AsofJoinProcessor(probe_fields, T.StructType(given), out.fieldNames(), per_ms=units_per_ms), out, "Append", "EventTime")
+    return joined.select(*[F.col("k").alias(c) if c == probe_key else F.col(c) for c in probes.columns if c != "ingest_ts"],
+                         F.col("version_t").alias("version_time"), *payload)
+
+
+def payment_rate_enrichment_stream(events: DataFrame, rate_lines: DataFrame,
+                                   delay: str = DEFAULT_DELAY) -> DataFrame:
+    """Payments joined to the rate of their attempt currency valid at event time, on streams."""
+    payments = events.select("src_partition", "src_offset", "event_id", "merchant_account_id", "created_at",
+                             F.col("attempt.currency").alias("currency"))
+    joined = asof_join_stream(payments, "currency", F.col("created_at") * 1000,
+                              parse_lines(rate_lines, RATE_FIELDS, RATE_TYPES, keep=ARRIVAL), "currency",
+                              F.unix_micros("timestamp_utc_full"), ["rate_source", "mid", "inverse"], delay, 1000)
+    return joined.select(*payments.columns, F.timestamp_micros("version_time").alias("rate_time"),
+                         "rate_source", "mid", "inverse")
 
 
 def replay(spark, tables: str, build, name: str, timeout_s: float = 900) -> DataFrame:
@@ -222,12 +216,7 @@ def replay(spark, tables: str, build, name: str, timeout_s: float = 900) -> Data
 
 
 def trailing_intent_event_count_streamed(spark, tables: str) -> DataFrame:
-    """The trailing intent count produced by the keyed-state stream over the stored topic.
-
-    Events without a time sit at the epoch, behind the event-time
-    watermark, so the stream drops them as late; every other event gets the
-    same count as in the batch job.
-    """
+    """The trailing intent count produced by the keyed-state stream over the stored topic."""
     out = replay(spark, tables, lambda s: trailing_count_stream(s, 60), "trailing-count-stream")
     return out.select("src_partition", "src_offset", "payment_intent_id", "event_count")
 
@@ -242,16 +231,3 @@ def merchant_metrics_changelog_streamed(spark, tables: str) -> DataFrame:
     """The merchant metrics changelog produced by the keyed-state stream over the stored topic."""
     out = replay(spark, tables, merchant_metrics_changelog_stream, "metrics-changelog-stream")
     return out.select("merchant_account_id", "seq", "flag", *METRIC_COLUMNS)
-
-
-# DuckDB: the trailing count of the events the stream keeps (those with a time).
-TRAILING_INTENT_EVENT_COUNT_STREAMED_SQL = """
-WITH m AS (SELECT src_partition, src_offset, ingest_ts, payment_intent_id, created_at AS t
-           FROM (SELECT DISTINCT ON (src_partition, src_offset) * FROM payment_events) x
-           WHERE created_at IS NOT NULL)
-SELECT a.src_partition, a.src_offset, a.payment_intent_id, count(*) AS event_count
-FROM m a JOIN m b ON a.payment_intent_id IS NOT DISTINCT FROM b.payment_intent_id
-  AND (b.ingest_ts, b.src_partition, b.src_offset) <= (a.ingest_ts, a.src_partition, a.src_offset)
-  AND a.t - b.t < 60 * 60000
-GROUP BY a.src_partition, a.src_offset, a.payment_intent_id
-"""

@@ -76,6 +76,28 @@ def check_delivery(semantic: str, sink_type: str) -> str:
     return s
 
 
+def kafka_records(messages: DataFrame) -> DataFrame:
+    """Messages in the columns that Spark's Kafka writer takes."""
+    return messages.select(F.col("msg_key").cast("binary").alias("key"), F.col("msg_value").cast("binary").alias("value"))
+
+
+def write_batch(messages: DataFrame, sink: dict, path: str) -> None:
+    """Publish the messages of one micro-batch to a sink as in ``write_stream``.
+
+    Files, which also back a memory sink, go to the folder ``path``; a
+    repeated micro-batch replaces them.
+    """
+    kind = sink["type"]
+    if kind == "kafka":
+        check_delivery(sink.get("semantic", "AT_LEAST_ONCE"), "kafka")
+        (kafka_records(messages).write.format("kafka").option("kafka.bootstrap.servers", sink["servers"])
+         .option("topic", sink["topic"]).save())
+    elif kind == "console":
+        messages.show(truncate=False)
+    else:
+        messages.write.mode("overwrite").parquet(path)
+
+
 def write_stream(messages: DataFrame, sink: dict, checkpoint: str) -> StreamingQuery:
     """Start a streaming write of ``(msg_key, msg_value)`` rows.
 
@@ -88,8 +110,7 @@ def write_stream(messages: DataFrame, sink: dict, checkpoint: str) -> StreamingQ
     kind = sink.get("type", "parquet")
     if kind == "kafka":
         check_delivery(sink.get("semantic", "AT_LEAST_ONCE"), "kafka")
-        messages = messages.select(F.col("msg_key").cast("binary").alias("key"),
-                                   F.col("msg_value").cast("binary").alias("value"))
+        messages = kafka_records(messages)
     w = messages.writeStream.option("checkpointLocation", checkpoint).outputMode(sink.get("mode", "append"))
     trig = sink.get("trigger", "available_now")
     w = w.trigger(availableNow=True) if trig == "available_now" else w.trigger(processingTime=trig)

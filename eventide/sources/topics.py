@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 
 MESSAGE_ID = ["src_partition", "src_offset"]
 ARRIVAL = ["ingest_ts", "src_partition", "src_offset"]
+#: Files of a stored topic that one micro-batch reads at most.
+FILES_PER_TRIGGER = 1000
 
 
 def messages(df: DataFrame) -> DataFrame:
@@ -23,11 +25,11 @@ def messages(df: DataFrame) -> DataFrame:
     A re-read is an identical row, so on a batch table a ``distinct`` over
     the (already pruned) columns collapses copies with a hash aggregate that
     is partially applied before the shuffle: a message copied many times
-    costs one row in the exchange.  On a stream, copies share their arrival
-    time, so de-duplicating on message id and arrival time is exact.
+    costs one row in the exchange.  On a stream only copies are dropped,
+    never a message for being late: the ids stay in the state store.
     """
     if df.isStreaming:
-        return df.dropDuplicates(MESSAGE_ID + ["ingest_ts"])
+        return df.dropDuplicates(MESSAGE_ID)
     return df.distinct()
 
 
@@ -43,19 +45,18 @@ def arrival_block(ts: Column | str = "ingest_ts", seconds: int = 60) -> Column:
 
 
 def topic_stream(spark: SparkSession, path: str, schema: T.StructType, *,
-                 max_files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
+                 max_files_per_trigger: int = FILES_PER_TRIGGER, glob: str | None = None) -> DataFrame:
     """A topic stored as files, read as a stream with a declared schema.
 
     ``path`` is a folder that the producer appends parquet files to (one
     stored table file may be named with ``glob``).  Offsets are the file log
     kept in the query checkpoint, so a restarted query resumes where it
-    stopped.
+    stopped.  A micro-batch reads a limited number of files, so a backlog is
+    worked off in parts.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
 
 
@@ -64,21 +65,24 @@ def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructTy
     return topic_stream(spark, folder, schema, glob=f"{name}.parquet")
 
 
+def kafka_options(servers: str, topic: str, starting_offsets: str = "earliest",
+                  client_options: dict[str, str] | None = None) -> dict[str, str]:
+    """Reader options of a topic; client properties get the ``kafka.`` prefix."""
+    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": starting_offsets}
+    return options | {f"kafka.{name.removeprefix('kafka.')}": value for name, value in (client_options or {}).items()}
+
+
 def kafka_source(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest",
                  client_options: dict[str, str] | None = None, streaming: bool = True) -> DataFrame:
     """A Kafka topic as rows of ``(key, value, partition, offset, timestamp)``.
 
-    Client properties (security, group and so on) pass through with the
-    ``kafka.`` prefix.  The columns are renamed to the stored-topic layout
+    Client properties (security, group and so on) pass through.  The columns
+    are renamed to the stored-topic layout
     so the same ingest steps apply: ``src_partition``, ``src_offset``,
     ``ingest_ts``, ``msg_key``, ``msg_value``.
     """
     reader = spark.readStream if streaming else spark.read
-    reader = (reader.format("kafka").option("kafka.bootstrap.servers", servers)
-              .option("subscribe", topic).option("startingOffsets", starting_offsets))
-    for k, v in (client_options or {}).items():
-        reader = reader.option(k if k.startswith("kafka.") else f"kafka.{k}", v)
-    raw = reader.load()
+    raw = reader.format("kafka").options(**kafka_options(servers, topic, starting_offsets, client_options)).load()
     return raw.select(F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
                       F.col("timestamp").alias("ingest_ts"), F.col("key").alias("msg_key"),
                       F.col("value").alias("msg_value"))

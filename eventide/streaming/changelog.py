@@ -2,71 +2,53 @@
 
 A streaming aggregate in update mode emits each changed key's new row per
 micro-batch but not its old row.  ``RetractWriter`` (for ``foreachBatch``)
-keeps the last emitted row per key in a versioned snapshot table, and for
-each micro-batch writes ``(false, old)`` for keys whose row changed and
-``(true, new)`` for every new or changed key.  Output and snapshot are
-written under the batch id with overwrite, so a replayed micro-batch
-produces the same files instead of duplicates.  A stream yields one change
-per key per micro-batch; folding the changelog gives the same table as the
-batch job.
+keeps the last emitted row per key in a snapshot, and for each micro-batch
+publishes ``(false, old)`` for keys whose row changed and ``(true, new)`` for
+every new or changed key.  There are two snapshots, written in turn: a
+micro-batch reads the one and replaces the other, so a repeated micro-batch
+finds what it found before and publishes the same changes.  A stream yields
+one change per key per micro-batch; folding the changelog gives the same table
+as the batch job.
 """
 
 from __future__ import annotations
 
+from typing import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
-
-VERSION = "version"
 
 
 class RetractWriter:
-    """``foreachBatch`` function writing a retract changelog of an update-mode result."""
+    """``foreachBatch`` function that publishes an update-mode result as a retract changelog.
 
-    def __init__(self, spark: SparkSession, keys: list[str], out: str, snapshot: str,
-                 fmt=None):
+    ``keys`` must name one row of the result; ``publish`` takes the changes
+    (``flag`` and the result's columns) and the number of the micro-batch.
+    """
+
+    def __init__(self, spark: SparkSession, keys: list[str], snapshot: str, publish: Callable[[DataFrame, int], None]):
         self.spark = spark
-        self.fmt = fmt
         self.keys = keys
-        self.out = out.rstrip("/")
         self.snapshot = snapshot.rstrip("/")
+        self.publish = publish
 
-    def _previous(self, batch_id: int) -> DataFrame | None:
-        try:
-            snap = self.spark.read.parquet(self.snapshot)
-        except AnalysisException:
-            return None
-        latest = snap.filter(F.col(VERSION) < batch_id).agg(F.max(VERSION)).first()[0]
-        if latest is None:
-            return None
-        return snap.filter(F.col(VERSION) == latest).drop(VERSION)
+    def _place(self, batch_id: int) -> str:
+        return f"{self.snapshot}/{'even' if batch_id % 2 == 0 else 'odd'}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        values = [c for c in batch.columns if c not in self.keys]
-        key = F.struct(*[F.col(k) for k in self.keys])
-        new = batch.withColumn("_key", key)
-        prev = self._previous(batch_id)
-        if prev is None:
-            changes = new.select(F.lit(True).alias("flag"), *batch.columns)
-            snapshot = batch
-        else:
-            old = prev.withColumn("_key", key).withColumn("_present", F.lit(True))
-            joined = new.alias("n").join(old.alias("o"), "_key", "left")
-            existed = F.col("o._present").isNotNull()
-            differs = ~existed
-            for v in values:
-                differs = differs | ~F.col(f"n.`{v}`").eqNullSafe(F.col(f"o.`{v}`"))
-            withdraw = joined.filter(existed & differs).select(
-                F.lit(False).alias("flag"), *[F.col(f"o.`{c}`").alias(c) for c in batch.columns])
-            add = joined.filter(differs).select(
-                F.lit(True).alias("flag"), *[F.col(f"n.`{c}`").alias(c) for c in batch.columns])
-            changes = withdraw.unionByName(add)
-            snapshot = prev.withColumn("_key", key).join(new.select("_key"), "_key", "left_anti").drop(
-                "_key").unionByName(batch)
-        rows = self.fmt(changes) if self.fmt else changes
-        rows.write.mode("overwrite").parquet(f"{self.out}/batch_id={batch_id}")
-        snapshot.write.mode("overwrite").parquet(f"{self.snapshot}/{VERSION}={batch_id}")
-        batch.unpersist()
-
-
+        try:
+            if not batch.groupBy(*self.keys).count().filter("count > 1").isEmpty():
+                raise ValueError(f"several rows of the result have the same {', '.join(self.keys)}")
+            new = batch.select(F.struct(*self.keys).alias("key"), F.struct("*").alias("new"))
+            old = self.spark.read.parquet(self._place(batch_id - 1)) if batch_id else batch.limit(0)
+            old = old.select(F.struct(*self.keys).alias("key"), F.struct(*batch.columns).alias("old"))
+            both = new.join(old, "key", "full")
+            changed = both.filter("new IS NOT NULL AND NOT new <=> old").select(F.explode(F.array(
+                F.struct(F.lit(False).alias("flag"), F.col("old").alias("row")),
+                F.struct(F.lit(True).alias("flag"), F.col("new").alias("row")))).alias("change"))
+            self.publish(changed.filter("change.row IS NOT NULL").select("change.flag", "change.row.*"), batch_id)
+            (both.select(F.coalesce("new", "old").alias("row")).select("row.*")
+             .write.mode("overwrite").parquet(self._place(batch_id)))
+        finally:
+            batch.unpersist()

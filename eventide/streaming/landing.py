@@ -42,8 +42,10 @@ def _landed_ids(spark: SparkSession, path: str, batch: DataFrame, batch_id: int)
     """
     try:
         landed = spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None  # no file has landed yet
     lows = batch.groupBy("src_partition").agg(F.min("src_offset").alias("_low")).collect()
     if not lows:
         return None

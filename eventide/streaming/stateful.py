@@ -6,8 +6,7 @@ in arrival order, so a stream emits the same rows as the batch job over the
 same messages:
 
 * ``TrailingCountProcessor``: per event, the key's events arrived no later
-  within the trailing window; state is the key's recent event times, pruned
-  once the watermark passes them by the window.
+  within the trailing window; state is the key's event times.
 * ``SeenBeforeProcessor``: false for a key's first event, true afterwards.
 * ``Top2ChangelogProcessor``: the top two values per key as a changelog.
 * ``MetricsChangelogProcessor``: the merchant metrics as a changelog, one
@@ -30,6 +29,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from eventide.operators.ordered import _trailing_counts
 from eventide.sources.topics import ARRIVAL
 
+EXACT = decimal.Context(prec=76, rounding=decimal.ROUND_HALF_UP)
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -57,36 +57,29 @@ def _in_arrival_order(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
 
 
 class TrailingCountProcessor(StatefulProcessor):
-    """Trailing-window event counts per key (event-time mode, watermark-pruned state)."""
+    """Trailing-window event counts per key.
+
+    A late event counts the earlier arrivals around its own time, however long
+    ago, so all event times of a key stay in state: eight bytes per event.
+    """
 
     def __init__(self, window_ms: int, key: str = "payment_intent_id"):
         self.window_ms = window_ms
         self.key = key
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
         self.times = handle.getListState("times", T.StructType([T.StructField("t", T.LongType())]))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         batch = _in_arrival_order(rows)
         if batch.empty:
             return
-        wm = timerValues.getCurrentWatermarkInMs()
-        floor = None if wm is None or wm <= 0 else wm - self.window_ms
-        stored = [int(t) for (t,) in self.times.get() if t is not None] if self.times.exists() else []
-        kept = [t for t in stored if floor is None or t > floor]
+        before = np.array([t for (t,) in self.times.get()] if self.times.exists() else [], dtype=np.int64)
         new = batch["t_ms"].astype("int64").to_numpy()
-        counts = _trailing_counts(np.concatenate([np.array(kept, dtype=np.int64), new]), self.window_ms)
-        batch["event_count"] = counts[len(kept):]
-        self.times.clear()
-        self.times.put([(int(t),) for t in kept] + [(int(t),) for t in new])
-        self.handle.registerTimer(int(max(kept + new.tolist())) + self.window_ms)
+        batch["event_count"] = _trailing_counts(np.concatenate([before, new]), self.window_ms)[len(before):]
+        self.times.appendList([(int(t),) for t in new])
         yield batch[["src_partition", "src_offset", "k", "event_count"]].rename(columns={"k": self.key})
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        self.times.clear()
-        return iter([])
-
     def close(self) -> None:
         pass
 
@@ -192,11 +185,11 @@ class MetricsChangelogProcessor(StatefulProcessor):
             cur = dict(zip(self.COLUMNS, vals))
             for c in self.AMOUNT_COLUMNS:
                 cur[c] = decimal.Decimal(cur[c])
-            first = False
+            shown, first = self._shown(cur), False
         else:
             cur = {c: (decimal.Decimal(0) if c in self.AMOUNT_COLUMNS else 0) for c in self.COLUMNS}
             cur["max_created_at"] = None
-            seq, first = 0, True
+            seq, shown, first = 0, None, True
         out = []
         for r in batch.itertuples(index=False):
             new = dict(cur)
@@ -207,7 +200,7 @@ class MetricsChangelogProcessor(StatefulProcessor):
                 col, src = self.AMOUNTS[et]
                 amt = getattr(r, src)
                 if amt is not None and not (isinstance(amt, float) and np.isnan(amt)):
-                    new[col] += decimal.Decimal(str(amt))
+                    new[col] = EXACT.add(new[col], decimal.Decimal(str(amt)))
             if et in self.DISTINCT:
                 ik = ("\u0000null" if r.payment_intent_id is None else r.payment_intent_id, self.DISTINCT[et])
                 if not self.intents.containsKey(ik):
@@ -216,21 +209,21 @@ class MetricsChangelogProcessor(StatefulProcessor):
             t = r.created_at
             if t is not None and not (isinstance(t, float) and np.isnan(t)):
                 new["max_created_at"] = int(t) if new["max_created_at"] is None else max(new["max_created_at"], int(t))
-            if first:
-                seq += 1
-                out.append((key[0], seq, True, *[new[c] for c in self.COLUMNS]))
-                first = False
-            elif new != cur:
+            cur, old, shown = new, shown, self._shown(new)
+            if not first and shown != old:
                 seq += 1
-                out.append((key[0], seq, False, *[cur[c] for c in self.COLUMNS]))
+                out.append((key[0], seq, False, *old))
+            if first or shown != old:
                 seq += 1
-                out.append((key[0], seq, True, *[new[c] for c in self.COLUMNS]))
-            cur = new
+                out.append((key[0], seq, True, *shown))
+            first = False
         self.row.update(tuple(str(cur[c]) if c in self.AMOUNT_COLUMNS else cur[c] for c in self.COLUMNS) + (seq,))
-        frame = pd.DataFrame(out, columns=["merchant_account_id", "seq", "flag"] + self.COLUMNS)
-        for c in self.AMOUNT_COLUMNS:
-            frame[c] = frame[c].map(lambda d: d.quantize(decimal.Decimal("0.01")))
-        yield frame
+        yield pd.DataFrame(out, columns=["merchant_account_id", "seq", "flag"] + self.COLUMNS)
+
+    def _shown(self, row: dict) -> tuple:
+        """The published row: amounts are rounded to two places, half away from zero."""
+        return tuple(EXACT.quantize(row[c], decimal.Decimal("0.01")) if c in self.AMOUNT_COLUMNS else row[c]
+                     for c in self.COLUMNS)
 
     def close(self) -> None:
         pass
@@ -255,8 +248,9 @@ class AsofJoinProcessor(StatefulProcessor):
     """Streaming as-of join: each probe joined to the latest version at or before its time.
 
     Input rows of one key carry ``kind`` (0 = version, 1 = probe), the time
-    ``t`` (in units of ``1 / per_ms`` milliseconds) and the arrival order.  Probes wait in state until the
-    watermark passes their time (an event-time timer); then each is joined
+    ``t`` (in units of ``1 / per_ms`` milliseconds) and the arrival order.
+    Probes wait in state until the watermark passes their time (an
+    event-time timer); then each is joined
     to the version with the greatest time not after it (equal times: the
     last to arrive), and probes without one are dropped.  Versions are kept
     only from the newest one at or before the watermark onwards.  The

@@ -27,7 +27,7 @@ def test_streaming_spec_changelog_folds_to_batch(spark, data_root):
         "sources": [{"table": "payments", "topic": "payment_events", "path": folder + "/*",
                      "maxFilesPerTrigger": 1, "format": {"type": "parquet"}}],
         "queryPlans": [{"name": "captures", "query": QUERY,
-                        "sink": {"instance": "files", "mode": "retract"}}],
+                        "sink": {"instance": "files", "mode": "retract", "keyFields": ["merchant_account_id"]}}],
         "sinkInstances": [{"instance": "files", "type": "parquet", "props": {"topic": "merchant_captures"}}],
     }
     root = tempfile.mkdtemp(prefix="spec-run-")
@@ -64,9 +64,8 @@ def test_keyed_count_spec_streams_text_messages(spark, data_root):
     for q in qs.values():
         assert q.awaitTermination(600) and q.exception() is None
     got = spark.read.parquet(f"{root}/payments_trailing_count_files/out").select("msg_key", "msg_value")
-    timed = payment_messages(spark, tables, ["payment_intent_id", "created_at"],
-                             where=F.col("created_at").isNotNull())
-    want = trailing_count(timed, "payment_intent_id", F.col("created_at"), 60).select(
+    events = payment_messages(spark, tables, ["payment_intent_id", "created_at"])
+    want = trailing_count(events, "payment_intent_id", F.coalesce("created_at", F.lit(0)), 60).select(
         F.col("payment_intent_id").alias("msg_key"),
         F.concat_ws(",", F.coalesce("payment_intent_id", F.lit("null")), F.col("event_count").cast("string"))
         .alias("msg_value"))
@@ -96,3 +95,37 @@ def test_streaming_spec_append_json_messages(spark, data_root):
     for r in batch:
         p = payloads[r.event_id]
         assert p["created_at"] == (str(r.created_at) if r.created_at is not None else "null")
+
+
+def test_bundled_changelog_folds_to_batch_and_resumes(spark, data_root):
+    """Several key columns, files that start over in time, and a second start from the spec's own folder."""
+    tables = os.path.join(data_root, "sf0.001")
+    spec = jobspec.load_spec(os.path.join(jobspec.SPEC_DIR, "merchant_daily_captures.yaml"))
+    folder, root = tempfile.mkdtemp(prefix="captures-topic-"), tempfile.mkdtemp(prefix="captures-run-")
+    payments = dict(spec["sources"][0], path=folder + "/*", maxFilesPerTrigger=1)
+    spec = dict(spec, sources=[payments], checkpoint={"dir": root})
+    ev = read_table(spark, tables, "payment_events")
+    for part in range(2):
+        ev.filter(F.col("src_partition") % 2 == part).coalesce(1).write.parquet(os.path.join(folder, f"p{part}"))
+        for q in jobspec.start_job(spark, spec, tables).values():
+            assert q.awaitTermination(600) and q.exception() is None
+    fields = F.split("msg_value", ",")
+    names = ["merchant_account_id", "day", "currency", "captures", "captured_amount"]
+    changes = spark.read.parquet(f"{root}/merchant_daily_captures/out").select(
+        (fields[0] == "true").alias("flag"), *[fields[i + 1].alias(name) for i, name in enumerate(names)])
+    batch = jobspec.configured_sql_job(spark, tables).select(
+        *[F.coalesce(F.col(name).cast("string"), F.lit("null")).alias(name) for name in names])
+    assert spark_rows(fold(changes, names[:3], names[3:])) == spark_rows(batch)
+
+
+def test_kafka_source_values_are_parsed(spark, monkeypatch):
+    """Records in the layout of the Kafka reader (made up for the test) go through the declared format."""
+    records = spark.createDataFrame([(0, 1, None, None, b"a,b,1")],
+                                    "src_partition int, src_offset long, ingest_ts timestamp, msg_key binary, msg_value binary")
+    asked = []
+    monkeypatch.setattr(jobspec, "kafka_source", lambda spark, *args: asked.append(args) or records)
+    spec = {"sources": [{"table": "names", "kafka": {"servers": "broker:9092", "topic": "names"},
+                         "format": {"type": "csv", "properties": {"fields": "id,name,ctime", "types": "STRING,STRING,LONG"}}}],
+            "queryPlans": [{"name": "all_names", "query": "SELECT id, name, ctime FROM names"}]}
+    assert [tuple(r) for r in jobspec.run_job(spark, spec, "")["all_names"].collect()] == [("a", "b", 1)]
+    assert asked == [("broker:9092", "names", "earliest", None, False)]

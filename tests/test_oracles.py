@@ -60,7 +60,7 @@ CASES = [
     (publish.trailing_count_text_messages, publish.TRAILING_COUNT_TEXT_MESSAGES_SQL),
     (landing.payment_event_landing, landing.PAYMENT_EVENT_LANDING_SQL),
     (landing.masked_event_landing, privacy.MASKED_EVENT_LANDING_SQL),
-    (streams.trailing_intent_event_count_streamed, streams.TRAILING_INTENT_EVENT_COUNT_STREAMED_SQL),
+    (streams.trailing_intent_event_count_streamed, ordering.TRAILING_INTENT_EVENT_COUNT_SQL),
     (streams.intent_seen_before_streamed, ordering.INTENT_SEEN_BEFORE_SQL),
     (windowed.minute_count_late_dropped, windowed.MINUTE_COUNT_LATE_DROPPED_SQL),
     (jobspec.configured_sql_job, jobspec.MERCHANT_DAILY_CAPTURES_SQL),

@@ -8,9 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import trailing_count
 from eventide.plans import changelogs, ordering, streams
-from eventide.plans.common import payment_messages
 from eventide.sources.topics import topic_stream
 from eventide.tables import payment_event_schema, read_table
 from tests.conftest import spark_rows
@@ -45,14 +43,9 @@ def run_stream(spark, folder, build, name):
 
 
 def test_trailing_count_stream_matches_batch(spark, topic):
-    """Events without a time sit at the epoch, behind the watermark: the stream drops them as late."""
     tables, folder = topic
-    got = run_stream(spark, folder, lambda s: streams.trailing_count_stream(s, 60, LONG_DELAY), "trailing_s")
-    on_time = payment_messages(spark, tables, ["payment_intent_id", "created_at"],
-                               where=F.col("created_at").isNotNull())
-    batch = trailing_count(on_time, "payment_intent_id", F.col("created_at"), 60).select(
-        "src_partition", "src_offset", "payment_intent_id", "event_count")
-    assert spark_rows(got) == spark_rows(batch)
+    got = run_stream(spark, folder, streams.trailing_count_stream, "trailing_s")
+    assert spark_rows(got) == spark_rows(ordering.trailing_intent_event_count(spark, tables))
 
 
 def test_seen_before_stream_matches_batch(spark, topic):
@@ -208,12 +201,14 @@ def test_minute_count_stream_matches_batch(spark, topic):
     assert spark_rows(got.filter(closed)) == spark_rows(want.filter(closed))
 
 
-def test_lagging_partitions_lose_no_message(spark, topic):
+@pytest.mark.parametrize("build", [streams.seen_before_stream, streams.trailing_count_stream,
+                                   streams.first_occurrence_tags_stream], ids=lambda build: build.__name__)
+def test_lagging_partitions_lose_no_message(spark, topic, build):
     """One file per group of source partitions: each later file starts over in time."""
     tables, _ = topic
     ev = read_table(spark, tables, "payment_events")
     folder = tempfile.mkdtemp(prefix="lagging-topic-")
     for group in range(3):
         ev.filter(F.col("src_partition") % 3 == group).coalesce(1).write.parquet(os.path.join(folder, f"part-{group}"))
-    got = run_stream(spark, folder, streams.seen_before_stream, "lagging_s")
+    got = run_stream(spark, folder, build, f"lagging_{build.__name__}")
     assert got.count() == ev.select("src_partition", "src_offset").distinct().count()
