@@ -74,6 +74,19 @@ def shingle_counts(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.n
     return codes[starts], np.diff(np.r_[starts, len(codes)])
 
 
+def shingle_elements(texts: pa.Array) -> pa.Array:
+    """The shingles of each text as longs; each repetition of a shingle is an element of its own."""
+    values, sizes = [np.empty(0, "uint64")], [np.zeros(1, "int64")]
+    for data, ends in _windows(texts):
+        codes, counts = shingle_counts(data, ends)
+        sizes.append(np.bincount((codes >> _HASH_BITS).astype("int64"), counts, len(ends) - 1).astype("int64"))
+        repetition = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        shingle = np.repeat(codes & ((np.uint64(1) << _HASH_BITS) - np.uint64(1)), counts)
+        values.append(_mix(shingle + repetition.astype("uint64") * _ODD))
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)).astype("int32")),
+                                    pa.array(np.concatenate(values).view("int64")))
+
+
 def registers(codes: np.ndarray, counts: np.ndarray, texts: int) -> np.ndarray:
     """The earliest point in every register, one row per text; infinite for texts without shingles."""
     owner = (codes >> _HASH_BITS).astype("int64")

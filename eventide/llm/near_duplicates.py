@@ -2,26 +2,27 @@
 
 1. Every text gets a signature of its multiset of five-word shingles; equal
    texts go on as one.
-2. Texts that agree in a band of the signature share a bucket.  A bucket never
-   makes all its pairs: each text in it is paired with the text that has most
-   company in all buckets (copies crowd around their original), with the one
-   that comes first in a random order, and with the first in another order
-   among those that share the next band too.  Similar texts meet in many
-   buckets, each time in other company, and so are compared in some; in a
-   large group the same few texts come first again and again, so the number of
-   pairs stays in proportion to the number of texts.
+2. Texts that agree in a band of the signature share a bucket.  A bucket does
+   not make all its pairs at once: each text in it is paired with the text that
+   has most company in all buckets (copies crowd around their original), with
+   the one that comes first in a random order, and with the first in another
+   order among those that share the next band too.
 3. Pairs with similar signatures are verified on the whole texts.  Those with
    an overlap of at least 0.8 are links, and linked texts form a class.
+4. Where a bucket still holds texts of several classes, two of them may be alike
+   only to each other, as among many texts with one long common passage.  An
+   exact search over all texts of such buckets finds every link between classes.
+   It meets texts in their rarest shingles, which a common passage cannot crowd.
 
 All groups are reduced by aggregates that combine before they are shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.bagminhash import estimated_overlap, multiset_overlap, signatures
+from eventide.llm.bagminhash import estimated_overlap, multiset_overlap, shingle_elements, signatures
 from eventide.llm.corpus import documents, limit_batches
 from eventide.llm.exact_duplicates import text_digest
 from eventide.session import materialize
@@ -31,14 +32,18 @@ SIMILARITY = 0.8
 MARGIN = 0.2
 
 
-def candidate_pairs(nodes: DataFrame) -> DataFrame:
-    """Distinct pairs ``a < b`` of nodes to compare, from ``node, signature``."""
+def shared_buckets(nodes: DataFrame) -> DataFrame:
+    """``bucket, node, inner, size`` of all buckets with several nodes, from ``node, signature``."""
     bands = nodes.select("node", F.posexplode("signature").alias("band", "key"),
                          F.concat(F.slice("signature", 2, F.size("signature")), F.slice("signature", 1, 1)).alias("turned"))
     bands = bands.select("node", F.xxhash64("band", "key").alias("bucket"),
                          F.xxhash64("band", "key", F.col("turned")[F.col("band")]).alias("inner"))
     crowded = bands.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    shared = materialize(bands.join(crowded, "bucket"))
+    return materialize(bands.join(crowded, "bucket"))
+
+
+def candidate_pairs(shared: DataFrame) -> DataFrame:
+    """Distinct pairs ``a < b`` of nodes to compare first, a few for each node of a bucket."""
     company = shared.groupBy("node").agg(F.sum("size").alias("company"))
     shared = shared.join(company, "node")
     order = lambda name: F.struct(F.xxhash64("node", F.lit(name)), "node")
@@ -51,6 +56,48 @@ def candidate_pairs(nodes: DataFrame) -> DataFrame:
             .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
 
 
+def unsettled_nodes(shared: DataFrame, components: DataFrame) -> DataFrame:
+    """``node, component`` of the nodes in buckets that hold several components; the two of a bucket of two were compared."""
+    named = (shared.filter("size > 2").select("bucket", "node").join(components, "node", "left")
+             .withColumn("component", F.coalesce("component", "node")))
+    mixed = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    return named.join(mixed, "bucket", "left_semi").select("node", "component").distinct()
+
+
+def pairs_across(texts: DataFrame, similarity: float) -> DataFrame:
+    """Distinct pairs ``a < b`` with all that are similar and in different components, from ``node, component, text``.
+
+    The shingles of all texts are put in one order, the rarest first.  Texts
+    of ``m`` and ``n`` shingles that are similar share at least
+    ``s / (1 + s) * (m + n)`` of them, so the first one that they share stands
+    so early in both that as many can follow.  How early is known for the
+    smaller text of a pair and for the larger one, and only those shingles
+    are joined.
+    """
+    elements = F.arrow_udf(shingle_elements, "array<bigint>")("text")
+    rows = texts.select("node", "component", elements.alias("elements"))
+    rows = materialize(rows.select("node", "component", F.size("elements").alias("size"), F.explode("elements").alias("element")))
+    common = rows.groupBy("element").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1")
+    # A shingle of one text only takes up a place before the others.
+    met = rows.join(common, "element")
+    alone = (rows.select("node", "size").distinct()
+             .join(met.groupBy("node").agg(F.count(F.lit(1)).alias("met")), "node")
+             .select("node", (F.col("size") - F.col("met")).alias("alone")))
+    place = F.row_number().over(Window.partitionBy("node").orderBy("texts", "element"))
+    # How many shingles can follow, this one included; the margin is for rounding.
+    follow = (met.withColumn("place", place).join(alone, "node")
+              .withColumn("follow", F.col("size") - F.col("alone") - F.col("place") + 1 + 1e-6))
+    larger = materialize(follow.filter(F.col("follow") >= similarity * F.col("size"))
+                         .select("element", "node", "component", "size", "follow"))
+    share = similarity / (1 + similarity)
+    smaller = larger.filter(F.col("follow") >= 2 * share * F.col("size"))
+    x, y = larger.alias("x"), smaller.alias("y")
+    return (x.join(y, (F.col("x.element") == F.col("y.element")) & (F.col("x.component") != F.col("y.component"))
+                   & (F.struct("y.size", "y.node") < F.struct("x.size", "x.node"))
+                   & (F.least("x.follow", "y.follow") >= share * (F.col("x.size") + F.col("y.size"))))
+            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for the nodes of ``a, b`` links; a component is named by its smallest node.
 
@@ -72,14 +119,23 @@ def connected_components(links: DataFrame) -> DataFrame:
             return names
 
 
+def merged_components(across: DataFrame, named: DataFrame) -> DataFrame:
+    """``component, whole`` for components that ``across`` links, given ``node, component`` of the linked nodes."""
+    names = named.select("node", "component")
+    between = (across.join(names.toDF("a", "from"), "a").join(names.toDF("b", "to"), "b")
+               .select(F.col("from").alias("a"), F.col("to").alias("b")).distinct())
+    return connected_components(between).toDF("component", "whole")
+
+
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                            similarity: float = SIMILARITY) -> DataFrame:
     """One row per document with its class.
 
     Returns ``doc_id, class_id, class_size, links, kept, text_sha256``.  The
     document with the largest id of a class stays (``kept``) and names it; of
-    rows with equal ids and texts one stays.  ``links`` counts the verified
-    links of the document's text to other texts.  Null and blank texts have no
+    rows with equal ids and texts one stays.  ``links`` counts the
+    links of the document's text that were verified; within a class, these are
+    not all that exist.  Null and blank texts have no
     words and form one class; a text that is like no other is its own class.
     """
     limit_batches(docs.sparkSession)
@@ -89,23 +145,44 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
         F.arrow_udf(signatures, "array<bigint>")(text).alias("signature"), F.monotonically_increasing_id().alias("row")))
     nodes = materialize(rows.groupBy("digest").agg(F.min("signature").alias("signature"), F.min("row").alias("node")))
     signed = nodes.select("node", "signature")
-    pairs = (candidate_pairs(signed).join(signed.toDF("a", "signature_a"), "a").join(signed.toDF("b", "signature_b"), "b")
-             .filter(F.arrow_udf(estimated_overlap, "double")("signature_a", "signature_b") >= similarity - MARGIN)
-             .select("a", "b"))
-    pairs = materialize(pairs)
-
-    # The text of each node that is in a pair; copies of a frequent text fall together before the shuffle.
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = nodes.join(involved, "node").select("digest", "node")
-    texts = materialize(docs.select(text_digest(text).alias("digest"), text.alias("text")).join(wanted, "digest")
-                        .groupBy("node").agg(F.first("text").alias("text")))
-    links = materialize(pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-                        .filter(F.arrow_udf(multiset_overlap, "double")("text_a", "text_b") >= similarity)
-                        .select("a", "b"))
 
+    def promising(pairs: DataFrame) -> DataFrame:
+        return materialize(
+            pairs.join(signed.toDF("a", "signature_a"), "a").join(signed.toDF("b", "signature_b"), "b")
+            .filter(F.arrow_udf(estimated_overlap, "double")("signature_a", "signature_b") >= similarity - MARGIN)
+            .select("a", "b"))
+
+    def texts_of(wanted: DataFrame) -> DataFrame:
+        """The text of each wanted node; copies of a frequent text fall together before the shuffle."""
+        digests = nodes.join(wanted, "node").select("digest", "node")
+        return materialize(docs.select(text_digest(text).alias("digest"), text.alias("text")).join(digests, "digest")
+                           .groupBy("node").agg(F.first("text").alias("text")))
+
+    def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+        return materialize(pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+                           .filter(F.arrow_udf(multiset_overlap, "double")("text_a", "text_b") >= similarity)
+                           .select("a", "b"))
+
+    shared = shared_buckets(signed)
+    pairs = promising(candidate_pairs(shared))
+    links = verified(pairs, texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()))
+    components = connected_components(links)
+    unsettled = materialize(unsettled_nodes(shared, components))
+    merged = None
+    if not unsettled.isEmpty():
+        texts = texts_of(unsettled.select("node"))
+        across = verified(promising(pairs_across(texts.join(unsettled, "node"), similarity)), texts)
+        if not across.isEmpty():
+            links = links.unionByName(across)
+            merged = merged_components(across, unsettled)
+
+    components = nodes.select("node").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    if merged is not None:
+        components = (components.join(merged, "component", "left")
+                      .select("node", F.coalesce("whole", "component").alias("component")))
     counts = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
-    classes = (nodes.select("digest", "node").join(connected_components(links), "node", "left").join(counts, "node", "left")
-               .select("digest", F.coalesce("component", "node").alias("component"), F.coalesce("links", F.lit(0)).alias("links")))
+    classes = (nodes.select("digest", "node").join(components, "node").join(counts, "node", "left")
+               .select("digest", "component", F.coalesce("links", F.lit(0)).alias("links")))
     members = materialize(rows.drop("signature").join(classes, "digest"))
     heads = members.groupBy("component").agg(F.max(F.struct("doc_id", "row")).alias("head"), F.count(F.lit(1)).alias("class_size"))
     return members.join(heads, "component").select(

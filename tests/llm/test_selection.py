@@ -110,3 +110,12 @@ def test_near_duplicate_classes_match_all_pairs(spark):
     expected = {i: max(members) for members in classes.values() for i in members}
     found = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     assert {row.doc_id: row.class_id for row in found.collect()} == expected
+
+
+def test_near_duplicates_among_texts_with_a_common_passage(spark):
+    """Made-up texts: 85 % of each is the same passage, and each is alike to one other only."""
+    passage = " ".join(f"p{i}" for i in range(170))
+    texts = [" ".join([passage, *(f"s{pair}-{i}" for i in range(9)), *(f"o{pair}-{side}-{i}" for i in range(21))])
+             for pair in range(150) for side in range(2)]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {row.doc_id: row.class_id for row in found.collect()} == {i: i | 1 for i in range(300)}
