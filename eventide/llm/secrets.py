@@ -46,7 +46,8 @@ def find_secrets(docs: DataFrame, text_column: str = "text", scope: int = SCOPE)
 
     ``assign, access, hex`` are strong finds.  ``identifier, mixed, endpoint``
     are weak parts that complete each other: a mixed string next to an
-    identifier or endpoint, and those next to a mixed string or an access key.
+    identifier, endpoint or access key, and identifiers and endpoints next to a
+    mixed string or any strong find.
     They overlap no strong find.  A null text counts as empty.  A column named
     ``secrets`` is replaced.
     """
@@ -58,7 +59,7 @@ def find_secrets(docs: DataFrame, text_column: str = "text", scope: int = SCOPE)
 
         def link(weak: Column) -> Column:
             names = F.concat(weak["identifier"], weak["endpoint"])
-            keys = F.concat(weak["mixed"], strong["access"])
+            keys = F.concat(weak["mixed"], certain)
             return F.struct(*[strong[kind].alias(kind) for kind in ("assign", "access", "hex")],
                             linked(weak["identifier"], keys, scope).alias("identifier"),
                             linked(weak["mixed"], F.concat(names, strong["access"]), scope).alias("mixed"),
