@@ -22,9 +22,10 @@ ACCESS = r"AKIA[A-Z0-9]{16,}+"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}+"
 
 #: Weak parts: named identifiers, mixed strings of letters and digits, and addresses of services.
-IDENTIFIER = r"""(?i)\b(?:access[_-]?(?:key[_-]?)?id|client[_-]?id|account[_-]?id|user(?:name)?|login)["']?\x20?[:=]\x20?["']?[A-Za-z0-9@._-]{4,128}+"""
-MIXED = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,64}[0-9])(?=[0-9a-z+/_-]{0,64}[A-Z])(?=[0-9A-Z+/_-]{0,64}[a-z])[A-Za-z0-9+/_-]{20,256}+"
-ENDPOINT = r"""(?i)\b(?:https?|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3|ftp)://[^\s"'<>]{4,512}+"""
+#: Runs are possessive and begin where a word does, so parts of any length are found whole in linear time.
+IDENTIFIER = r"""(?i)\b(?:access[_-]?(?:key[_-]?)?id|client[_-]?id|account[_-]?id|user(?:name)?|login)["']?\x20?[:=]\x20?["']?[A-Za-z0-9@._-]{4,}+"""
+MIXED = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9a-z+/_-]*+[A-Z])(?=[0-9A-Z+/_-]*+[a-z])[A-Za-z0-9+/_-]{20,}+"
+ENDPOINT = r"""(?i)\b(?:https?|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3|ftp)://[^\s"'<>]{4,}+"""
 #: Characters between the parts of one credential at most.
 SCOPE = 200
 
