@@ -200,7 +200,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def drop_unknown_language(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
     """The documents, with all their columns, whose text is in a language that the model can name.
 
-    Rejected are null texts and texts without a letter.
+    Rejected are null texts and texts without a letter, and only those also
+    when the model was fitted without any labelled text and can name none.
     """
+    if not model.families.names:
+        return docs.filter(F.col(text_column).rlike(r"\p{L}"))
     rows = docs.select(F.struct("*").alias("document"), model.column(F.col(text_column)).alias("found"))
     return rows.filter(F.coalesce("found.lang", F.lit(UNKNOWN)) != UNKNOWN).select("document.*")
