@@ -29,7 +29,7 @@ from xxhash import xxh64_intdigest
 from eventide.llm.corpus import documents
 
 #: Words in an n-gram at most, and the weight of the shorter sequence's probability.
-ORDER, PRIOR = 2, 20.0
+ORDER, PRIOR = 2, 200.0
 #: Bytes of text in a block, on average.
 BLOCK_BYTES = 8 << 20
 #: Stands for the end of a text; no word holds a space.
