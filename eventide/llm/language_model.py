@@ -74,7 +74,18 @@ def ngrams_of(tokens: np.ndarray, starts: np.ndarray, order: int) -> list[tuple[
 
 def distinct_ngrams(ngrams: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     """The distinct hashes of all lengths in order."""
-    return np.unique(np.concatenate([hashes for _, hashes in ngrams]))
+    hashes = np.sort(np.concatenate([hashes for _, hashes in ngrams]))
+    return hashes[np.r_[True, hashes[1:] != hashes[:-1]]]
+
+
+def places_among_distinct(ngrams: list[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
+    """For each length, the places of its n-grams among all distinct ones, counted from 1."""
+    hashes = np.concatenate([hashes for _, hashes in ngrams])
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    places = np.empty(len(hashes), "int64")
+    places[order] = np.cumsum(np.r_[True, hashes[1:] != hashes[:-1]])
+    return np.split(places, np.cumsum([len(ends) for ends, _ in ngrams])[:-1])
 
 
 class BackoffAutomaton:
@@ -87,32 +98,33 @@ class BackoffAutomaton:
 
     def __init__(self, ends: list[np.ndarray], entries: list[np.ndarray], counts: np.ndarray, tokens: int, types: int, prior: float):
         size = self.size = len(counts) + 1
-        self.failure, self.penalty = np.zeros(size, "int64"), np.zeros(size)
-        chance, at = np.zeros(size), np.zeros(len(entries[0]), "int64")
-        arcs, weights, targets = [], [], []
+        failure, penalty, chance = np.zeros(size, "int64"), np.zeros(size), np.zeros(size)
+        target, arcs, at = np.zeros(size, "int64"), np.full(size, -1), np.zeros(len(entries[0]), "int64")
         for length, (end, entry) in enumerate(zip(ends, entries)):
-            word, shorter = entries[0][end], at[end]
-            context = at[end - 1] if length else np.zeros(len(entry), "int64")
             if length:
                 seen = counts[entry - 1] > 0
-                entry, word, shorter, context = entry[seen], word[seen], shorter[seen], context[seen]
-                chance[entry] = (counts[entry - 1] + prior * chance[shorter]) / (counts[context - 1] + prior)
+                end, entry = end[seen], entry[seen]
+            # One occurrence of each n-gram tells its last word, what precedes it, and the n-gram without its first word.
+            occurrence = np.full(size, -1)
+            occurrence[entry] = end
+            gram = np.flatnonzero(occurrence >= 0)
+            end_of, known = occurrence[gram], counts[gram - 1]
+            shorter, context = at[end_of], at[end_of - 1] if length else 0
+            if length:
+                chance[gram] = (known + prior * chance[shorter]) / (counts[context - 1] + prior)
             else:
-                chance[entry] = (counts[entry - 1] + 1) / (tokens + types + 1)
-            state = length + 1 < len(entries)
-            known = counts[entry - 1] > 0
-            arcs.append(context * size + word)
-            weights.append(np.log10(chance[entry]))
-            targets.append(np.where(known, entry, 0) if state else shorter)
-            if state:
-                self.failure[entry] = shorter
-                self.penalty[entry] = np.log10(prior / (counts[entry - 1] + prior))
+                chance[gram] = (known + 1) / (tokens + types + 1)
+            arcs[gram] = context * size + entries[0][end_of]
+            target[gram] = shorter
+            if length + 1 < len(entries):
+                target[gram] = np.where(known > 0, gram, 0)
+                failure[gram], penalty[gram] = shorter, np.log10(prior / (known + prior))
             at = np.zeros(len(at), "int64")
-            at[end if not length else end[seen]] = entry
-        arcs, first = np.unique(np.concatenate(arcs), return_index=True)
-        self.arcs = dict(zip(arcs.tolist(), range(len(arcs))))
-        self.weights, self.targets = np.concatenate(weights)[first].tolist(), np.concatenate(targets)[first].tolist()
-        self.failure, self.penalty = self.failure.tolist(), self.penalty.tolist()
+            at[end] = entry
+        arc = np.flatnonzero(arcs >= 0)
+        self.arcs = dict(zip(arcs[arc].tolist(), arc.tolist()))
+        self.weights, self.targets = np.log10(np.maximum(chance, 1e-300)).tolist(), target.tolist()
+        self.failure, self.penalty = failure.tolist(), penalty.tolist()
 
     def score(self, words: list[int]) -> float:
         """The log-probability of a text, read from left to right."""
@@ -153,9 +165,8 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
         ngrams = ngrams_of(tokens, starts, order)
         learned = np.repeat(block["training"].to_numpy(), np.diff(np.r_[starts, len(tokens)]))
         distinct = distinct_ngrams(ngrams)
-        found, times = np.unique(np.concatenate([hashes[learned[ends]] for ends, hashes in ngrams]), return_counts=True)
-        counts = np.zeros(len(distinct), "uint64")
-        counts[np.searchsorted(distinct, found)] = times
+        found = np.sort(np.concatenate([hashes[learned[ends]] for ends, hashes in ngrams]))
+        counts = np.searchsorted(found, distinct, "right") - np.searchsorted(found, distinct, "left")
         limits = np.r_[np.searchsorted(distinct, np.arange(1 << bits).astype("uint64") << np.uint64(64 - bits)), len(distinct)]
         filled = np.flatnonzero(np.diff(limits))
         parts = [slice(limits[part], limits[part + 1]) for part in filled]
@@ -179,11 +190,10 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
         """The scores of a block's texts."""
         tokens, starts = tokens_of(block["text"])
         ngrams = ngrams_of(tokens, starts, order)
-        distinct = distinct_ngrams(ngrams)
         totals = totals.sort_by("part")
         counts = np.concatenate([unpack(data.as_py()) for data in totals["totals"]]).astype("int64")
         all_tokens, all_types = totals["all_tokens"][0].as_py(), totals["all_types"][0].as_py()
-        entries = [np.searchsorted(distinct, hashes) + 1 for _, hashes in ngrams]
+        entries = places_among_distinct(ngrams)
         automaton = BackoffAutomaton([ends for ends, _ in ngrams], entries, counts, all_tokens, all_types, prior)
         sizes, known = np.diff(np.r_[starts, len(tokens)]), counts[entries[0] - 1]
         base = np.log10((known + 1) / (all_tokens + all_types + 1))
