@@ -37,9 +37,13 @@ from eventide.llm.corpus import documents, limit_batches
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Half of the encoded pieces that a Python worker remembers, and the length of the longest.
-CACHED_PIECES, CACHED_LENGTH = 400_000, 32
+CACHED_PIECES, CACHED_LENGTH = 300_000, 32
+#: Pairs of tokens that a Python worker remembers at most.
+CACHED_PAIRS = 1_000_000
 #: Stands for the token before the first one.
 START = -1
+#: Two tokens are one integer, the left one above so many bits.
+PAIR_BITS = 32
 #: Bytes at the end of a prefix that bound how long its last token can be.
 ENDING = 4
 
@@ -57,7 +61,7 @@ class Vocabulary:
             if len(token) >= ENDING:
                 self.longest_ending[token[-ENDING:]] = max(len(token), self.longest_ending.get(token[-ENDING:], 0))
         self.parts: dict[int, tuple[int, int] | None] = {}
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.apart: dict[int, bool] = {}
 
     def merge(self, data: bytes, below: float = float("inf")) -> list[int]:
         """Plain byte-pair encoding with the merges of a rank under ``below``."""
@@ -86,7 +90,9 @@ class Vocabulary:
         have merged with each other before they merged into what was undone;
         of merges with equal rank the leftmost comes first.
         """
-        pair = left, right
+        pair = left << PAIR_BITS | right
+        if len(self.apart) >= CACHED_PAIRS:
+            self.apart.clear()
         if left == START:
             self.apart[pair] = len(self.tokens[right]) == 1 or self.merged_from(right) is not None
             return self.apart[pair]
@@ -152,7 +158,7 @@ class PrefixTokens:
             for begin in range(end - reach if end > reach else 0, end):
                 token = token_of(data[begin:end])
                 if token is not None:
-                    known = apart((last[begin], token))
+                    known = apart(last[begin] << PAIR_BITS | token)
                     if stay_apart(last[begin], token) if known is None else known:
                         last.append(token)
                         break
