@@ -12,14 +12,16 @@
 4. Where a bucket still holds texts of several classes, two of them may be alike
    only to each other, as among many texts with one long common passage.  An
    exact search over all texts of such buckets finds every link between classes.
-   It meets texts in their rarest shingles, which a common passage cannot crowd.
+   It meets texts in shingles that are not frequent, which a common passage cannot crowd.
 
 All groups are reduced by aggregates that combine before they are shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.bagminhash import estimated_overlap, multiset_overlap, shingle_elements, signatures
@@ -30,6 +32,10 @@ from eventide.session import materialize
 SIMILARITY = 0.8
 #: How far below the wanted similarity an estimate may lie: five standard deviations.
 MARGIN = 0.2
+#: Buckets that can hold more than a share of one by this number of all rows; at most so many do.
+LARGE_BUCKETS = 2000
+#: Texts among which frequent shingles are looked up, in how many of them such a shingle is, and the most that are noted.
+SAMPLE_TEXTS, FREQUENT_IN, MOST_FREQUENT = 2000, 3, 100_000
 
 
 def shared_buckets(nodes: DataFrame) -> DataFrame:
@@ -38,8 +44,12 @@ def shared_buckets(nodes: DataFrame) -> DataFrame:
                          F.concat(F.slice("signature", 2, F.size("signature")), F.slice("signature", 1, 1)).alias("turned"))
     bands = bands.select("node", F.xxhash64("band", "key").alias("bucket"),
                          F.xxhash64("band", "key", F.col("turned")[F.col("band")]).alias("inner"))
-    crowded = bands.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    return materialize(bands.join(crowded, "bucket"))
+    crowded = materialize(bands.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1"))
+    # Buckets that would crowd a task are few, whatever the number of nodes, so they are sent to the rows.
+    rows = crowded.agg(F.sum("size")).first()[0] or 0
+    large = crowded.filter(F.col("size") > rows / LARGE_BUCKETS)
+    return materialize(bands.join(F.broadcast(large), "bucket").unionByName(
+        bands.join(F.broadcast(large.select("bucket")), "bucket", "left_anti").join(crowded, "bucket")).repartition("node"))
 
 
 def candidate_pairs(shared: DataFrame) -> DataFrame:
@@ -64,31 +74,47 @@ def unsettled_nodes(shared: DataFrame, components: DataFrame) -> DataFrame:
     return named.join(mixed, "bucket", "left_semi").select("node", "component").distinct()
 
 
+def frequent_shingles(texts: DataFrame) -> np.ndarray:
+    """Shingles that are in several texts of a bounded sample, the most frequent last."""
+    share = min(1.0, SAMPLE_TEXTS / max(texts.count(), 1))
+    found = (texts.filter(F.pmod(F.xxhash64("node"), F.lit(1 << 30)) < share * (1 << 30))
+             .select(F.explode(F.arrow_udf(shingle_elements, "array<bigint>")("text")).alias("element"))
+             .groupBy("element").agg(F.count(F.lit(1)).alias("texts")).filter(F.col("texts") >= FREQUENT_IN)
+             .orderBy(F.col("texts").desc(), "element").limit(MOST_FREQUENT).select("element").toPandas())
+    return found["element"].to_numpy("int64")[::-1]
+
+
 def pairs_across(texts: DataFrame, similarity: float) -> DataFrame:
     """Distinct pairs ``a < b`` with all that are similar and in different components, from ``node, component, text``.
 
-    The shingles of all texts are put in one order, the rarest first.  Texts
+    The shingles of all texts are put in one order, frequent ones last.  Texts
     of ``m`` and ``n`` shingles that are similar share at least
     ``s / (1 + s) * (m + n)`` of them, so the first one that they share stands
-    so early in both that as many can follow.  How early is known for the
-    smaller text of a pair and for the larger one, and only those shingles
-    are joined.
+    so early in both that as many can follow.  Only those first shingles, about
+    a fifth of a text, leave the function that makes them.  Which shingles
+    count as frequent only changes how many pairs meet, never which similar ones do.
     """
-    elements = F.arrow_udf(shingle_elements, "array<bigint>")("text")
-    rows = texts.select("node", "component", elements.alias("elements"))
-    rows = materialize(rows.select("node", "component", F.size("elements").alias("size"), F.explode("elements").alias("element")))
-    common = rows.groupBy("element").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1")
-    # A shingle of one text only takes up a place before the others.
-    met = rows.join(common, "element")
-    alone = (rows.select("node", "size").distinct()
-             .join(met.groupBy("node").agg(F.count(F.lit(1)).alias("met")), "node")
-             .select("node", (F.col("size") - F.col("met")).alias("alone")))
-    place = F.row_number().over(Window.partitionBy("node").orderBy("texts", "element"))
-    # How many shingles can follow, this one included; the margin is for rounding.
-    follow = (met.withColumn("place", place).join(alone, "node")
-              .withColumn("follow", F.col("size") - F.col("alone") - F.col("place") + 1 + 1e-6))
-    larger = materialize(follow.filter(F.col("follow") >= similarity * F.col("size"))
-                         .select("element", "node", "component", "size", "follow"))
+    frequent = frequent_shingles(texts)
+    known, rank = np.sort(frequent), np.argsort(frequent) + 1
+
+    def first_shingles(batch: pa.Array) -> pa.Array:
+        """The size of each text and its first shingles in the common order."""
+        elements = shingle_elements(batch)
+        ends, values = elements.offsets.to_numpy(), elements.values.to_numpy()
+        at = np.minimum(np.searchsorted(known, values), max(len(known) - 1, 0))
+        late = np.where(known[at] == values, rank[at], 0) if len(known) else np.zeros(len(values), "int64")
+        order = np.lexsort((values, late, np.repeat(np.arange(len(batch)), np.diff(ends))))
+        sizes = np.diff(ends)
+        kept = np.minimum(sizes, np.floor((1 - similarity) * sizes + 1e-6).astype("int64") + 1)
+        place = np.arange(kept.sum()) - np.repeat(np.cumsum(kept) - kept, kept)
+        first = values[order][np.repeat(ends[:-1], kept) + place]
+        return pa.StructArray.from_arrays([pa.array(sizes.astype("int32")), pa.ListArray.from_arrays(
+            pa.array(np.r_[0, np.cumsum(kept)].astype("int32")), pa.array(first))], ["size", "first"])
+
+    rows = texts.select("node", "component", F.arrow_udf(first_shingles, "struct<size:int,first:array<bigint>>")("text").alias("of"))
+    # How many shingles can follow, the shared one included; the margin is for rounding.
+    larger = materialize(rows.select("node", "component", "of.size", F.posexplode("of.first").alias("place", "element"))
+                         .select("element", "node", "component", "size", (F.col("size") - F.col("place") + 1e-6).alias("follow")))
     share = similarity / (1 + similarity)
     smaller = larger.filter(F.col("follow") >= 2 * share * F.col("size"))
     x, y = larger.alias("x"), smaller.alias("y")
