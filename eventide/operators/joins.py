@@ -63,11 +63,12 @@ def validity_ranges(versions: DataFrame, key: str, time: str, tiebreak: list[str
     """
     v = latest_versions(versions, key, time, tiebreak, payload)
     is_time = dict(v.dtypes)[time] == "timestamp"
-    v = v.withColumn("_neg", -(F.unix_micros(F.col(time)) if is_time else F.col(time)))
+    # The complement turns the order round and, unlike the negative, exists for every long.
+    v = v.withColumn("_neg", F.bitwise_not(F.unix_micros(F.col(time)) if is_time else F.col(time)))
     block = block_ms * 1000 if is_time else block_ms
     nxt = running(v, [key], ["_neg"], F.floor(F.col("_neg") / block),
                   [Running("_next_neg", "max", F.col("_neg"), exclusive=True)])
-    to = -F.col("_next_neg")
+    to = F.bitwise_not("_next_neg")
     to = F.timestamp_micros(to) if is_time else to
     return nxt.select(key, F.col(time).alias("valid_from"), to.alias("valid_to"), *payload)
 

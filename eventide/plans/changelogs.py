@@ -7,18 +7,20 @@ with a large share of the traffic is spread over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.money import REPORT_TYPE
+from eventide.functions.money import money_sum
 from eventide.functions.text import envelope_schema, json_envelope, retract_text
 from eventide.operators.changelog import number_changes, update_changes
 from eventide.operators.ordered import first_occurrence_flags
 from eventide.operators.scan import Running, running
 from eventide.plans.common import payment_messages
-from eventide.plans.metrics import (AMOUNT_METRICS, CAPTURE_INPUTS, CAPTURED, COUNT_METRICS, INTENT_CREATED,
-                                    METRIC_COLUMNS, METRIC_INPUTS, PRODUCT_INPUTS, RECEIVED, captured_values,
-                                    daily_intent_created, int_div, metric_increments, product_rows)
+from eventide.plans.metrics import (AMOUNT_METRICS, CAPTURE_INPUTS, CAPTURED, COUNT_METRICS, DISTINCT_METRICS, INTENT_CREATED,
+                                    METRIC_COLUMNS, METRIC_INPUTS, PARTS, PRODUCT_INPUTS, RECEIVED, captured_values,
+                                    daily_intent_created, metric_increments, product_rows, value, weighted_avg_result)
 from eventide.sources.topics import ARRIVAL, arrival_block
 
 MERCHANT = "merchant_account_id"
@@ -34,9 +36,8 @@ def merchant_metrics_changes(msgs: DataFrame) -> DataFrame:
     inc = first_occurrence_flags(inc, [MERCHANT, "payment_intent_id"], {
         "_first_created": F.col("event_type") == INTENT_CREATED,
         "_first_received": F.col("event_type") == RECEIVED})
-    zero = F.lit(0).cast("decimal(38,18)")
     incs: dict[str, Column] = {c: F.col(c) for c in COUNT_METRICS}
-    incs.update({c: F.coalesce(F.col(c), zero) for c in AMOUNT_METRICS})
+    incs.update({c + part: F.col(c + part) for c in AMOUNT_METRICS for part in PARTS})
     incs["intent_created_count"] = F.col("_first_created").cast("bigint")
     incs["intent_with_attempt_received_count"] = F.col("_first_received").cast("bigint")
     d = inc.select(MERCHANT, *ARRIVAL, "created_at", *[c.alias(f"_i_{n}") for n, c in incs.items()])
@@ -46,11 +47,12 @@ def merchant_metrics_changes(msgs: DataFrame) -> DataFrame:
              Running("_n", "sum", F.lit(1).cast("bigint"))]
     r = running(d, [MERCHANT], ARRIVAL, _block(), aggs)
 
-    def typed(n: str, c: Column) -> Column:
-        return c.cast(REPORT_TYPE) if n in AMOUNT_METRICS else c.cast("bigint")
+    def row(total: Callable[[str], Column]) -> dict[str, Column]:
+        return {n: total(n).cast("bigint") for n in COUNT_METRICS + DISTINCT_METRICS} | {
+            n: money_sum(*[total(n + part) for part in PARTS]) for n in AMOUNT_METRICS}
 
-    new = {n: typed(n, F.col(f"_c_{n}")) for n in incs}
-    old = {n: typed(n, F.col(f"_c_{n}") - F.col(f"_i_{n}")) for n in incs}
+    new = row(lambda n: F.col(f"_c_{n}"))
+    old = row(lambda n: F.col(f"_c_{n}") - F.col(f"_i_{n}"))
     new["max_created_at"], old["max_created_at"] = F.col("_max_new"), F.col("_max_old")
     new = {n: new[n] for n in METRIC_COLUMNS}
     old = {n: old[n] for n in METRIC_COLUMNS}
@@ -104,14 +106,11 @@ def weighted_avg_unit_price_changelog(spark: SparkSession, tables: str) -> DataF
         F.col("v").isNotNull() & F.col("w").isNotNull()).select(MERCHANT, *ARRIVAL, "pos", "v", "w")
     order = ARRIVAL + ["pos"]
     r = running(rows, [MERCHANT], order, _block(), [
-        Running("_sv", "sum", F.col("v") * F.col("w")), Running("_sw", "sum", F.col("w")),
+        Running("_sv", "sum", value(F.col("v"), F.col("w"))), Running("_sw", "sum", F.col("w")),
         Running("_n", "sum", F.lit(1).cast("bigint"))])
 
-    def avg(sv: Column, sw: Column) -> Column:
-        return F.when(sw != 0, int_div(sv, sw))
-
-    new = avg(F.col("_sv"), F.col("_sw"))
-    old = avg(F.col("_sv") - F.col("v") * F.col("w"), F.col("_sw") - F.col("w"))
+    new = weighted_avg_result(F.col("_sv"), F.col("_sw"))
+    old = weighted_avg_result(F.col("_sv") - value(F.col("v"), F.col("w")), F.col("_sw") - F.col("w"))
     changes = update_changes(F.col("_n") == 1, ~new.eqNullSafe(old), {"avg_unit_price_cents": old},
                              {"avg_unit_price_cents": new})
     return number_changes(r, [MERCHANT], order, _block(), changes, ["avg_unit_price_cents"])

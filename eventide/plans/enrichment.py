@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.money import money
-from eventide.functions.timecols import utc_date
+from eventide.functions.timecols import epoch_micros, epoch_ms_to_ts, utc_date
 from eventide.operators.joins import asof_join, history_join, interval_join, lookup_join, \
     snapshot_at, validity_ranges
 from eventide.plans.common import payment_messages, table
@@ -59,7 +59,7 @@ def enrich_with_rates(msgs: DataFrame, ranges: DataFrame) -> DataFrame:
         "src_partition", "src_offset", "event_id", "event_type", "merchant_account_id", "created_at",
         F.col("attempt.currency").alias("currency"),
         F.col("attempt.captured_amount").alias("_captured_amount"))
-    joined = asof_join(probes, "currency", F.col("created_at") * 1000, ranges, "currency",
+    joined = asof_join(probes, "currency", epoch_micros("created_at"), ranges, "currency",
                        F.unix_micros("valid_from"), F.unix_micros("valid_to"),
                        bucket_ms=86_400_000_000)
     return joined.select(
@@ -149,7 +149,7 @@ def rate_currency_asof(spark: SparkSession, tables: str) -> DataFrame:
         F.col("ctime").isNotNull() & F.col("id").isNotNull())
     ranges = validity_ranges(names, "id", "ctime", ARRIVAL, ["name"])
     joined = asof_join(rates, "currency",
-                       F.unix_millis(F.coalesce(F.col("time"), F.timestamp_millis(F.lit(0)))),
+                       F.coalesce(F.unix_millis("time"), F.lit(0)),
                        ranges, "id", F.col("valid_from"), F.col("valid_to"))
     # The version's id equals the rate's currency: that is the join's key equality.
     return joined.select("src_partition", "src_offset", "rate", "currency", "time", F.col("currency").alias("id"),
@@ -160,7 +160,7 @@ def event_ack_interval_join(spark: SparkSession, tables: str,
                             before: str = "10 seconds", after: str = "5 seconds") -> DataFrame:
     """Payment events paired with acks of the same event id from ``before`` to ``after`` around them."""
     msgs = payment_messages(spark, tables, ["event_id", "created_at"]).select(
-        "src_partition", "src_offset", "event_id", F.timestamp_millis("created_at").alias("ct"))
+        "src_partition", "src_offset", "event_id", epoch_ms_to_ts("created_at").alias("ct"))
     acks = table(spark, tables, "event_acks").select("ack_id", "event_id", "acked_at")
     j = interval_join(msgs, acks, [("event_id", "event_id")], "ct", "acked_at", before, after)
     return j.select("l.src_partition", "l.src_offset", "r.ack_id", "l.event_id",

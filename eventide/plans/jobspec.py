@@ -23,8 +23,9 @@ Spec keys::
     queryPlans:
       - name: result name
         query: SQL                      (or)
-        operator: asof_join | trailing_count
-        params: {...}                   (see OPERATORS)
+        operator: asof_join | trailing_count | merchant_metrics | mask
+        params: {...}                   (see OPERATORS; asof_join also takes time_unit, MILLISECONDS or
+          MICROSECONDS, for its two times)
         sink: {instance: name, mode: append | retract | json-append | json-retract, keyIndex: 0,
                keyFields: [columns that name one row; retract modes of streams need them]}
     sinkInstances:
@@ -36,17 +37,21 @@ Spec keys::
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
+import pandas as pd
 import yaml
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pyspark.sql.streaming import StreamingQuery
 
-from eventide.operators.joins import asof_join, validity_ranges
+from eventide.operators.joins import DAY_MS, asof_join, validity_ranges
 from eventide.operators.ordered import trailing_count
-from eventide.plans.streams import trailing_count_stream
+from eventide.plans.metrics import merchant_metrics
+from eventide.plans.streams import (DEFAULT_DELAY, asof_join_stream, merchant_metrics_stream, trailing_count_stream,
+                                    trailing_counts)
 from eventide.session import ensure_utc, run_folder
 from eventide.sinks.messages import (json_append, json_retract, text_append, text_retract, write_batch,
                                      write_stream)
@@ -62,9 +67,12 @@ OPERATORS = {
     "asof_join": ("probe", "probe_key", "probe_time_ms", "versions", "version_key", "version_time_ms",
                   "tiebreak", "payload"),
     "trailing_count": ("source", "key", "time_ms", "window_minutes"),
+    "merchant_metrics": ("source",),
 }
 MODES = ("append", "retract", "json-append", "json-retract")
 SINK_TYPES = ("memory", "console", "parquet", "kafka")
+#: Units of an as-of join's times in a millisecond.
+UNITS_PER_MS = {"MILLISECONDS": 1, "MICROSECONDS": 1000}
 TIME_UNITS = {"MILLISECONDS": "milliseconds", "SECONDS": "seconds", "MINUTES": "minutes",
               "HOURS": "hours", "DAYS": "days"}
 
@@ -154,6 +162,8 @@ def validate_spec(spec: dict) -> dict:
                 missing = [p for p in op if p not in (q.get("params") or {})]
                 if missing:
                     problems.append(f"{where}: operator {q['operator']} needs {missing}")
+                if str((q.get("params") or {}).get("time_unit", "MILLISECONDS")).upper() not in UNITS_PER_MS:
+                    problems.append(f"{where}: time_unit must be one of {sorted(UNITS_PER_MS)}")
                 if q["operator"] == "trailing_count" and int((q.get("params") or {}).get("window_minutes", 0)) <= 0:
                     problems.append(f"{where}: window_minutes must be > 0")
         sink = q.get("sink")
@@ -180,6 +190,11 @@ def _watermark(src: dict) -> str | None:
     return f"{int(wm.get('maxlatency', 0))} {unit}"
 
 
+def _interval(spec: dict) -> str:
+    """How often the job's streams run and so save their state."""
+    return (spec.get("checkpoint") or {}).get("interval", "10 seconds")
+
+
 def _raw_source(spark: SparkSession, src: dict, tables: str, streaming: bool) -> DataFrame:
     if "kafka" in src:
         kafka = src["kafka"]
@@ -260,17 +275,44 @@ def run_operator(spark: SparkSession, name: str, params: dict) -> DataFrame:
     if name == "asof_join":
         versions = spark.table(quote(params["versions"])).withColumn("_vt", F.expr(params["version_time_ms"]))
         ranges = validity_ranges(versions, params["version_key"], "_vt", list(params["tiebreak"]),
-                                 list(params["payload"]))
+                                 list(params["payload"]), 30 * DAY_MS * _units_per_ms(params))
         probes = spark.table(quote(params["probe"]))
         joined = asof_join(probes, params["probe_key"], F.expr(params["probe_time_ms"]), ranges,
-                           params["version_key"], F.col("valid_from"), F.col("valid_to"))
+                           params["version_key"], F.col("valid_from"), F.col("valid_to"), DAY_MS * _units_per_ms(params))
         return joined.withColumnRenamed("valid_from", "version_time").drop("valid_to")
     if name == "trailing_count":
         return trailing_count(spark.table(quote(params["source"])), params["key"], F.expr(params["time_ms"]),
                               int(params["window_minutes"]))
+    if name == "merchant_metrics":
+        return merchant_metrics(spark.table(quote(params["source"])))
     raise SpecError(f"unknown operator {name!r}")
 
 
+def _units_per_ms(params: dict) -> int:
+    return UNITS_PER_MS[str(params.get("time_unit", "MILLISECONDS")).upper()]
+
+
+def stream_operator(spark: SparkSession, name: str, params: dict, delay: str) -> DataFrame:
+    """A named operator step over registered views of streams; as-of joins wait for a watermark with ``delay``."""
+    if name == "asof_join":
+        versions = spark.table(quote(params["versions"]))
+        return asof_join_stream(
+            spark.table(quote(params["probe"])), params["probe_key"], F.expr(params["probe_time_ms"]), versions,
+            params["version_key"], F.expr(params["version_time_ms"]), list(params["payload"]), delay, _units_per_ms(params))
+    if name == "merchant_metrics":
+        return merchant_metrics_stream(spark.table(quote(params["source"])))
+    return trailing_counts(spark.table(quote(params["source"])), int(params["window_minutes"]), params["key"], params["time_ms"])
+
+
+def after_operators(plans: list[dict]) -> set[str]:
+    """The names of operator steps and of statements that read one, directly or through others."""
+    found: set[str] = set()
+    for q in plans:
+        if q.get("operator") or any(re.search(rf"(?<![\w-]){re.escape(name)}(?![\w-])", q["query"]) for name in found):
+            found.add(q["name"])
+    return found
+
+
 def quote(name: str) -> str:
     """A view name as a quoted identifier (names may hold hyphens)."""
     return "`" + name.replace("`", "``") + "`"
@@ -304,29 +346,36 @@ def start_job(spark: SparkSession, spec: str | dict, tables: str, checkpoint_roo
     Append modes publish each result row as a message.  Retract modes run
     the statement in update mode and turn each micro-batch into withdrawals
     and adds (``streaming.changelog.RetractWriter``) keyed by the sink's
-    ``keyFields``.  Files go to ``props.path`` or the job's folder: that of
+    ``keyFields``.  Operator steps may stand between statements; an as-of join
+    waits for the longest watermark that a source declares.  Files go to ``props.path`` or the job's folder: that of
     ``checkpoint_root``, else the spec's ``checkpoint.dir``, from which a later
     start resumes, else a new one.
     """
     ensure_utc(spark)
     spec = validate_spec(load_spec(spec))
-    operators = [q["name"] for q in spec.get("queryPlans") or [] if q.get("operator")]
-    if operators:
-        raise SpecError(f"operator steps run in batch only: {', '.join(operators)}")
     root = (checkpoint_root or (spec.get("checkpoint") or {}).get("dir")
             or run_folder(spark, spec.get("name", "job"))).rstrip("/")
     plans, frames = spec.get("queryPlans") or [], {}
-    # A retracted result may change at any time, so it takes late messages too and its sources have no watermark.
-    for retracted in (True, False):
-        chosen = [q["name"] for q in plans if q.get("sink")
-                  and q["sink"].get("mode", "append").endswith("retract") == retracted]
+    behind = after_operators(plans)
+    retracted = {q["name"] for q in plans if q.get("sink") and q["sink"].get("mode", "append").endswith("retract")}
+    delay = max([_watermark(src) for src in spec["sources"] if src.get("watermark")] or [DEFAULT_DELAY],
+                key=lambda text: pd.Timedelta(text))
+    # A retracted result may change at any time, so it takes late messages too and its sources have no
+    # watermark.  Operator steps set their own.
+    for timed in (False, True):
+        chosen = [q["name"] for q in plans if q.get("sink") and (q["name"] not in behind | retracted) == timed]
         if not chosen:
             continue
         for src in spec["sources"]:
-            timed = dict(src, watermark=None) if retracted else src
-            register_view(spark, source_frame(spark, timed, tables, streaming=True), src["table"])
+            declared = src if timed else dict(src, watermark=None)
+            register_view(spark, source_frame(spark, declared, tables, streaming=True), src["table"])
         for q in plans:
-            spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quote(q['name'])} AS {q['query']}")
+            if timed and q["name"] in behind:
+                continue
+            if q.get("operator"):
+                register_view(spark, stream_operator(spark, q["operator"], q["params"], delay), q["name"])
+            else:
+                spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quote(q['name'])} AS {q['query']}")
         frames |= {name: spark.table(quote(name)) for name in chosen}
     instances = {x["instance"]: x for x in spec.get("sinkInstances") or []}
     queries = {}
@@ -343,7 +392,7 @@ def start_job(spark: SparkSession, spec: str | dict, tables: str, checkpoint_roo
             qname = f"{src['table']}_trailing_count_{name}"
             target = dict(inst.get("props") or {}, type=inst["type"], name=qname,
                           path=(inst.get("props") or {}).get("path", f"{root}/{qname}/out"),
-                          trigger="available_now" if available_now else "10 seconds")
+                          trigger="available_now" if available_now else _interval(spec))
             queries[qname] = write_stream(msgs, target, f"{root}/{qname}/checkpoint")
     for q in plans:
         sink = q.get("sink")
@@ -359,8 +408,7 @@ def start_job(spark: SparkSession, spec: str | dict, tables: str, checkpoint_roo
             msgs = _messages(df, mode, key_index)
             target = dict(props, type=inst["type"], name=props.get("name", q["name"]),
                           path=props.get("path", f"{root}/{q['name']}/out"))
-            target["trigger"] = "available_now" if available_now else spec.get("checkpoint", {}).get(
-                "interval", "10 seconds")
+            target["trigger"] = "available_now" if available_now else _interval(spec)
             queries[q["name"]] = write_stream(msgs, target, checkpoint)
             continue
         if not sink.get("keyFields"):
@@ -375,8 +423,7 @@ def start_job(spark: SparkSession, spec: str | dict, tables: str, checkpoint_roo
 
         writer = RetractWriter(spark, sink["keyFields"], f"{root}/{q['name']}/snapshot", publish)
         w = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(writer)
-        w = w.trigger(availableNow=True) if available_now else w.trigger(
-            processingTime=spec.get("checkpoint", {}).get("interval", "10 seconds"))
+        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=_interval(spec))
         queries[q["name"]] = w.start()
     return queries
 

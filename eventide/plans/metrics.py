@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.money import REPORT_TYPE, cents, money
+from eventide.functions.money import FRACTION_TYPE, UNITS_TYPE, cents, money_parts, money_sum
 from eventide.functions.timecols import utc_date
 from eventide.plans.common import payment_messages, table
 from eventide.sources.topics import arrival_key
@@ -29,6 +29,8 @@ COUNT_METRICS = ["attempt_received_count", "attempt_authorized_count", "attempt_
                  "refunded_count"]
 AMOUNT_METRICS = ["attempt_authentication_redirected_amount", "attempt_captured_amount",
                   "refunded_amount"]
+#: Endings of the columns with an amount's whole units and its fraction.
+PARTS = ["_units", "_fraction"]
 DISTINCT_METRICS = ["intent_created_count", "intent_with_attempt_received_count"]
 METRIC_COLUMNS = ["attempt_received_count", "attempt_authorized_count",
                   "attempt_authentication_redirected_amount", "attempt_captured_count",
@@ -39,8 +41,8 @@ METRIC_COLUMNS = ["attempt_received_count", "attempt_authorized_count",
 def metric_increments(msgs: DataFrame) -> DataFrame:
     """What each message adds to its merchant's metrics.
 
-    Counts are 0/1, amounts are decimals (null when the money text is not a
-    number), and ``_created``/``_received`` mark messages whose type feeds a
+    Counts are 0/1, amounts are whole units and a fraction (0 when the money
+    text is not a number), and ``_created``/``_received`` mark messages whose type feeds a
     distinct-intent counter.
     """
     et = F.col("event_type")
@@ -48,8 +50,9 @@ def metric_increments(msgs: DataFrame) -> DataFrame:
     def one(t: str) -> Column:
         return F.when(et == t, 1).otherwise(0).cast("bigint")
 
-    def amount(t: str, c: str) -> Column:
-        return F.when(et == t, money(c))
+    def amount(t: str, c: str, name: str) -> list[Column]:
+        return [F.coalesce(F.when(et == t, part), F.lit(0).cast(kind)).alias(f"{name}{suffix}")
+                for part, kind, suffix in zip(money_parts(c), (UNITS_TYPE, FRACTION_TYPE), PARTS)]
 
     return msgs.select(
         "*",
@@ -57,27 +60,33 @@ def metric_increments(msgs: DataFrame) -> DataFrame:
         one(AUTHORIZED).alias("attempt_authorized_count"),
         one(CAPTURED).alias("attempt_captured_count"),
         one(REFUNDED).alias("refunded_count"),
-        amount(REDIRECTED, "attempt.amount").alias("attempt_authentication_redirected_amount"),
-        amount(CAPTURED, "attempt.captured_amount").alias("attempt_captured_amount"),
-        amount(REFUNDED, "refund.refund_amount").alias("refunded_amount"),
+        *amount(REDIRECTED, "attempt.amount", "attempt_authentication_redirected_amount"),
+        *amount(CAPTURED, "attempt.captured_amount", "attempt_captured_amount"),
+        *amount(REFUNDED, "refund.refund_amount", "refunded_amount"),
         (et == INTENT_CREATED).alias("_created"),
         (et == RECEIVED).alias("_received"),
     )
 
 
+def metric_totals(created: Column, received: Column, latest: Column) -> list[Column]:
+    """The metrics as aggregates over increments, given those that are not plain sums of them."""
+    return [*[F.sum(c).cast("bigint").alias(c) for c in COUNT_METRICS],
+            *[money_sum(*[F.sum(c + part) for part in PARTS]).alias(c) for c in AMOUNT_METRICS],
+            *[count.cast("bigint").alias(c) for count, c in zip([created, received], DISTINCT_METRICS)],
+            latest.alias("max_created_at")]
+
+
 def merchant_metrics(msgs: DataFrame) -> DataFrame:
     """The merchant metrics table from one-row-per-message payment events."""
     inc = metric_increments(msgs)
     per_intent = inc.groupBy("merchant_account_id", "payment_intent_id").agg(
         *[F.sum(c).alias(c) for c in COUNT_METRICS],
-        *[F.sum(c).alias(c) for c in AMOUNT_METRICS],
+        *[F.sum(c + part).alias(c + part) for c in AMOUNT_METRICS for part in PARTS],
         F.max(F.col("_created").cast("int")).alias("intent_created_count"),
         F.max(F.col("_received").cast("int")).alias("intent_with_attempt_received_count"),
         F.max("created_at").alias("max_created_at"))
-    per_merchant = per_intent.groupBy("merchant_account_id").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in COUNT_METRICS + DISTINCT_METRICS],
-        *[F.coalesce(F.sum(c), F.lit(0)).cast(REPORT_TYPE).alias(c) for c in AMOUNT_METRICS],
-        F.max("max_created_at").alias("max_created_at"))
+    per_merchant = per_intent.groupBy("merchant_account_id").agg(*metric_totals(
+        F.sum("intent_created_count"), F.sum("intent_with_attempt_received_count"), F.max("max_created_at")))
     return per_merchant.select("merchant_account_id", *METRIC_COLUMNS)
 
 
@@ -209,23 +218,17 @@ def priced_products(rows: DataFrame, product: str) -> DataFrame:
 def weighted_avg(v: Column, w: Column) -> tuple[Column, Column]:
     """Partial sums of the weighted average: they merge by addition."""
     ok = v.isNotNull() & w.isNotNull()
-    return F.sum(F.when(ok, v * w)), F.sum(F.when(ok, w))
+    return F.sum(F.when(ok, value(v, w))), F.sum(F.when(ok, w))
 
 
-def weighted_avg_result(sv: Column, sw: Column) -> Column:
-    """``sum(v*w) div sum(w)``, truncated toward zero; null when ``sum(w) = 0``."""
-    return F.when(sw != 0, int_div(sv, sw))
-
+def value(v: Column, w: Column) -> Column:
+    """``v * w`` of two longs, which a long may not hold."""
+    return v.cast("decimal(19,0)") * w.cast("decimal(18,0)")
 
-def int_div(a: Column, b: Column) -> Column:
-    """Integral division truncating toward zero, like the JVM's long division.
 
-    The magnitude is a multiple of ``|b|`` before dividing, so the decimal
-    quotient is exact for any pair of longs.
-    """
-    q = F.abs(a) - F.pmod(F.abs(a), F.abs(b))
-    mag = (q.cast("decimal(38,0)") / F.abs(b).cast("decimal(38,0)")).cast("bigint")
-    return (F.signum(a) * F.signum(b)).cast("bigint") * mag
+def weighted_avg_result(sv: Column, sw: Column) -> Column:
+    """``sum(v*w) div sum(w)``, truncated toward zero; null when ``sum(w) = 0``."""
+    return F.when(sw != 0, F.call_function("div", sv, sw))
 
 
 def weighted_avg_of_changelog(changes: DataFrame, keys: list[str], v: str, w: str,
@@ -237,7 +240,7 @@ def weighted_avg_of_changelog(changes: DataFrame, keys: list[str], v: str, w: st
     """
     sign = F.when(F.col(flag), 1).otherwise(-1)
     ok = F.col(v).isNotNull() & F.col(w).isNotNull()
-    agg = changes.groupBy(*keys).agg(F.sum(F.when(ok, F.col(v) * F.col(w) * sign)).alias("_sv"),
+    agg = changes.groupBy(*keys).agg(F.sum(F.when(ok, value(F.col(v), F.col(w) * sign))).alias("_sv"),
                                      F.sum(F.when(ok, F.col(w) * sign)).alias("_sw"))
     return agg.select(*keys, weighted_avg_result(F.col("_sv"), F.col("_sw")).alias("weighted_avg"))
 

@@ -7,7 +7,7 @@ then partition and offset.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.timecols import epoch_ms_to_ts
@@ -45,12 +45,16 @@ FIRST_OCCURRENCE_TAGS = {
 }
 
 
+def tag_map() -> Column:
+    """The columns named as tags as one map."""
+    return F.create_map(*[part for tag in FIRST_OCCURRENCE_TAGS for part in (F.lit(tag), F.col(tag))])
+
+
 def tag_first_occurrences(msgs: DataFrame, column: str = "pa_tags") -> DataFrame:
     """Add the boolean tag map: true on an intent's first created / attempt-received message."""
     preds = {tag: F.col("event_type") == et for tag, et in FIRST_OCCURRENCE_TAGS.items()}
     flagged = first_occurrence_flags(msgs, [INTENT], preds)
-    tag_map = F.create_map(*[x for tag in FIRST_OCCURRENCE_TAGS for x in (F.lit(tag), F.col(tag))])
-    return flagged.withColumn(column, tag_map).drop(*FIRST_OCCURRENCE_TAGS)
+    return flagged.withColumn(column, tag_map()).drop(*FIRST_OCCURRENCE_TAGS)
 
 
 def intent_first_occurrence_tags(spark: SparkSession, tables: str) -> DataFrame:

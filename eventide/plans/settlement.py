@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.money import REPORT_TYPE, is_money_text, money
-from eventide.functions.timecols import utc_date
+from eventide.functions.money import REPORT_TYPE, is_money_text, money_parts, money_sum
+from eventide.functions.timecols import epoch_ms_to_ts, utc_date
 from eventide.operators.changelog import change, number_changes
 from eventide.operators.scan import Running, running
 from eventide.plans.common import payment_messages, table
-from eventide.plans.metrics import (AUTHORIZED, CAPTURED, INTENT_CREATED, RECEIVED, REFUNDED, priced_products,
+from eventide.plans.metrics import (AUTHORIZED, CAPTURED, INTENT_CREATED, RECEIVED, REFUNDED, priced_products, value,
                                     weighted_avg_result)
 from eventide.session import run_folder
 from eventide.sources.topics import ARRIVAL, arrival_block, arrival_key
@@ -43,13 +43,13 @@ def settlement_statement(settled: DataFrame) -> DataFrame:
         return F.col("valid") & (F.col("kind") == kind)
 
     def total(kind: str) -> Column:
-        return F.coalesce(F.sum(F.when(of(kind), money("amount"))), F.lit(0)).cast(REPORT_TYPE)
+        return money_sum(*[F.coalesce(F.sum(F.when(of(kind), part)), F.lit(0)) for part in money_parts("amount")])
 
     sums = settled.groupBy(*STATEMENT_KEYS).agg(
         F.count_if(of("capture")).alias("captures"), total("capture").alias("captured_amount"),
         F.count_if(of("refund")).alias("refunds"), total("refund").alias("refunded_amount"),
         F.count_if(~F.col("valid")).alias("rejected"))
-    net = (F.col("captured_amount") - F.col("refunded_amount")).cast(REPORT_TYPE)
+    net = F.try_subtract("captured_amount", "refunded_amount").try_cast(REPORT_TYPE)
     return sums.withColumn("net_amount", net).select(
         *STATEMENT_KEYS, "captures", "captured_amount", "refunds", "refunded_amount", "net_amount", "rejected")
 
@@ -106,7 +106,7 @@ def unacknowledged_attempts(spark: SparkSession, tables: str, before: str = "10
     attempts = payment_messages(spark, tables, ["event_id", "event_type", MERCHANT, "created_at"],
                                 where=F.col("event_type").startswith("payment_attempt."))
     acks = table(spark, tables, "event_acks").select("event_id", "acked_at")
-    at = F.timestamp_millis("created_at")
+    at = epoch_ms_to_ts("created_at")
     in_time = ((attempts["event_id"] == acks["event_id"]) & (at >= F.col("acked_at") - F.expr(f"INTERVAL {before}"))
                & (at <= F.col("acked_at") + F.expr(f"INTERVAL {after}")))
     first = acks.groupBy("event_id").agg(F.min("acked_at").alias("first_acked_at"))
@@ -144,15 +144,15 @@ def current_basket_unit_price(spark: SparkSession, tables: str) -> DataFrame:
     sign = F.col("sign")
     sums = basket_changes(spark, tables).groupBy(MERCHANT).agg(
         F.sum(sign).alias("rows"), F.sum(sign * F.col("w")).alias("units"),
-        F.sum(sign * F.col("v") * F.col("w")).alias("value")).filter("rows > 0")
+        F.sum(value(F.col("v"), sign * F.col("w"))).alias("value")).filter("rows > 0")
     return sums.select(MERCHANT, "units", weighted_avg_result(F.col("value"), F.col("units")).alias("avg_unit_price_cents"))
 
 
 def current_basket_unit_price_changelog(spark: SparkSession, tables: str) -> DataFrame:
     """The same averages as a retract changelog, one update per product row added or withdrawn."""
-    signed = {"rows": F.col("sign"), "units": F.col("sign") * F.col("w"), "value": F.col("sign") * F.col("v") * F.col("w")}
+    signed = {"rows": F.col("sign").cast("bigint"), "units": F.col("sign") * F.col("w"), "value": value(F.col("v"), F.col("sign") * F.col("w"))}
     changes = basket_changes(spark, tables).select(
-        MERCHANT, *ARRIVAL, "pos", *[by.cast("bigint").alias(f"by_{name}") for name, by in signed.items()])
+        MERCHANT, *ARRIVAL, "pos", *[by.alias(f"by_{name}") for name, by in signed.items()])
     order = [*ARRIVAL, "pos"]
     sums = running(changes, [MERCHANT], order, arrival_block(),
                    [Running(name, "sum", F.col(f"by_{name}")) for name in signed])

@@ -14,20 +14,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.functions.money import money
-from eventide.functions.timecols import epoch_ms_to_ts
+from eventide.functions.money import cents, money_parts, trim_space
+from eventide.functions.timecols import epoch_micros, epoch_ms_to_ts
 from eventide.operators.windows import window_count
-from eventide.plans.metrics import CAPTURED, METRIC_COLUMNS
-from eventide.plans.ordering import FIRST_OCCURRENCE_TAGS
+from eventide.plans.common import prune
+from eventide.plans.metrics import CAPTURED, METRIC_COLUMNS, METRIC_INPUTS, metric_increments, metric_totals
+from eventide.plans.ordering import FIRST_OCCURRENCE_TAGS, tag_map
 from eventide.sources.csv_lines import RATE_FIELDS, RATE_TYPES, parse_lines
 from eventide.session import ensure_utc, run_folder
 from eventide.sources.topics import ARRIVAL, MESSAGE_ID, messages, table_stream
 from eventide.tables import payment_event_schema
-from eventide.streaming.stateful import (AsofJoinProcessor, FirstOccurrenceProcessor, HoppingWindowProcessor,
+from eventide.streaming.asof import AsofJoinProcessor
+from eventide.streaming.seen import as_text, from_text, use_state_store
+from eventide.streaming.stateful import (FirstOccurrenceProcessor, HoppingWindowProcessor,
                                          MetricsChangelogProcessor, SeenBeforeProcessor,
-                                         Top2ChangelogProcessor, TrailingCountProcessor, use_state_store)
+                                         Top2ChangelogProcessor, TrailingCountProcessor)
 
 DEFAULT_DELAY = "10 seconds"
+#: The end of the year 2261, the latest event time for watermarks: keyed state gets times in nanoseconds.
+LATEST_MS = 9_214_646_399_999
 
 
 def timed_messages(events: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
@@ -47,10 +52,15 @@ def trailing_count_stream(events: DataFrame, window_minutes: int = 60, key: str
     ``time_ms`` is the epoch-millisecond event time, a column or expression
     (null as the epoch).  Every message is counted, however late it arrives.
     """
+    return trailing_counts(messages(events), window_minutes, key, time_ms)
+
+
+def trailing_counts(msgs: DataFrame, window_minutes: int, key: str, time_ms: str) -> DataFrame:
+    """``trailing_count_stream`` of a stream that has each message once."""
     if window_minutes <= 0:
         raise ValueError("the trailing window must be positive")
-    use_state_store(events)
-    msgs = messages(events).select(
+    use_state_store(msgs)
+    msgs = msgs.select(
         F.col(key).cast("string").alias("k"), F.coalesce(F.expr(time_ms), F.lit(0)).alias("t_ms"), *ARRIVAL)
     out = f"src_partition int, src_offset bigint, `{key}` string, event_count bigint"
     return msgs.groupBy("k").transformWithStateInPandas(
@@ -65,22 +75,47 @@ def seen_before_stream(events: DataFrame) -> DataFrame:
     return msgs.groupBy("k").transformWithStateInPandas(SeenBeforeProcessor(), out, "Append", "None")
 
 
+def first_occurrences(msgs: DataFrame, keys: list[str], kinds: dict[str, Column]) -> DataFrame:
+    """One more boolean column per kind: true on the key's first message of that kind.
+
+    ``msgs`` is a stream that has each message once, with its arrival order.
+    """
+    use_state_store(msgs)
+    bits = [F.when(is_kind, F.lit(1 << i)).otherwise(F.lit(0)) for i, is_kind in enumerate(kinds.values())]
+    rows = msgs.select(as_text(keys).alias("k"), *ARRIVAL, sum(bits[1:], bits[0]).cast("bigint").alias("kinds"),
+                       as_text(msgs.columns).alias("message"))
+    found = rows.groupBy("k").transformWithStateInPandas(FirstOccurrenceProcessor(), "message string, first bigint", "Append", "None")
+    found = found.select("first", from_text("message", msgs.schema.fields).alias("row"))
+    return found.select("row.*", *[(F.col("first").bitwiseAND(F.lit(1 << i)) != 0).alias(name) for i, name in enumerate(kinds)])
+
+
 def first_occurrence_tags_stream(events: DataFrame) -> DataFrame:
     """Per event, ``pa_tags`` marking its intent's first created and attempt-received events."""
-    use_state_store(events)
-    msgs = messages(events).select(F.col("payment_intent_id").alias("k"), "event_type", *ARRIVAL)
-    out = "src_partition int, src_offset bigint, payment_intent_id string, pa_tags map<string,boolean>"
-    return msgs.groupBy("k").transformWithStateInPandas(
-        FirstOccurrenceProcessor(FIRST_OCCURRENCE_TAGS), out, "Append", "None")
+    msgs = messages(events.select("payment_intent_id", "event_type", *ARRIVAL))
+    found = first_occurrences(msgs, ["payment_intent_id"], {
+        tag: F.col("event_type") == kind for tag, kind in FIRST_OCCURRENCE_TAGS.items()})
+    return found.select("src_partition", "src_offset", "payment_intent_id", tag_map().alias("pa_tags"))
+
+
+def merchant_metrics_stream(msgs: DataFrame) -> DataFrame:
+    """The merchant metrics of a stream that has each message once, for update mode.
+
+    The intents that a merchant has seen are keyed state; all else adds up in
+    an aggregate that combines before its shuffle, so a busy merchant is no bottleneck.
+    """
+    rows = metric_increments(msgs.select(*prune(msgs.schema, [*METRIC_INPUTS, *ARRIVAL])))
+    rows = rows.drop("attempt", "refund")
+    tagged = first_occurrences(rows, ["merchant_account_id", "payment_intent_id"], {
+        "first_created": F.col("_created"), "first_received": F.col("_received")})
+    return tagged.groupBy("merchant_account_id").agg(*metric_totals(
+        F.count_if("first_created"), F.count_if("first_received"), F.max("created_at"))).select("merchant_account_id", *METRIC_COLUMNS)
 
 
 def top2_changelog_stream(events: DataFrame) -> DataFrame:
     """The per-merchant top two captured amounts as a changelog."""
     use_state_store(events)
     msgs = messages(events).filter(F.col("event_type") == CAPTURED)
-    v = money(F.col("attempt.captured_amount")) * 100
-    vals = msgs.select("merchant_account_id", *ARRIVAL,
-                       F.when(v == F.floor(v), v.try_cast("bigint")).alias("v")).filter(F.col("v").isNotNull())
+    vals = msgs.select("merchant_account_id", *ARRIVAL, cents("attempt.captured_amount").alias("v")).filter("v IS NOT NULL")
     out = "merchant_account_id string, seq bigint, flag boolean, v bigint, rank int"
     return vals.groupBy("merchant_account_id").transformWithStateInPandas(
         Top2ChangelogProcessor(), out, "Append", "None")
@@ -89,11 +124,11 @@ def top2_changelog_stream(events: DataFrame) -> DataFrame:
 def merchant_metrics_changelog_stream(events: DataFrame) -> DataFrame:
     """The merchant metrics as a changelog, one update per message."""
     use_state_store(events)
+    amount = lambda text: F.when(money_parts(text)[0].isNotNull(), trim_space(text))
     msgs = messages(events).select(
         "merchant_account_id", "payment_intent_id", "event_type", "created_at", *ARRIVAL,
-        money(F.col("attempt.amount")).cast("string").alias("amount_v"),
-        money(F.col("attempt.captured_amount")).cast("string").alias("captured_v"),
-        money(F.col("refund.refund_amount")).cast("string").alias("refund_v"))
+        amount("attempt.amount").alias("amount_v"), amount("attempt.captured_amount").alias("captured_v"),
+        amount("refund.refund_amount").alias("refund_v"))
     fields = [T.StructField("merchant_account_id", T.StringType()), T.StructField("seq", T.LongType()),
               T.StructField("flag", T.BooleanType())]
     for c in METRIC_COLUMNS:
@@ -147,9 +182,13 @@ def ack_interval_join_stream(events: DataFrame, acks: DataFrame, delay: str = DE
         "src_partition", "src_offset", "ack_id", "event_id", F.col("ct").alias("created_at"), "acked_at")
 
 
+#: Tasks over which the waiting probes of one key are spread; each keeps the key's versions.
+PROBE_PARTS = 8
+
+
 def asof_join_stream(probes: DataFrame, probe_key: str, probe_time: Column, versions: DataFrame, version_key: str,
                      version_time: Column, payload: list[str], delay: str = DEFAULT_DELAY,
-                     units_per_ms: int = 1) -> DataFrame:
+                     units_per_ms: int = 1, parts: int = PROBE_PARTS) -> DataFrame:
     """Each probe with the version of its key that held at its time, once the watermark passes it.
 
     Both inputs have the message id and may hold copies; versions also have
@@ -157,38 +196,46 @@ def asof_join_stream(probes: DataFrame, probe_key: str, probe_time: Column, vers
     tagged and unioned under one, so a quiet topic of versions does not stall
     the output.  Times are in units of ``1 / units_per_ms`` milliseconds.
     Returns the columns of the probes, ``version_time`` and ``payload``.
-    Probes without a version, and rows behind the watermark, are dropped.
+    Probes without a version, and rows behind the watermark, are dropped.  A
+    time after the row's arrival (of probes, if they have ``ingest_ts``) does
+    not move the watermark, so one wrong clock makes no other row late.
     """
     use_state_store(probes)
-    kept = [f for f in probes.schema.fields if f.name not in (*ARRIVAL, probe_key)]
-    given = [f for f in versions.schema.fields if f.name in payload]
-    empty = lambda fields: [F.lit(None).cast(f.dataType).alias(f.name) for f in fields]
-    tagged = probes.select(F.col(probe_key).alias("k"), F.lit(1).alias("kind"), probe_time.alias("t"),
-                           F.lit(0).cast("bigint").alias("ingest_ts"), *MESSAGE_ID, *[f.name for f in kept], *empty(given))
+    kept = [c for c in probes.columns if c not in ("ingest_ts", probe_key)]
+    no_text, part = F.lit(None).cast("string"), F.pmod(F.xxhash64(*MESSAGE_ID), F.lit(parts))
+    # Rows pass through Python as texts, so no value changes on the way.
+    came = F.col("ingest_ts") if "ingest_ts" in probes.columns else F.lit(None).cast("timestamp")
+    tagged = probes.select(F.col(probe_key).alias("k"), part.alias("part"), probe_time.alias("t"), no_text.alias("arrived"),
+                           as_text(kept).alias("probe"), no_text.alias("version"), came.alias("came"), *MESSAGE_ID)
+    arrived = F.format_string("%020d %010d %020d", F.unix_micros("ingest_ts"), *MESSAGE_ID)
     tagged = tagged.unionByName(versions.select(
-        F.col(version_key).alias("k"), F.lit(0).alias("kind"), version_time.alias("t"),
-        F.unix_micros("ingest_ts").alias("ingest_ts"), *MESSAGE_ID, *empty(kept), *[f.name for f in given]))
-    tagged = (tagged.filter("k IS NOT NULL AND t IS NOT NULL")
-              .withColumn("event_ts", F.timestamp_micros(F.col("t") * (1000 // units_per_ms)))
-              .withWatermark("event_ts", delay).dropDuplicatesWithinWatermark(["kind", *MESSAGE_ID]))
-    probe_fields = T.StructType([T.StructField("src_partition", T.IntegerType()), T.StructField("src_offset", T.LongType()),
-                                 *kept, T.StructField("k", probes.schema[probe_key].dataType)])
-    out = T.StructType([*probe_fields.fields, T.StructField("version_t", T.LongType()), *given])
-    joined = tagged.groupBy("k").transformWithStateInPandas(
-        AsofJoinProcessor(probe_fields, T.StructType(given), out.fieldNames(), per_ms=units_per_ms), out, "Append", "EventTime")
-    return joined.select(*[F.col("k").alias(c) if c == probe_key else F.col(c) for c in probes.columns if c != "ingest_ts"],
-                         F.col("version_t").alias("version_time"), *payload)
+        F.col(version_key).alias("k"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1).cast("bigint"))).alias("part"),
+        version_time.alias("t"), arrived.alias("arrived"), no_text.alias("probe"), as_text(payload).alias("version"),
+        F.col("ingest_ts").alias("came"), *MESSAGE_ID))
+    # Time 0 would be behind the first watermark.
+    event_time = F.timestamp_millis(F.greatest(F.lit(1), F.least(F.lit(LATEST_MS), F.floor(F.col("t") / units_per_ms))))
+    tagged = (tagged.filter("k IS NOT NULL AND t IS NOT NULL").withColumn("event_ts", F.least(event_time, "came")).drop("came")
+              .withWatermark("event_ts", delay)
+              .withColumn("is_probe", F.col("probe").isNotNull()).dropDuplicatesWithinWatermark(["is_probe", "part", *MESSAGE_ID]))
+    key_type = probes.schema[probe_key].dataType.simpleString()
+    joined = tagged.groupBy("k", "part").transformWithStateInPandas(
+        AsofJoinProcessor(units_per_ms), f"key {key_type}, probe string, version_t bigint, version string", "Append", "EventTime")
+    fields = lambda df, names: [df.schema[name] for name in names]
+    rows = joined.select("key", "version_t", from_text("probe", fields(probes, kept)).alias("probe"),
+                         from_text("version", fields(versions, payload)).alias("version"))
+    return rows.select(*[F.col("key").alias(c) if c == probe_key else F.col(f"probe.`{c}`") for c in probes.columns if c != "ingest_ts"],
+                       F.col("version_t").alias("version_time"), *[F.col(f"version.`{c}`") for c in payload])
 
 
 def payment_rate_enrichment_stream(events: DataFrame, rate_lines: DataFrame,
                                    delay: str = DEFAULT_DELAY) -> DataFrame:
     """Payments joined to the rate of their attempt currency valid at event time, on streams."""
-    payments = events.select("src_partition", "src_offset", "event_id", "merchant_account_id", "created_at",
+    payments = events.select(*ARRIVAL, "event_id", "merchant_account_id", "created_at",
                              F.col("attempt.currency").alias("currency"))
-    joined = asof_join_stream(payments, "currency", F.col("created_at") * 1000,
+    joined = asof_join_stream(payments, "currency", epoch_micros("created_at"),
                               parse_lines(rate_lines, RATE_FIELDS, RATE_TYPES, keep=ARRIVAL), "currency",
                               F.unix_micros("timestamp_utc_full"), ["rate_source", "mid", "inverse"], delay, 1000)
-    return joined.select(*payments.columns, F.timestamp_micros("version_time").alias("rate_time"),
+    return joined.select(*[c for c in payments.columns if c != "ingest_ts"], F.timestamp_micros("version_time").alias("rate_time"),
                          "rate_source", "mid", "inverse")
 
 

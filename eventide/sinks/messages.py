@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.text import json_envelope, retract_text, row_text
@@ -60,6 +61,18 @@ def json_retract(df: DataFrame, fields: list[str], flag: str = "flag", key_index
                      json_envelope(named, retract_flag=F.col(flag)).alias("msg_value"))
 
 
+def read_envelopes(messages: DataFrame, schema: T.StructType) -> DataFrame:
+    """The rows that ``json_append`` wrote, or ``json_retract`` with a first column ``retractFlag``.
+
+    A text ``null`` reads as null.
+    """
+    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    payload = F.from_json("msg_value", T.StructType([T.StructField("payload", texts)]))["payload"]
+    rows = messages.select(payload.alias("p"))
+    return rows.select(*[F.when(F.col(f"p.`{f.name}`") != "null", F.col(f"p.`{f.name}`")).cast(f.dataType).alias(f.name)
+                         for f in schema.fields])
+
+
 def string_messages(df: DataFrame, column: str, carry: list[str] | None = None) -> DataFrame:
     """One string column as keyless messages."""
     carry = carry or []

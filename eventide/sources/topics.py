@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.streaming.seen import unseen_messages
+
 MESSAGE_ID = ["src_partition", "src_offset"]
 ARRIVAL = ["ingest_ts", "src_partition", "src_offset"]
 #: Files of a stored topic that one micro-batch reads at most.
@@ -26,10 +28,10 @@ def messages(df: DataFrame) -> DataFrame:
     the (already pruned) columns collapses copies with a hash aggregate that
     is partially applied before the shuffle: a message copied many times
     costs one row in the exchange.  On a stream only copies are dropped,
-    never a message for being late: the ids stay in the state store.
+    never a message for being late: the state store holds the offset ranges read.
     """
     if df.isStreaming:
-        return df.dropDuplicates(MESSAGE_ID)
+        return unseen_messages(df)
     return df.distinct()
 
 
@@ -60,6 +62,11 @@ def topic_stream(spark: SparkSession, path: str, schema: T.StructType, *,
     return reader.parquet(path)
 
 
+def topic_files(df: DataFrame, path: str, files: int) -> None:
+    """Write messages as a number of files, each with a range of arrivals, for a stream to replay."""
+    df.repartitionByRange(files, *ARRIVAL).sortWithinPartitions(*ARRIVAL).write.parquet(path)
+
+
 def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
     """Stream one stored topic table ``<folder>/<name>.parquet``."""
     return topic_stream(spark, folder, schema, glob=f"{name}.parquet")

@@ -30,23 +30,6 @@ from eventide.operators.ordered import _trailing_counts
 from eventide.sources.topics import ARRIVAL
 
 EXACT = decimal.Context(prec=76, rounding=decimal.ROUND_HALF_UP)
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def _plain(v, dtype: T.DataType):
-    if v is None or (isinstance(v, float) and np.isnan(v)) or v is pd.NaT:
-        return None
-    if isinstance(v, np.generic):
-        v = v.item()
-    if isinstance(dtype, (T.LongType, T.IntegerType)):
-        return int(v)
-    return v
-
-
-def _tuples(df: pd.DataFrame, schema: T.StructType) -> list[tuple]:
-    """Rows as tuples of plain Python values typed as ``schema``, the form list state stores."""
-    types = [f.dataType for f in schema.fields]
-    return [tuple(_plain(v, t) for v, t in zip(row, types)) for row in df.itertuples(index=False, name=None)]
 
 
 def _in_arrival_order(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
@@ -229,134 +212,25 @@ class MetricsChangelogProcessor(StatefulProcessor):
         pass
 
 
-def use_state_store(df: DataFrame) -> None:
-    """Keyed state lives in RocksDB with changelog checkpointing (set before a stateful query starts).
-
-    Changelog checkpointing uploads only each micro-batch's state changes,
-    so checkpoint cost follows the changed keys rather than the state size.
-    """
-    spark = df.sparkSession
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if spark.conf.get(key, None) != STATE_STORE:
-        spark.conf.set(key, STATE_STORE)
-    changelog = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
-    if spark.conf.get(changelog, None) is None:
-        spark.conf.set(changelog, "true")
-
-
-class AsofJoinProcessor(StatefulProcessor):
-    """Streaming as-of join: each probe joined to the latest version at or before its time.
-
-    Input rows of one key carry ``kind`` (0 = version, 1 = probe), the time
-    ``t`` (in units of ``1 / per_ms`` milliseconds) and the arrival order.
-    Probes wait in state until the watermark passes their time (an
-    event-time timer); then each is joined
-    to the version with the greatest time not after it (equal times: the
-    last to arrive), and probes without one are dropped.  Versions are kept
-    only from the newest one at or before the watermark onwards.  The
-    arrival time comes in as epoch microseconds.
-    """
-
-    def __init__(self, probe_fields: T.StructType, version_fields: T.StructType, out_fields: list[str],
-                 per_ms: int = 1):
-        self.per_ms = per_ms  # time units per millisecond (1000 for microseconds)
-        self.probe_fields = probe_fields
-        self.version_fields = version_fields
-        self.out_fields = out_fields
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        arrival = [T.StructField("ingest_ts", T.LongType()), T.StructField("src_partition", T.IntegerType()),
-                   T.StructField("src_offset", T.LongType())]
-        self.probe_schema = T.StructType([T.StructField("t", T.LongType())] + self.probe_fields.fields)
-        self.version_schema = T.StructType([T.StructField("t", T.LongType())] + arrival + self.version_fields.fields)
-        self.probes = handle.getListState("probes", self.probe_schema)
-        self.versions = handle.getListState("versions", self.version_schema)
-
-    def _load(self, state, fields: list[str]) -> pd.DataFrame:
-        rows = list(state.get()) if state.exists() else []
-        return pd.DataFrame([tuple(r) for r in rows], columns=fields)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = _in_arrival_order(rows)
-        if batch.empty:
-            return
-        vnames = ["t", *ARRIVAL, *self.version_fields.fieldNames()]
-        pnames = ["t", *self.probe_fields.fieldNames()]
-        versions = batch[batch["kind"] == 0][vnames]
-        probes = batch[batch["kind"] == 1][pnames]
-        if len(versions):
-            self.versions.appendList(_tuples(versions, self.version_schema))
-        if len(probes):
-            self.probes.appendList(_tuples(probes, self.probe_schema))
-            for t in probes["t"].unique():
-                self.handle.registerTimer(-(-int(t) // self.per_ms))
-        return iter([])
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        wm = timerValues.getCurrentWatermarkInMs() * self.per_ms
-        vnames = ["t", *ARRIVAL, *self.version_fields.fieldNames()]
-        pnames = ["t", *self.probe_fields.fieldNames()]
-        probes = self._load(self.probes, pnames)
-        versions = self._load(self.versions, vnames)
-        due = probes[probes["t"] <= wm]
-        waiting = probes[probes["t"] > wm]
-        out = pd.DataFrame(columns=self.out_fields)
-        if len(due) and len(versions):
-            v = versions.sort_values(["t", *ARRIVAL], kind="mergesort")
-            v = v.drop_duplicates("t", keep="last").reset_index(drop=True)
-            idx = np.searchsorted(v["t"].to_numpy(dtype=np.int64), due["t"].to_numpy(dtype=np.int64),
-                                  side="right") - 1
-            hit = idx >= 0
-            matched = due[hit].reset_index(drop=True)
-            chosen = v.iloc[idx[hit]].reset_index(drop=True)
-            joined = pd.concat([matched.drop(columns=["t"]),
-                                chosen.drop(columns=["t", *ARRIVAL]),
-                                chosen[["t"]].rename(columns={"t": "version_t"})], axis=1)
-            out = joined[self.out_fields]
-        self.probes.clear()
-        if len(waiting):
-            self.probes.put(_tuples(waiting, self.probe_schema))
-        if len(versions):
-            older = versions[versions["t"] <= wm]
-            keep_from = older["t"].max() if len(older) else None
-            kept = versions if keep_from is None else versions[versions["t"] >= keep_from]
-            self.versions.clear()
-            self.versions.put(_tuples(kept, self.version_schema))
-        if len(out):
-            yield out
-
-
 class FirstOccurrenceProcessor(StatefulProcessor):
-    """Per event, a boolean map of tags true on the key's first event of each tagged type.
+    """Which of several kinds a message is the first of for its key.
 
-    State per key: which tags have been seen (one boolean per tag).
+    Input rows have the arrival order, ``kinds`` with one bit for each kind that
+    the ``message`` is of, and the message as text.  State per key: the kinds seen.
     """
 
-    def __init__(self, tags: dict[str, str], key: str = "payment_intent_id"):
-        self.tags = tags
-        self.key = key
-
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getValueState(
-            "seen", T.StructType([T.StructField(t, T.BooleanType()) for t in self.tags]))
+        self.seen = handle.getValueState("seen", T.StructType([T.StructField("kinds", T.LongType())]))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         batch = _in_arrival_order(rows)
         if batch.empty:
             return
-        seen = dict(zip(self.tags, self.seen.get())) if self.seen.exists() else {t: False for t in self.tags}
-        maps = []
-        for et in batch["event_type"]:
-            m = {}
-            for tag, wanted in self.tags.items():
-                first = et == wanted and not seen[tag]
-                seen[tag] = seen[tag] or first
-                m[tag] = bool(first)
-            maps.append(m)
-        self.seen.update(tuple(bool(seen[t]) for t in self.tags))
-        batch["pa_tags"] = maps
-        yield batch[["src_partition", "src_offset", "k", "pa_tags"]].rename(columns={"k": self.key})
+        before = self.seen.get()[0] if self.seen.exists() else 0
+        seen = np.bitwise_or.accumulate(np.r_[before, batch["kinds"].to_numpy("int64")])
+        if seen[-1] != before:
+            self.seen.update((int(seen[-1]),))
+        yield pd.DataFrame({"message": batch["message"], "first": seen[1:] & ~seen[:-1]})
 
     def close(self) -> None:
         pass
