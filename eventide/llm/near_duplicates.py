@@ -3,10 +3,8 @@
 1. Every text gets a signature of its multiset of five-word shingles; equal
    texts go on as one.
 2. Texts that agree in a band of the signature share a bucket.  A bucket does
-   not make all its pairs at once: each text in it is paired with the text that
-   has most company in all buckets (copies crowd around their original), with
-   the one that comes first in a random order, and with the first in another
-   order among those that share the next band too.
+   not make all its pairs: each text in it is paired with the text that has
+   most company in all buckets, as copies crowd around their original.
 3. Pairs with similar signatures are verified on the whole texts.  Those with
    an overlap of at least 0.8 are links, and linked texts form a class.
 4. Where a bucket still holds texts of several classes, two of them may be alike
@@ -27,43 +25,43 @@ from pyspark.sql import functions as F
 from eventide.llm.bagminhash import estimated_overlap, multiset_overlap, shingle_elements, signatures
 from eventide.llm.corpus import documents, limit_batches
 from eventide.llm.exact_duplicates import text_digest
-from eventide.session import materialize
+from eventide.session import materialize, run_folder
 
 SIMILARITY = 0.8
 #: How far below the wanted similarity an estimate may lie: five standard deviations.
 MARGIN = 0.2
-#: Buckets that can hold more than a share of one by this number of all rows; at most so many do.
-LARGE_BUCKETS = 2000
+#: Groups with more than a share of one by this number of all rows are large; at most so many are.
+LARGE_GROUPS = 2000
 #: Texts among which frequent shingles are looked up, in how many of them such a shingle is, and the most that are noted.
-SAMPLE_TEXTS, FREQUENT_IN, MOST_FREQUENT = 2000, 3, 100_000
+SAMPLE_TEXTS, FREQUENT_IN, MOST_FREQUENT = 20_000, 3, 300_000
+
+
+def with_group(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """``rows`` joined to the one row of their group, which tells its ``size``.
+
+    Groups that would crowd a task are few, whatever the number of rows, so they are sent to the rows.
+    """
+    total = groups.agg(F.sum("size")).first()[0] or 0
+    large = groups.filter(F.col("size") > total / LARGE_GROUPS)
+    return rows.join(F.broadcast(large), key).unionByName(
+        rows.join(F.broadcast(large.select(key)), key, "left_anti").join(groups, key))
 
 
 def shared_buckets(nodes: DataFrame) -> DataFrame:
-    """``bucket, node, inner, size`` of all buckets with several nodes, from ``node, signature``."""
-    bands = nodes.select("node", F.posexplode("signature").alias("band", "key"),
-                         F.concat(F.slice("signature", 2, F.size("signature")), F.slice("signature", 1, 1)).alias("turned"))
-    bands = bands.select("node", F.xxhash64("band", "key").alias("bucket"),
-                         F.xxhash64("band", "key", F.col("turned")[F.col("band")]).alias("inner"))
+    """``bucket, node, size`` of all buckets with several nodes, from ``node, signature``."""
+    bands = nodes.select("node", F.posexplode("signature").alias("band", "key"))
+    bands = bands.select("node", F.xxhash64("band", "key").alias("bucket"))
     crowded = materialize(bands.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1"))
-    # Buckets that would crowd a task are few, whatever the number of nodes, so they are sent to the rows.
-    rows = crowded.agg(F.sum("size")).first()[0] or 0
-    large = crowded.filter(F.col("size") > rows / LARGE_BUCKETS)
-    return materialize(bands.join(F.broadcast(large), "bucket").unionByName(
-        bands.join(F.broadcast(large.select("bucket")), "bucket", "left_anti").join(crowded, "bucket")).repartition("node"))
+    return materialize(with_group(bands, crowded, "bucket").repartition("node"))
 
 
 def candidate_pairs(shared: DataFrame) -> DataFrame:
-    """Distinct pairs ``a < b`` of nodes to compare first, a few for each node of a bucket."""
+    """Distinct pairs ``a < b`` of nodes to compare first, one for each node of a bucket."""
     company = shared.groupBy("node").agg(F.sum("size").alias("company"))
     shared = shared.join(company, "node")
-    order = lambda name: F.struct(F.xxhash64("node", F.lit(name)), "node")
-    centres = shared.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("centre"),
-                                           F.max(order("drawn"))["node"].alias("drawn"))
-    closest = shared.groupBy("inner").agg(F.max(order("close"))["node"].alias("close"))
-    return (shared.join(centres, "bucket").join(closest, "inner")
-            .select("node", F.explode(F.array_distinct(F.array("centre", "drawn", "close"))).alias("other"))
-            .filter("node <> other")
-            .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
+    centres = shared.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("centre"))
+    return (shared.join(centres, "bucket").filter("node <> centre")
+            .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
 
 
 def unsettled_nodes(shared: DataFrame, components: DataFrame) -> DataFrame:
@@ -124,25 +122,39 @@ def pairs_across(texts: DataFrame, similarity: float) -> DataFrame:
             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` from a table in the shared folder.
+
+    Unlike a checkpoint, it has its true size, not a product of the sizes of all that was joined for it.
+    So Spark sends it to the rows of a join if it is small, and shuffles them only if it is not.
+    """
+    path = run_folder(df.sparkSession, "links")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
-    """``node, component`` for the nodes of ``a, b`` links; a component is named by its smallest node.
+    """``node, component`` for the nodes of ``a, b`` links; a component is named by one of its nodes.
 
-    Each round takes the smallest name among a node's neighbours and then the
-    name of that name, so the number of rounds grows with the logarithm of a
-    component's width.
+    Each round draws an order of the nodes and lets every node join the first
+    one among its neighbours and itself.  Links within what has joined are
+    dropped, so few are left after a round, and none after a number of rounds
+    that grows with the logarithm of their number.
     """
-    edges = materialize(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))))
-    names = materialize(edges.groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("component")))
-    while True:
-        near = (edges.join(names.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node"))
-                .agg(F.min("component").alias("near")))
-        nearer = names.join(near, "node").select("node", "component", F.least("component", "near").alias("near"))
-        jump = names.select(F.col("node").alias("near"), F.col("component").alias("far"))
-        moved = materialize(nearer.join(jump, "near")
-                            .select("node", F.col("far").alias("component"), (F.col("far") < F.col("component")).alias("moved")))
-        names = moved.drop("moved")
-        if moved.filter("moved").isEmpty():
-            return names
+    edges = written(links.select("a", "b"))
+    names = written(edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("component", F.col("node")))
+    turn = 0
+    while not edges.isEmpty():
+        drawn = lambda node: F.struct(F.xxhash64(node, F.lit(turn)), F.col(node).alias("node"))
+        ends = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        joined = written(ends.groupBy("a").agg(F.min(drawn("b")).alias("first"))
+                             .select(F.col("a").alias("node"), F.least("first", drawn("a"))["node"].alias("to")))
+        edges = written(edges.join(joined.toDF("a", "from"), "a").join(joined.toDF("b", "to"), "b").filter("from <> to")
+                            .select(F.least("from", "to").alias("a"), F.greatest("from", "to").alias("b")).distinct())
+        names = written(names.join(joined.toDF("component", "to"), "component", "left")
+                            .select("node", F.coalesce("to", "component").alias("component")))
+        turn += 1
+    return names
 
 
 def merged_components(across: DataFrame, named: DataFrame) -> DataFrame:
@@ -180,7 +192,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
 
     def texts_of(wanted: DataFrame) -> DataFrame:
         """The text of each wanted node; copies of a frequent text fall together before the shuffle."""
-        digests = nodes.join(wanted, "node").select("digest", "node")
+        digests = written(nodes.join(wanted, "node").select("digest", "node"))
         return materialize(docs.select(text_digest(text).alias("digest"), text.alias("text")).join(digests, "digest")
                            .groupBy("node").agg(F.first("text").alias("text")))
 
@@ -210,21 +222,28 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     classes = (nodes.select("digest", "node").join(components, "node").join(counts, "node", "left")
                .select("digest", "component", F.coalesce("links", F.lit(0)).alias("links")))
     members = materialize(rows.drop("signature").join(classes, "digest"))
-    heads = members.groupBy("component").agg(F.max(F.struct("doc_id", "row")).alias("head"), F.count(F.lit(1)).alias("class_size"))
-    return members.join(heads, "component").select(
-        "doc_id", F.col("head.doc_id").alias("class_id"), "class_size", F.col("links").cast("long").alias("links"),
+    heads = materialize(members.groupBy("component").agg(F.max(F.struct("doc_id", "row")).alias("head"), F.count(F.lit(1)).alias("size")))
+    return with_group(members, heads, "component").select(
+        "doc_id", F.col("head.doc_id").alias("class_id"), F.col("size").alias("class_size"), F.col("links").cast("long").alias("links"),
         (F.col("row") == F.col("head.row")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                          similarity: float = SIMILARITY) -> DataFrame:
     """The documents with all their columns, one of each near-duplicate class."""
-    kept = (near_duplicate_classes(docs, id_column, text_column, similarity).filter("kept")
-            .select(F.struct("doc_id", "text_sha256").alias("key")))
+    members = written(near_duplicate_classes(docs, id_column, text_column, similarity)
+                      .select(F.struct("doc_id", "text_sha256").alias("key"), "kept"))
+    kept = members.filter("kept").select("key")
+    repeated = members.groupBy("key").count().filter("count > 1").select("key")
     rows = docs.select(F.struct("*").alias("document"), F.struct(
         F.col(id_column).alias("doc_id"), F.lower(F.hex(text_digest(F.col(text_column)))).alias("text_sha256")).alias("key"))
-    repeated = rows.join(kept, "key", "left_semi")
-    return repeated.dropDuplicates(["key"]).select("document.*")
+    rows = rows.join(kept, "key", "left_semi")
+    if repeated.isEmpty():
+        return rows.select("document.*")
+    # Only rows that are there several times, by id and text, are shuffled to keep one of them.
+    repeated = written(repeated)
+    return (rows.join(repeated, "key", "left_anti")
+            .unionByName(rows.join(repeated, "key", "left_semi").dropDuplicates(["key"])).select("document.*"))
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
