@@ -59,6 +59,31 @@ def tagged_paths(schema: T.DataType, prefix: str = "") -> list[str]:
     return out
 
 
+def tag_fields(schema: T.StructType, paths: list[str]) -> T.StructType:
+    """The schema with tags on the fields at dotted ``paths``, written as by ``tagged_paths``; all must exist."""
+    wanted = set(paths)
+
+    def walk(dtype: T.DataType, prefix: str) -> T.DataType:
+        if isinstance(dtype, T.ArrayType):
+            return T.ArrayType(walk(dtype.elementType, prefix + "[]"), dtype.containsNull)
+        if isinstance(dtype, T.MapType):
+            return T.MapType(dtype.keyType, walk(dtype.valueType, prefix + "{}"), dtype.valueContainsNull)
+        if not isinstance(dtype, T.StructType):
+            return dtype
+        fields = []
+        for f in dtype.fields:
+            path = f"{prefix}.{f.name}".lstrip(".")
+            tags = {PII_KEY: "hash"} if path in wanted else {}
+            wanted.discard(path)
+            fields.append(T.StructField(f.name, walk(f.dataType, path), f.nullable, tags))
+        return T.StructType(fields)
+
+    tagged = walk(schema, "")
+    if wanted:
+        raise ValueError(f"no field {', '.join(sorted(wanted))} to mask")
+    return tagged
+
+
 def _masked(c: Column, dtype: T.DataType, mask: Mask, path: str) -> Column | None:
     """The masked form of ``c``, or None when nothing inside it is tagged."""
     if isinstance(dtype, T.StructType):

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.plans.common import table
+from eventide.session import run_folder
 from eventide.sources.avro import RATE_SCHEMA_V1, RATE_SCHEMA_V2, RATE_SCHEMAS, decode_frames
 from eventide.sources.cells import wide_column_dimension
 from eventide.sources.csv_lines import (RATE_FIELDS, RATE_TYPES, VERSION_FIELDS, VERSION_TYPES,
@@ -37,7 +38,7 @@ def observed_ingest(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     """
     obs = Observation(f"{name}_ingest")
     watched = df.observe(obs, F.count(F.lit(1)).alias("received"),
-                         F.sum(F.when(~F.col("_kept"), 1).otherwise(0)).alias("dropped"))
+                         F.count_if(~F.col("_kept")).alias("dropped"))
     return watched.filter("_kept").drop("_kept"), obs
 
 
@@ -101,24 +102,26 @@ def rate_frame_drop_reasons(spark: SparkSession, tables: str) -> DataFrame:
             .groupBy("decoder", F.col("_drop_reason").alias("reason")).count())
 
 
-def malformed_message_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Per source topic, messages received and messages the ingest step dropped.
+def ingest_topics(spark: SparkSession, tables: str, out: str) -> DataFrame:
+    """Decode the line topics and the rate frames into tables under the folder ``out``.
 
-    Each count is taken from the ingest step's own status column in the
-    same pass that decodes the topic.
+    Returns how many messages of each topic arrived and were dropped, counted
+    while the tables are written.
     """
-    parts = []
-    for name in ("rate_lines", "currency_lines", "account_lines"):
-        st = parsed_lines(spark, tables, name, with_status=True)
-        parts.append(st.select(F.lit(name).alias("source"), (~F.col("_kept")).alias("_dropped")))
-    fr = decode_frames(rate_frames(spark, tables), RATE_SCHEMA_V1, with_status=True)
-    parts.append(fr.select(F.lit("rate_frames").alias("source"),
-                           F.col("_drop_reason").isNotNull().alias("_dropped")))
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
-    return allp.groupBy("source").agg(F.count(F.lit(1)).alias("received"),
-                                      F.sum(F.col("_dropped").cast("bigint")).alias("dropped"))
+    decoded = {name: parsed_lines(spark, tables, name, with_status=True).drop("_line") for name in LINE_TOPICS}
+    frames = decode_frames(rate_frames(spark, tables), RATE_SCHEMA_V1, with_status=True)
+    decoded["rate_frames"] = frames.withColumn("_kept", F.col("_drop_reason").isNull()).drop("_drop_reason")
+    counts = []
+    for name, rows in decoded.items():
+        kept, seen = observed_ingest(rows, name)
+        kept.write.parquet(f"{out}/{name}")
+        counts.append((name, seen.get["received"], seen.get["dropped"]))
+    return spark.createDataFrame(counts, "source string, received bigint, dropped bigint")
+
+
+def malformed_message_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Per source topic, messages received and messages that the ingest dropped as it ran."""
+    return ingest_topics(spark, tables, run_folder(spark, "ingest"))
 
 
 def contact_dimension(spark: SparkSession, tables: str) -> DataFrame:

@@ -19,13 +19,15 @@ Spec keys::
           avro: schema (JSON) or schemas {id: schema}, epoch_times
         rowtime: column or expression in epoch ms (optional) -> column ti
         watermark: {maxlatency: 10, timeUnit: SECONDS} (needs rowtime)
-        keyed: {keyField, slideWindowSize (minutes, > 0)} (trailing count)
+        keyed: {keyField, slideWindowSize (minutes, > 0)} (trailing count; with expire: true, a stream
+          forgets times behind the source's watermark and drops later messages)
     queryPlans:
       - name: result name
         query: SQL                      (or)
         operator: asof_join | trailing_count | merchant_metrics | mask
         params: {...}                   (see OPERATORS; asof_join also takes time_unit, MILLISECONDS or
-          MICROSECONDS, for its two times)
+          MICROSECONDS, for its two times; mask takes fields, the dotted paths of strings
+          to hash, by default those that the declared schema tags)
         sink: {instance: name, mode: append | retract | json-append | json-retract, keyIndex: 0,
                keyFields: [columns that name one row; retract modes of streams need them]}
     sinkInstances:
@@ -48,6 +50,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.operators.joins import DAY_MS, asof_join, validity_ranges
+from eventide.operators.masking import mask_pii, tag_fields, tagged_paths
 from eventide.operators.ordered import trailing_count
 from eventide.plans.metrics import merchant_metrics
 from eventide.plans.streams import (DEFAULT_DELAY, asof_join_stream, merchant_metrics_stream, trailing_count_stream,
@@ -68,6 +71,7 @@ OPERATORS = {
                   "tiebreak", "payload"),
     "trailing_count": ("source", "key", "time_ms", "window_minutes"),
     "merchant_metrics": ("source",),
+    "mask": ("source",),
 }
 MODES = ("append", "retract", "json-append", "json-retract")
 SINK_TYPES = ("memory", "console", "parquet", "kafka")
@@ -285,9 +289,17 @@ def run_operator(spark: SparkSession, name: str, params: dict) -> DataFrame:
                               int(params["window_minutes"]))
     if name == "merchant_metrics":
         return merchant_metrics(spark.table(quote(params["source"])))
+    if name == "mask":
+        return masked(spark.table(quote(params["source"])), params.get("fields"))
     raise SpecError(f"unknown operator {name!r}")
 
 
+def masked(rows: DataFrame, fields: list[str] | None) -> DataFrame:
+    """Rows with tagged strings replaced by their hash; tags come from ``fields`` or the declared payment schema."""
+    fields = tagged_paths(payment_event_schema(tag_pii=True)) if fields is None else fields
+    return mask_pii(rows, tag_fields(rows.schema, fields))
+
+
 def _units_per_ms(params: dict) -> int:
     return UNITS_PER_MS[str(params.get("time_unit", "MILLISECONDS")).upper()]
 
@@ -301,6 +313,8 @@ def stream_operator(spark: SparkSession, name: str, params: dict, delay: str) ->
             params["version_key"], F.expr(params["version_time_ms"]), list(params["payload"]), delay, _units_per_ms(params))
     if name == "merchant_metrics":
         return merchant_metrics_stream(spark.table(quote(params["source"])))
+    if name == "mask":
+        return masked(spark.table(quote(params["source"])), params.get("fields"))
     return trailing_counts(spark.table(quote(params["source"])), int(params["window_minutes"]), params["key"], params["time_ms"])
 
 
@@ -386,7 +400,8 @@ def start_job(spark: SparkSession, spec: str | dict, tables: str, checkpoint_roo
         k = src["keyed"]
         plain = source_frame(spark, dict(src, rowtime=None, watermark=None), tables, streaming=True, dedup=False)
         counted = trailing_count_stream(plain, int(k["slideWindowSize"]),
-                                        k["keyField"], k.get("timeField", "created_at"))
+                                        k["keyField"], k.get("timeField", "created_at"),
+                                        (_watermark(src) or DEFAULT_DELAY) if k.get("expire") else None)
         msgs = text_append(counted, [k["keyField"], "event_count"], 0)
         for name, inst in instances.items():
             qname = f"{src['table']}_trailing_count_{name}"

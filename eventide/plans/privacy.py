@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventide.functions.money import is_money_text
 from eventide.operators.masking import hash_mask, mask_pii, salted_sha256_mask
 from eventide.plans.common import payment_messages, table
+from eventide.session import run_folder
 from eventide.tables import payment_event_schema
 
 def mask_columns() -> list[Column]:
@@ -69,9 +70,11 @@ def split_money_quarantine(msgs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def payment_money_quarantine(spark: SparkSession, tables: str) -> DataFrame:
-    """Messages whose money fields hold text that is not a decimal number, per field."""
+    """The quarantine table: messages whose money fields hold text that is not a decimal number, per field."""
     bad = money_problems(payment_messages(spark, tables, ["event_id"] + MONEY_FIELDS))
-    return bad.select("src_partition", "src_offset", "field", "event_id", "value")
+    path = run_folder(spark, "money-quarantine")
+    bad.select("src_partition", "src_offset", "field", "event_id", "value").write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -26,7 +26,7 @@ from eventide.sources.topics import ARRIVAL, MESSAGE_ID, messages, table_stream
 from eventide.tables import payment_event_schema
 from eventide.streaming.asof import AsofJoinProcessor
 from eventide.streaming.seen import as_text, from_text, use_state_store
-from eventide.streaming.stateful import (FirstOccurrenceProcessor, HoppingWindowProcessor,
+from eventide.streaming.stateful import (ExpiringTrailingCountProcessor, FirstOccurrenceProcessor, HoppingWindowProcessor,
                                          MetricsChangelogProcessor, SeenBeforeProcessor,
                                          Top2ChangelogProcessor, TrailingCountProcessor)
 
@@ -46,16 +46,18 @@ def timed_messages(events: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
 
 
 def trailing_count_stream(events: DataFrame, window_minutes: int = 60, key: str = "payment_intent_id",
-                          time_ms: str = "created_at") -> DataFrame:
+                          time_ms: str = "created_at", delay: str | None = None) -> DataFrame:
     """Per event, the key's events arrived no later within the trailing window.
 
     ``time_ms`` is the epoch-millisecond event time, a column or expression
-    (null as the epoch).  Every message is counted, however late it arrives.
+    (null as the epoch).  Every message is counted, however late it arrives,
+    so all event times stay in the state.  With a ``delay``, messages behind the
+    watermark are dropped, and times that have left every window are forgotten.
     """
-    return trailing_counts(messages(events), window_minutes, key, time_ms)
+    return trailing_counts(messages(events), window_minutes, key, time_ms, delay)
 
 
-def trailing_counts(msgs: DataFrame, window_minutes: int, key: str, time_ms: str) -> DataFrame:
+def trailing_counts(msgs: DataFrame, window_minutes: int, key: str, time_ms: str, delay: str | None = None) -> DataFrame:
     """``trailing_count_stream`` of a stream that has each message once."""
     if window_minutes <= 0:
         raise ValueError("the trailing window must be positive")
@@ -63,6 +65,11 @@ def trailing_counts(msgs: DataFrame, window_minutes: int, key: str, time_ms: str
     msgs = msgs.select(
         F.col(key).cast("string").alias("k"), F.coalesce(F.expr(time_ms), F.lit(0)).alias("t_ms"), *ARRIVAL)
     out = f"src_partition int, src_offset bigint, `{key}` string, event_count bigint"
+    if delay:
+        at = F.timestamp_millis(F.greatest(F.lit(1), F.least(F.lit(LATEST_MS), "t_ms")))
+        timed = msgs.withColumn("event_ts", F.least(at, "ingest_ts")).withWatermark("event_ts", delay)
+        return timed.groupBy("k").transformWithStateInPandas(
+            ExpiringTrailingCountProcessor(window_minutes * 60_000, key), out, "Append", "EventTime")
     return msgs.groupBy("k").transformWithStateInPandas(
         TrailingCountProcessor(window_minutes * 60_000, key), out, "Append", "None")
 

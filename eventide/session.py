@@ -48,7 +48,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir`` (session conf, then the context).  Only
     a local-mode session without that setting gets a fresh folder of its own,
-    which is then recorded in the session so later calls agree.
+    which its context keeps for later calls.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
@@ -59,10 +59,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; a cluster job needs a shared folder for "
             "checkpoints and landed tables")
-    root = tempfile.mkdtemp(prefix="eventide-checkpoints-")
-    spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="eventide-checkpoints-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ same messages:
 
 * ``TrailingCountProcessor``: per event, the key's events arrived no later
   within the trailing window; state is the key's event times.
+  ``ExpiringTrailingCountProcessor`` forgets them behind the watermark.
 * ``SeenBeforeProcessor``: false for a key's first event, true afterwards.
 * ``Top2ChangelogProcessor``: the top two values per key as a changelog.
 * ``MetricsChangelogProcessor``: the merchant metrics as a changelog, one
@@ -67,6 +68,78 @@ class TrailingCountProcessor(StatefulProcessor):
         pass
 
 
+class ExpiringTrailingCountProcessor(StatefulProcessor):
+    """Trailing-window event counts per key that forget what no message ahead of the watermark can count.
+
+    Times are kept in blocks.  A window takes whole blocks by their counts and
+    reads only the times of the block at its edge.  One timer per key clears
+    the state once the window has passed its last message.
+    """
+
+    BLOCK_MS = 60_000
+
+    def __init__(self, window_ms: int, key: str):
+        self.window_ms = window_ms
+        self.key = key
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        long, longs = T.LongType(), T.ArrayType(T.LongType())
+        self.handle = handle
+        self.times = handle.getMapState("times", T.StructType([T.StructField("block", long)]), T.StructType([T.StructField("times", longs)]))
+        self.counts = handle.getValueState("counts", T.StructType([T.StructField("blocks", longs), T.StructField("counts", longs)]))
+        self.alarm = handle.getValueState("alarm", T.StructType([T.StructField("at", long)]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = _in_arrival_order(rows)
+        if batch.empty:
+            return
+        counts = self._kept(timerValues.getCurrentWatermarkInMs())
+        blocks = np.array(sorted(counts), "int64")
+        after = np.r_[np.cumsum([counts[block] for block in blocks.tolist()][::-1])[::-1], 0].astype("int64")
+        new = batch["t_ms"].to_numpy("int64")
+        edges = new - self.window_ms
+        before = after[np.searchsorted(blocks, edges // self.BLOCK_MS, "right")]
+        for block in set((edges // self.BLOCK_MS).tolist()) & set(counts):
+            at_edge = edges // self.BLOCK_MS == block
+            times = np.sort(np.array(list(self.times.getValue((block,))[0]), "int64"))
+            before[at_edge] += len(times) - np.searchsorted(times, edges[at_edge], "right")
+        batch["event_count"] = before + _trailing_counts(new, self.window_ms)
+        for block in set((new // self.BLOCK_MS).tolist()):
+            times = new[new // self.BLOCK_MS == block].tolist()
+            held = list(self.times.getValue((block,))[0]) if block in counts else []
+            self.times.updateValue((block,), (held + times,))
+            counts[block] = len(held) + len(times)
+        self._keep(counts)
+        yield batch[["src_partition", "src_offset", "k", "event_count"]].rename(columns={"k": self.key})
+
+    def _kept(self, watermark: int) -> dict[int, int]:
+        """Counts by block, without those that have left the window of every message to come."""
+        counts = dict(zip(*map(list, self.counts.get()))) if self.counts.exists() else {}
+        for block in [block for block in counts if (block + 1) * self.BLOCK_MS <= watermark - self.window_ms]:
+            self.times.removeKey((block,))
+            del counts[block]
+        return counts
+
+    def _keep(self, counts: dict[int, int]) -> None:
+        self.counts.update((list(counts), list(counts.values())))
+        at = (max(counts) + 1) * self.BLOCK_MS + self.window_ms
+        if self.alarm.exists():
+            if self.alarm.get()[0] == at:
+                return
+            self.handle.deleteTimer(self.alarm.get()[0])
+        self.handle.registerTimer(at)
+        self.alarm.update((at,))
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        self._kept(timerValues.getCurrentWatermarkInMs())
+        self.counts.clear()
+        self.alarm.clear()
+        return iter([])
+
+    def close(self) -> None:
+        pass
+
+
 class SeenBeforeProcessor(StatefulProcessor):
     """Flags each event by whether its key was seen before (state: one boolean)."""
 

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.functions.javastr import java_split, register_functions
+from eventide.functions.timecols import epoch_ms_to_ts, utc_date
 from eventide.operators.joins import asof_join, validity_ranges
+from eventide.plans.enrichment import enrich_with_rates
 from eventide.plans.privacy import salted_masked_events
 from eventide.sources import avro
 from eventide.sources.csv_lines import parse_lines
@@ -43,8 +45,9 @@ def test_odd_frames_never_fail_the_job(spark):
     far = avro.encode_frame({"rate": 5, "currency": "EUR", "time": 2 ** 60}, avro.RATE_SCHEMA_V1, 1)
     values = [good, frame(good[5:], 0xFFFFFFFF), frame(b"\x02" + b"\xff" * 9 + b"\x7f" + good[7:]), far]
     df = spark.createDataFrame(list(enumerate(values)), "i int, msg_value binary")
-    one = {r.i: r._drop_reason for r in avro.decode_frames(df, avro.RATE_SCHEMA_V1, with_status=True).collect()}
-    assert one == {0: None, 1: None, 2: "bad_varint", 3: "bad_time"}
+    rows = {r.i: r for r in avro.decode_frames(df, avro.RATE_SCHEMA_V1, with_status=True).collect()}
+    assert {i: r._drop_reason for i, r in rows.items()} == {0: None, 1: None, 2: "bad_varint", 3: None}
+    assert (rows[3].rate, rows[3].time) == (5, None)
     by_id = {r.i: r._drop_reason for r in avro.decode_frames(df, avro.RATE_SCHEMAS, by_id=True, with_status=True).collect()}
     assert by_id[1] == "unknown_schema"
 
@@ -77,6 +80,27 @@ def test_versions_within_a_millisecond_and_far_off(spark):
     assert {(r["at"], r.v) for r in found.collect()} == {(5_000, 1), (1_772_000_000_001, 2)}
 
 
+def test_no_long_fails_a_join_of_versions(spark):
+    least, most = -(1 << 63), (1 << 63) - 1
+    versions = spark.createDataFrame([("k", t, i) for i, t in enumerate([least, 0, most])], "k string, t long, v int")
+    probes = spark.createDataFrame([("k", t) for t in (least, -1, most - 1, most)], "p string, at long")
+    found = asof_join(probes, "p", F.col("at"), validity_ranges(versions, "k", "t", ["v"], ["v"]), "k", F.col("valid_from"), F.col("valid_to"))
+    assert {(r["at"], r.v) for r in found.collect()} == {(least, 0), (-1, 0), (most - 1, 1), (most, 2)}
+
+
+@pytest.mark.parametrize("ms", [1_772_000_000_000_000_000, -(1 << 63)])
+def test_far_off_payment_times(spark, ms):
+    """Nanoseconds in the place of milliseconds, and the smallest long."""
+    df = spark.createDataFrame([(ms,)], "ms long")
+    assert df.select(epoch_ms_to_ts("ms"), utc_date("ms").isNull()).first()[0] is None
+    start = datetime.datetime(2026, 3, 2)
+    ranges = spark.createDataFrame([("EUR", start, None, "a", "1", "1")],
+                                   "currency string, valid_from timestamp, valid_to timestamp, rate_source string, mid string, inverse string")
+    payment = spark.createDataFrame([(0, 1, "e", "t", "m", ms, ("EUR", "1"))], "src_partition int, src_offset long, event_id string, event_type string, "
+                                    "merchant_account_id string, created_at long, attempt struct<currency:string,captured_amount:string>")
+    assert enrich_with_rates(payment, ranges).count() == (1 if ms > 0 else 0)
+
+
 def test_the_salt_is_not_in_plans_or_settings(spark, tables):
     """The salt is made up for the test."""
     salt = "s4lt-of-the-test"

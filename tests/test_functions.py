@@ -67,6 +67,7 @@ def test_two_token_rule_and_lengths(spark):
     (" 19.99", True, 19.99, 1999), ("12", True, 12.0, 1200), ("12.", True, 12.0, 1200), (".5", True, 0.5, 50),
     ("-3.25", True, -3.25, -325), ("", False, None, None), ("n/a", False, None, None),
     ("12.3.4", False, None, None), ("1,250.00", False, None, None), ("0.125", True, 0.125, None),
+    ("5.00000000000000001", True, 5.0, None), ("7.10000000000000000000000000", True, 7.1, 710),
 ])
 def test_money_text(spark, text, ok, value, cent):
     df = spark.createDataFrame([(text,)], "s string")

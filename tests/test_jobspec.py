@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from eventide.functions.javastr import java_hash
 from eventide.plans import jobspec
 from eventide.plans.publish import check_topics
 from tests.conftest import duck_rows, spark_rows
@@ -108,3 +110,17 @@ def test_command_line_runs_a_job(spark, data_root):
     out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "out")
     assert main(["run", "merchant_intent_count", os.path.join(data_root, "sf0.001"), out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_mask_step_hashes_declared_or_named_fields(spark, tables):
+    steps = [{"name": "masked", "operator": "mask", "params": {"source": "payments"}},
+             {"name": "mail", "operator": "mask", "params": {"source": "payments", "fields": ["intent.email"]}}]
+    found = jobspec.run_job(spark, variant(queryPlans=steps), tables)
+    ids = ["src_partition", "src_offset"]
+    plain = spark.table("payments").select(*ids, "attempt.payment_attempt_id", "intent.email")
+    for name, column in (("masked", "attempt.payment_attempt_id"), ("mail", "intent.email")):
+        both = plain.join(found[name].select(*ids, F.col(column).alias("hidden")), ids).filter("hidden IS NOT NULL")
+        shown = java_hash(F.col(column.split(".")[1]), 1).cast("string")
+        assert both.count() > 0 and both.filter(F.col("hidden") != shown).isEmpty()
+    with pytest.raises(ValueError, match="intent.no_such"):
+        jobspec.run_operator(spark, "mask", {"source": "payments", "fields": ["intent.no_such"]})

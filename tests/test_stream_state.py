@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import os
 import random
@@ -12,9 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.operators.changelog import fold
+from eventide.operators.ordered import trailing_count
 from eventide.plans import jobspec
 from eventide.plans.enrichment import payment_rate_enrichment
 from eventide.plans.metrics import merchant_payment_metrics
+from eventide.plans.streams import trailing_count_stream
 from eventide.sinks.messages import read_envelopes
 from eventide.sources.topics import topic_files
 from eventide.streaming.changelog import RetractWriter
@@ -116,3 +119,22 @@ def test_snapshot_writes_only_touched_buckets_and_repeats_itself(spark):
     assert published[1] == [spark_rows(spark.sql("VALUES (false, 7L, 7L), (true, 7L, 1L)"))] * 2
     writer(change, 2)
     assert not published[2][0]
+
+
+def test_expiring_trailing_counts_equal_batch_for_messages_in_time(spark):
+    """Made-up messages of two keys, at most ten minutes out of order, over several micro-batches."""
+    draw = random.Random(3)
+    start = 1_772_000_000_000
+    times = sorted((start + i * 60_000 + draw.randrange(-600_000, 0), i) for i in range(600))
+    rows = [(0, i, datetime.datetime.fromtimestamp((start + i * 60_000) / 1000, datetime.timezone.utc), draw.choice("ab"), t) for t, i in times]
+    schema = "src_partition int, src_offset bigint, ingest_ts timestamp, k string, created_at bigint"
+    events = spark.createDataFrame(rows, schema).orderBy("src_offset")
+    folder, out, checkpoint = (tempfile.mkdtemp(prefix="trailing-") for _ in range(3))
+    for part in range(4):
+        events.filter(F.floor(F.col("src_offset") / 150) == part).coalesce(1).write.parquet(f"{folder}/{part}")
+        stream = spark.readStream.schema(schema).parquet(folder + "/*")
+        q = (trailing_count_stream(stream, 45, "k", delay="10 minutes").writeStream.option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).format("parquet").start(out))
+        assert q.awaitTermination(600) and q.exception() is None
+    batch = trailing_count(events, "k", F.col("created_at"), 45).select("src_partition", "src_offset", "k", "event_count")
+    assert spark_rows(spark.read.parquet(out)) == spark_rows(batch)
