@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.corpus import documents
-from eventide.llm.spans import as_text, find_spans, labelled, let, overlaps
+from eventide.llm.spans import as_text, find_spans, labelled, let, near
 
 ASSIGN = r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?[A-Za-z0-9+/_.=-]++"""
 ASSIGN_LONG = ASSIGN.removesuffix("++") + "{6,}$"
@@ -38,8 +38,7 @@ def strong_spans(text: Column) -> dict[str, Column]:
 
 def linked(parts: Column, complements: Column, scope: int) -> Column:
     """The parts with a complement at most ``scope`` characters before or after them."""
-    return F.when(F.size(complements) == 0, F.slice(parts, 1, 0)).otherwise(F.filter(parts, lambda part: F.exists(
-        complements, lambda other: (other["start"] <= part["end"] + scope) & (part["start"] <= other["end"] + scope))))
+    return near(parts, complements, scope + 1)
 
 
 def find_secrets(docs: DataFrame, text_column: str = "text", scope: int = SCOPE) -> DataFrame:
@@ -56,7 +55,7 @@ def find_secrets(docs: DataFrame, text_column: str = "text", scope: int = SCOPE)
 
     def with_weak(strong: Column) -> Column:
         certain = F.concat(strong["assign"], strong["access"], strong["hex"])
-        free = lambda pattern: F.filter(find_spans(text, pattern), lambda span: ~overlaps(span, certain))
+        free = lambda pattern: near(find_spans(text, pattern), certain, 0, wanted=False)
 
         def link(weak: Column) -> Column:
             names = F.concat(weak["identifier"], weak["endpoint"])
