@@ -16,7 +16,7 @@ from eventide.operators.ordered import seen_before, trailing_count
 from eventide.operators.scan import Running, running
 from eventide.operators.windows import hopping_count
 from eventide.plans.changelogs import top2_changes
-from eventide.plans.metrics import int_div, top_n
+from eventide.plans.metrics import top_n, weighted_avg_result
 from eventide.sources.cells import wide_column_dimension
 from eventide.sources.csv_lines import parse_lines
 
@@ -117,7 +117,7 @@ def test_top_n_ties_take_both_ranks(spark):
                                    (9_000_000_000_000_000_001, 3, 3_000_000_000_000_000_000)])
 def test_integer_division_truncates_toward_zero(spark, a, b, q):
     df = spark.createDataFrame([(a, b)], "a bigint, b bigint")
-    assert df.select(int_div(F.col("a"), F.col("b"))).first()[0] == q
+    assert df.select(weighted_avg_result(F.col("a"), F.col("b"))).first()[0] == q
 
 
 def test_seen_before(spark):
