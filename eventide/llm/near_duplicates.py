@@ -32,6 +32,8 @@ SIMILARITY = 0.8
 MARGIN = 0.2
 #: Groups with more than a share of one by this number of all rows are large; at most so many are.
 LARGE_GROUPS = 2000
+#: Rows of a key and a number, up to 20 MB, that are sent to all tasks rather than texts shuffled to them.
+FEW_KEYS = 200_000
 #: Texts among which frequent shingles are looked up, in how many of them such a shingle is, and the most that are noted.
 SAMPLE_TEXTS, FREQUENT_IN, MOST_FREQUENT = 20_000, 3, 300_000
 
@@ -126,13 +128,17 @@ def written(df: DataFrame) -> DataFrame:
     """``df`` from a table in the shared folder.
 
     Unlike a checkpoint, it has its true size, not a product of the sizes of all that was joined for it.
-    So Spark sends it to the rows of a join if it is small, and shuffles them only if it is not.
     """
     path = run_folder(df.sparkSession, "links")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sent_if_few(keys: DataFrame) -> DataFrame:
+    """A written table of narrow rows, to be sent to the other side of a join if it is small, and shuffled if not."""
+    return F.broadcast(keys) if keys.count() <= FEW_KEYS else keys
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for the nodes of ``a, b`` links; a component is named by one of its nodes.
 
@@ -193,7 +199,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     def texts_of(wanted: DataFrame) -> DataFrame:
         """The text of each wanted node; copies of a frequent text fall together before the shuffle."""
         digests = written(nodes.join(wanted, "node").select("digest", "node"))
-        return materialize(docs.select(text_digest(text).alias("digest"), text.alias("text")).join(digests, "digest")
+        return materialize(docs.select(text_digest(text).alias("digest"), text.alias("text")).join(sent_if_few(digests), "digest")
                            .groupBy("node").agg(F.first("text").alias("text")))
 
     def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -231,19 +237,18 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                          similarity: float = SIMILARITY) -> DataFrame:
     """The documents with all their columns, one of each near-duplicate class."""
-    members = written(near_duplicate_classes(docs, id_column, text_column, similarity)
-                      .select(F.struct("doc_id", "text_sha256").alias("key"), "kept"))
-    kept = members.filter("kept").select("key")
-    repeated = members.groupBy("key").count().filter("count > 1").select("key")
+    keys = (near_duplicate_classes(docs, id_column, text_column, similarity)
+            .groupBy(F.struct("doc_id", "text_sha256").alias("key")).agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("rows")))
+    # Most documents stay, so the few that do not are looked up.
+    keys = written(keys.filter("NOT kept OR rows > 1"))
+    dropped, repeated = keys.filter("NOT kept").select("key"), keys.filter("kept").select("key")
     rows = docs.select(F.struct("*").alias("document"), F.struct(
         F.col(id_column).alias("doc_id"), F.lower(F.hex(text_digest(F.col(text_column)))).alias("text_sha256")).alias("key"))
-    rows = rows.join(kept, "key", "left_semi")
     if repeated.isEmpty():
-        return rows.select("document.*")
+        return rows.join(sent_if_few(dropped), "key", "left_anti").select("document.*")
     # Only rows that are there several times, by id and text, are shuffled to keep one of them.
-    repeated = written(repeated)
-    return (rows.join(repeated, "key", "left_anti")
-            .unionByName(rows.join(repeated, "key", "left_semi").dropDuplicates(["key"])).select("document.*"))
+    return (rows.join(sent_if_few(keys.select("key")), "key", "left_anti")
+            .unionByName(rows.join(sent_if_few(repeated), "key", "left_semi").dropDuplicates(["key"])).select("document.*"))
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
