@@ -74,6 +74,35 @@ def merchant_settlement_daily(spark: SparkSession, tables: str) -> DataFrame:
     return write_settlement(spark, tables, run_folder(spark, "settlement"))[0]
 
 
+def refund_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    """Payment attempts, per currency, refunded beyond what they captured or with amounts that can't be read.
+
+    Of the arrivals of an event id only the first counts.  Captures without an
+    attempt or currency belong to no refund.  Sums are compared exactly and
+    shown rounded.
+    """
+    capture = F.col("event_type") == CAPTURED
+    events = table(spark, tables, "payment_events").select("event_id", F.struct(
+        arrival_key().alias("arrival"), "event_type",
+        F.when(capture, F.col("payment_attempt_id")).otherwise(F.col("refund.payment_attempt_id")).alias("payment_attempt_id"),
+        F.when(capture, F.col("attempt.currency")).otherwise(F.col("refund.refund_currency")).alias("currency"),
+        F.when(capture, F.col("attempt.captured_amount")).otherwise(F.col("refund.refund_amount")).alias("amount")).alias("event"))
+    first = events.groupBy("event_id").agg(F.min("event").alias("event")).select("event.*").filter(
+        (F.col("event_type") == REFUNDED) | (capture & F.col("payment_attempt_id").isNotNull() & F.col("currency").isNotNull()))
+    of = lambda kind, part: F.coalesce(F.sum(F.when(F.col("event_type") == kind, part)), F.lit(0))
+    units, fraction = money_parts("amount")
+    sums = first.groupBy("payment_attempt_id", "currency").agg(
+        of(CAPTURED, units).alias("cu"), of(CAPTURED, fraction).alias("cf"), of(REFUNDED, units).alias("ru"), of(REFUNDED, fraction).alias("rf"),
+        F.count_if(F.col("event_type") == REFUNDED).alias("refunds"),
+        F.count_if(~F.coalesce(is_money_text("amount"), F.lit(False))).alias("unreadable"))
+    more = F.col("rf") - F.col("cf")
+    whole = F.col("ru") - F.col("cu") + F.floor(more)
+    beyond = (whole > 0) | ((whole == 0) & (more > F.floor(more)))
+    return sums.filter((F.col("refunds") > 0) & (beyond | (F.col("unreadable") > 0))).select(
+        "payment_attempt_id", "currency", money_sum(F.col("cu"), F.col("cf")).alias("captured_amount"),
+        money_sum(F.col("ru"), F.col("rf")).alias("refunded_amount"), "unreadable")
+
+
 #: Funnel stages after creation, by the event type that reaches them.
 STAGES = {"attempted": RECEIVED, "authorized": AUTHORIZED, "captured": CAPTURED, "refunded": REFUNDED}
 
@@ -230,3 +259,19 @@ SELECT merchant_account_id, CAST(sum(w) AS BIGINT) AS units,
        CASE WHEN sum(w) <> 0 THEN CAST(trunc(sum(CAST(x AS BIGINT) * w) / sum(w)) AS BIGINT) END AS avg_unit_price_cents
 FROM v WHERE x = floor(x) AND w IS NOT NULL GROUP BY merchant_account_id
 """
+
+REFUND_RECONCILIATION_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM payment_events ORDER BY event_id, ingest_ts, src_partition, src_offset),
+a AS (
+  SELECT payment_attempt_id, attempt.currency AS currency, attempt.captured_amount AS amount, 0 AS refund FROM e
+  WHERE event_type = 'payment_attempt.capture_requested' AND payment_attempt_id IS NOT NULL AND attempt.currency IS NOT NULL
+  UNION ALL SELECT refund.payment_attempt_id, refund.refund_currency, refund.refund_amount, 1 FROM e
+  WHERE event_type = 'refund.succeeded'),
+v AS (SELECT *, CASE WHEN regexp_matches(regexp_replace(amount, '^\\s+|\\s+$', '', 'g'), '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$')
+  THEN CAST(trim(amount) AS DECIMAL(38,10)) END AS m FROM a),
+g AS (SELECT payment_attempt_id, currency, coalesce(sum(m) FILTER (WHERE refund = 0), 0) AS c,
+  coalesce(sum(m) FILTER (WHERE refund = 1), 0) AS r, count(*) FILTER (WHERE m IS NULL) AS unreadable
+  FROM v GROUP BY 1, 2 HAVING sum(refund) > 0)
+SELECT payment_attempt_id, currency, CAST(c AS DECIMAL(38,2)) AS captured_amount, CAST(r AS DECIMAL(38,2)) AS refunded_amount, unreadable
+FROM g WHERE r > c OR unreadable > 0
+"""

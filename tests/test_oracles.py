@@ -71,6 +71,7 @@ CASES = [
     (publish.enriched_json_append_messages, publish.ENRICHED_JSON_APPEND_MESSAGES_SQL),
     (settlement.merchant_settlement_daily, settlement.MERCHANT_SETTLEMENT_DAILY_SQL),
     (settlement.payment_funnel_daily, settlement.PAYMENT_FUNNEL_DAILY_SQL),
+    (settlement.refund_reconciliation, settlement.REFUND_RECONCILIATION_SQL),
     (settlement.unacknowledged_attempts, settlement.UNACKNOWLEDGED_ATTEMPTS_SQL),
     (settlement.current_basket_unit_price, settlement.CURRENT_BASKET_UNIT_PRICE_SQL),
 ]
@@ -89,7 +90,7 @@ ODD_CASES = [c for c in CASES if c[0] in (
     enrichment.payment_rate_enrichment, enrichment.merchant_name_asof, ordering.intent_seen_before,
     ordering.trailing_intent_event_count, ordering.watermark_late_rows, windowed.hopping_intent_status_count,
     descriptors.descriptor_split_words_outer, changelogs.daily_count_text_retract_messages,
-    settlement.merchant_settlement_daily, settlement.payment_funnel_daily, settlement.unacknowledged_attempts,
+    settlement.merchant_settlement_daily, settlement.payment_funnel_daily, settlement.refund_reconciliation, settlement.unacknowledged_attempts,
     settlement.current_basket_unit_price)]
 
 
