@@ -68,8 +68,9 @@ def topic_files(df: DataFrame, path: str, files: int) -> None:
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
-    """Stream one stored topic table ``<folder>/<name>.parquet``."""
-    return topic_stream(spark, folder, schema, glob=f"{name}.parquet")
+    """Stream one stored topic table ``<folder>/<name>.parquet``, a file or a folder of files."""
+    # Only a path with a pattern may name a file; this one matches nothing else.
+    return topic_stream(spark, f"{folder.rstrip('/')}/{name}.parque[t]", schema)
 
 
 def kafka_options(servers: str, topic: str, starting_offsets: str = "earliest",

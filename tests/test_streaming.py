@@ -6,10 +6,11 @@ import datetime
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators.windows import window_count
-from eventide.plans.landing import land_payment_events
+from eventide.plans.landing import land_payment_events, payment_event_landing
 from eventide.plans.privacy import mask_columns
 from eventide.sources.topics import topic_stream
 from eventide.streaming.landing import land_and_wait, read_landed
@@ -42,6 +43,24 @@ def test_landing_survives_a_restart_without_loss_or_duplicates(spark, tables):
     assert read_landed(spark, out, schema).count() == expected
 
 
+@pytest.fixture(scope="module")
+def tables_of_folders(spark):
+    """Table folders in which the payment topic is a folder of several files."""
+    folder = tempfile.mkdtemp(prefix="folder-tables-test-")
+    rows = spark.range(40).selectExpr(
+        "concat('e', id) event_id", "'payment_attempt.received' event_type", "concat('m', id % 2) merchant_account_id",
+        "concat('i', id % 5) payment_intent_id", "id * 1000 created_at", "struct(concat('a', id) payment_attempt_id) attempt",
+        "int(id % 3) src_partition", "id src_offset", "timestamp_seconds(id) ingest_ts")
+    whole = F.from_json(F.to_json(F.struct("*")), payment_event_schema())
+    rows.select(whole.alias("row")).select("row.*").repartition(3).write.parquet(os.path.join(folder, "payment_events.parquet"))
+    return folder
+
+
+def test_landing_reads_a_table_of_several_files(spark, tables_of_folders):
+    landed = payment_event_landing(spark, tables_of_folders).collect()
+    assert sorted(r.event_id for r in landed) == sorted(f"e{i}" for i in range(40))
+
+
 def test_masked_landing_keeps_the_schema(spark, tables):
     run = tempfile.mkdtemp(prefix="masked-landing-test-")
     landed = land_payment_events(spark, tables, os.path.join(run, "t"), os.path.join(run, "c"), masked=True)
