@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators.windows import window_count
-from eventide.plans.landing import land_payment_events, payment_event_landing
+from eventide.plans.landing import land_payment_events, masked_event_landing, payment_event_landing
 from eventide.plans.privacy import mask_columns
 from eventide.sources.topics import topic_stream
 from eventide.streaming.landing import land_and_wait, read_landed
@@ -61,6 +61,14 @@ def test_landing_reads_a_table_of_several_files(spark, tables_of_folders):
     assert sorted(r.event_id for r in landed) == sorted(f"e{i}" for i in range(40))
 
 
+def test_masked_landing_reads_a_table_of_several_files(spark, tables_of_folders):
+    landed = masked_event_landing(spark, tables_of_folders).collect()
+    # The hash of "a0" to "a9" is 97 * 31 and the code of the digit.
+    assert {r.event_id: r.attempt_payment_attempt_id for r in landed if r.src_offset < 10} == {
+        f"e{i}": str(97 * 31 + 48 + i) for i in range(10)}
+    assert len(landed) == 40
+
+
 def test_masked_landing_keeps_the_schema(spark, tables):
     run = tempfile.mkdtemp(prefix="masked-landing-test-")
     landed = land_payment_events(spark, tables, os.path.join(run, "t"), os.path.join(run, "c"), masked=True)
