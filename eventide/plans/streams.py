@@ -28,7 +28,7 @@ from eventide.streaming.asof import AsofJoinProcessor
 from eventide.streaming.seen import as_text, from_text, use_state_store
 from eventide.streaming.stateful import (ExpiringTrailingCountProcessor, FirstOccurrenceProcessor, HoppingWindowProcessor,
                                          MetricsChangelogProcessor, SeenBeforeProcessor,
-                                         Top2ChangelogProcessor, TrailingCountProcessor)
+                                         Top2ChangelogProcessor, TrailingCountProcessor, by_key_bucket)
 
 DEFAULT_DELAY = "10 seconds"
 #: The end of the year 2261, the latest event time for watermarks: keyed state gets times in nanoseconds.
@@ -54,32 +54,38 @@ def trailing_count_stream(events: DataFrame, window_minutes: int = 60, key: str
     so all event times stay in the state.  With a ``delay``, messages behind the
     watermark are dropped, and times that have left every window are forgotten.
     """
-    return trailing_counts(messages(events), window_minutes, key, time_ms, delay)
+    return _counted(messages(_keyed_times(events, key, time_ms)), window_minutes, key, delay)
 
 
 def trailing_counts(msgs: DataFrame, window_minutes: int, key: str, time_ms: str, delay: str | None = None) -> DataFrame:
     """``trailing_count_stream`` of a stream that has each message once."""
+    return _counted(_keyed_times(msgs, key, time_ms), window_minutes, key, delay)
+
+
+def _keyed_times(msgs: DataFrame, key: str, time_ms: str) -> DataFrame:
+    return msgs.select(F.col(key).cast("string").alias("k"), F.coalesce(F.expr(time_ms), F.lit(0)).alias("t_ms"), *ARRIVAL)
+
+
+def _counted(msgs: DataFrame, window_minutes: int, key: str, delay: str | None) -> DataFrame:
     if window_minutes <= 0:
         raise ValueError("the trailing window must be positive")
     use_state_store(msgs)
-    msgs = msgs.select(
-        F.col(key).cast("string").alias("k"), F.coalesce(F.expr(time_ms), F.lit(0)).alias("t_ms"), *ARRIVAL)
     out = f"src_partition int, src_offset bigint, `{key}` string, event_count bigint"
     if delay:
         at = F.timestamp_millis(F.greatest(F.lit(1), F.least(F.lit(LATEST_MS), "t_ms")))
         timed = msgs.withColumn("event_ts", F.least(at, "ingest_ts")).withWatermark("event_ts", delay)
         return timed.groupBy("k").transformWithStateInPandas(
             ExpiringTrailingCountProcessor(window_minutes * 60_000, key), out, "Append", "EventTime")
-    return msgs.groupBy("k").transformWithStateInPandas(
+    return by_key_bucket(msgs).transformWithStateInPandas(
         TrailingCountProcessor(window_minutes * 60_000, key), out, "Append", "None")
 
 
 def seen_before_stream(events: DataFrame) -> DataFrame:
     """Per event, whether its intent was seen before (state survives restarts)."""
     use_state_store(events)
-    msgs = messages(events).select(F.col("payment_intent_id").alias("k"), *ARRIVAL)
+    msgs = messages(events.select(F.col("payment_intent_id").alias("k"), *ARRIVAL))
     out = "src_partition int, src_offset bigint, payment_intent_id string, seen boolean"
-    return msgs.groupBy("k").transformWithStateInPandas(SeenBeforeProcessor(), out, "Append", "None")
+    return by_key_bucket(msgs).transformWithStateInPandas(SeenBeforeProcessor(), out, "Append", "None")
 
 
 def first_occurrences(msgs: DataFrame, keys: list[str], kinds: dict[str, Column]) -> DataFrame:
@@ -91,7 +97,7 @@ def first_occurrences(msgs: DataFrame, keys: list[str], kinds: dict[str, Column]
     bits = [F.when(is_kind, F.lit(1 << i)).otherwise(F.lit(0)) for i, is_kind in enumerate(kinds.values())]
     rows = msgs.select(as_text(keys).alias("k"), *ARRIVAL, sum(bits[1:], bits[0]).cast("bigint").alias("kinds"),
                        as_text(msgs.columns).alias("message"))
-    found = rows.groupBy("k").transformWithStateInPandas(FirstOccurrenceProcessor(), "message string, first bigint", "Append", "None")
+    found = by_key_bucket(rows).transformWithStateInPandas(FirstOccurrenceProcessor(), "message string, first bigint", "Append", "None")
     found = found.select("first", from_text("message", msgs.schema.fields).alias("row"))
     return found.select("row.*", *[(F.col("first").bitwiseAND(F.lit(1 << i)) != 0).alias(name) for i, name in enumerate(kinds)])
 

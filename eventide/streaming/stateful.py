@@ -13,7 +13,10 @@ same messages:
 * ``MetricsChangelogProcessor``: the merchant metrics as a changelog, one
   update per message.
 
-Keyed state is per key by nature: a key's events meet in one task.
+Keyed state is per key by nature: a key's events meet in one task.  Where keys
+are many and have few rows each, they are dealt to ``KEY_BUCKETS`` buckets, and
+the state of a bucket is a map by key: a call for each key would take far longer
+than its rows, while a micro-batch still reads and writes only its own keys.
 """
 
 from __future__ import annotations
@@ -23,16 +26,24 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from eventide.operators.ordered import _trailing_counts
 from eventide.sources.topics import ARRIVAL
 
+#: Buckets of keys that share a call; a running stream keeps the number that it was started with.
+KEY_BUCKETS = 1024
 EXACT = decimal.Context(prec=76, rounding=decimal.ROUND_HALF_UP)
 
 
+def by_key_bucket(rows: DataFrame) -> GroupedData:
+    """Rows grouped by the bucket of their key ``k``, which may be null."""
+    return rows.withColumn("bucket", F.pmod(F.xxhash64("k"), F.lit(KEY_BUCKETS))).groupBy("bucket")
+
+
 def _in_arrival_order(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
     frames = [r for r in rows if len(r)]
     if not frames:
@@ -40,11 +51,21 @@ def _in_arrival_order(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return pd.concat(frames, ignore_index=True).sort_values(ARRIVAL, kind="mergesort").reset_index(drop=True)
 
 
+def _places_of_keys(keys: pd.Series) -> Iterator[tuple[str | None, np.ndarray]]:
+    """Each key with the places of its rows, in their order."""
+    codes, names = pd.factorize(keys, use_na_sentinel=False)
+    order = np.argsort(codes, kind="stable")
+    ends = np.cumsum(np.bincount(codes, minlength=len(names)))
+    for name, places in zip(names, np.split(order, ends[:-1])):
+        yield None if pd.isna(name) else name, places
+
+
 class TrailingCountProcessor(StatefulProcessor):
-    """Trailing-window event counts per key.
+    """Trailing-window event counts per key ``k``, for the rows of a bucket of keys.
 
     A late event counts the earlier arrivals around its own time, however long
-    ago, so all event times of a key stay in state: eight bytes per event.
+    ago, so all event times of a key stay in state: eight bytes per event.  They
+    are kept in parts, and a micro-batch adds a part to each of its keys.
     """
 
     def __init__(self, window_ms: int, key: str = "payment_intent_id"):
@@ -52,16 +73,26 @@ class TrailingCountProcessor(StatefulProcessor):
         self.key = key
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.times = handle.getListState("times", T.StructType([T.StructField("t", T.LongType())]))
+        long = T.LongType()
+        self.parts = handle.getMapState("parts", T.StructType([T.StructField("k", T.StringType())]),
+                                        T.StructType([T.StructField("parts", long)]))
+        self.times = handle.getMapState("times", T.StructType([T.StructField("k", T.StringType()), T.StructField("part", long)]),
+                                        T.StructType([T.StructField("times", T.ArrayType(long))]))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         batch = _in_arrival_order(rows)
         if batch.empty:
             return
-        before = np.array([t for (t,) in self.times.get()] if self.times.exists() else [], dtype=np.int64)
-        new = batch["t_ms"].astype("int64").to_numpy()
-        batch["event_count"] = _trailing_counts(np.concatenate([before, new]), self.window_ms)[len(before):]
-        self.times.appendList([(int(t),) for t in new])
+        times, counts = batch["t_ms"].to_numpy("int64"), np.zeros(len(batch), "int64")
+        for name, places in _places_of_keys(batch["k"]):
+            held = self.parts.getValue((name,))
+            parts = held[0] if held else 0
+            before = [np.array(list(self.times.getValue((name, part))[0]), "int64") for part in range(parts)]
+            new = times[places]
+            counts[places] = _trailing_counts(np.concatenate([*before, new]), self.window_ms)[-len(new):]
+            self.times.updateValue((name, parts), (new.tolist(),))
+            self.parts.updateValue((name,), (parts + 1,))
+        batch["event_count"] = counts
         yield batch[["src_partition", "src_offset", "k", "event_count"]].rename(columns={"k": self.key})
 
     def close(self) -> None:
@@ -141,22 +172,27 @@ class ExpiringTrailingCountProcessor(StatefulProcessor):
 
 
 class SeenBeforeProcessor(StatefulProcessor):
-    """Flags each event by whether its key was seen before (state: one boolean)."""
+    """Flags each event of a bucket of keys by whether its key ``k`` was seen before (state: the keys)."""
 
     def __init__(self, key: str = "payment_intent_id"):
         self.key = key
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getValueState("seen", T.StructType([T.StructField("seen", T.BooleanType())]))
+        self.seen = handle.getMapState("seen", T.StructType([T.StructField("k", T.StringType())]),
+                                       T.StructType([T.StructField("seen", T.BooleanType())]))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         batch = _in_arrival_order(rows)
         if batch.empty:
             return
-        before = self.seen.exists()
-        flags = [before] + [True] * (len(batch) - 1)
-        batch["seen"] = flags
-        self.seen.update((True,))
+        seen = batch["k"].duplicated().to_numpy()
+        for place in np.flatnonzero(~seen).tolist():
+            name = (batch["k"].iat[place],)
+            if self.seen.containsKey(name):
+                seen[place] = True
+            else:
+                self.seen.updateValue(name, (True,))
+        batch["seen"] = seen
         yield batch[["src_partition", "src_offset", "k", "seen"]].rename(columns={"k": self.key})
 
     def close(self) -> None:
@@ -286,24 +322,31 @@ class MetricsChangelogProcessor(StatefulProcessor):
 
 
 class FirstOccurrenceProcessor(StatefulProcessor):
-    """Which of several kinds a message is the first of for its key.
+    """Which of several kinds a message is the first of for its key ``k``, for the rows of a bucket of keys.
 
     Input rows have the arrival order, ``kinds`` with one bit for each kind that
     the ``message`` is of, and the message as text.  State per key: the kinds seen.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getValueState("seen", T.StructType([T.StructField("kinds", T.LongType())]))
+        self.seen = handle.getMapState("seen", T.StructType([T.StructField("k", T.StringType())]),
+                                       T.StructType([T.StructField("kinds", T.LongType())]))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         batch = _in_arrival_order(rows)
         if batch.empty:
             return
-        before = self.seen.get()[0] if self.seen.exists() else 0
-        seen = np.bitwise_or.accumulate(np.r_[before, batch["kinds"].to_numpy("int64")])
-        if seen[-1] != before:
-            self.seen.update((int(seen[-1]),))
-        yield pd.DataFrame({"message": batch["message"], "first": seen[1:] & ~seen[:-1]})
+        kinds, first = batch["kinds"].to_numpy("int64"), np.zeros(len(batch), "int64")
+        some = np.flatnonzero(kinds)
+        for name, places in _places_of_keys(batch["k"].iloc[some]):
+            places = some[places]
+            held = self.seen.getValue((name,))
+            before = held[0] if held else 0
+            seen = np.bitwise_or.accumulate(np.r_[before, kinds[places]])
+            first[places] = seen[1:] & ~seen[:-1]
+            if seen[-1] != before:
+                self.seen.updateValue((name,), (int(seen[-1]),))
+        yield pd.DataFrame({"message": batch["message"], "first": first})
 
     def close(self) -> None:
         pass
