@@ -138,10 +138,10 @@ def merchant_metrics_changelog_stream(events: DataFrame) -> DataFrame:
     """The merchant metrics as a changelog, one update per message."""
     use_state_store(events)
     amount = lambda text: F.when(money_parts(text)[0].isNotNull(), trim_space(text))
-    msgs = messages(events).select(
+    msgs = messages(events.select(
         "merchant_account_id", "payment_intent_id", "event_type", "created_at", *ARRIVAL,
         amount("attempt.amount").alias("amount_v"), amount("attempt.captured_amount").alias("captured_v"),
-        amount("refund.refund_amount").alias("refund_v"))
+        amount("refund.refund_amount").alias("refund_v")))
     fields = [T.StructField("merchant_account_id", T.StringType()), T.StructField("seq", T.LongType()),
               T.StructField("flag", T.BooleanType())]
     for c in METRIC_COLUMNS:

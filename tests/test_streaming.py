@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventide.operators.windows import window_count
 from eventide.plans.landing import land_payment_events, masked_event_landing, payment_event_landing
 from eventide.plans.privacy import mask_columns
-from eventide.plans.streams import intent_seen_before_streamed
+from eventide.plans.streams import intent_seen_before_streamed, merchant_metrics_changelog_streamed
 from eventide.sources.topics import topic_stream
 from eventide.streaming.landing import land_and_wait, read_landed
 from eventide.streaming.lookup import RefreshingDimension
@@ -75,6 +75,12 @@ def test_seen_before_streams_a_table_of_several_files(spark, tables_of_folders):
     assert sorted((r.src_offset, r.seen) for r in rows) == [(i, i >= 5) for i in range(40)]
 
 
+def test_metrics_changelog_streams_a_table_of_several_files(spark, tables_of_folders):
+    rows = merchant_metrics_changelog_streamed(spark, tables_of_folders).collect()
+    added = sorted((r.merchant_account_id, r.attempt_received_count) for r in rows if r.flag)
+    assert added == [(merchant, n) for merchant in ("m0", "m1") for n in range(1, 21)]
+
+
 def test_masked_landing_keeps_the_schema(spark, tables):
     run = tempfile.mkdtemp(prefix="masked-landing-test-")
     landed = land_payment_events(spark, tables, os.path.join(run, "t"), os.path.join(run, "c"), masked=True)
