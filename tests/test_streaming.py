@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from eventide.operators.windows import window_count
 from eventide.plans.landing import land_payment_events, masked_event_landing, payment_event_landing
 from eventide.plans.privacy import mask_columns
-from eventide.plans.streams import intent_seen_before_streamed, merchant_metrics_changelog_streamed
+from eventide.plans.streams import (intent_seen_before_streamed, merchant_metrics_changelog_streamed,
+                                    trailing_intent_event_count_streamed)
 from eventide.sources.topics import topic_stream
 from eventide.streaming.landing import land_and_wait, read_landed
 from eventide.streaming.lookup import RefreshingDimension
@@ -75,6 +76,11 @@ def test_seen_before_streams_a_table_of_several_files(spark, tables_of_folders):
     assert sorted((r.src_offset, r.seen) for r in rows) == [(i, i >= 5) for i in range(40)]
 
 
+def test_trailing_count_streams_a_table_of_several_files(spark, tables_of_folders):
+    rows = trailing_intent_event_count_streamed(spark, tables_of_folders).collect()
+    assert sorted((r.src_offset, r.event_count) for r in rows) == [(i, i // 5 + 1) for i in range(40)]
+
+
 def test_metrics_changelog_streams_a_table_of_several_files(spark, tables_of_folders):
     rows = merchant_metrics_changelog_streamed(spark, tables_of_folders).collect()
     added = sorted((r.merchant_account_id, r.attempt_received_count) for r in rows if r.flag)
