@@ -17,6 +17,7 @@ Spec keys::
         format: {type: parquet | csv | avro, properties: {...}}
           csv:  fields "a,b", types "STRING,LONG", delimiter ","
           avro: schema (JSON) or schemas {id: schema}, epoch_times
+        columns: columns and struct.field paths that the job reads (optional; by default all)
         rowtime: column or expression in epoch ms (optional) -> column ti
         watermark: {maxlatency: 10, timeUnit: SECONDS} (needs rowtime)
         keyed: {keyField, slideWindowSize (minutes, > 0)} (trailing count; with expire: true, a stream
@@ -52,6 +53,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventide.operators.joins import DAY_MS, asof_join, validity_ranges
 from eventide.operators.masking import mask_pii, tag_fields, tagged_paths
 from eventide.operators.ordered import trailing_count
+from eventide.plans.common import prune
 from eventide.plans.metrics import merchant_metrics
 from eventide.plans.streams import (DEFAULT_DELAY, asof_join_stream, merchant_metrics_stream, trailing_count_stream,
                                     trailing_counts)
@@ -132,6 +134,8 @@ def validate_spec(spec: dict) -> dict:
                 problems.append(f"{where}: csv needs fields and types of equal length")
         if fmt == "avro" and not (props.get("schema") or props.get("schemas")):
             problems.append(f"{where}: avro needs a reader schema")
+        if not isinstance(s.get("columns", []), list):
+            problems.append(f"{where}: columns must be a list")
         if s.get("watermark") and not s.get("rowtime"):
             problems.append(f"{where}: a watermark needs a rowtime")
         wm = s.get("watermark") or {}
@@ -237,6 +241,8 @@ def source_frame(spark: SparkSession, src: dict, tables: str, streaming: bool =
                                epoch_times=bool(props.get("epoch_times")))
         else:
             df = decode_frames(raw, props["schema"], epoch_times=bool(props.get("epoch_times")))
+    if src.get("columns"):
+        df = df.select(*prune(df.schema, [*src["columns"], *ARRIVAL]))
     if src.get("rowtime"):
         ms = F.expr(str(src["rowtime"]))
         ts_types = dict(df.select(ms.alias("_rt")).dtypes)

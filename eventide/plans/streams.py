@@ -18,7 +18,8 @@ from eventide.functions.money import cents, money_parts, trim_space
 from eventide.functions.timecols import epoch_micros, epoch_ms_to_ts
 from eventide.operators.windows import window_count
 from eventide.plans.common import prune
-from eventide.plans.metrics import CAPTURED, METRIC_COLUMNS, METRIC_INPUTS, metric_increments, metric_totals
+from eventide.plans.metrics import (CAPTURED, INTENT_CREATED, METRIC_COLUMNS, METRIC_INPUTS, RECEIVED, metric_increments,
+                                    metric_totals)
 from eventide.plans.ordering import FIRST_OCCURRENCE_TAGS, tag_map
 from eventide.sources.csv_lines import RATE_FIELDS, RATE_TYPES, parse_lines
 from eventide.session import ensure_utc, run_folder
@@ -116,11 +117,10 @@ def merchant_metrics_stream(msgs: DataFrame) -> DataFrame:
     The intents that a merchant has seen are keyed state; all else adds up in
     an aggregate that combines before its shuffle, so a busy merchant is no bottleneck.
     """
-    rows = metric_increments(msgs.select(*prune(msgs.schema, [*METRIC_INPUTS, *ARRIVAL])))
-    rows = rows.drop("attempt", "refund")
+    rows = msgs.select(*prune(msgs.schema, [*METRIC_INPUTS, *ARRIVAL]))
     tagged = first_occurrences(rows, ["merchant_account_id", "payment_intent_id"], {
-        "first_created": F.col("_created"), "first_received": F.col("_received")})
-    return tagged.groupBy("merchant_account_id").agg(*metric_totals(
+        "first_created": F.col("event_type") == INTENT_CREATED, "first_received": F.col("event_type") == RECEIVED})
+    return metric_increments(tagged).groupBy("merchant_account_id").agg(*metric_totals(
         F.count_if("first_created"), F.count_if("first_received"), F.max("created_at"))).select("merchant_account_id", *METRIC_COLUMNS)
 
 

@@ -124,3 +124,16 @@ def test_mask_step_hashes_declared_or_named_fields(spark, tables):
         assert both.count() > 0 and both.filter(F.col("hidden") != shown).isEmpty()
     with pytest.raises(ValueError, match="intent.no_such"):
         jobspec.run_operator(spark, "mask", {"source": "payments", "fields": ["intent.no_such"]})
+
+
+def test_source_reads_only_declared_columns(spark, data_root):
+    """Also in the bundled jobs on payments, whose whole events are wide."""
+    tables = f"{data_root}/sf0.001"
+    source = variant(sources__0__columns=["created_at", "attempt.currency"])["sources"][0]
+    for streaming in (False, True):
+        read = jobspec.source_frame(spark, source, tables, streaming)
+        assert set(read.columns) == {"created_at", "attempt", "src_partition", "src_offset", "ingest_ts", "ti"}
+        assert read.schema["attempt"].dataType.names == ["currency"]
+    for name in ("merchant_payment_metrics.yaml", "payment_rate_enrichment.yaml"):
+        bundled = jobspec.load_spec(f"{jobspec.SPEC_DIR}/{name}")["sources"][0]
+        assert "customer" not in jobspec.source_frame(spark, bundled, tables, True).columns
