@@ -204,7 +204,7 @@ def asof_join_stream(probes: DataFrame, probe_key: str, probe_time: Column, vers
                      units_per_ms: int = 1, parts: int = PROBE_PARTS) -> DataFrame:
     """Each probe with the version of its key that held at its time, once the watermark passes it.
 
-    Both inputs have the message id and may hold copies; versions also have
+    Both inputs have each message once, with its id; versions also have
     their arrival time.  Neither may have a watermark of its own: they are
     tagged and unioned under one, so a quiet topic of versions does not stall
     the output.  Times are in units of ``1 / units_per_ms`` milliseconds.
@@ -219,17 +219,16 @@ def asof_join_stream(probes: DataFrame, probe_key: str, probe_time: Column, vers
     # Rows pass through Python as texts, so no value changes on the way.
     came = F.col("ingest_ts") if "ingest_ts" in probes.columns else F.lit(None).cast("timestamp")
     tagged = probes.select(F.col(probe_key).alias("k"), part.alias("part"), probe_time.alias("t"), no_text.alias("arrived"),
-                           as_text(kept).alias("probe"), no_text.alias("version"), came.alias("came"), *MESSAGE_ID)
+                           as_text(kept).alias("probe"), no_text.alias("version"), came.alias("came"))
     arrived = F.format_string("%020d %010d %020d", F.unix_micros("ingest_ts"), *MESSAGE_ID)
     tagged = tagged.unionByName(versions.select(
         F.col(version_key).alias("k"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1).cast("bigint"))).alias("part"),
         version_time.alias("t"), arrived.alias("arrived"), no_text.alias("probe"), as_text(payload).alias("version"),
-        F.col("ingest_ts").alias("came"), *MESSAGE_ID))
+        F.col("ingest_ts").alias("came")))
     # Time 0 would be behind the first watermark.
     event_time = F.timestamp_millis(F.greatest(F.lit(1), F.least(F.lit(LATEST_MS), F.floor(F.col("t") / units_per_ms))))
     tagged = (tagged.filter("k IS NOT NULL AND t IS NOT NULL").withColumn("event_ts", F.least(event_time, "came")).drop("came")
-              .withWatermark("event_ts", delay)
-              .withColumn("is_probe", F.col("probe").isNotNull()).dropDuplicatesWithinWatermark(["is_probe", "part", *MESSAGE_ID]))
+              .withWatermark("event_ts", delay))
     key_type = probes.schema[probe_key].dataType.simpleString()
     joined = tagged.groupBy("k", "part").transformWithStateInPandas(
         AsofJoinProcessor(units_per_ms), f"key {key_type}, probe string, version_t bigint, version string", "Append", "EventTime")
@@ -243,10 +242,10 @@ def asof_join_stream(probes: DataFrame, probe_key: str, probe_time: Column, vers
 def payment_rate_enrichment_stream(events: DataFrame, rate_lines: DataFrame,
                                    delay: str = DEFAULT_DELAY) -> DataFrame:
     """Payments joined to the rate of their attempt currency valid at event time, on streams."""
-    payments = events.select(*ARRIVAL, "event_id", "merchant_account_id", "created_at",
-                             F.col("attempt.currency").alias("currency"))
+    payments = messages(events.select(*ARRIVAL, "event_id", "merchant_account_id", "created_at",
+                                      F.col("attempt.currency").alias("currency")))
     joined = asof_join_stream(payments, "currency", epoch_micros("created_at"),
-                              parse_lines(rate_lines, RATE_FIELDS, RATE_TYPES, keep=ARRIVAL), "currency",
+                              messages(parse_lines(rate_lines, RATE_FIELDS, RATE_TYPES, keep=ARRIVAL)), "currency",
                               F.unix_micros("timestamp_utc_full"), ["rate_source", "mid", "inverse"], delay, 1000)
     return joined.select(*[c for c in payments.columns if c != "ingest_ts"], F.timestamp_micros("version_time").alias("rate_time"),
                          "rate_source", "mid", "inverse")
