@@ -3,8 +3,9 @@
 The model is a weighted automaton.  Its states are the word sequences that the
 training texts hold, and a state has an arc for every word that followed it
 there.  For any other word it has a failure arc to the state without its first
-word, at a cost.  One pass over a text carries the state along and adds up the
-logarithms on its way.
+word, at a cost.  A text's score adds up the logarithms on its way.  The state
+after a word is the longest known sequence that ends there, so all words of a
+block are read at once, from arrays.
 
 The probability of a word after a sequence is its share of what followed the
 sequence, mixed with its probability after the shorter sequence, which counts
@@ -93,52 +94,57 @@ class BackoffAutomaton:
 
     ``entries`` holds for each length the places of the texts' n-grams among
     the ``counts``, and ``ends`` the tokens at which they end.  State 0 has read
-    nothing; any other state is the number of an n-gram plus 1.
+    nothing; any other state is an n-gram, and so is an arc: the state's words
+    and the one that it reads.  Both have the n-gram's place as their number.
     """
 
     def __init__(self, ends: list[np.ndarray], entries: list[np.ndarray], counts: np.ndarray, tokens: int, types: int, prior: float):
-        size = self.size = len(counts) + 1
-        failure, penalty, chance = np.zeros(size, "int64"), np.zeros(size), np.zeros(size)
-        target, arcs, at = np.zeros(size, "int64"), np.full(size, -1), np.zeros(len(entries[0]), "int64")
+        size = len(counts) + 1
+        self.failure, self.penalty, self.words = np.zeros(size, "int64"), np.zeros(size), np.zeros(size, "int8")
+        #: The state after each token: the longest known n-gram that ends there and can be continued.
+        self.reached = np.zeros(len(entries[0]), "int64")
+        #: For each length of a state, the arc from it that reads each token, or 0.
+        self.arcs = []
+        chance, at = np.zeros(size), np.zeros(len(entries[0]), "int64")
         for length, (end, entry) in enumerate(zip(ends, entries)):
             if length:
                 seen = counts[entry - 1] > 0
                 end, entry = end[seen], entry[seen]
-            # One occurrence of each n-gram tells its last word, what precedes it, and the n-gram without its first word.
+            # One occurrence of each n-gram tells what precedes its last word, and the n-gram without its first word.
             occurrence = np.full(size, -1)
             occurrence[entry] = end
             gram = np.flatnonzero(occurrence >= 0)
             end_of, known = occurrence[gram], counts[gram - 1]
-            shorter, context = at[end_of], at[end_of - 1] if length else 0
+            shorter = at[end_of]
             if length:
-                chance[gram] = (known + prior * chance[shorter]) / (counts[context - 1] + prior)
+                chance[gram] = (known + prior * chance[shorter]) / (counts[at[end_of - 1] - 1] + prior)
             else:
                 chance[gram] = (known + 1) / (tokens + types + 1)
-            arcs[gram] = context * size + entries[0][end_of]
-            target[gram] = shorter
             if length + 1 < len(entries):
-                target[gram] = np.where(known > 0, gram, 0)
-                failure[gram], penalty[gram] = shorter, np.log10(prior / (known + prior))
+                self.failure[gram], self.penalty[gram], self.words[gram] = shorter, np.log10(prior / (known + prior)), length + 1
+                self.reached[end] = np.where(counts[entry - 1] > 0, entry, 0)
             at = np.zeros(len(at), "int64")
             at[end] = entry
-        arc = np.flatnonzero(arcs >= 0)
-        self.arcs = dict(zip(arcs[arc].tolist(), arc.tolist()))
-        self.weights, self.targets = np.log10(np.maximum(chance, 1e-300)).tolist(), target.tolist()
-        self.failure, self.penalty = failure.tolist(), penalty.tolist()
-
-    def score(self, words: list[int]) -> float:
-        """The log-probability of a text, read from left to right."""
-        arcs, weights, targets, size = self.arcs.get, self.weights, self.targets, self.size
-        state, total = 0, 0.0
-        for word in words:
-            arc = arcs(state * size + word)
-            while arc is None:
-                total += self.penalty[state]
-                state = self.failure[state]
-                arc = arcs(state * size + word)
-            total += weights[arc]
-            state = targets[arc]
-        return total
+            self.arcs.append(at)
+        self.weights = np.log10(np.maximum(chance, 1e-300))
+
+    def scores(self, starts: np.ndarray) -> np.ndarray:
+        """The log-probability of each text, added up from left to right.
+
+        The state before every token is known, so all tokens are read at once.
+        """
+        state = np.r_[0, self.reached[:-1]]
+        state[starts] = 0
+        order, unread = len(self.arcs), np.arange(len(state))
+        steps = np.zeros((len(state), order))
+        for length in reversed(range(order)):
+            arc = self.arcs[length][unread]
+            steps[unread[arc > 0], -1] = self.weights[arc[arc > 0]]
+            unread = unread[arc == 0]
+            failed = unread[self.words[state[unread]] == length]
+            steps[failed, order - 1 - length] = self.penalty[state[failed]]
+            state[failed] = self.failure[state[failed]]
+        return np.array([np.cumsum(text)[-1] for text in np.split(steps, starts[1:])])
 
 
 def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text",
@@ -197,11 +203,10 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
         automaton = BackoffAutomaton([ends for ends, _ in ngrams], entries, counts, all_tokens, all_types, prior)
         sizes, known = np.diff(np.r_[starts, len(tokens)]), counts[entries[0] - 1]
         base = np.log10((known + 1) / (all_tokens + all_types + 1))
-        scores = [automaton.score(words.tolist()) for words in np.split(entries[0], starts[1:])]
         return pa.table({"doc_id": block["doc_id"], "training": block["training"], "n_tokens": sizes,
                          "n_known": np.add.reduceat((known > 0).astype("int64"), starts),
                          "train_tokens": np.full(len(sizes), all_tokens), "base_score": np.add.reduceat(base, starts),
-                         "score": pa.array(scores, pa.float64())})
+                         "score": automaton.scores(starts)})
 
     lists = dealt.groupBy("block").applyInArrow(listed, "part long, block long, ngrams binary, counts binary")
     totals = lists.groupBy("part").applyInArrow(added, "part long, block long, totals binary, tokens long, types long")

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.llm.language_model import document_scores, pack, score_texts, unpack
+from eventide.llm.language_model import (BackoffAutomaton, document_scores, ngrams_of, pack, places_among_distinct,
+                                         score_texts, unpack)
 
 
 def made_up_texts(number: int) -> list[str]:
@@ -71,6 +73,19 @@ def test_odd_rows(spark, odd_documents, no_documents):
     assert score_texts(no_documents, F.lit(True)).collect() == []
 
 
+def test_automaton_takes_little_memory():
+    """A block of made-up words has millions of n-grams; a task has room for some 150 bytes each."""
+    tokens, starts = np.random.default_rng(4).integers(0, 1 << 62, 100_000).astype("uint64"), np.arange(0, 100_000, 500)
+    ngrams = ngrams_of(tokens, starts, 2)
+    entries = places_among_distinct(ngrams)
+    counts = np.ones(max(places.max() for places in entries), "int64")
+    tracemalloc.start()
+    automaton = BackoffAutomaton([ends for ends, _ in ngrams], entries, counts, len(tokens), len(tokens), 200.0)
+    built = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert built < 150 * len(counts) and len(automaton.scores(starts)) == len(starts)
+
+
 def test_packed_numbers():
     for numbers in ([0], [255, 256], [2**64 - 1, 0, 7]):
         assert unpack(pack(np.array(numbers, "uint64"))).tolist() == numbers
