@@ -82,11 +82,6 @@ def near(spans: Column, others: Column, distance: int, wanted: bool = True) -> C
         let(F.array_sort(F.concat(spans, blank)), compared))
 
 
-def overlaps(span: Column, others: Column) -> Column:
-    """Whether a span shares a character with any of the others."""
-    return F.exists(others, lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
-
-
 def labelled(spans: Mapping[str, Column]) -> Column:
     """The spans of each kind as one array of ``struct<start, place, end, kind>``; ``place`` is that of the kind."""
     def named(place: int, kind: str):

@@ -46,8 +46,8 @@ def leaf_paths(tree: Split | float, path: tuple = ()) -> Iterator[tuple[tuple[in
         yield path
 
 
-def tree_value(tree: Split | float, features: Sequence[Column]) -> Column:
-    """The tree's prediction from feature columns."""
+def tree_value(tree: Split | float, features: Sequence[Column] | Column) -> Column:
+    """The tree's prediction from feature columns, or from an array column."""
     if not isinstance(tree, Split):
         return F.lit(tree)
     return F.when(features[tree.feature] <= tree.threshold, tree_value(tree.low, features)).otherwise(
